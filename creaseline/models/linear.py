@@ -1,0 +1,120 @@
+"""Regularised classifiers for standardised features: logistic and radial-basis support vectors."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creaseline.functions.basic import flag
+from creaseline.models.regression import INTERCEPT
+from creaseline.models.training import (
+    TrainingSet,
+    compare_settings,
+    first_best,
+    fit_pipeline,
+    model_features,
+    predict,
+)
+from creaseline.operators.relational import union_all
+from creaseline.runtime import cached, concurrently, each_concurrently
+
+COSTS = (0.1, 1.0, 10.0)
+FOURIER_FREQUENCIES = 256
+
+
+def fit_logistic(rows: DataFrame, features: Sequence[str], cost: float = 1.0) -> PipelineModel | None:
+    """Minimise `cost` times the summed, weighted log loss plus half the squared coefficients.
+
+    The rows need `label` and `weight`. Returns `None` unless both classes occur.
+    """
+    with cached(rows.select(*features, "label", "weight")) as data:
+        total_weight, has_both = data.agg(F.sum("weight"), F.min("label") < F.max("label")).first()
+        if not has_both:
+            return None
+        estimator = LogisticRegression(
+            regParam=1 / (cost * total_weight),
+            standardization=False,
+            weightCol="weight",
+            maxIter=500,
+            tol=1e-9,
+        )
+        return fit_pipeline(estimator, features, data)
+
+
+def logistic_coefficients(model: PipelineModel | None) -> list[dict]:
+    """`term`, `coef` and `odds_ratio` of the intercept and each feature, by rising coefficient."""
+    if model is None:
+        return []
+    fit = model.stages[-1]
+    terms = zip((INTERCEPT, *model_features(model)), (fit.intercept, *fit.coefficients.toArray()))
+    rows = [{"term": term, "coef": float(c), "odds_ratio": math.exp(c)} for term, c in terms]
+    return sorted(rows, key=lambda row: row["coef"])
+
+
+def fourier_features(features: Sequence[str], gamma: float, seed: int) -> Column:
+    """A vector whose dot products approximate `exp(-gamma * distance**2)` (Rahimi and Recht 2007)."""
+    shape = (len(features), FOURIER_FREQUENCIES)
+    frequencies = np.random.default_rng(seed).normal(scale=math.sqrt(2 * gamma), size=shape)
+
+    @F.pandas_udf("array<double>")
+    def embed(points: pd.Series) -> pd.Series:
+        angles = np.stack(points.to_numpy()) @ frequencies
+        return pd.Series(list(np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(shape[1])))
+
+    return array_to_vector(embed(F.array(*features)))
+
+
+def _with_margin(machine: LinearSVCModel, embedded: DataFrame) -> DataFrame:
+    margin = vector_to_array("rawPrediction")[1].alias("margin")
+    return machine.transform(embedded).select(*embedded.drop("features").columns, margin)
+
+
+@dataclass(frozen=True)
+class KernelClassifier:
+    """A support vector machine on random Fourier features, with calibrated probabilities."""
+
+    embedding: Column
+    cost: float
+    machine: LinearSVCModel
+    calibration: PipelineModel
+
+    @classmethod
+    def fit(cls, data: TrainingSet, costs: Sequence[float] = COSTS) -> "KernelClassifier":
+        """Choose the cost by cross-validated accuracy and refit it on all rows.
+
+        Probabilities come from a logistic curve through the out-of-fold margins (Platt 1999).
+        """
+        embedding = fourier_features(data.features, 1 / len(data.features), data.seed)
+
+        def fit_machine(rows: DataFrame, n_rows: float, cost: float) -> LinearSVCModel:
+            penalty = 1 / (cost * n_rows)
+            return LinearSVC(regParam=penalty, standardization=False, weightCol="weight").fit(rows)
+
+        def score(train: DataFrame, test: DataFrame) -> DataFrame:
+            def margins(cost: float) -> DataFrame:
+                machine = fit_machine(train, data.n_rows * (1 - 1 / data.n_folds), cost)
+                return _with_margin(machine, test).withColumn("setting", F.lit(cost))
+
+            return union_all(each_concurrently(margins, costs))
+
+        embedded = data.rows.select(embedding.alias("features"), "label", "weight", "fold")
+        with cached(embedded), cached(replace(data, rows=embedded).out_of_fold(score)) as held_out:
+            verdicts = held_out.withColumn("predicted", flag(F.col("margin") > 0))
+            cost = first_best(compare_settings(verdicts, costs)).setting
+            machine, calibration = concurrently(
+                lambda: fit_machine(embedded, data.n_rows, cost),
+                lambda: fit_logistic(held_out.where(F.col("setting") == cost), ["margin"]),
+            )
+        return cls(embedding, cost, machine, calibration)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the `probability` of a win, and `predicted`, which is 1 above one half."""
+        margins = _with_margin(self.machine, rows.withColumn("features", self.embedding))
+        return predict(self.calibration, margins).drop("margin")

@@ -1,0 +1,170 @@
+"""Exact nearest neighbours by cosine similarity, for every row at once and without all pairs.
+
+Directions are divided into cells of similar size by a k-d tree. A first search inside a
+direction's own cell bounds how far away its neighbours can be. A second search visits only the
+other cells within that distance. With few dimensions, most directions need no other cell.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from creaseline.functions.basic import quotient
+from creaseline.operators.relational import attach, top_per_group
+from creaseline.runtime import SEED, materialize
+
+POINTS_PER_CELL = 1024
+MAX_TREE_DEPTH = 16
+_PROBES_PER_CELL = 16
+_SCORES_AT_ONCE = 4_000_000
+_ROUNDING_SLACK = 1e-9
+
+
+def unit_vector(columns: Sequence[str]) -> list[Column]:
+    """The columns scaled to length 1. All zeros stay all zeros."""
+    length = F.sqrt(sum(F.col(name) * F.col(name) for name in columns))
+    return [quotient(name, length) for name in columns]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """A complete k-d tree. Node `i` has the children `2i` and `2i + 1`, and the root is node 1."""
+
+    depth: int
+    axis: np.ndarray
+    threshold: np.ndarray
+
+    @classmethod
+    def balanced_for(cls, probe: np.ndarray, depth: int) -> "_Cells":
+        """Halve the probe's points `depth` times, each time along their widest axis."""
+        axis, threshold = np.zeros(1 << depth, int), np.zeros(1 << depth)
+        members = {1: probe}
+        for node in range(1, 1 << depth):
+            points = members.pop(node)
+            if len(points):
+                axis[node] = points.var(axis=0).argmax()
+                threshold[node] = np.median(points[:, axis[node]])
+            right = points[:, axis[node]] > threshold[node]
+            members[2 * node], members[2 * node + 1] = points[~right], points[right]
+        return cls(depth, axis, threshold)
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
+        """For each point, the cells that may reach within its radius. Radius 0 gives its own."""
+        owner, node = np.arange(len(points)), np.ones(len(points), np.int32)
+        for _ in range(self.depth):
+            beyond = points[owner, self.axis[node]] - self.threshold[node]
+            sides = np.column_stack([beyond <= radius[owner], beyond > -radius[owner]])
+            visit, side = np.nonzero(sides)
+            owner, node = owner[visit], 2 * node[visit] + side.astype(np.int32)
+        return np.split(node, np.flatnonzero(np.diff(owner)) + 1)
+
+
+def _plan_cells(candidates: DataFrame, dimensions: int, points_per_cell: int) -> _Cells:
+    """Cells for the candidates, from a probe of at most about a million directions."""
+    n_points = max(candidates.count(), 1)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    depth = min(MAX_TREE_DEPTH, math.ceil(math.log2(max(n_points / points_per_cell, cores))))
+    share = min(1.0, (_PROBES_PER_CELL << depth) / n_points)
+    probe = candidates.select("direction").sample(fraction=share, seed=SEED).collect()
+    return _Cells.balanced_for(np.array(probe, float).reshape(-1, dimensions), depth)
+
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    return table["direction"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+
+def _best_matches(
+    queries: np.ndarray, points: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index and dot product of the `count` closest points, for a slice of the queries at a time."""
+    step = max(1, _SCORES_AT_ONCE // len(points))
+    for start in range(0, len(queries), step):
+        scores = queries[start : start + step] @ points.T
+        best = np.argpartition(scores, -count, axis=1)[:, -count:]
+        yield best.ravel(), np.take_along_axis(scores, best, axis=1).ravel()
+
+
+def _search_cells(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """For each direction and cell in `queries`, the cell's closest members and their closeness."""
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = min(count, len(held)) if len(asked) else 0
+        best, closeness = np.zeros(0, int), np.zeros(0)
+        if found:
+            slices = _best_matches(_matrix(asked), _matrix(held), found)
+            best, closeness = map(np.concatenate, zip(*slices))
+        repeated = asked.take(np.repeat(np.arange(len(asked)), found))
+        with_members = repeated.append_column("member", held["member"].take(best))
+        return with_members.append_column("closeness", pa.array(closeness))
+
+    schema = StructType([*queries.schema, candidates.schema["member"]]).add("closeness", DoubleType())
+    return queries.groupBy("cell").cogroup(candidates.groupBy("home")).applyInArrow(search, schema)
+
+
+def _closest_members(points: DataFrame, dimensions: int, count: int, cell_size: int) -> DataFrame:
+    """For each distinct direction, the list of its `count` closest members, closest first."""
+    # Members with one direction are interchangeable, so no more than `count` are ever needed.
+    ranked = materialize(top_per_group(points, ["direction"], ["member"], count))
+    tree = _plan_cells(ranked, dimensions, cell_size)
+
+    @F.pandas_udf("array<int>")
+    def cells_within(direction: pd.Series, radius: pd.Series) -> pd.Series:
+        return pd.Series(tree.within(np.stack(direction.to_numpy()), radius.to_numpy()))
+
+    housed = materialize(ranked.withColumn("home", cells_within("direction", F.lit(0.0))[0]))
+    candidates = housed.select("home", "direction", "member")
+    directions = housed.where("rank = 1").select("direction", F.col("home").alias("cell"))
+    match = F.struct("closeness", "member")
+    at_home = materialize(
+        _search_cells(directions, candidates, count)
+        .groupBy("direction", F.col("cell").alias("searched"))
+        .agg(F.collect_list(match).alias("closest"))
+    )
+    farthest = F.when(F.size("closest") == count, F.array_min("closest.closeness")).otherwise(-1.0)
+    radius = F.sqrt(2 - 2 * farthest + _ROUNDING_SLACK)
+    visits = at_home.withColumn("cell", F.explode(cells_within("direction", radius)))
+    away = _search_cells(visits.where("cell != searched").select(directions.columns), candidates, count)
+    return (
+        at_home.select("direction", F.inline("closest"))
+        .unionByName(away.drop("cell"))
+        .groupBy("direction")
+        .agg(F.slice(F.sort_array(F.collect_list(match), asc=False), 1, count).alias("closest"))
+    )
+
+
+def nearest_neighbors(
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    count: int,
+    points_per_cell: int = POINTS_PER_CELL,
+) -> DataFrame:
+    """Each row's `count` most similar other rows: `rank`, `neighbor_<key>` and `similarity`.
+
+    A row of all zeros has similarity 0 with every other. The order of ties is arbitrary.
+    """
+    # All-zero rows point along an extra axis, which is at right angles to every real direction.
+    is_zero = sum(F.col(name) * F.col(name) for name in columns) == 0
+    direction = F.array(*(part + 0.0 for part in unit_vector(columns)), is_zero.cast("double"))
+    points = rows.select(direction.alias("direction"), F.struct(*key).alias("member"))
+    closest = _closest_members(points, len(columns) + 1, count + 1, points_per_cell)
+
+    others = F.filter("closest", lambda match: match["member"] != F.col("member"))
+    similarity = F.when(F.element_at("direction", -1) == 0, F.col("match.closeness")).otherwise(0.0)
+    return (
+        attach(points, closest, ["direction"])
+        .select("*", F.posexplode(F.slice(others, 1, count)).alias("place", "match"))
+        .select(
+            "member.*",
+            (F.col("place") + 1).alias("rank"),
+            *(F.col("match.member")[name].alias(f"neighbor_{name}") for name in key),
+            similarity.alias("similarity"),
+        )
+    )
