@@ -22,10 +22,14 @@ _REST_OF_TAG = r'(?:[^<>"]++|"[^"<]*+")*+>'
 _ANY_TAG = rf"<[/!]?[a-zA-Z]{_REST_OF_TAG}"
 _LINE_BREAK = rf"<br(?=[\s/>]){_REST_OF_TAG}"
 _UNSEEN = r"(?s)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
-_BRACKET_IN_VALUE = r'((?:<[a-z][^<>"]*+(?<==)"|\G(?!\A))(?:[^"<]*+"[^<>"]*+(?<==)")*+[^"<]*+)<'
 _NEEDS_RENDERING = rf"[<&]|[{SPACE}&&[^ ]]|  |\A | \z"
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
+# A "<" in an attribute value: a quick test for one, a tag that has one, and each of them in turn.
+_HAS_QUOTED_BRACKET = r'="[^"<]*+<'
+_TAG_WITH_BRACKET = r'<[a-z](?:[^<>"]++|"[^"<]*+")*+(?:"[^"]*+"|[^<>"]++)++>'
+_QUOTED_BRACKET = r'((?:<[a-z][^<>"]*+(?<==)"|\G(?!\A))(?:[^"<]*+"[^<>"]*+(?<==)")*+[^"<]*+)<'
+
 
 @dataclass(frozen=True)
 class Element:
@@ -63,9 +67,15 @@ def _content_pattern() -> str:
 _CONTENT = _content_pattern()
 
 
-def visible_markup(html: Column | str) -> Column:
-    """The page without comments, scripts and styles. Apply this before selecting elements."""
-    return F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _BRACKET_IN_VALUE, "$1&lt;")
+def visible_markup(html: Column) -> Column:
+    """The page with nothing left that merely looks like an element. Select only from this.
+
+    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped.
+    """
+    sparing_values = F.regexp_replace(html, f"{_UNSEEN}|({_TAG_WITH_BRACKET})", "$2")
+    escaped = F.regexp_replace(sparing_values, _QUOTED_BRACKET, "$1&lt;")
+    plain = F.regexp_replace(html, _UNSEEN, "")
+    return F.when(html.rlike(_HAS_QUOTED_BRACKET), escaped).otherwise(plain)
 
 
 def find_all(markup: Column, *path: Element) -> Column:

@@ -8,15 +8,15 @@ share this determinant. Each step of the search scores a batch of candidates for
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.models.array_sums import sum_over_rows
 from creaseline.models.newton import derivatives, minimize
 from creaseline.models.regression import Coefficients
 from creaseline.runtime import cached
@@ -94,13 +94,8 @@ def _scorer(designs: DataFrame, max_local: int) -> Scorer | None:
         return (lambda candidates: _score(table, candidates)) if few else None
 
     def score_on_cluster(candidates: np.ndarray) -> np.ndarray:
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (b["design"].flatten().to_numpy().reshape(len(b), -1) for b in batches if len(b))
-            sums = np.ravel(sum((_score(part, candidates) for part in parts), 0.0))
-            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-        sums = designs.mapInArrow(per_task, "place long, value double").groupBy("place").sum("value")
-        return np.array([value for _, value in sorted(sums.collect())]).reshape(len(candidates), -1)
+        sums = sum_over_rows(designs, lambda batch: _score(batch, candidates))
+        return sums.reshape(len(candidates), -1)
 
     return score_on_cluster
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from creaseline.functions.basic import quotient
+from creaseline.models.array_sums import as_matrix
 from creaseline.operators.relational import attach, top_per_group
 from creaseline.runtime import SEED, materialize
 
@@ -76,10 +77,6 @@ def _plan_cells(candidates: DataFrame, dimensions: int, points_per_cell: int) ->
     return _Cells.balanced_for(np.array(probe, float).reshape(-1, dimensions), depth)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["direction"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-
-
 def _best_matches(
     queries: np.ndarray, points: np.ndarray, count: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -98,7 +95,7 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, count: int) -> Data
         found = min(count, len(held)) if len(asked) else 0
         best, closeness = np.zeros(0, int), np.zeros(0)
         if found:
-            slices = _best_matches(_matrix(asked), _matrix(held), found)
+            slices = _best_matches(as_matrix(asked["direction"]), as_matrix(held["direction"]), found)
             best, closeness = map(np.concatenate, zip(*slices))
         repeated = asked.take(np.repeat(np.arange(len(asked)), found))
         with_members = repeated.append_column("member", held["member"].take(best))

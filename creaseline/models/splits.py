@@ -70,15 +70,12 @@ def stratify(
     """
     shuffled = with_hash_blocks(rows.withColumn("_lot", shuffle_key(key, seed)), "_lot")
     ranked = running_sums(shuffled, [label], ["_lot", *key], _turn=F.lit(1))
+    turn = F.col("_turn") - 1
+    held_out = (turn + F.floor(turn / FOLDS)) % FOLDS == FOLDS - 1
     # Starting the classes on different folds keeps two folds filled even with one row of each.
-    turn = F.col("_turn") + F.col(label)
-    held_out = (turn + F.floor(turn / FOLDS)) % FOLDS == 0
-    return ranked.withColumns(
-        {
-            "split": F.when(held_out, "test").otherwise("train"),
-            "fold": (turn % folds + 1).cast("int"),
-        }
-    ).select(*dict.fromkeys([*rows.columns, "split", "fold"]))
+    fold = ((turn + F.col(label)) % folds + 1).cast("int")
+    dealt = ranked.withColumns({"split": F.when(held_out, "test").otherwise("train"), "fold": fold})
+    return dealt.select(*dict.fromkeys([*rows.columns, "split", "fold"]))
 
 
 def group_fold(group_key: Sequence[str], folds: int = FOLDS, seed: int = SEED) -> Column:

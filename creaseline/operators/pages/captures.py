@@ -15,7 +15,7 @@ RECENCY = ("captured_at", "snapshot_id")
 
 def page_markup() -> Column:
     """The captured page, ready for selecting elements."""
-    return visible_markup("html")
+    return visible_markup(F.col("html"))
 
 
 def parse_captures(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.models.neighbors import nearest_neighbors, unit_vector
 from creaseline.models.scaling import principal_components, standardize
-from creaseline.operators.neighbors import nearest_neighbors, unit_vector
 from creaseline.operators.players import (
     PROFILE_KEY,
     PROFILE_MEASURES,

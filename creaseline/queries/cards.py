@@ -55,10 +55,10 @@ def bowler_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.bowler_profiles(read_table(spark, data_dir, "bowling_data"))
 
 
-def search_players(spark: SparkSession, data_dir: str, pattern: str = "Tal|wick$") -> DataFrame:
+def search_players(spark: SparkSession, data_dir: str, player: str = "Tal|wick$") -> DataFrame:
     """The batter and bowler profiles whose player's name matches a regular expression."""
     batting, bowling = read_tables(spark, data_dir, "batting_data", "bowling_data")
-    return players.search_players(batting, bowling, pattern)
+    return players.search_players(batting, bowling, player)
 
 
 def multi_grade_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,13 @@ from creaseline.schemas import TEAM_KEY
 from creaseline.sources.tables import read_table, read_tables
 
 
-def read_cleaned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `scores` table with all its columns, after `clean_scores`."""
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.clean_scores(read_table(spark, data_dir, "scores"))
 
 
 def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every innings total with its base team, numeric wickets and a declared flag."""
-    cleaned = read_cleaned_scores(spark, data_dir)
+    cleaned = _cleaned(spark, data_dir)
     return cleaned.select("row_id", "team", "total_runs", "wickets", "declared")
 
 
@@ -41,13 +40,13 @@ def win_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's grade level, match format, wickets lost and declaration flag."""
-    return match_features.match_context(read_cleaned_scores(spark, data_dir))
+    return match_features.match_context(_cleaned(spark, data_dir))
 
 
 def batting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's runs, milestones, boundaries, extras and kinds of dismissal."""
     batting = read_table(spark, data_dir, "batting_data")
-    return match_features.batting_features(read_cleaned_scores(spark, data_dir), batting)
+    return match_features.batting_features(_cleaned(spark, data_dir), batting)
 
 
 def opposition_bowling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def tempo_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win predictor's matrix: the label and 39 features per team and decided match."""
     others = read_tables(spark, data_dir, "overs", "batting_data", "bowling_data")
-    return match_features.team_match_features(read_cleaned_scores(spark, data_dir), *others)
+    return match_features.team_match_features(_cleaned(spark, data_dir), *others)
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

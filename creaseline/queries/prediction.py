@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models import metrics, splits
 from creaseline.models.selection import ForestSettings
+from creaseline.operators.results import clean_scores
 from creaseline.plans.win_prediction import WinPredictor, baseline_predictions
 from creaseline.queries import matches
 from creaseline.runtime import materialize
-from creaseline.sources.tables import read_table
+from creaseline.sources.tables import read_table, read_tables
 from creaseline.sources.warehouse import Warehouse
 
 
@@ -20,15 +21,14 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    batting = read_table(spark, data_dir, "batting_data")
-    return baseline_predictions(matches.read_cleaned_scores(spark, data_dir), batting)
+    scores, batting = read_tables(spark, data_dir, "scores", "batting_data")
+    return baseline_predictions(clean_scores(scores), batting)
 
 
 def holdout_split_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team and match on its side of the last-round holdout, with its training weight."""
-    return splits.with_holdout(materialize(matches.match_labels(spark, data_dir))).drop(
-        "score_total"
-    )
+    labels = matches.match_labels(spark, data_dir).drop("score_total")
+    return splits.with_holdout(materialize(labels))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,10 +121,10 @@ def dismissal_density_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_player_similarity(
-    spark: SparkSession, data_dir: str, out: Warehouse | None = None, name: str = "Tal"
+    spark: SparkSession, data_dir: str, out: Warehouse | None = None, player: str = "Tal"
 ) -> DataFrame:
     """The five profiles most like the first batter, and the first bowler, found by name."""
-    return similarity.run(*_cards(spark, data_dir), out or Warehouse.scratch(spark), name)
+    return similarity.run(*_cards(spark, data_dir), out or Warehouse.scratch(spark), player)
 
 
 def nearest_players_all(spark: SparkSession, data_dir: str) -> DataFrame:
