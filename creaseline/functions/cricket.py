@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import flag
-from creaseline.functions.text import SPACE, blank_to_null, strip, to_int
+from creaseline.functions.text import SPACE, strip, to_int
 
 # Divisions, from the highest to the lowest.
 GRADES = ("1st", "2nd", "3rd", "4th")
@@ -16,6 +16,7 @@ LAST_MIDDLE_OVER = 30
 
 BALLS_PER_OVER = 6
 WICKETS_PER_INNINGS = 10
+UNKNOWN_OVER = -1
 DID_NOT_BAT = "did not bat"
 
 
@@ -100,11 +101,11 @@ def coarse_dismissal(lowered: Column) -> Column:
 
 
 def bowler_in_summary(summary: Column) -> Column:
-    """The name in an over summary such as "Bowler: A Roe. 4 runs"; else null."""
-    return blank_to_null(strip(F.regexp_extract(summary, r"(?i)Bowler:([^.]*+)\.", 1)))
+    """The name in an over summary such as "Bowler: A Roe. 4 runs"; else empty."""
+    return strip(F.regexp_extract(summary, r"(?i)Bowler:([^.]*+)\.", 1))
 
 
 def bowler_in_message(message: Column) -> Column:
-    """The name in commentary such as "Out! Caught. A Roe to B Doe"; else null."""
+    """The name in commentary such as "Out! Caught. A Roe to B Doe"; else empty."""
     pattern = r"(?s)\A(?:Out![^.]*+\.|(?!Out!))(.*?)(?i: to )"
-    return blank_to_null(strip(F.regexp_extract(message, pattern, 1)))
+    return strip(F.regexp_extract(message, pattern, 1))

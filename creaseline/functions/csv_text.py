@@ -25,7 +25,7 @@ def split_fields(line: Column) -> Column:
 def header_fields(content: Column) -> Column:
     """The fields of a file's first line, without a byte order mark."""
     first_line = F.substring_index(content, "\n", 1)
-    return split_fields(F.regexp_replace(first_line, r"\A﻿|\r\z", ""))
+    return split_fields(F.regexp_replace(first_line, r"\A\x{FEFF}|\r\z", ""))
 
 
 def _unquote(field: Column) -> Column:

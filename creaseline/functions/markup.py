@@ -18,18 +18,21 @@ from creaseline.functions.text import SPACE
 # Other tags may nest without limit.
 MAX_SELF_NESTING = 24
 
-_REST_OF_TAG = r'(?:[^<>"]++|"[^"<]*+")*+>'
+_REST_OF_TAG = r'(?:[^<>"]+|"[^"]*")*+>'
 _ANY_TAG = rf"<[/!]?[a-zA-Z]{_REST_OF_TAG}"
 _LINE_BREAK = rf"<br(?=[\s/>]){_REST_OF_TAG}"
 _UNSEEN = r"(?s)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
-_NEEDS_RENDERING = rf"[<&]|[{SPACE}&&[^ ]]|  |\A | \z"
+_READS_AS_WRITTEN = r"\A(?:[!-%'-;=-~\xA1-\x{167F}]+(?: (?!\z))?)*+\z"
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
 # A "<" in an attribute value: a quick test for one, a tag that has one, and each of them in turn.
-_HAS_QUOTED_BRACKET = r'="[^"<]*+<'
+_HAS_QUOTED_BRACKET = r'="(?>[^"<]*)<'
 _TAG_WITH_BRACKET = r'<[a-z](?:[^<>"]++|"[^"<]*+")*+(?:"[^"]*+"|[^<>"]++)++>'
 _QUOTED_BRACKET = r'((?:<[a-z][^<>"]*+(?<==)"|\G(?!\A))(?:[^"<]*+"[^<>"]*+(?<==)")*+[^"<]*+)<'
 
+# Java wants a bound on how far a pattern looks back. This one is longer than any tag.
+_WITHIN_TAG = "{0,9999999}?"
+
 
 @dataclass(frozen=True)
 class Element:
@@ -39,28 +42,40 @@ class Element:
     classes: str = ""
     attribute: tuple[str, str] | None = None
 
-    @property
-    def opening(self) -> str:
-        """A pattern for the opening tag, with the tag's name as group 1."""
-        tests = [
-            _has_attribute("class", rf'(?:[^"]*\s)?{re.escape(name)}[\s"]')
-            for name in self.classes.split()
-        ]
-        if self.attribute:
-            name, value = self.attribute
-            tests.append(_has_attribute(name, f'{re.escape(value)}"'))
-        return rf"<({self.tag or '[a-z][a-z0-9-]*+'})(?=[\s/>]){''.join(tests)}{_REST_OF_TAG}"
+    def opening(self, capture: str = "") -> str:
+        """A pattern that ends with the opening tag, and has the tag's name as group 1.
+
+        `capture` is a lookahead to apply after the name. Where it can, the pattern starts with a
+        class name or value and checks the tag around it afterwards, because Java skips to a long
+        literal many times faster than it tries a pattern at every character.
+        """
+        start = rf"({self.tag or '[a-z][a-z0-9-]*+'})(?=[\s/>])"
+        wanted = [("class", name) for name in self.classes.split()]
+        wanted += [self.attribute] if self.attribute else []
+        if not wanted:
+            return f"<{start}{capture}{_REST_OF_TAG}"
+        (name, literal), *others = wanted
+        tests = "".join(_has_attribute(other, _value(other, text)) for other, text in others)
+        around = rf'<(?={start}{tests}{capture})[^<]{_WITHIN_TAG}\s{name}="{_value(name, literal)}'
+        return rf'{re.escape(literal)}(?=[\s"])(?<={around})[^"<]*"{_REST_OF_TAG}'
+
+
+def _value(attribute: str, text: str) -> str:
+    """An attribute's value up to the end of the text, which may be any one of a list of classes."""
+    if attribute == "class":
+        return rf'[^"<]{_WITHIN_TAG}(?<=[\s"]){re.escape(text)}(?=[\s"])'
+    return f'{re.escape(text)}(?=")'
 
 
 def _has_attribute(name: str, value: str) -> str:
-    return rf'(?=(?:[^<>"]*+(?<!\s{name}=)"[^"]*+")*+[^<>"]*+"{value})'
+    return rf'(?=(?:[^<>"]*+(?<!\s{name}=)"[^"]*")*+[^<>"]*+"{value})'
 
 
 def _content_pattern() -> str:
-    """Everything up to the end tag that balances the opening tag in group 1."""
-    content = r"(?:[^<]++|<(?!/\1[\s>]))*+"
+    """Everything up to the end tag that balances the opening tag named in group 1."""
+    content = r"(?:[^<]+|<(?!/\1[\s>]))*+"
     for _ in range(MAX_SELF_NESTING):
-        content = rf"(?:[^<]++|<(?!/?\1[\s>])|<\1{content}</\1)*+"
+        content = rf"(?:[^<]+|<(?!/?\1[\s>])|<\1{content}</\1)*+"
     return content
 
 
@@ -74,17 +89,21 @@ def visible_markup(html: Column) -> Column:
     """
     sparing_values = F.regexp_replace(html, f"{_UNSEEN}|({_TAG_WITH_BRACKET})", "$2")
     escaped = F.regexp_replace(sparing_values, _QUOTED_BRACKET, "$1&lt;")
-    plain = F.regexp_replace(html, _UNSEEN, "")
-    return F.when(html.rlike(_HAS_QUOTED_BRACKET), escaped).otherwise(plain)
+    has_unseen = html.contains("<!--") | html.contains("<script") | html.contains("<style")
+    return (
+        F.when(html.rlike(_HAS_QUOTED_BRACKET), escaped)
+        .when(has_unseen, F.regexp_replace(html, _UNSEEN, ""))
+        .otherwise(html)
+    )
 
 
 def find_all(markup: Column, *path: Element) -> Column:
     """The inner markup of each element at the end of a descendant path, in page order."""
     *ancestors, target = path
     for ancestor in ancestors:
-        outermost = F.regexp_extract_all(markup, F.lit(f"{ancestor.opening}({_CONTENT})"), 2)
+        outermost = F.regexp_extract_all(markup, F.lit(f"{ancestor.opening()}({_CONTENT})"), 2)
         markup = F.array_join(outermost, "")
-    return F.regexp_extract_all(markup, F.lit(f"{target.opening}(?=({_CONTENT}))"), 2)
+    return F.regexp_extract_all(markup, F.lit(f"{target.opening()}(?=({_CONTENT}))"), 2)
 
 
 def find(markup: Column, *path: Element) -> Column:
@@ -94,19 +113,19 @@ def find(markup: Column, *path: Element) -> Column:
 
 def contains(markup: Column, element: Element) -> Column:
     """Whether the markup holds such an element."""
-    return markup.rlike(element.opening)
+    return markup.rlike(element.opening())
 
 
 def attribute_of_all(markup: Column, element: Element, name: str) -> Column:
     """The attribute's value for each element that `find_all` gives; empty where it is absent."""
-    value = r"\A<" + _has_attribute(name, '([^"]*+)')
-    tags = F.regexp_extract_all(markup, F.lit(element.opening), 0)
-    return F.transform(tags, lambda tag: let(F.regexp_extract(tag, value, 1), _decode_entities))
+    value = _has_attribute(name, '([^"]*)')
+    values = F.regexp_extract_all(markup, F.lit(element.opening(f"(?:{value}|)")), 2)
+    return F.transform(values, _decode_entities)
 
 
 def text_of(markup: Column) -> Column:
     """What a reader sees: no tags, entities decoded, single spaces and a line per `<br>`."""
-    return let(markup, lambda it: F.when(it.rlike(_NEEDS_RENDERING), _render(it)).otherwise(it))
+    return let(markup, _text)
 
 
 def find_text(markup: Column, *path: Element) -> Column:
@@ -116,16 +135,16 @@ def find_text(markup: Column, *path: Element) -> Column:
 
 def find_texts(markup: Column, *path: Element) -> Column:
     """The text of each element at the end of a descendant path."""
-    return F.transform(find_all(markup, *path), text_of)
+    return F.transform(find_all(markup, *path), _text)
 
 
-def _render(markup: Column) -> Column:
+def _text(markup: Column) -> Column:
     def line(piece: Column) -> Column:
         decoded = let(F.regexp_replace(piece, _ANY_TAG, ""), _decode_entities)
         return F.trim(F.regexp_replace(decoded, f"{SPACE}+", " "))
 
-    lines = F.transform(F.split(markup, _LINE_BREAK), line)
-    return F.btrim(F.array_join(lines, "\n"), F.lit("\n"))
+    lines = F.array_join(F.transform(F.split(markup, _LINE_BREAK), line), "\n")
+    return F.when(markup.rlike(_READS_AS_WRITTEN), markup).otherwise(F.btrim(lines, F.lit("\n")))
 
 
 def _decode_entities(text: Column) -> Column:

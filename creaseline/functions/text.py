@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from creaseline.functions.basic import is_finite
 
 SPACE = r"\p{IsWhite_Space}"
-PADDING = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
+
+# The same characters spelt out. Python also counts four separator controls as space.
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 
 # Group 1 is the number and group 2 its whole part. A plain cast would also take "9d" and "nan".
 _NUMBER = rf"\A{SPACE}*+((-?[0-9]++)(?:\.[0-9]++)?){SPACE}*+\z"
@@ -14,7 +16,7 @@ _NUMBER = rf"\A{SPACE}*+((-?[0-9]++)(?:\.[0-9]++)?){SPACE}*+\z"
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.regexp_replace(text, PADDING, "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def blank_to_null(text: Column) -> Column:

@@ -23,7 +23,8 @@ def _sum_per_task(rows: DataFrame, statistic: Statistic) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(statistic(as_matrix(batch[0])) for batch in batches if len(batch))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, total.size], total.ravel())})
+            sums = pa.ListArray.from_arrays([0, total.size], total.ravel())
+            yield pa.record_batch({"sums": sums})
 
     return rows.toDF("values").mapInArrow(add_up, "sums array<double>")
 

@@ -24,8 +24,15 @@ from creaseline.runtime import cached
 # Up to this many designs are scored in memory. With more, each batch of candidates is a Spark job.
 MAX_LOCAL_DESIGNS = 20_000
 
+# Relative sizes below which a variance, an information or a factor's entry is rounding error.
 _DEGENERATE_BELOW = 1e-11
 _UNIDENTIFIED_BELOW = 1e-6
+_ZERO_BELOW = 1e-6
+
+# The places of the three distinct entries of a 2 x 2 matrix, and those entries of the identity.
+_ROWS, _COLUMNS = np.tril_indices(2)
+_IDENTITY = np.array([1.0, 0.0, 1.0])
+_NO_RANDOM_EFFECTS = np.zeros((1, 4))
 
 Scorer = Callable[[np.ndarray], np.ndarray]
 
@@ -52,18 +59,22 @@ class MixedFit(Coefficients):
         """A group's best linear unbiased intercept and slope deviation, from its `group_sums`."""
         n, sx, sxx, sy, sxy = map(F.col, ("n", "sx", "sxx", "sy", "sxy"))
         intercept, slope = map(float, self.coef)
-        a, b, c = (v / self.residual_var for v in (self.intercept_var, self.covariance, self.slope_var))
-        d = max(a * c - b * b, 0.0)
+        components = (self.intercept_var, self.covariance, self.slope_var)
+        g11, g12, g22 = (value / self.residual_var for value in components)
+        det_g = max(g11 * g22 - g12 * g12, 0.0)
         level, trend = sy - n * intercept - sx * slope, sxy - sx * intercept - sxx * slope
-        determinant = 1 + a * n + 2 * b * sx + c * sxx + d * (n * sxx - sx * sx)
+        determinant = 1 + g11 * n + 2 * g12 * sx + g22 * sxx + det_g * (n * sxx - sx * sx)
         return (
-            ((a + d * sxx) * level + (b - d * sx) * trend) / determinant,
-            ((b - d * sx) * level + (c + d * n) * trend) / determinant,
+            ((g11 + det_g * sxx) * level + (g12 - det_g * sx) * trend) / determinant,
+            ((g12 - det_g * sx) * level + (g22 + det_g * n) * trend) / determinant,
         )
 
 
 def _designs(groups: DataFrame, random_slope: bool) -> DataFrame:
-    """One array per design: the terms of its determinant, its groups, y'y and 12 statistics."""
+    """One array per design: what multiplies each part of a candidate in det(I + SG), then sums.
+
+    The sums are of 1, y'y, S, det S, t, adj(S) t, t t' and t' adj(S) t over the design's groups.
+    """
     n, sx, sxx, sy, sxy = (F.col(c).cast("double") for c in ("n", "sx", "sxx", "sy", "sxy"))
     det_s = F.greatest(n * sxx - sx * sx, F.lit(0.0))
     adj_s_t = [sxx * sy - sx * sxy, n * sxy - sx * sy]
@@ -78,12 +89,11 @@ def _designs(groups: DataFrame, random_slope: bool) -> DataFrame:
 
 
 def _score(designs: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Per candidate (g11, g12, g22, det G): log det V, y'y and the 12 weighted statistics."""
-    determinant = 1 + candidates @ designs[:, :4].T
-    total = np.full(len(candidates), designs[:, 5].sum())
-    return np.column_stack(
-        [np.log(determinant) @ designs[:, 4], total, (1 / determinant) @ designs[:, 6:]]
-    )
+    """Per candidate (g11, g12, g22, det G): log det V, y'y and the other sums, weighted."""
+    terms, n_groups, squares, statistics = np.split(designs, [4, 5, 6], axis=1)
+    determinant = 1 + candidates @ terms.T
+    total = np.full(len(candidates), squares.sum())
+    return np.column_stack([np.log(determinant) @ n_groups, total, (1 / determinant) @ statistics])
 
 
 def _scorer(designs: DataFrame, max_local: int) -> Scorer | None:
@@ -135,56 +145,72 @@ def fit_mixed(
     """
     with cached(_designs(groups, random_slope)) as designs, np.errstate(all="ignore"):
         scorer = _scorer(designs, max_local)
-        return _maximize(scorer, predictor, 3 if random_slope else 1) if scorer else None
-
-
-def _maximize(scorer: Scorer, predictor: str, n_variances: int) -> MixedFit | None:
-    plain = _Profile.at(np.zeros((1, 4)), scorer)
-    (n, sx), (_, sxx) = plain.information[0]
-    total = plain.residual[0] + plain.coef[0] @ plain.information[0] @ plain.coef[0]
-    if n * sxx - sx * sx <= _DEGENERATE_BELOW * n * sxx or n <= 2:
-        return None
-    # The search runs on a standardised predictor, where the variances are of similar size.
-    deviation = math.sqrt(sxx / n - (sx / n) ** 2)
-    unscale = np.array([[1, -sx / n / deviation], [0, 1 / deviation]])
-
-    def candidates(factors: np.ndarray) -> np.ndarray:
-        """G for each row of entries of its Cholesky factor, which keeps G semi-definite."""
-        lower = np.zeros((len(factors), 4))
-        lower[:, [0, 2, 3][:n_variances]] = factors
-        root = unscale @ lower.reshape(-1, 2, 2)
-        g = root @ root.mT
-        det_g = (lower[:, 0] * lower[:, 3] / deviation) ** 2
-        return np.column_stack([g[:, 0, 0], g[:, 0, 1], g[:, 1, 1], det_g])
-
-    def deviance(factors: np.ndarray) -> np.ndarray:
-        profile = _Profile.at(candidates(factors), scorer)
-        return np.log(profile.residual) + profile.log_volume / (n - 2)
-
-    def volume(entries: np.ndarray) -> np.ndarray:
-        padded = np.column_stack([entries, np.tile([0.0, 1.0], (len(entries), 1))])
-        factors = np.linalg.cholesky(_symmetric(*padded.T[:3])).reshape(-1, 4)[:, [0, 2, 3]]
-        return _Profile.at(candidates(factors[:, :n_variances]), scorer).log_volume / (n - 2)
-
-    if not _is_identified(volume, n_variances) or plain.residual[0] <= _DEGENERATE_BELOW * total:
-        return None
-    sizes = np.geomspace(0.01, 10, 7)
-    starts = np.array(list(product(*[sizes, np.r_[-sizes, sizes], sizes][:n_variances])))
-    factor, converged = minimize(deviance, starts)
-    best = candidates(np.where(np.abs(factor) < 1e-6, 0.0, factor)[None])
-    profile = _Profile.at(best, scorer)
-    if not profile.residual[0] > _DEGENERATE_BELOW * total:
-        return None
-    variance = float(profile.residual[0] / (n - 2))
-    std_err = np.sqrt(variance * np.linalg.inv(profile.information[0]).diagonal())
-    components = (float(variance * entry) for entry in best[0, :3])
-    return MixedFit([predictor], profile.coef[0], std_err, *components, variance, converged)
-
-
-def _is_identified(volume: Scorer, n_variances: int) -> bool:
-    """Whether the expected information about the entries of G is regular, judged at G = I.
-
-    It is not if, say, every group has a single row, so that group and residual variance blend.
+        if scorer is None or not np.isfinite(scorer(_NO_RANDOM_EFFECTS)).all():
+            return None
+        likelihood = _Likelihood(scorer, 3 if random_slope else 1)
+        return likelihood.maximize(predictor) if likelihood.is_identified() else None
+
+
+class _Likelihood:
+    """The restricted likelihood as a function of the free entries of G's Cholesky factor.
+
+    The factor keeps G semi-definite without constraints. It refers to the standardised predictor,
+    for which the variances are of similar size. Methods take one factor per row.
     """
-    _, slope, curvature = derivatives(volume, np.array([1.0, 0.0, 1.0])[:n_variances])
-    return np.linalg.eigvalsh(-curvature - np.outer(slope, slope))[0] > _UNIDENTIFIED_BELOW
+
+    def __init__(self, scorer: Scorer, n_entries: int):
+        self.scorer, self.n_entries = scorer, n_entries
+        self.plain = _Profile.at(_NO_RANDOM_EFFECTS, scorer)
+        coef, information = self.plain.coef[0], self.plain.information[0]
+        (n_rows, sx), (_, sxx) = information
+        self.degrees = n_rows - 2
+        self.x_mean, self.x_var = sx / n_rows, sxx / n_rows - (sx / n_rows) ** 2
+        self.rounding = _DEGENERATE_BELOW * (self.plain.residual[0] + coef @ information @ coef)
+
+    def is_identified(self) -> bool:
+        """Whether the data determine a line, leave noise around it and tell the variances apart.
+
+        They do not if, say, every group has a single row, so that group and residual variance
+        blend. That shows as a singular expected information about the entries of G, taken at G = I.
+        """
+        has_slope = self.x_var > _DEGENERATE_BELOW * self.x_mean**2
+        if not (has_slope and self.degrees > 0 and self.plain.residual[0] > self.rounding):
+            return False
+        _, slope, curvature = derivatives(self._log_volume, _IDENTITY[: self.n_entries])
+        return np.linalg.eigvalsh(-curvature - np.outer(slope, slope))[0] > _UNIDENTIFIED_BELOW
+
+    def maximize(self, predictor: str) -> MixedFit | None:
+        """The fit at the best G; `None` if the groups' own lines leave no noise at all."""
+        sizes = np.geomspace(0.01, 10, 7)
+        starts = product(*[sizes, np.append(-sizes, sizes), sizes][: self.n_entries])
+        factor, converged = minimize(self._deviance, np.array(list(starts)))
+        best = self._candidates(np.where(np.abs(factor) < _ZERO_BELOW, 0.0, factor)[None])
+        profile = _Profile.at(best, self.scorer)
+        if not profile.residual[0] > self.rounding:
+            return None
+        variance = float(profile.residual[0] / self.degrees)
+        std_err = np.sqrt(variance * np.linalg.inv(profile.information[0]).diagonal())
+        components = (float(variance * entry) for entry in best[0, :3])
+        return MixedFit([predictor], profile.coef[0], std_err, *components, variance, converged)
+
+    def _candidates(self, factors: np.ndarray) -> np.ndarray:
+        """(g11, g12, g22, det G) on the predictor's own scale."""
+        lower = np.zeros((len(factors), 2, 2))
+        lower[:, _ROWS[: self.n_entries], _COLUMNS[: self.n_entries]] = factors
+        deviation = math.sqrt(self.x_var)
+        root = np.array([[1, -self.x_mean / deviation], [0, 1 / deviation]]) @ lower
+        det_g = (lower[:, 0, 0] * lower[:, 1, 1] / deviation) ** 2
+        return np.column_stack([(root @ root.mT)[:, _ROWS, _COLUMNS], det_g])
+
+    def _deviance(self, factors: np.ndarray) -> np.ndarray:
+        """Minus twice the log-likelihood per degree of freedom, up to a constant."""
+        profile = _Profile.at(self._candidates(factors), self.scorer)
+        return np.log(profile.residual) + profile.log_volume / self.degrees
+
+    def _log_volume(self, entries: np.ndarray) -> np.ndarray:
+        """The part of the deviance that does not depend on y, by the entries of G itself."""
+        complete = np.tile(_IDENTITY, (len(entries), 1))
+        complete[:, : self.n_entries] = entries
+        factors = np.linalg.cholesky(_symmetric(*complete.T))[:, _ROWS, _COLUMNS]
+        profile = _Profile.at(self._candidates(factors[:, : self.n_entries]), self.scorer)
+        return profile.log_volume / self.degrees

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from creaseline.functions.basic import quotient
 from creaseline.models.array_sums import as_matrix
@@ -25,7 +25,9 @@ POINTS_PER_CELL = 1024
 MAX_TREE_DEPTH = 16
 _PROBES_PER_CELL = 16
 _SCORES_AT_ONCE = 4_000_000
-_ROUNDING_SLACK = 1e-9
+
+# Similarities this close are a tie. Not chasing ties keeps a dense cluster from searching itself.
+_TIE = 1e-13
 
 
 def unit_vector(columns: Sequence[str]) -> list[Column]:
@@ -95,13 +97,14 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, count: int) -> Data
         found = min(count, len(held)) if len(asked) else 0
         best, closeness = np.zeros(0, int), np.zeros(0)
         if found:
-            slices = _best_matches(as_matrix(asked["direction"]), as_matrix(held["direction"]), found)
+            asked_points, held_points = (as_matrix(it["direction"]) for it in (asked, held))
+            slices = _best_matches(asked_points, held_points, found)
             best, closeness = map(np.concatenate, zip(*slices))
         repeated = asked.take(np.repeat(np.arange(len(asked)), found))
         with_members = repeated.append_column("member", held["member"].take(best))
         return with_members.append_column("closeness", pa.array(closeness))
 
-    schema = StructType([*queries.schema, candidates.schema["member"]]).add("closeness", DoubleType())
+    schema = StructType([*queries.schema, candidates.schema["member"]]).add("closeness", "double")
     return queries.groupBy("cell").cogroup(candidates.groupBy("home")).applyInArrow(search, schema)
 
 
@@ -125,9 +128,10 @@ def _closest_members(points: DataFrame, dimensions: int, count: int, cell_size:
         .agg(F.collect_list(match).alias("closest"))
     )
     farthest = F.when(F.size("closest") == count, F.array_min("closest.closeness")).otherwise(-1.0)
-    radius = F.sqrt(2 - 2 * farthest + _ROUNDING_SLACK)
-    visits = at_home.withColumn("cell", F.explode(cells_within("direction", radius)))
-    away = _search_cells(visits.where("cell != searched").select(directions.columns), candidates, count)
+    radius = F.sqrt(2 * F.greatest(1 - farthest - _TIE, F.lit(0.0)))
+    in_reach = at_home.withColumn("cell", F.explode(cells_within("direction", radius)))
+    visits = in_reach.where("cell != searched").select(directions.columns)
+    away = _search_cells(visits, candidates, count)
     return (
         at_home.select("direction", F.inline("closest"))
         .unionByName(away.drop("cell"))

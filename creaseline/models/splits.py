@@ -68,7 +68,7 @@ def stratify(
     Each class is shuffled by a hash of the unique key and dealt out in turn. The test rows move on
     by one fold with every deal, so split and fold say nothing about each other.
     """
-    shuffled = with_hash_blocks(rows.withColumn("_lot", shuffle_key(key, seed)), "_lot")
+    shuffled = with_hash_blocks(rows.withColumn("_lot", shuffle_key(key, seed)), [label], "_lot")
     ranked = running_sums(shuffled, [label], ["_lot", *key], _turn=F.lit(1))
     turn = F.col("_turn") - 1
     held_out = (turn + F.floor(turn / FOLDS)) % FOLDS == FOLDS - 1

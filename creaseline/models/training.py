@@ -18,9 +18,9 @@ from creaseline.runtime import SEED, each_concurrently, materialize
 from creaseline.schemas import MissingColumnsError
 
 # MLlib exchanges statistics once per partition and tree node, so partitions should be few but
-# large. Small inputs still get one partition per `_MIN_PARTITION_ROWS`, up to one per core.
-_MIN_PARTITION_ROWS = 8_000
-_MAX_PARTITION_ROWS = 250_000
+# large. The first few are allowed to be small, so that modest inputs are spread as well.
+_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS = 4, 3_000
+_PARTITION_ROWS = 100_000
 
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -35,9 +35,8 @@ def fix_layout(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
 
     Seeded fits then repeat exactly, however the input was ordered and whichever executor is lost.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_core = min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
-    partitions = max(2, per_core, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    small = min(_SMALL_PARTITIONS, math.ceil(n_rows / _SMALL_PARTITION_ROWS))
+    partitions = max(2, small, math.ceil(n_rows / _PARTITION_ROWS))
     return materialize(rows.repartition(partitions, *order).sortWithinPartitions(*order))
 
 

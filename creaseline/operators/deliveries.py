@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, named, whole
-from creaseline.operators.ordered import BLOCK, earlier_blocks, in_cut_group, so_far, with_blocks
+from creaseline.functions.cricket import UNKNOWN_OVER
+from creaseline.operators import ordered
 from creaseline.schemas import (
     BALL_ALIASES,
     BALL_REQUIRED,
@@ -20,7 +21,7 @@ from creaseline.schemas import (
     MissingColumnsError,
 )
 
-UNKNOWN_OVER = -1
+_IN_TIME = ("ball_seq",)
 _FIGURES = ("over_num", "ball_total", "wicket_flag")
 
 
@@ -37,7 +38,7 @@ def conform_balls(balls: DataFrame, match_key: Sequence[str] = MATCH_KEY) -> Dat
         raise MissingColumnsError("The deliveries table", missing)
     match = [name for name in match_key if name in present]
     total = sum((whole(name) for name in BALL_RUNS if name in present), F.lit(0).cast("bigint"))
-    return balls.where(all_present([*match, "current_batting"])).select(
+    return balls.where(all_present(["ball_seq", *match, "current_batting"])).select(
         "ball_seq",
         *match,
         *named(
@@ -63,9 +64,9 @@ def delivery_metrics(balls: DataFrame, match_key: Sequence[str] = MATCH_KEY) ->
     """
     conformed = conform_balls(balls, match_key)
     key = [name for name in conformed.columns if name not in ("ball_seq", *_FIGURES)]
-    blocked = with_blocks(conformed, key, ["ball_seq"])
-    state = _whole_innings(blocked.where(~in_cut_group()), key).unionByName(
-        _cut_innings(blocked.where(in_cut_group()), key)
+    blocked, is_cut = ordered.with_blocks(conformed, key, _IN_TIME), F.col(ordered.CUT)
+    state = _whole_innings(blocked.where(~is_cut), key).unionByName(
+        _cut_innings(blocked.where(is_cut), key)
     )
     stand = F.col("total_score") - F.coalesce("last_fall", F.lit(0))
     shown = ends_partnership() | (F.col("is_last") & (stand > 0))
@@ -82,24 +83,23 @@ def delivery_metrics(balls: DataFrame, match_key: Sequence[str] = MATCH_KEY) ->
 
 def _state_in_block(balls: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add running totals, the score at the previous wicket and `is_last`, all within the block."""
-    through_this = so_far(key, ["ball_seq"])
+    through_this = ordered.so_far(key, _IN_TIME)
     before_this = through_this.rowsBetween(Window.unboundedPreceding, -1)
-    in_order = Window.partitionBy(*key, BLOCK).orderBy("ball_seq")
     fall = F.when(ends_partnership(), F.col("total_score"))
     return balls.withColumns(
         {
             "total_score": F.sum("ball_total").over(through_this),
             "wickets_down": F.sum("wicket_flag").over(through_this),
-            "is_last": F.lead("ball_seq").over(in_order).isNull(),
+            "is_last": F.lead("ball_seq").over(ordered.in_block(key, _IN_TIME)).isNull(),
         }
     ).withColumn("last_fall", F.last(fall, ignorenulls=True).over(before_this))
 
 
 def _whole_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
     """The state of innings that fit one task, copies included, so that one shuffle does it all."""
-    previous = F.lag("ball_seq").over(Window.partitionBy(*key, BLOCK).orderBy("ball_seq"))
+    previous = F.lag("ball_seq").over(ordered.in_block(key, _IN_TIME))
     marked = balls.withColumn("is_copy", previous.eqNullSafe(F.col("ball_seq")))
-    over = Window.partitionBy(*key, BLOCK, "over_num")
+    over = Window.partitionBy(*ordered.block_key(key), "over_num")
     closes_over = F.col("ball_seq") == F.max("ball_seq").over(over)
     return _state_in_block(marked.where("not is_copy").drop("is_copy"), key).withColumn(
         "runs_per_over", F.when(closes_over, F.sum("ball_total").over(over))
@@ -115,7 +115,7 @@ def _cut_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     runs_before = F.col("runs_before")
     return (
-        local.join(_opening_state(local, key), [*key, BLOCK])
+        local.join(_opening_state(local, key), ordered.block_key(key))
         .withColumns(
             {
                 "total_score": runs_before + F.col("total_score"),
@@ -131,7 +131,8 @@ def _cut_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _opening_state(local: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per block: the innings' runs, wickets and last fall of wicket when it begins."""
-    before = earlier_blocks(key)
+    before, block = ordered.earlier_blocks(key), F.col(ordered.BLOCK)
+    innings = Window.partitionBy(ordered.group_key(key))
     last_wicket = F.when(ends_partnership(), F.col("ball_seq"))
     summary = named(
         runs=F.sum("ball_total"),
@@ -140,13 +141,13 @@ def _opening_state(local: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     fall = F.col("runs_before") + F.col("fall")
     return (
-        local.groupBy(*key, BLOCK)
+        local.groupBy(ordered.block_key(key))
         .agg(*summary)
         .withColumns(
             {
                 "runs_before": F.coalesce(F.sum("runs").over(before), F.lit(0)),
                 "wickets_before": F.coalesce(F.sum("wickets").over(before), F.lit(0)),
-                "is_last_block": F.col(BLOCK) == F.max(BLOCK).over(Window.partitionBy(*key)),
+                "is_last_block": block == F.max(block).over(innings),
             }
         )
         .withColumn("fall_before", F.last(fall, ignorenulls=True).over(before))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, flag, named, quotient, smoothed_rate, whole
 from creaseline.functions.cricket import PHASES, WICKETS_PER_INNINGS, phase_of
-from creaseline.operators.ordered import BLOCK, so_far, with_blocks
+from creaseline.operators.ordered import block_key, earlier_blocks, group_key, so_far, with_blocks
 from creaseline.runtime import materialize
 from creaseline.schemas import MATCH_KEY
 
@@ -49,7 +49,7 @@ def inplay_features(
     run_rate = quotient(runs, "over_num")
     required = smoothed_rate(F.col("target_runs") - runs + 1, last_over - whole("over_num"))
     return (
-        blocked.join(_block_context(blocked, match_key, by_play), [*key, BLOCK])
+        blocked.join(_block_context(blocked, match_key, by_play), block_key(key))
         .withColumns(
             {
                 "cumulative_runs": F.col("runs_before") + F.sum("runs").over(through_this),
@@ -79,8 +79,8 @@ def inplay_features(
 def _block_context(blocked: DataFrame, match_key: Sequence[str], by_play: bool) -> DataFrame:
     """One row per block of overs: what came before it, and the facts of its innings and match."""
     key = [*match_key, _LABEL]
-    match, innings = Window.partitionBy(*match_key), Window.partitionBy(*key)
-    before = innings.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    match, innings = Window.partitionBy(*match_key), Window.partitionBy(group_key(key))
+    before = earlier_blocks(key)
     summary = named(
         runs=F.sum("runs"),
         wickets=F.sum("wickets"),
@@ -100,8 +100,8 @@ def _block_context(blocked: DataFrame, match_key: Sequence[str], by_play: bool)
         "target_runs": F.first("total").over(in_turn),
         "win": flag(F.dense_rank().over(match.orderBy(F.desc("total"), _LABEL)) == 1),
     }
-    blocks = blocked.groupBy(*key, BLOCK).agg(*summary).repartition(*match_key)
-    return blocks.select(*key, BLOCK, *of_innings).withColumns(of_match).drop("total", "started")
+    blocks = blocked.groupBy(block_key(key)).agg(*summary).repartition(*match_key)
+    return blocks.select(*block_key(key), *of_innings).withColumns(of_match)
 
 
 def sample_chases(

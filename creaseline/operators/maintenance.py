@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, named
 from creaseline.operators.relational import attach
+from creaseline.runtime import stage
 from creaseline.schemas import MATCH_KEY
 
 SCORE_KEY = (*MATCH_KEY, "batting_team")
 SCORE_FIGURES = ("total_runs", "wickets", "declared")
 
 
-def first_copies(table: DataFrame) -> DataFrame:
-    """Of the rows that differ only in `row_id`, the first, with their number in `n_copies`."""
-    values = [name for name in table.columns if name != "row_id"]
-    firsts = table.groupBy(values).agg(*named(row_id=F.min("row_id"), n_copies=F.count("*")))
-    return firsts.select(*table.columns, "n_copies")
+def copy_sets(table: DataFrame) -> DataFrame:
+    """Of the rows that differ only in `row_id`, the first, with `last_row_id` and `n_copies`."""
+    ids = named(row_id=F.min("row_id"), last_row_id=F.max("row_id"), n_copies=F.count("*"))
+    return table.groupBy(table.drop("row_id").columns).agg(*ids)
 
 
-def later_copies(table: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The `row_id` of each row that `first_copies` left out, and the `kept_row_id` of its copy."""
-    values = [name for name in table.columns if name != "row_id"]
-    repeated = firsts.where("n_copies > 1").withColumnRenamed("row_id", "kept_row_id")
-    copies = attach(table, repeated, values).where("row_id != kept_row_id")
-    return copies.select("row_id", "kept_row_id")
+def later_copies(table: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `row_id` of each row that is not the first of its `copy_sets`, and the first's."""
+    values = table.drop("row_id").columns
+    kept = F.col("row_id").alias("kept_row_id")
+    # Nearly all sets are pairs, which name both their rows. Only the rest need the table again.
+    of_pairs = sets.where("n_copies = 2").select(F.col("last_row_id").alias("row_id"), kept)
+    of_larger = attach(table, stage(sets.where("n_copies > 2").select(*values, kept)), values)
+    return of_pairs.union(of_larger.select(of_pairs.columns).where("row_id != kept_row_id"))
 
 
 def _latest_figures(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -13,36 +13,45 @@ from pyspark.sql.types import ArrayType
 
 from creaseline.runtime import SEED
 
-# A row's block: 0 in a group that stays whole, else positive and rising along the group's order.
-BLOCK = "_block"
+# The columns that blocking adds: a hash of the group's key, whether the group is cut, and the
+# row's block. Blocks rise along the order of a cut group and are 0 in every other.
+GROUP, CUT, BLOCK = "_group", "_cut", "_block"
 
 ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 16_384
 _PROBES_PER_BLOCK = 32
 
 
+def group_key(keys: Sequence[str]) -> list[str]:
+    """The columns that identify a group. With the hash first, sorts seldom compare the texts."""
+    return [GROUP, *keys, CUT]
+
+
+def block_key(keys: Sequence[str]) -> list[str]:
+    """The columns that identify a block."""
+    return [*group_key(keys), BLOCK]
+
+
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `BLOCK`, cutting only those groups that are larger than one task's share of the rows.
+    """Cut only those groups into blocks that are larger than one task's share of the rows.
 
     The order columns must be numeric and not null. Cut points come from a probe of about 32 rows
     per block. They decide where the work is done, never what comes out.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("_group"), *order)
-    places = rows.select(place.alias("place")).select("place.*")
+    hashed = rows.withColumn(GROUP, F.xxhash64(F.lit(0), *keys))
+    places = hashed.select(GROUP, *order)
     cuts = _cut_points(places)
-    if not cuts:
-        return rows.withColumn(BLOCK, F.lit(0))
+    is_cut = F.col(GROUP).isin(sorted({cut[GROUP] for cut in cuts})) if cuts else F.lit(False)
+    blocked = hashed.withColumns({CUT: is_cut, BLOCK: F.lit(0)})
 
+    # A binary search among the cuts. One projection per step keeps it within generated code.
     edges = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(places.schema))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(edges, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    is_cut = group.isin(sorted({cut[0] for cut in cuts}))
-    cuts_passed = F.aggregate(strides, F.lit(0), advance)
-    return rows.withColumn(BLOCK, F.when(is_cut, cuts_passed + 1).otherwise(0))
+    passed, place = F.col(BLOCK), F.struct(GROUP, *order)
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        is_beyond = F.col(CUT) & (F.get(edges, further - 1) <= place)
+        blocked = blocked.withColumn(BLOCK, F.when(is_beyond, further).otherwise(passed))
+    return blocked
 
 
 def _cut_points(places: DataFrame) -> list[Row]:
@@ -52,30 +61,29 @@ def _cut_points(places: DataFrame) -> list[Row]:
     n_blocks = min(MAX_BLOCKS, max(8 * cores, n_rows // ROWS_PER_BLOCK))
     share = min(1.0, n_blocks * _PROBES_PER_BLOCK / max(n_rows, 1))
     marks = sorted(places.sample(fraction=share, seed=SEED).collect())[::_PROBES_PER_BLOCK]
-    return [mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]]
-
-
-def with_hash_blocks(rows: DataFrame, hashed: str) -> DataFrame:
-    """Add `BLOCK` for rows ordered by a 64-bit hash, whose leading bits are even cuts already."""
-    bits = MAX_BLOCKS.bit_length() - 1
-    return rows.withColumn(BLOCK, F.shiftright(hashed, 64 - bits) + MAX_BLOCKS)
+    return [mark for before, mark in zip(marks, marks[1:]) if before[GROUP] == mark[GROUP]]
 
 
-def in_cut_group() -> Column:
-    """Whether the row's group was cut into blocks."""
-    return F.col(BLOCK) > 0
+def with_hash_blocks(rows: DataFrame, keys: Sequence[str], lot: str) -> DataFrame:
+    """Cut groups that are ordered by a 64-bit hash, whose leading bits are even cuts already."""
+    block = F.shiftright(lot, 65 - MAX_BLOCKS.bit_length())
+    return rows.withColumns({GROUP: F.xxhash64(F.lit(0), *keys), CUT: F.lit(True), BLOCK: block})
 
 
 def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     """On a table with one row per block: the blocks of the same group that come before."""
-    blocks = Window.partitionBy(*keys, in_cut_group()).orderBy(BLOCK)
+    blocks = Window.partitionBy(group_key(keys)).orderBy(BLOCK)
     return blocks.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def in_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The rows of the same block, in order."""
+    return Window.partitionBy(block_key(keys)).orderBy(*order)
+
+
 def so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The rows of the same block, up to and including the current one."""
-    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    return block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return in_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_sums(
@@ -83,14 +91,14 @@ def running_sums(
 ) -> DataFrame:
     """Add each amount's running sum along `order` within its group, this row included.
 
-    Keys must not be null. Rows that carry no `BLOCK` yet are cut by `with_blocks`. The rows are
+    Keys must not be null. Rows that are not in blocks yet are cut by `with_blocks`. The rows are
     read more than once, so materialise them first if they are costly to compute.
     """
     blocked = rows if BLOCK in rows.columns else with_blocks(rows, keys, order)
     carried = {name: f"_before_{name}" for name in amounts}
     offsets = (
-        blocked.where(in_cut_group())
-        .groupBy(*keys, BLOCK)
+        blocked.where(CUT)
+        .groupBy(block_key(keys))
         .agg(*(F.sum(amount).alias(carried[name]) for name, amount in amounts.items()))
         .withColumns({name: F.sum(name).over(earlier_blocks(keys)) for name in carried.values()})
     )
@@ -98,5 +106,5 @@ def running_sums(
         name: F.sum(amount).over(so_far(keys, order)) + F.coalesce(carried[name], F.lit(0))
         for name, amount in amounts.items()
     }
-    joined = blocked.join(offsets, [*keys, BLOCK], "left")
-    return joined.withColumns(totals).drop(BLOCK, *carried.values())
+    joined = blocked.join(offsets, block_key(keys), "left").withColumns(totals)
+    return joined.select(*rows.drop(GROUP, CUT, BLOCK).columns, *amounts)

@@ -41,4 +41,4 @@ def numbered_rows(pages: DataFrame, entries: str, number: str) -> DataFrame:
 
 def typed_cells(cells: Column, columns: Columns) -> dict[str, Column]:
     """A row's first cells as the given columns. Missing cells are null, further ones ignored."""
-    return {name: to_type(F.get(cells, at), kind) for at, (name, kind) in enumerate(columns.items())}
+    return {name: to_type(F.get(cells, at), columns[name]) for at, name in enumerate(columns)}

@@ -41,9 +41,7 @@ def parse_match_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     before shuffling or storing the result.
     """
     markup, tag = F.col("markup"), F.col("tag")
-    toggles = F.transform(
-        find_all(markup, *site.TOGGLE), lambda toggle: let(find(toggle, site.CAPTION), _read_caption)
-    )
+    captions = F.transform(find_all(markup, *site.TOGGLE), lambda it: find(it, site.CAPTION))
     lacks_tab = (F.col("kind") == BALL_BY_BALL) & ~contains(markup, site.BALL_BY_BALL_TAB)
     status = (
         F.when(markup.isNull(), "no_html")
@@ -55,7 +53,7 @@ def parse_match_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     steps = {
         "markup": page_markup(),
         "tag": F.upper(find_text(markup, site.COMPLETED_TAG)),
-        "toggles": toggles,
+        "toggles": F.transform(captions, _read_caption),
         "status": status,
     }
     parsed = pages.where(F.col("kind").isin(*kinds))

@@ -11,12 +11,15 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     """Join per-key facts onto rows, of which any number may share a key. Null equals null.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which is
-    not so when `facts` was just grouped by the same keys. Null-safe keys get a shuffle of their
-    own, so the hot key is split, and facts that turn out to be small are still broadcast.
+    not so when `facts` was just grouped by the same keys. Joining on the keys' hash as well gives
+    both sides a shuffle of their own, and spares the sort most comparisons of texts. Facts that
+    turn out to be small are still broadcast.
     """
     aliases = {key: f"_fact_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_hash = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
+    same_key = (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    joined = rows.join(facts.withColumnsRenamed(aliases), [same_hash, *same_key], how)
+    return joined.drop(*aliases.values())
 
 
 def top_per_group(

@@ -73,7 +73,8 @@ def kernel_density(
     """
     counts = _value_counts(rows, value, by)
     v, times, n, width = F.col(_VALUE), F.col(_TIMES), F.col("n"), F.col("bandwidth")
-    extent = named(n=F.sum(times), mean=F.sum(times * v) / F.sum(times), low=F.min(v), high=F.max(v))
+    mean = F.sum(times * v) / F.sum(times)
+    extent = named(n=F.sum(times), mean=mean, low=F.min(v), high=F.max(v))
     groups = counts.groupBy(*by).agg(*extent).where("low < high")
     deviation = F.sqrt(F.sum(times * (v - F.col("mean")) ** 2) / (n - 1))
     groups = (

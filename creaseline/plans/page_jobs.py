@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.basic import whole
 from creaseline.operators.pages import commentary, matches, scorecards
 from creaseline.operators.pages.fixtures import attach_round
-from creaseline.schemas import TABLES
+from creaseline.schemas import TABLES, Columns
 from creaseline.sources.warehouse import Table, Warehouse
 
 # `row_id` is the capture's id followed by this many bits for the row's place on the page.
@@ -18,7 +18,11 @@ _PLACE_BITS = 20
 
 @dataclass(frozen=True)
 class MatchTable:
-    """How one of the four match tables comes out of parsed pages."""
+    """How one of the four match tables comes out of parsed pages.
+
+    `place` is the column that numbers the rows of a page. A run reports the rows it took under the
+    name `counted_as`, and with `summed` the total of a column under a second name.
+    """
 
     name: str
     pick_innings: Callable[[DataFrame], DataFrame]
@@ -32,13 +36,19 @@ class MatchTable:
         innings = self.pick_innings(matches.usable(parsed))
         return self.to_rows(innings if fixtures is None else attach_round(innings, fixtures))
 
+    @property
+    def columns(self) -> Columns:
+        """The standard columns, and the url that each row came from."""
+        return {**TABLES[self.name], "match_url": "string"}
+
     def stored_in(self, warehouse: Warehouse) -> Table:
-        """The stored table, which also keeps the url that each row came from."""
-        return warehouse.table(self.name, {**TABLES[self.name], "match_url": "string"})
+        """The warehouse's table of this name."""
+        return warehouse.table(self.name, self.columns)
 
-    def with_row_id(self, rows: DataFrame) -> DataFrame:
-        """Add a `row_id` that rises with arrival and is the same in every run."""
-        return rows.withColumn("row_id", F.shiftleft("snapshot_id", _PLACE_BITS) + F.col(self.place))
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The stored columns, with a `row_id` that rises with arrival and repeats in every run."""
+        row_id = F.shiftleft("snapshot_id", _PLACE_BITS) + F.col(self.place)
+        return rows.withColumn("row_id", row_id).select(*self.columns)
 
     def control_totals(self) -> dict[str, Column]:
         """The aggregates by which a run reports what it took for this table."""
@@ -59,7 +69,11 @@ class PageJob:
 
 
 SCORES = MatchTable(
-    "scores", matches.newest_listed_innings, matches.score_rows, "innings_seq", "score_rows"
+    "scores",
+    matches.newest_listed_innings,
+    matches.score_rows,
+    place="innings_seq",
+    counted_as="score_rows",
 )
 OVERS = MatchTable(
     "overs",

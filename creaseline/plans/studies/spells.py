@@ -75,7 +75,11 @@ def run(spells: DataFrame, warehouse: Warehouse) -> DataFrame:
         {**term, "bowler_var": term.get("intercept_var"), "converged": term.get("converged", False)}
         for term in term_rows(mixed, ["overs"], "residual_var", "intercept_var", "converged")
     ]
-    rows = ({**t, "model": model, "n_rows": moments.n_rows} for model in terms for t in terms[model])
+    rows = (
+        {**term, "model": model, "n_rows": moments.n_rows}
+        for model, listed in terms.items()
+        for term in listed
+    )
     tests = small_frame(spells.sparkSession, rows, _TESTS)
     warehouse.publish(
         coefficient_tests=tests,

@@ -19,7 +19,7 @@ from creaseline.models.splits import FOLDS, group_fold, stratify
 from creaseline.models.training import binary_label, fit_pipeline, fix_layout, predict
 from creaseline.operators.inplay import CHASING_INNINGS, INPLAY_FEATURES, sample_chases
 from creaseline.operators.relational import union_all
-from creaseline.runtime import SEED, concurrently, each_concurrently, materialize, small_frame
+from creaseline.runtime import SEED, concurrently, each_concurrently, small_frame, stage
 from creaseline.schemas import MATCH_KEY
 from creaseline.sources.warehouse import Warehouse
 
@@ -41,7 +41,11 @@ class Boosting:
         if weighted.isEmpty():
             return None
         estimator = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.step, weightCol="weight", seed=SEED
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.step,
+            weightCol="weight",
+            seed=SEED,
         )
         return fit_pipeline(estimator, INPLAY_FEATURES, weighted)
 
@@ -63,9 +67,9 @@ def _folds(schemes: Sequence[str]) -> list[tuple[str, int]]:
 def _match_states(folded: DataFrame, schemes: Sequence[str]) -> DataFrame:
     """Each distinct state and outcome, with its overs in all (`n`) and in each fold."""
     in_folds = (F.count_if(F.col(s) == fold).alias(f"{s}_{fold}") for s, fold in _folds(schemes))
-    states = materialize(folded.groupBy(*INPLAY_FEATURES, "win").agg(F.count("*").alias("n"), *in_folds))
-    labelled = states.select("*", binary_label("win"))
-    return fix_layout(labelled, [*INPLAY_FEATURES, "win"], states.count())
+    state = [*INPLAY_FEATURES, "win"]
+    states = stage(folded.groupBy(state).agg(F.count("*").alias("n"), *in_folds))
+    return fix_layout(states.select("*", binary_label("win")), state, states.count())
 
 
 def _fold_areas(states: DataFrame, schemes: Sequence[str], boosting: Boosting) -> DataFrame:
@@ -85,12 +89,10 @@ def _fold_areas(states: DataFrame, schemes: Sequence[str], boosting: Boosting) -
 def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
     """Size and ROC area of each fold, with shuffled overs and with matches kept together."""
     needed = inplay.select("row_id", *MATCH_KEY, *INPLAY_FEATURES, "win")
-    folded = materialize(_assign_folds(materialize(needed)))
-    sizes = (
-        folded.unpivot([*MATCH_KEY, "win"], list(SCHEMES), "scheme", "fold")
-        .groupBy("scheme", "fold")
-        .agg(*named(n_rows=F.count("*"), n_wins=F.sum("win"), n_matches=F.count_distinct(*MATCH_KEY)))
-    )
+    folded = stage(_assign_folds(stage(needed)))
+    size = named(n_rows=F.count("*"), n_wins=F.sum("win"), n_matches=F.count_distinct(*MATCH_KEY))
+    members = folded.unpivot([*MATCH_KEY, "win"], list(SCHEMES), "scheme", "fold")
+    sizes = members.groupBy("scheme", "fold").agg(*size)
     areas = _fold_areas(_match_states(folded, SCHEMES), SCHEMES, boosting or Boosting())
     every_fold = ({"scheme": scheme, "fold": fold} for scheme, fold in _folds(SCHEMES))
     return (
@@ -104,7 +106,7 @@ def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataF
 
 def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = None) -> DataFrame:
     """The `win_probability` after each over of every chase, from a model of all overs."""
-    boosting, overs, schemes = boosting or Boosting(), materialize(inplay), ["stratified"]
+    boosting, overs, schemes = boosting or Boosting(), stage(inplay), ["stratified"]
     states = _match_states(_assign_folds(overs), schemes)
     model, areas = concurrently(
         lambda: boosting.fit(states, F.col("n")),

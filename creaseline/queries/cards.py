@@ -1,4 +1,4 @@
-"""Reports from batting cards, bowling cards and leaderboards: innings frames and player profiles."""
+"""Reports from scorecards and leaderboards: innings frames and player profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,10 +1,12 @@
 """Reports on results and on the win predictor's features, one row per innings, team or match."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.functions.basic import named
 from creaseline.operators import match_features, results
-from creaseline.schemas import TEAM_KEY
+from creaseline.schemas import MATCH_TABLES, TEAM_KEY
+from creaseline.sources.csv_files import canonical_bowling, documented_bowling
 from creaseline.sources.tables import read_table, read_tables
 
 
@@ -69,10 +71,14 @@ def tempo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_features.tempo_features(read_table(spark, data_dir, "overs"))
 
 
-def team_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_match_features(
+    spark: SparkSession, data_dir: str, shifted_bowling: bool = False
+) -> DataFrame:
     """The win predictor's matrix: the label and 39 features per team and decided match."""
-    others = read_tables(spark, data_dir, "overs", "batting_data", "bowling_data")
-    return match_features.team_match_features(_cleaned(spark, data_dir), *others)
+    scores, overs, batting, bowling = read_tables(spark, data_dir, *MATCH_TABLES)
+    if shifted_bowling:
+        bowling = documented_bowling(canonical_bowling(bowling, is_shifted=F.lit(True)))
+    return match_features.team_match_features(results.clean_scores(scores), overs, batting, bowling)
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

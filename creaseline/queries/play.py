@@ -23,11 +23,21 @@ def inplay_features_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return inplay.inplay_features(read_table(spark, data_dir, "overs"), by_play=True)
 
 
+def overs_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All overs by match, batting label and rising over, instead of last over first."""
+    return inplay.chronological(read_table(spark, data_dir, "overs"))
+
+
 def phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each innings' runs per over in the three phases, filling those it never reached."""
     return inplay.phase_economy(read_table(spark, data_dir, "overs"))
 
 
+def phase_economy_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phase scoring rates with one row per innings and phase, as charts want them."""
+    return inplay.phase_economy_long(phase_economy(spark, data_dir))
+
+
 def phase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outliers of the scoring rate by phase and outcome."""
     return phase_boxes(phase_economy(spark, data_dir))
@@ -35,5 +45,5 @@ def phase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of the scoring rate by grade, phase and outcome."""
-    rates = inplay.phase_economy_long(phase_economy(spark, data_dir))
+    rates = phase_economy_long(spark, data_dir)
     return approximate_quartiles(rates, "economy", ["grade", "phase", "win"])

@@ -71,11 +71,17 @@ SELECT {MATCH}, current_batting,
 FROM observed JOIN ({WINNER_BY_OVERS}) USING ({MATCH}, current_batting)
 """
 
+PHASE_ECONOMY_LONG = f"""
+SELECT * FROM (
+    SELECT {MATCH}, current_batting, n_imputed, win,
+        unnest(['powerplay', 'middle', 'death']) AS phase,
+        unnest([powerplay_econ, middle_econ, death_econ]) AS economy
+    FROM ({PHASE_ECONOMY}))
+WHERE economy IS NOT NULL
+"""
+
 PHASE_BOX_STATS = f"""
-WITH rates AS (
-    SELECT unnest(['powerplay', 'middle', 'death']) AS phase, win,
-        unnest([powerplay_econ, middle_econ, death_econ]) AS rate
-    FROM ({PHASE_ECONOMY})),
+WITH rates AS (SELECT phase, win, economy AS rate FROM ({PHASE_ECONOMY_LONG})),
 boxes AS (
     SELECT phase, win, count(rate) AS n, quantile_cont(rate, 0.25) AS q1,
         quantile_cont(rate, 0.5) AS median, quantile_cont(rate, 0.75) AS q3,

@@ -23,10 +23,12 @@ MAX_CONCURRENT_JOBS = 16
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -62,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers skip columns, and joins know the true size."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the passes made inside the block."""

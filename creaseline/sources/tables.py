@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.csv_text import header_fields, split_fields
 from creaseline.functions.text import to_type
-from creaseline.runtime import small_frame, spread
+from creaseline.runtime import each_concurrently, small_frame, spread
 from creaseline.schemas import TABLES, MissingColumnsError, csv_columns, ddl
 from creaseline.sources.warehouse import Warehouse, matching_paths
 
@@ -20,8 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
     """A standard table, stored in the folder as `name.parquet`, `name.csv` or a warehouse table."""
     columns, path = TABLES[name], f"{folder}/{name}"
     if matching_paths(spark, f"{path}.parquet"):
-        rows = spark.read.schema(ddl(columns)).parquet(f"{path}.parquet")
-        return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
+        return read_parquet_table(spark, f"{path}.parquet", name)
     if matching_paths(spark, f"{path}.csv"):
         return read_csv_table(spark, f"{path}.csv", name)
     if missing_ok or matching_paths(spark, path):
@@ -31,7 +30,21 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several standard tables from one folder, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return each_concurrently(lambda name: read_table(spark, folder, name), names)
+
+
+def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet under the table's schema. Refuses a lost column, which Spark would fill with nulls.
+
+    `balls` comes as stored, because `conform_balls` knows its aliases and optional columns.
+    """
+    stored = spark.read.parquet(path)
+    if name == "balls":
+        return stored
+    if missing := [column for column in TABLES[name] if column not in stored.columns]:
+        raise MissingColumnsError(path, missing)
+    rows = spark.read.schema(ddl(TABLES[name])).parquet(path)
+    return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -57,9 +57,12 @@ class Table:
     columns: Columns | None = None
     file_format: str = "parquet"
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now. Later writes do not change the returned DataFrame."""
-        if folders := self.folders():
+    def read(self, without: str | None = None) -> DataFrame:
+        """The table's rows as of now, optionally without those written under one tag.
+
+        Later writes do not change the returned DataFrame.
+        """
+        if folders := self.folders(without):
             return self._load(folders)
         if self.columns is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
@@ -76,11 +79,11 @@ class Table:
         """Make these the table's only rows, and return them as stored."""
         return self._write(rows, "replace", tag)
 
-    def folders(self) -> list[str]:
+    def folders(self, without: str | None = None) -> list[str]:
         """The folders that hold the current rows. Any with a lower number may be expired."""
         writes = self._writes()
         start = max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
-        return [write.folder for write in writes[start:]]
+        return [write.folder for write in writes[start:] if write.tag != without]
 
     def _writes(self) -> list[Write]:
         writes = []
@@ -91,6 +94,7 @@ class Table:
         return sorted(writes)
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
+        rows = rows.coalesce(1) if rows.isLocal() else rows
         rows = rows.select(*self.columns) if self.columns else rows
         writes = self._writes()
         folder = next((write.folder for write in writes if write.tag == tag), None)

@@ -64,17 +64,18 @@ def batch_tag(batch_id: int) -> str:
 
 def take_unseen(
     batch: DataFrame, seen: Table, id_column: str, batch_id: int
-) -> tuple[DataFrame, int | None]:
-    """Add the batch's new rows to `seen`, each id once. Returns them and the batch's lowest id.
+) -> tuple[DataFrame, DataFrame]:
+    """Add the batch's new rows to `seen`, each id once.
 
-    Ids rise with time, so Parquet statistics keep the check to the files that a batch overlaps.
+    Returns them, and the rows of earlier batches whose ids are no lower than the batch's lowest.
+    Ids rise with time, so Parquet statistics keep both to the few files that a batch overlaps.
     """
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    known = seen.read().where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
+    tag, lowest = batch_tag(batch_id), batch.agg(F.min(id_column)).first()[0]
+    overlap = seen.read(without=tag).where(F.col(id_column) >= F.lit(lowest))
     # A left join, because Spark would run an anti join before the copies are combined.
-    marked = batch.distinct().join(known.select(id_column, F.lit(1).alias("_seen")), id_column, "left")
-    unseen = marked.where(F.col("_seen").isNull()).drop("_seen")
-    return seen.append(unseen, batch_tag(batch_id)), lowest
+    known = overlap.select(id_column, F.lit(True).alias("_known"))
+    unseen = batch.distinct().join(known, id_column, "left").where(F.col("_known").isNull())
+    return seen.append(unseen.select(batch.columns), tag), overlap
 
 
 @dataclass(frozen=True)

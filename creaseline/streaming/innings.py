@@ -44,11 +44,10 @@ def stream_innings(feed: Feed, warehouse: Warehouse) -> DataFrame:
     deliveries = state.table("deliveries", _BALL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        balls, earliest = take_unseen(batch, deliveries, "ball_seq", batch_id)
+        balls, overlap = take_unseen(batch, deliveries, "ball_seq", batch_id)
         before = innings.current(among=balls.select(*_KEY).distinct())
-        recent = deliveries.read().where(F.col("ball_seq") >= F.lit(earliest))
         with cached(_advance(before, balls)) as advanced:
-            innings.update(_with_open_partnership(advanced, balls, recent), batch_id)
+            innings.update(_with_open_partnership(advanced, balls, overlap), batch_id)
 
     feed.run(conform_balls(feed.read(warehouse.spark, "balls")), state, handle)
     return live_innings(warehouse)
@@ -77,18 +76,18 @@ def _advance(before: DataFrame, balls: DataFrame) -> DataFrame:
     return parts.groupBy(*_KEY).agg(*merged)
 
 
-def _with_open_partnership(advanced: DataFrame, balls: DataFrame, recent: DataFrame) -> DataFrame:
+def _with_open_partnership(advanced: DataFrame, balls: DataFrame, overlap: DataFrame) -> DataFrame:
     """Extend the open stand by the new balls, or recount it where one of them is the last wicket.
 
-    Such a wicket is no earlier than the batch's first ball, so the `recent` deliveries suffice.
+    Such a wicket is no earlier than the batch's first ball, so of the balls that were already
+    stored only the `overlap` can follow it.
     """
-    candidates = balls.withColumn("wicket_moved", F.lit(False)).unionByName(
-        recent.withColumn("wicket_moved", F.lit(True))
+    candidates = balls.withColumn("is_new", F.lit(True)).unionByName(
+        overlap.withColumn("is_new", F.lit(False))
     )
-    key = [*_KEY, "wicket_moved"]
     since_wicket = (
-        attach(candidates, advanced.select(*key, "last_wicket"), key)
-        .where("last_wicket is null or ball_seq > last_wicket")
+        attach(candidates, advanced.select(*_KEY, "last_wicket", "wicket_moved"), list(_KEY))
+        .where("(is_new or wicket_moved) and (last_wicket is null or ball_seq > last_wicket)")
         .groupBy(*_KEY)
         .agg(F.sum("ball_total").alias("since_wicket"))
     )

@@ -99,7 +99,7 @@ class MatchPageStream:
         """Append the innings' rows, then note them as taken, then record their matches."""
 
         def append(table: MatchTable) -> None:
-            table.stored_in(self.warehouse).append(table.with_row_id(table.to_rows(innings)), tag)
+            table.stored_in(self.warehouse).append(table.as_stored(table.to_rows(innings)), tag)
 
         each_concurrently(append, self.job.tables)
         receipts = self.taken.append(self._receipts(innings), tag)

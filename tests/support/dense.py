@@ -70,7 +70,8 @@ class MixedModel:
         information = sum(x.T @ w @ x for x, _, w in parts.values())
         coef = np.linalg.solve(information, sum(x.T @ w @ y for x, y, w in parts.values()))
         deviance = np.linalg.slogdet(information)[1] + sum(
-            (y - x @ coef) @ w @ (y - x @ coef) - np.linalg.slogdet(w)[1] for x, y, w in parts.values()
+            (y - x @ coef) @ w @ (y - x @ coef) - np.linalg.slogdet(w)[1]
+            for x, y, w in parts.values()
         )
         effects = {name: g @ x.T @ w @ (y - x @ coef) for name, (x, y, w) in parts.items()}
         return deviance, coef, np.sqrt(np.linalg.inv(information).diagonal()), effects

@@ -54,7 +54,8 @@ def over(title, runs="0", wickets="", summary=None, message=None):
     c = COMMENTARY
     entries = ""
     if summary is not None:
-        entries += f'<li class="{c}__entry--over-summary"><i class="{c}__content">{summary}</i></li>'
+        content = f'<i class="{c}__content">{summary}</i>'
+        entries += f'<li class="{c}__entry--over-summary">{content}</li>'
     if message is not None:
         entries += f'<li><p class="{c}__entry--message">{message}</p></li>'
     return (

@@ -8,18 +8,20 @@ from tests.support.rows import read_rows, write_rows
 
 HOT_MATCH = {"round": 3, "grade": "2nd", "matchup": "HOT vs KEY"}
 
+_LABEL_COLUMNS = ("batting_team", "current_batting", "bowling_team", "opposition")
 _LABELS = [None, "", " ", "2nd\xa0AAA", "3rd 2nd AAA", " 1st AAA", "AAA \n", "2ND AAA", "É𝔸"]
+_TEXTS = ["", " pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "lone\rcr", "#x", '"']
 _COUNTS = [None, 0, -1, -7, 2_000_000_000]
 _FRACTIONS = [None, float("nan"), 0.0, -1.5, 0.25, 3.6]
 _ODD_VALUES = {
     "grade": ["5th", "1ST", ""],
     "total_wickets": [None, "", "d", "dd3d", "9d ", "\xa07.9", "-1", "1e1", "+3", "٣", "9" * 12],
     "how_out": [None, "", " did not bat\t", "DID NOT BAT", "\xa0B: x", "retired not out", "C&B x"],
-    "bowler_for_row": ["", " pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "lone\rcr", "#x", '"'],
+    "bowler_for_row": _TEXTS,
     "player": [None, "Same, Name"],
     "over_num": [0, -1, 400],
     "wicket_flag": [None, 2, -1],
-    **dict.fromkeys(("batting_team", "current_batting", "bowling_team", "opposition"), _LABELS),
+    **dict.fromkeys(_LABEL_COLUMNS, _LABELS),
     **dict.fromkeys(("total_runs", "runs", "balls", "fours", "wickets", "byes"), _COUNTS),
     **dict.fromkeys(("overs", "no_balls", "avg"), _FRACTIONS),
 }
@@ -30,8 +32,8 @@ def _roughen(name, rows, chance):
         rows = list({row["ball_seq"]: row for row in rows[:30_000]}.values())
     for row in rows:
         if "matchup" in row and chance.random() < 1 / 3:
-            row.update(HOT_MATCH)
-            row.update({c: chance.choice(["HOT", "KEY"]) for c in row if _ODD_VALUES.get(c) is _LABELS})
+            sides = {it: chance.choice(["HOT", "KEY"]) for it in row if it in _LABEL_COLUMNS}
+            row.update(HOT_MATCH, **sides)
         for column, values in _ODD_VALUES.items():
             if column in row and chance.random() < 0.02:
                 row[column] = chance.choice(values)
@@ -43,9 +45,10 @@ def _roughen(name, rows, chance):
 
 def _awkward_pages():
     cards = [site.card(f"odd/{number}?a=1&amp;b=2") for number in range(1, 6)]
+    cards += [site.card(""), site.card("odd/x", " ")]
     fixtures = (
         site.section("Around 99999999999", site.card("odd/overflow"))
-        + site.section("ROUND&nbsp; 007, was round 2", *cards, site.card(""), site.card("odd/x", " "))
+        + site.section("ROUND&nbsp; 007, was round 2", *cards)
         + site.section("Round 3", site.card("odd/2?a=1&b=2", "Caf&eacute; <b>XI</b>", "&#x1F3CF;"))
         + site.section("Finals", site.card("odd/finals"))
     )
@@ -78,7 +81,8 @@ def _awkward_pages():
     )
     bowling = site.scorecard(["Total", "3.2", "0", "14", "2", "4.2", "1.5"], ["E Moe", "x"])
     unnamed = ("21st XI", "x4th_ 3RD-XI")
-    ladder = site.ladder_row("1.0", "Aaa &amp; Co", 4, "24.5", "-0.3", "x") + site.ladder_row("", "")
+    ladder = site.ladder_row("1.0", "Aaa &amp; Co", 4, "24.5", "-0.3", "x")
+    ladder += site.ladder_row("", "")
     pages = [
         ("odd/grade", "fixtures", fixtures, None),
         ("odd/1?a=1&b=2", "ball_by_ball", site.match_page(overs, captions, names=unnamed), 3),
@@ -114,7 +118,7 @@ def _awkward_files():
     balls = "wicket,over,over_num,matchup,batting_team,grade,byes"
     deliveries = ["0,9,2,m,A,1st,4", "1,9,x,m,A,1st,", "0,9,1,m,A,,1", "2,9,1,m,,1st,1"]
     files = [
-        ("scores", "﻿" + "\r\n".join([scores, *lines]) + "\n\n"),
+        ("scores", "\N{BYTE ORDER MARK}" + "\r\n".join([scores, *lines]) + "\n\n"),
         ("scores", scores),
         ("scores", "\n"),
         ("scores", '"round,grade'),

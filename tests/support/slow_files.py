@@ -4,7 +4,7 @@ import csv
 import re
 from collections import defaultdict
 
-from creaseline.schemas import TABLES, csv_columns
+from creaseline.schemas import BALL_RUNS, TABLES, csv_columns
 from tests.support.slow_values import fraction, integer, score_innings
 
 _ALIASES = {"batting_team": "current_batting", "over": "over_num", "wicket": "wicket_flag"}
@@ -25,7 +25,7 @@ def _read_file(file):
     if not file["content"]:
         return {**result, "status": "empty"}
     first, *lines = re.split(r"\r?\n", re.sub(r"\r?\n\Z", "", file["content"]))
-    header = names = fields_of(first.removeprefix("﻿")) or []
+    header = names = fields_of(first.removeprefix("\N{BYTE ORDER MARK}")) or []
     required = csv_columns(file["tab"])
     if file["tab"] == "balls":
         names = [it if _ALIASES.get(it, it) in header else _ALIASES[it] for it in header]
@@ -43,7 +43,7 @@ def _read_file(file):
         else:
             place = {"file_id": file["file_id"], "line_no": line_no, "layout": file["layout"]}
             result["rows"].append({**dict(zip(names, fields)), **place})
-    return {**result, "status": "ok", "bad_lines": len(result["bad"]), "records": len(result["rows"])}
+    return dict(result, status="ok", bad_lines=len(result["bad"]), records=len(result["rows"]))
 
 
 def _typed(row, tab, missing):
@@ -72,7 +72,8 @@ class SlowFiles:
         for row in rows:
             if tab == "scores":
                 text = row["total_wickets"] or ""
-                row.update(wickets=integer(text.replace("d", "")) or 0, declared=int(text[-1:] == "d"))
+                row["wickets"] = integer(text.replace("d", "")) or 0
+                row["declared"] = int(text.endswith("d"))
             elif tab == "bowling_data":
                 row["economy_rate"] = None
                 if row["layout"] == "shifted":
@@ -90,11 +91,12 @@ class SlowFiles:
         ]
 
     def delivery_metrics(self):
-        innings, key = defaultdict(list), ("file_id", "round", "grade", "matchup", "current_batting")
+        innings = defaultdict(list)
+        key = ("file_id", "round", "grade", "matchup", "current_batting")
         for row in reversed(self.records("balls")):
             ball = _typed(row, "balls", "0")
             if all(ball[name] is not None for name in key if name in row):
-                ball["total"] = sum(ball[it] for it in ("runs", "wides", "noballs", "byes", "legbyes"))
+                ball["total"] = sum(ball[it] for it in BALL_RUNS)
                 ball["over_num"] = _typed(row, "balls", "-1")["over_num"]
                 ball["batting_team"] = ball["current_batting"]
                 innings[tuple(ball[name] for name in key)].append(ball)

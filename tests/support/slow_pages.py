@@ -169,8 +169,9 @@ def batting_of(innings):
             batted = "did not bat" not in cells[1].lower()
             name, how_out, runs, *others = _padded(cells if batted else cells[:2], 6)
             row = dict(zip(("balls", "fours", "sixes"), map(integer, others)))
-            row.update(batsman_name=name, how_out=how_out, runs=integer((runs or "").replace("*", "")))
-            rows.append({**innings, **row, "row_seq": len(rows) + 1, "batting_team": innings["label"]})
+            row.update(batsman_name=name, how_out=how_out, batting_team=innings["label"])
+            row.update(runs=integer((runs or "").replace("*", "")), row_seq=len(rows) + 1)
+            rows.append({**innings, **row})
     return rows
 
 
@@ -221,7 +222,7 @@ class SlowSite:
 
     @cached_property
     def statuses(self):
-        return [_judge(page) for page in self.pages if page["kind"] in ("ball_by_ball", "scorecard")]
+        return [_judge(it) for it in self.pages if it["kind"] in ("ball_by_ball", "scorecard")]
 
     def usable(self, *kinds):
         pages = (it for it in self.statuses if it["status"] == "usable" and it["kind"] in kinds)
@@ -260,7 +261,8 @@ class SlowSite:
 
     def first_arrivals(self, job):
         latest_first = sorted(self.shown(job), key=lambda page: -page["snapshot_id"])
-        return self.listed({(it["url"], it["innings_seq"]): it for it in latest_first}.values(), job)
+        firsts = {(page["url"], page["innings_seq"]): page for page in latest_first}
+        return self.listed(firsts.values(), job)
 
     def outcomes(self, job):
         found = dict.fromkeys(self.fixtures, "waiting")

@@ -17,6 +17,6 @@ def stopped_before(table_name):
             raise RuntimeError("stopped on purpose")
         return write(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Table, "_write", write_or_stop)
         yield

@@ -81,7 +81,8 @@ def test_batches_delivered_twice_are_stored_once(spark, rough_season, slow):
 
 
 def test_upsert(spark, rough_season, slow):
-    key, figures = ("round", "grade", "matchup", "batting_team"), ("total_runs", "wickets", "declared")
+    key = ("round", "grade", "matchup", "batting_team")
+    figures = ("total_runs", "wickets", "declared")
 
     def latest(rows, *order):
         ordered = sorted(rows, key=lambda row: [row[name] for name in order])
@@ -93,6 +94,7 @@ def test_upsert(spark, rough_season, slow):
     new = latest(slow.load("scores"), "file_id", "line_no")
     expected = []
     for innings, values in {**old, **new}.items():
-        action = "kept" if old.get(innings) == values else "updated" if innings in old else "inserted"
+        changed = "updated" if innings in old else "inserted"
+        action = "kept" if old.get(innings) == values else changed
         expected.append(dict(zip((*key, *figures, "action"), (*innings, *values, action))))
     assert_same_rows(files.upsert_rescraped_scores(spark, rough_season), expected)

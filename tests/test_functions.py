@@ -35,7 +35,7 @@ def check(evaluate):
 
 
 def test_only_plain_decimals_are_numbers(check):
-    refused = dict.fromkeys([None, "", "-", "nan", "9d", "45*", "1e3", "+1", ".5", "5.", "٣", "1 2"])
+    refused = dict.fromkeys([None, "", "1 2", *"- nan 9d 45* 1e3 +1 .5 5. ٣".split()])
     check(text.to_int, {**refused, "\xa03.9\n": 3, "-2.5": -2, "007": 7, "2147483648": None})
     check(text.to_double, {**refused, " -0.25 ": -0.25, "9" * 400: None})
 
@@ -84,8 +84,8 @@ def test_overs_and_phases(check):
 
 
 def test_bowler_names(check):
-    check(cricket.bowler_in_summary, {"Bowler: A Roe. 4": "A Roe", "BOWLER: A. R.": "A", "x": None})
-    messages = {"A Roe to B Doe: 1": "A Roe", "Out! Caught. A Roe TO B": "A Roe", "Out! A to B": None}
+    check(cricket.bowler_in_summary, {"Bowler: A Roe. 4": "A Roe", "BOWLER: A. R.": "A", "x": ""})
+    messages = {"A Roe to B Doe: 1": "A Roe", "Out! Caught. A Roe TO B": "A Roe", "Out! A to B": ""}
     check(cricket.bowler_in_message, messages)
 
 

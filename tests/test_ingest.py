@@ -28,7 +28,8 @@ def test_each_match_is_appended_once_and_failures_are_retried(table, warehouse):
     ]
     report = ingest.ingest(OVERS_JOB, table("page_snapshots", *pages), warehouse)
     assert column(report, "outcome", "match_url") == ["extracted", "failed", "abandoned", "waiting"]
-    assert column(warehouse.export("overs", "exports/batch_1").read(), "bowler_for_row") == ["A Roe"]
+    exported = warehouse.export("overs", "exports/batch_1").read()
+    assert column(exported, "bowler_for_row") == ["A Roe"]
     rejected = warehouse.table("rejected_pages/ball_by_ball").read()
     assert column(rejected, "reason", "snapshot_id") == ["no_html", "unlisted"]
 

@@ -42,7 +42,8 @@ def test_stratification_is_even_and_ignores_row_order(rows):
     assert dealt.equals(again)
     for _, members in dealt.groupby("win"):
         held_out = members[members.split == "test"]
-        assert np.abs([*members.fold.value_counts(), len(held_out)] - np.float64(len(members) / 5)).max() < 1
+        sizes = np.array([*members.fold.value_counts(), len(held_out)])
+        assert np.abs(sizes - len(members) / 5).max() < 1
         assert np.ptp(held_out.fold.value_counts()) <= 1
     assert abs(dealt.fold.corr(dealt.fold.shift())) < 0.15
 
@@ -99,6 +100,7 @@ def test_the_kernel_classifier_learns_a_circle_with_honest_probabilities(spark,
     unseen = spark.createDataFrame(circle(1000, seed=5))
     scored = KernelClassifier.fit(data).predict(unseen)
     right = (F.col("predicted") == F.col("win")).cast("int")
-    accuracy, confidence = scored.agg(F.avg(right), F.avg(0.5 + F.abs(F.col("probability") - 0.5))).first()
+    claimed = 0.5 + F.abs(F.col("probability") - 0.5)
+    accuracy, confidence = scored.agg(F.avg(right), F.avg(claimed)).first()
     assert accuracy > 0.88
     assert confidence == pytest.approx(accuracy, abs=0.07)

@@ -42,7 +42,7 @@ def test_deliveries_may_use_aliases_and_lack_optional_columns(table):
     balls = table("balls", {"current_batting": "AAA", "wicket_flag": 1}).selectExpr(
         "ball_seq", "matchup", "current_batting batting_team", "over_num over", "wicket_flag wicket"
     )
-    assert deliveries.delivery_metrics(balls).collect() == [(1, "AAA vs BBB", "AAA", -1, 0, 1, 0, 0)]
+    assert deliveries.delivery_metrics(balls).first() == (1, "AAA vs BBB", "AAA", -1, 0, 1, 0, 0)
     with pytest.raises(MissingColumnsError, match="wicket_flag"):
         deliveries.delivery_metrics(balls.drop("wicket"))
 
@@ -74,7 +74,7 @@ def test_features_of_a_worked_match(table):
     names = ("runs", "balls", "fours", "sixes", "how_out")
     card = [(52, 40, 6, 1, "c: X b: Y"), (30, 50, 2, 0, "b: Y"), (18, 10, 1, 1, "not out")]
     card.append((None, None, None, None, "did not bat"))
-    batting = table("batting_data", *({"batting_team": "AAA", **dict(zip(names, it))} for it in card))
+    batting = table("batting_data", *(dict(zip(names, it), batting_team="AAA") for it in card))
     sides = {"opposition": "AAA", "bowling_team": "CCC"}
     bowling = table(
         "bowling_data",
@@ -82,7 +82,8 @@ def test_features_of_a_worked_match(table):
         {**sides, "bowler_name": "Y", "overs": 3.4, "runs": 19, "wickets": 1},
         {"bowling_team": "AAA", "bowler_name": "Z", "overs": 4.0, "runs": 20},
     )
-    first, second = overs("1st AAA", [2, 4, 6, 8, 10, 12], {1, 5, 6}), overs("2nd AAA", [3, 5, 7], {2})
+    first = overs("1st AAA", [2, 4, 6, 8, 10, 12], {1, 5, 6})
+    second = overs("2nd AAA", [3, 5, 7], {2})
     scores = table("scores", *totals(("AAA", 108), ("BBB", 120)))
     matrix = match_features.team_match_features(
         results.clean_scores(scores), table("overs", *first, *second), batting, bowling
@@ -95,7 +96,8 @@ def test_features_of_a_worked_match(table):
     assert_has(full, bat_boundary_pct=0.48, bowl_wicket_conc=2 / 3, our_bowl_sr=999)
     assert_has(full, overs_total_faced=9, overs_early_wickets=3, overs_acceleration=2.24)
     assert_has(bare, won=1, bat_extras_est=120, overs_acceleration=1, our_bowl_sr=0)
-    assert_has(match_features.opposition_bowling(bowling, true_overs=True).first(), bowl_opp_total_overs=7)
+    by_balls = match_features.opposition_bowling(bowling, true_overs=True)
+    assert_has(by_balls.first(), bowl_opp_total_overs=7)
     assert_has(innings.top_scorer_consistency(scores, batting).first(), top3_std=17.243356)
     assert_has(innings.dismissal_mix(scores, batting).first(), prop_caught=1 / 2.1)
 

@@ -32,7 +32,8 @@ def test_fixtures(check, site):
 
 def test_pending_matches(check, site):
     due = ({**fixture, "job": job} for fixture in site.fixtures.values() for job in JOBS)
-    check(pages.pending_matches, (it for it in due if (it["job"], it["match_url"]) not in site.done))
+    pending = (it for it in due if (it["job"], it["match_url"]) not in site.done)
+    check(pages.pending_matches, pending)
 
 
 def test_page_status(check, site):
@@ -45,7 +46,7 @@ def test_rejected_pages(check, site):
             return page["status"]
         return None if page["url"] in site.fixtures else "unlisted"
 
-    check(pages.rejected_pages, ({**it, "reason": reason(it)} for it in site.statuses if reason(it)))
+    check(pages.rejected_pages, (dict(it, reason=reason(it)) for it in site.statuses if reason(it)))
 
 
 def test_innings(check, site):

@@ -44,7 +44,7 @@ def plan_of(frame, capsys):
 
 def test_only_the_hot_group_is_cut_and_into_small_blocks(skewed):
     blocks = with_blocks(skewed, ["key"], ["level", "tick"]).groupBy("key", BLOCK).count().collect()
-    assert {row.key for row in blocks if row[BLOCK] > 0} == {0}
+    assert {row.key for row in blocks if row[BLOCK]} == {0}
     assert max(row["count"] for row in blocks) < 60_000 / 12
 
 

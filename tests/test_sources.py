@@ -47,6 +47,15 @@ def test_a_missing_input_is_named(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "match_ledger", missing_ok=True).isEmpty()
 
 
+def test_a_lost_column_is_named_instead_of_read_as_nulls(spark, table, tmp_path):
+    table("scores", {}).drop("total_runs").write.parquet(str(tmp_path / "scores.parquet"))
+    table("balls", {}).drop("over_num").write.parquet(str(tmp_path / "balls.parquet"))
+    with pytest.raises(MissingColumnsError, match="total_runs"):
+        read_table(spark, str(tmp_path), "scores")
+    with pytest.raises(MissingColumnsError, match="over_num"):
+        delivery_metrics(read_table(spark, str(tmp_path), "balls"))
+
+
 def test_an_export_returns_every_text_unchanged(table, warehouse):
     texts = [" pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "lone\rcr", '""', "é𝔸", "\\N"]
     overs = table("overs", *({"bowler_for_row": it} for it in [*texts, "", None]))
@@ -65,7 +74,7 @@ def test_an_export_returns_every_text_unchanged(table, warehouse):
 def test_a_large_csv_file_keeps_its_order_across_splits(spark, tmp_path):
     lines = [f'1,1st,"A, B",B,A,{runs},9d' for runs in range(3000)]
     lines[1500:1500] = ["", SCORES_HEADER]
-    (tmp_path / "scores.csv").write_text("\r\n".join([f"﻿{SCORES_HEADER}", *lines]))
+    (tmp_path / "scores.csv").write_text("\r\n".join([SCORES_HEADER, *lines]), "utf-8-sig")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     scores = read_table(session, str(tmp_path), "scores")

@@ -118,7 +118,8 @@ def test_undetermined_mixed_models_give_no_fit(spark, chance, random_slope, chan
 def test_sums_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(array_sums, "FAN_IN", 3)
     rows = spark.range(9, numPartitions=12).selectExpr("array(1d, id)")
-    assert array_sums.sum_over_rows(rows, lambda batch: batch.T @ batch).tolist() == [9, 36, 36, 204]
+    sums = array_sums.sum_over_rows(rows, lambda batch: batch.T @ batch)
+    assert sums.tolist() == [9, 36, 36, 204]
 
 
 def test_histogram_edges_and_empty_bins(frame):

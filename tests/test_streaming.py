@@ -58,7 +58,8 @@ def test_results_appear_change_and_vanish(feed, deliver, warehouse, monkeypatch)
         match = {"round": 1, "grade": "1st", "matchup": "m"}
         names = ("row_id", "batting_team", "total_runs")
         deliver("scores", [{**match, **dict(zip(names, score))} for score in scores])
-        return sorted(stream_results(feed, warehouse).select("team", "score_total", "won").collect())
+        results = stream_results(feed, warehouse)
+        return sorted(results.select("team", "score_total", "won").collect())
 
     assert after((1, "1st A", 100)) == []
     assert after((4, "1st B", 90), (1, "1st A", 100)) == [("A", 100, 1), ("B", 90, 0)]

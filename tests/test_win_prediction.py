@@ -89,7 +89,7 @@ def test_reports_cover_every_base_feature(predictor, registry):
     report = predictor.importance_report(registry.where("feature != 'grade_num'")).toPandas()
     assert sorted(report["rank"]) == list(range(1, 40)) and report.importance.sum() == approx(1)
     unlisted = report.set_index("feature").loc["grade_num"]
-    assert unlisted[["feature_group", "iteration", "description"]].tolist() == ["Unlisted", "?", None]
+    assert unlisted["feature_group":].tolist() == ["Unlisted", "?", None]
     pruning = predictor.feature_pruning().toPandas()
     assert pruning.feature.tolist() == predictor.base_features
     assert (pruning.keep == (pruning.importance_mean > 0.0002)).all()
@@ -97,7 +97,8 @@ def test_reports_cover_every_base_feature(predictor, registry):
 
 def test_a_saved_model_replaces_the_last_and_scores_as_before(matrix, predictor, warehouse):
     assert predictor.save_and_score(warehouse).count() == matrix.count()
-    forest = Trees(5).fit(TrainingSet.of(matrix, ["our_bowl_sr", "bat_top_score"], "won", TEAM_KEY), 4)
+    data = TrainingSet.of(matrix, ["our_bowl_sr", "bat_top_score"], "won", TEAM_KEY)
+    forest = Trees(5).fit(data, 4)
     save_model(forest, warehouse, MODEL_NAME)
     before, after = predict(forest, matrix), score_teams(matrix, warehouse)
     assert column(after, "probability", *TEAM_KEY) == column(before, "probability", *TEAM_KEY)
