@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creaseline.functions.basic import let
+
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -11,15 +13,19 @@ _CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 def split_lines(content: Column) -> Column:
     """A file's lines, ended by LF or CRLF. A final line ending starts no new line."""
     lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.slice(lines, 1, F.size(lines) - content.endswith("\n").cast("int"))
+    return let(lines, lambda it: F.slice(it, 1, F.size(it) - content.endswith("\n").cast("int")))
 
 
 def split_fields(line: Column) -> Column:
     """A line's fields with their quoting undone; null if a quote is never closed."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_CLOSED_LINE), F.transform(raw, _unquote)
-    )
+    quoted = F.transform(_raw_fields(line), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def count_fields(line: Column) -> Column:
+    """The size of `split_fields`, at a fraction of its cost."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.array_size(_raw_fields(line))).otherwise(commas + 1)
 
 
 def header_fields(content: Column) -> Column:
@@ -28,6 +34,11 @@ def header_fields(content: Column) -> Column:
     return split_fields(F.regexp_replace(first_line, r"\A\x{FEFF}|\r\z", ""))
 
 
+def _raw_fields(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(line.rlike(_CLOSED_LINE), fields)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -19,12 +19,16 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _sum_per_task(rows: DataFrame, statistic: Statistic) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(statistic(as_matrix(batch[0])) for batch in batches if len(batch))
         if isinstance(total, np.ndarray):
-            sums = pa.ListArray.from_arrays([0, total.size], total.ravel())
-            yield pa.record_batch({"sums": sums})
+            yield pa.record_batch({"sums": as_lists(total.reshape(1, -1))})
 
     return rows.toDF("values").mapInArrow(add_up, "sums array<double>")
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ class _Cells:
             members[2 * node], members[2 * node + 1] = points[~right], points[right]
         return cls(depth, axis, threshold)
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
+    def within(self, points: np.ndarray, radius: np.ndarray) -> pa.ListArray:
         """For each point, the cells that may reach within its radius. Radius 0 gives its own."""
         owner, node = np.arange(len(points)), np.ones(len(points), np.int32)
         for _ in range(self.depth):
@@ -66,7 +65,7 @@ class _Cells:
             sides = np.column_stack([beyond <= radius[owner], beyond > -radius[owner]])
             visit, side = np.nonzero(sides)
             owner, node = owner[visit], 2 * node[visit] + side.astype(np.int32)
-        return np.split(node, np.flatnonzero(np.diff(owner)) + 1)
+        return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(points) + 1)), node)
 
 
 def _plan_cells(candidates: DataFrame, dimensions: int, points_per_cell: int) -> _Cells:
@@ -114,9 +113,9 @@ def _closest_members(points: DataFrame, dimensions: int, count: int, cell_size:
     ranked = materialize(top_per_group(points, ["direction"], ["member"], count))
     tree = _plan_cells(ranked, dimensions, cell_size)
 
-    @F.pandas_udf("array<int>")
-    def cells_within(direction: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(tree.within(np.stack(direction.to_numpy()), radius.to_numpy()))
+    @F.arrow_udf("array<int>")
+    def cells_within(direction: pa.Array, radius: pa.Array) -> pa.Array:
+        return tree.within(as_matrix(direction), radius.to_numpy())
 
     housed = materialize(ranked.withColumn("home", cells_within("direction", F.lit(0.0))[0]))
     candidates = housed.select("home", "direction", "member")

@@ -1,5 +1,6 @@
 """Extraction of tables from captured web pages.
 
-Pages are parsed where they are scanned. Only the small parsed results are shuffled, so the HTML
-stays off the network and a url with very many captures is cut to one on each side of the shuffle.
+Of listings and standings only the newest capture is parsed. Whether a capture of a match page is
+usable shows only in its markup, so those are parsed where they are scanned, and just the results
+are shuffled. Either way, a url's captures are cut to one on both sides of the shuffle.
 """

@@ -18,18 +18,21 @@ def page_markup() -> Column:
     return visible_markup(F.col("html"))
 
 
-def parse_captures(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:
-    """Every capture of these kinds that has HTML, with the parsed `entries` in its place."""
-    captured = pages.where(F.col("kind").isin(kinds) & F.col("html").isNotNull())
-    parsed = with_costly_column(captured, "entries", entries)
-    return parsed.select("url", "kind", "grade", *RECENCY, "entries")
-
-
 def newest(captures: DataFrame, *keys: str) -> DataFrame:
     """The newest capture for each key."""
     return first_per_group(captures, keys, *map(F.desc, RECENCY))
 
 
+def parse_newest(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:
+    """Each page's newest capture that has HTML, with the parsed `entries` in place of that."""
+    captured = pages.where(F.col("kind").isin(kinds) & F.col("html").isNotNull())
+    # Markup compresses so well that Spark, going by bytes, would leave the parsing to few tasks.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    current = newest(captured, "url", "kind").repartition(cores, "snapshot_id")
+    parsed = with_costly_column(current, "entries", entries)
+    return parsed.select("url", "kind", "grade", *RECENCY, "entries")
+
+
 def numbered_rows(pages: DataFrame, entries: str, number: str) -> DataFrame:
     """One row per struct in the list column `entries`, with its fields and its place from 1."""
     others = [name for name in pages.columns if name != entries]

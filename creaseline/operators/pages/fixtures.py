@@ -7,7 +7,7 @@ from creaseline.functions.basic import let, record
 from creaseline.functions.markup import attribute_of_all, find_all, find_text
 from creaseline.functions.text import blank_to_null, number_after
 from creaseline.operators.pages import selectors as site
-from creaseline.operators.pages.captures import newest, page_markup, parse_captures
+from creaseline.operators.pages.captures import page_markup, parse_newest
 from creaseline.operators.relational import first_per_group
 
 
@@ -31,7 +31,7 @@ def _section_cards(section: Column) -> Column:
 def parse_listings(pages: DataFrame) -> DataFrame:
     """The newest capture of each fixtures page, with its match cards as `entries`."""
     cards = F.flatten(F.transform(find_all(page_markup(), site.SECTION), _section_cards))
-    return newest(parse_captures(pages, ["fixtures"], cards), "url")
+    return parse_newest(pages, ["fixtures"], cards)
 
 
 def fixtures_in(listings: DataFrame) -> DataFrame:

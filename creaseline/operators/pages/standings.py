@@ -9,10 +9,9 @@ from creaseline.functions.basic import let, record
 from creaseline.functions.markup import Element, find, find_all, find_text, find_texts
 from creaseline.operators.pages import selectors as site
 from creaseline.operators.pages.captures import (
-    newest,
     numbered_rows,
     page_markup,
-    parse_captures,
+    parse_newest,
     typed_cells,
 )
 from creaseline.schemas import LEADERBOARDS, TABLES
@@ -51,7 +50,7 @@ def extract_leaderboards(pages: DataFrame) -> DataFrame:
         site.LEADERBOARD_ROW, site.PLAYER_CELL, parts, site.LEADERBOARD_CELL, LEADERBOARD_COLUMNS
     )
     kinds = [f"{category}_stats" for category in LEADERBOARDS]
-    boards = newest(parse_captures(pages, kinds, entries), "url", "kind")
+    boards = parse_newest(pages, kinds, entries)
     category = F.substring_index("kind", "_", 1).alias("category")
     rows = numbered_rows(boards, "entries", "row_seq")
     return rows.select("url", category, "row_seq", *LEADERBOARD_COLUMNS)
@@ -63,7 +62,7 @@ def parse_ladders(pages: DataFrame) -> DataFrame:
     entries = _table_entries(
         site.LADDER_ROW, site.LADDER_TEAM_CELL, parts, site.LADDER_CELL, TABLES["ladder"]
     )
-    return newest(parse_captures(pages, ["ladder"], entries), "url")
+    return parse_newest(pages, ["ladder"], entries)
 
 
 def ladder_rows(ladders: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from creaseline.functions.cricket import base_team
 from creaseline.operators.deliveries import delivery_metrics
 from creaseline.operators.match_features import team_match_features
 from creaseline.operators.relational import attach, union_labelled
-from creaseline.runtime import concurrently, each_concurrently
+from creaseline.runtime import cached, concurrently, each_concurrently
 from creaseline.schemas import LEADERBOARDS, MATCH_TABLES
 from creaseline.sources import csv_files as csv
-from creaseline.sources.warehouse import Table, Warehouse
+from creaseline.sources.warehouse import Warehouse
 
 LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "scores": csv.load_scores,
@@ -53,10 +53,6 @@ def load(csv_files: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return typed
 
 
-def _appended(csv_files: DataFrame, warehouse: Warehouse, tab: str) -> Table:
-    return warehouse.within("appended").table(tab, dict(LOADERS[tab](csv_files).dtypes))
-
-
 def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each file's records to `appended/<tab>`, unless that `file_id` is stored already.
 
@@ -64,12 +60,12 @@ def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
 
     def deliver(tab: str) -> DataFrame:
-        files = csv_files.where(F.col("tab") == tab)
-        table = _appended(files, warehouse, tab)
-        stored = table.read().select("file_id").distinct()
-        rows = LOADERS[tab](attach(files, stored, ["file_id"], "anti"))
-        if not rows.isEmpty():
-            table.append(rows)
+        files, home = csv_files.where(F.col("tab") == tab), warehouse.within("appended")
+        known = home.table(tab, {"file_id": "bigint"}).read().distinct()
+        with cached(LOADERS[tab](attach(files, known, ["file_id"], "anti"))) as rows:
+            table = home.table(tab, dict(rows.dtypes))
+            if not rows.isEmpty():
+                table.append(rows)
         batches = table.read().groupBy("file_id")
         return batches.agg(*named(n_rows=F.count("*"), runs=F.sum(_RUNS[tab])))
 

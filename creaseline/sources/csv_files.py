@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, named, with_costly_column
 from creaseline.functions.cricket import BALLS_PER_OVER, legal_balls, wicket_parts
-from creaseline.functions.csv_text import header_fields, split_fields, split_lines
+from creaseline.functions.csv_text import count_fields, header_fields, split_fields, split_lines
 from creaseline.functions.text import to_double, to_type
 from creaseline.operators.relational import union_labelled
 from creaseline.schemas import (
@@ -70,25 +70,21 @@ def inspect_files(csv_files: DataFrame) -> DataFrame:
 
 
 def file_lines(csv_files: DataFrame) -> DataFrame:
-    """One row per line with its `line_no`, `fields` and `verdict`. A refused file gives one row."""
+    """One row per `line`, with its `line_no` and `verdict`. A refused file gives a single row."""
     lines = F.when(F.col("status") == "ok", split_lines(F.col("content")))
-    numbered = (
-        inspect_files(csv_files)
-        .select("*", F.posexplode_outer(lines).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
-        .drop("content")
-    )
-    fields = F.col("fields")
+    line, header = F.col("line"), F.col("header")
+    # Few lines mention the first column's name, and only those are split to be compared.
+    first_name = F.substring_index(F.get(header, 0), '"', 1)
     verdict = (
-        F.when(F.col("line").isNull(), "refused")
-        .when(F.col("line_no") == 1, "header")
-        .when(F.col("line") == "", "blank")
-        .when(fields == F.col("header"), "header_repeat")
-        .when(F.array_size(fields) == F.size("header"), "record")
+        F.when(line.isNull(), "refused")
+        .when(F.col("place") == 0, "header")
+        .when(line == "", "blank")
+        .when(line.contains(first_name) & (split_fields(line) == header), "header_repeat")
+        .when(count_fields(line) == F.size(header), "record")
         .otherwise("bad")
     )
-    split = with_costly_column(numbered, "fields", split_fields(F.col("line")))
-    return split.withColumn("verdict", verdict)
+    listed = inspect_files(csv_files).select("*", F.posexplode_outer(lines).alias("place", "line"))
+    return with_costly_column(listed, "verdict", verdict).withColumn("line_no", F.col("place") + 1)
 
 
 def validate_files(csv_files: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def quarantined(csv_files: DataFrame) -> DataFrame:
     """Every bad line and refused file once, with the `reason` and any `missing` columns."""
     reason = (
         F.when(F.col("verdict") == "refused", F.col("status"))
-        .when(F.col("fields").isNull(), "unclosed_quote")
+        .when(count_fields(F.col("line")).isNull(), "unclosed_quote")
         .otherwise("wrong_field_count")
     )
     missing = F.when(F.col("status") == "missing_columns", F.array_join("missing", ", "))
@@ -126,7 +122,8 @@ def _named_lines(csv_files: DataFrame, tab: str) -> DataFrame:
     texts = {
         name: F.get("fields", F.get("places", at) - 1) for at, name in enumerate(csv_columns(tab))
     }
-    return file_lines(files).where(F.col("verdict") != "refused").withColumns(texts)
+    lines = file_lines(files).where(F.col("verdict") != "refused")
+    return with_costly_column(lines, "fields", split_fields(F.col("line"))).withColumns(texts)
 
 
 def records(csv_files: DataFrame, tab: str) -> DataFrame:
