@@ -17,9 +17,11 @@ from creaseline.operators.relational import union_all
 from creaseline.runtime import SEED, each_concurrently, materialize
 from creaseline.schemas import MissingColumnsError
 
+EVEN_CHANCE = 0.5
+
 # MLlib exchanges statistics once per partition and tree node, so partitions should be few but
 # large. The first few are allowed to be small, so that modest inputs are spread as well.
-_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS = 4, 3_000
+_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS = 4, 8_000
 _PARTITION_ROWS = 100_000
 
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -55,13 +57,17 @@ def model_features(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def with_verdict(scored: DataFrame) -> DataFrame:
+    """Add `predicted`, which is 1 where the `probability` of a win is above one half."""
+    return scored.withColumn("predicted", flag(F.col("probability") > EVEN_CHANCE))
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the `probability` of a win, and `predicted`, which is 1 above one half."""
+    """Add the `probability` of a win and `predicted`. Refuses rows that lack a feature."""
     if missing := [name for name in model_features(model) if name not in rows.columns]:
         raise MissingColumnsError("The table to score", missing)
     probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(rows).select(*rows.columns, probability)
-    return scored.withColumn("predicted", flag(F.col("probability") > 0.5))
+    return with_verdict(model.transform(rows).select(*rows.columns, probability))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,12 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if configured and urlparse(configured).path not in in_use:
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="creaseline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="creaseline-"))
     return context.getCheckpointDir()
 
 

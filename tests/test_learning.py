@@ -9,7 +9,8 @@ from creaseline.models import metrics, splits
 from creaseline.models.importance import permutation_importance
 from creaseline.models.kernel import Embedding, KernelClassifier, fit_machines
 from creaseline.models.training import TrainingSet, predict
-from creaseline.models.trees import Trees, leaf_rules, predict_at_depths
+from creaseline.models.tree_nodes import TreeNodes
+from creaseline.models.trees import Trees
 from tests.support import dense
 from tests.support.rows import column
 
@@ -64,27 +65,40 @@ def test_roc_areas_with_ties_repeats_and_one_class(spark):
     assert areas == pytest.approx([dense.roc_area(scored.win, scored.score), 0.5])
 
 
-def test_a_cut_tree_predicts_like_one_grown_to_that_depth(data):
-    tree = Trees(1)
-    cut = predict_at_depths(tree.fit(data, 6), data.rows, [2, 6]).orderBy("example").toPandas()
-    for depth in (2, 6):
-        grown = column(predict(tree.fit(data, depth), data.rows), "predicted", "example")
-        assert cut[cut.setting == depth].predicted.tolist() == grown
+@pytest.mark.parametrize(("trees", "depths"), [(Trees(1), [6, 2]), (Trees(9), [6])])
+def test_cut_trees_predict_like_those_grown_to_that_depth(spark, data, trees, depths):
+    chances = TreeNodes.of(spark, trees.fit(data, 6)).win_chances_column(depths)
+    cut = np.array(column(data.rows.withColumn("chances", chances), "chances", "example")).T
+    grown = [predict(trees.fit(data, depth), data.rows) for depth in depths]
+    assert cut[0] == pytest.approx(column(grown[0], "probability", "example"))
+    assert (cut > 0.5).tolist() == [column(it, "predicted", "example") for it in grown]
 
 
-def test_a_forest_finds_the_signal_and_repeats_exactly(rows, data):
+def test_swapping_a_feature_equals_scoring_the_changed_rows(spark, data):
+    nodes = TreeNodes.of(spark, Trees(9).fit(data, 12))
+    points, donors = (circle(200, seed)[FEATURES].to_numpy() for seed in (7, 8))
+    variants = [points, *(np.where(swap, donors, points) for swap in np.eye(4, dtype=bool))]
+    expected = np.hstack([nodes.win_chances(variant, [12]) for variant in variants])
+    assert nodes.swapped_win_chances(points, donors) == pytest.approx(expected)
+
+
+def test_a_forest_finds_the_signal_and_repeats_exactly(spark, rows, data):
     shuffled = TrainingSet.of(rows.orderBy("noise").repartition(5), FEATURES, "win", ["id"])
-    first, second = (permutation_importance(Trees(20).fit(it, 6), it, 4) for it in (data, shuffled))
+    first, second = (
+        permutation_importance(TreeNodes.of(spark, Trees(20).fit(it, 6)), it, repeats=4)
+        for it in (data, shuffled)
+    )
     assert first == second
     east, north, noise, flat = (row["importance_mean"] for row in first)
     assert min(east, north) > 0.15 and noise < 0.06 and flat == 0
 
 
-def test_a_tree_of_one_class_is_a_lone_leaf(rows):
+def test_a_tree_of_one_class_is_a_lone_leaf(spark, rows):
     losers = TrainingSet.of(rows.where("win = 0"), FEATURES, "win", ["id"])
     tuned = Trees(1).tune(losers, [2, 3])
     assert tuned.depth == 2
-    assert leaf_rules(tuned.model, losers.rows).collect() == [(0, "TRUE", losers.n_rows, 0)]
+    rules = TreeNodes.of(spark, tuned.model).leaf_rules(losers.rows)
+    assert rules.collect() == [(0, "TRUE", losers.n_rows, 0)]
 
 
 def test_kernel_machines_end_where_their_gradient_vanishes(data):

@@ -108,6 +108,7 @@ def test_chase_rates(table):
     assert column(state, "required_rate", "row_id") == pytest.approx([0, 0, 8 / 1.1, -10])
     assert column(state, "run_rate_ratio", "row_id") == pytest.approx([0, 0, 0.406905, -0.606061])
     assert column(inplay.sample_chases(state), "row_id") == [3, 4]
+    assert column(inplay.chronological(played.orderBy(F.desc("runs"))), "row_id") == [1, 2, 3, 4]
 
     as_played = inplay.inplay_features(played, by_play=True, scheduled_overs=20)
     assert column(as_played, "required_rate", "row_id") == pytest.approx([7 / 19.1, 3 / 18.1, 0, 0])

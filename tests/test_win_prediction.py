@@ -58,6 +58,14 @@ def test_the_held_out_round_has_no_say_in_the_kernel_classifier(matrix, predicto
     assert (honest.predicted == honest.won).mean() > 0.75
 
 
+def test_only_the_first_best_depth_is_refitted_and_tested(predictor):
+    candidates = predictor.forest_tuning().orderBy("candidate").collect()
+    best = max(candidates, key=lambda row: row.cv_accuracy)
+    assert [(row.max_depth, row.folds) for row in candidates] == [(5, 5), (2, 5)]
+    assert [row for row in candidates if row.chosen or row.test_accuracy is not None] == [best]
+    assert best.test_accuracy > 0.7
+
+
 def test_a_missed_target_runs_all_five_iterations(matrix, warehouse):
     unreachable = WinPredictor(matrix, replace(SMALL, depths=(3,), target_accuracy=1.01))
     trace = unreachable.feature_selection(warehouse).orderBy("iteration").collect()
