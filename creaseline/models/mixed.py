@@ -177,7 +177,9 @@ class _Likelihood:
         if not (has_slope and self.degrees > 0 and self.plain.residual[0] > self.rounding):
             return False
         _, slope, curvature = derivatives(self._log_volume, _IDENTITY[: self.n_entries])
-        return np.linalg.eigvalsh(-curvature - np.outer(slope, slope))[0] > _UNIDENTIFIED_BELOW
+        information = -curvature - np.outer(slope, slope) / self.degrees
+        # The slope is about the number of groups, with which the rounding error grows.
+        return np.linalg.eigvalsh(information)[0] > _UNIDENTIFIED_BELOW * max(slope[0], 100)
 
     def maximize(self, predictor: str) -> MixedFit | None:
         """The fit at the best G; `None` if the groups' own lines leave no noise at all."""
@@ -208,9 +210,8 @@ class _Likelihood:
         return np.log(profile.residual) + profile.log_volume / self.degrees
 
     def _log_volume(self, entries: np.ndarray) -> np.ndarray:
-        """The part of the deviance that does not depend on y, by the entries of G itself."""
+        """The part of the likelihood that does not depend on y, by the entries of G itself."""
         complete = np.tile(_IDENTITY, (len(entries), 1))
         complete[:, : self.n_entries] = entries
         factors = np.linalg.cholesky(_symmetric(*complete.T))[:, _ROWS, _COLUMNS]
-        profile = _Profile.at(self._candidates(factors[:, : self.n_entries]), self.scorer)
-        return profile.log_volume / self.degrees
+        return _Profile.at(self._candidates(factors[:, : self.n_entries]), self.scorer).log_volume

@@ -9,8 +9,8 @@ from creaseline.runtime import each_concurrently, small_frame, spread
 from creaseline.schemas import TABLES, MissingColumnsError, csv_columns, ddl
 from creaseline.sources.warehouse import Warehouse, matching_paths
 
-# Tables with a whole document in each row, and the column that spreads them over the cores.
-_DOCUMENT_KEYS = {"page_snapshots": "snapshot_id", "csv_files": "file_id"}
+# Tables with a whole document to parse in each row.
+_DOCUMENT_TABLES = ("page_snapshots", "csv_files")
 
 # The bits of `monotonically_increasing_id` that count the rows of one file split.
 _ROW_IN_SPLIT = (1 << 33) - 1
@@ -44,7 +44,7 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if missing := [column for column in TABLES[name] if column not in stored.columns]:
         raise MissingColumnsError(path, missing)
     rows = spark.read.schema(ddl(TABLES[name])).parquet(path)
-    return spread(rows, _DOCUMENT_KEYS[name]) if name in _DOCUMENT_KEYS else rows
+    return spread(rows) if name in _DOCUMENT_TABLES else rows
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

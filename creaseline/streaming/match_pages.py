@@ -77,7 +77,7 @@ class MatchPageStream:
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Each step writes only what the steps before it made safe."""
-        tag, pages = batch_tag(batch_id), spread(batch, "snapshot_id")
+        tag, pages = batch_tag(batch_id), spread(batch)
         ledger, taken = read_ledger(self.warehouse, self.prior_ledger), self.taken.read()
         # A match that this stream has recorded may still have innings to come.
         closed = ledgers.processed_matches(ledger, self.job.name).join(taken, "match_url", "anti")
