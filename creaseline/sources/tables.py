@@ -18,14 +18,15 @@ _ROW_IN_SPLIT = (1 << 33) - 1
 
 def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = False) -> DataFrame:
     """A standard table, stored in the folder as `name.parquet`, `name.csv` or a warehouse table."""
-    columns, path = TABLES[name], f"{folder}/{name}"
+    path = f"{folder}/{name}"
     if matching_paths(spark, f"{path}.parquet"):
         return read_parquet_table(spark, f"{path}.parquet", name)
     if matching_paths(spark, f"{path}.csv"):
         return read_csv_table(spark, f"{path}.csv", name)
-    if missing_ok or matching_paths(spark, path):
-        return Warehouse(spark, folder).table(name, columns).read()
-    raise FileNotFoundError(f"No table {name} in {folder}")
+    stored = Warehouse(spark, folder).table(name, TABLES[name])
+    if missing_ok or stored.folders():
+        return stored.read()
+    raise FileNotFoundError(f"No {name}.parquet, {name}.csv or warehouse table {name} in {folder}")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -42,6 +42,7 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
+    (tmp_path / "scores").mkdir()
     with pytest.raises(FileNotFoundError, match="scores"):
         read_table(spark, str(tmp_path), "scores")
     assert read_table(spark, str(tmp_path), "match_ledger", missing_ok=True).isEmpty()
