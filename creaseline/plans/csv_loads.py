@@ -10,7 +10,7 @@ from creaseline.functions.cricket import base_team
 from creaseline.operators.deliveries import delivery_metrics
 from creaseline.operators.match_features import team_match_features
 from creaseline.operators.relational import attach, union_labelled
-from creaseline.runtime import cached, concurrently, each_concurrently
+from creaseline.runtime import concurrently, each_concurrently, materialize
 from creaseline.schemas import LEADERBOARDS, MATCH_TABLES
 from creaseline.sources import csv_files as csv
 from creaseline.sources.warehouse import Warehouse
@@ -62,10 +62,10 @@ def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     def deliver(tab: str) -> DataFrame:
         files, home = csv_files.where(F.col("tab") == tab), warehouse.within("appended")
         known = home.table(tab, {"file_id": "bigint"}).read().distinct()
-        with cached(LOADERS[tab](attach(files, known, ["file_id"], "anti"))) as rows:
-            table = home.table(tab, dict(rows.dtypes))
-            if not rows.isEmpty():
-                table.append(rows)
+        rows = materialize(LOADERS[tab](attach(files, known, ["file_id"], "anti")))
+        table = home.table(tab, dict(rows.dtypes))
+        if not rows.isEmpty():
+            table.append(rows)
         batches = table.read().groupBy("file_id")
         return batches.agg(*named(n_rows=F.count("*"), runs=F.sum(_RUNS[tab])))
 

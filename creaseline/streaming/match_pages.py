@@ -17,7 +17,14 @@ from creaseline.operators.pages.fixtures import attach_round, fixtures_in, parse
 from creaseline.operators.pages.matches import BALL_BY_BALL, SCORECARD, shown_innings, usable
 from creaseline.operators.relational import first_per_group
 from creaseline.plans.page_jobs import MatchTable, PageJob, ledger_table, read_ledger
-from creaseline.runtime import cached, concurrently, each_concurrently, small_frame, spread
+from creaseline.runtime import (
+    cached,
+    concurrently,
+    each_concurrently,
+    materialize,
+    small_frame,
+    spread,
+)
 from creaseline.schemas import TABLES
 from creaseline.sources.warehouse import Warehouse
 from creaseline.streaming.feed import Feed, KeyedState, batch_tag, stream_state
@@ -90,10 +97,10 @@ class MatchPageStream:
             offered = self.held.read().unionByName(shown_innings(usable(parsed)))
             firsts = first_per_group(offered, _INNINGS_KEY, "snapshot_id")
             rounds = fixtures_in(self.listings.current()).select("match_url", "round")
-            placed = firsts.join(taken, _INNINGS_KEY, "anti").join(rounds, "match_url", "left")
-            with cached(placed):
-                self._release(placed.where(F.col("round").isNotNull()), tag, ledger_batch)
-                self.held.replace(placed.where(F.col("round").isNull()), tag)
+            untaken = firsts.join(taken, _INNINGS_KEY, "anti")
+            placed = materialize(untaken.join(rounds, "match_url", "left"))
+        self._release(placed.where(F.col("round").isNotNull()), tag, ledger_batch)
+        self.held.replace(placed.where(F.col("round").isNull()), tag)
 
     def _release(self, innings: DataFrame, tag: str, ledger_batch: int) -> None:
         """Append the innings' rows, then note them as taken, then record their matches."""
