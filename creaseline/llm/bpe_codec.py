@@ -3,7 +3,6 @@
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,9 +13,10 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 split_words = re.compile(f"{_SPACE}*+{_OTHER}+|{_SPACE}+").findall
 has_word_end = re.compile(f"{_OTHER}{_SPACE}").search
 
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 64
 _FIRST_REACH = 24
+_SEPARATOR = " ~"
 _PROBE = "It's  1984,\tand\n\n all's well.\nÉtude  no. 5 \n"
 
 # A chunk's start, its end and the packed ids of its text when encoded alone.
@@ -37,16 +37,18 @@ class Codec:
         n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._id_type = "H" if n_ids <= 1 << 16 else "I"
         self._tokens = np.array([self._tokenizer.id_to_token(at) for at in range(n_ids)], object)
-        self._encode_cached = lru_cache(_CACHED_WORDS)(self._encode_whole)
-        if self.encode(_PROBE) != self._encode_whole(_PROBE):
+        self._separator = self._encode_whole(_SEPARATOR)
+        self._cache: dict[str, bytes] = {}
+        if b"".join(map(self._encode_whole, split_words(_PROBE))) != self._encode_whole(_PROBE):
             raise ValueError("This vocabulary encodes a word differently alone and in a text.")
 
     def encode(self, text: str) -> bytes:
         """The text's packed ids."""
         words = split_words(text)
-        if max(map(len, words), default=0) <= _LONGEST_CACHED_WORD:
-            return b"".join(map(self._encode_cached, words))
-        return b"".join(map(self._encode_word, words))
+        known = list(map(self._cache.get, words))
+        if unknown := [word for word, packed in zip(words, known) if packed is None]:
+            known = map(self._encode_new(unknown).get, words, known)
+        return b"".join(known)
 
     def encode_reusing(self, text: str, known: Iterable[EncodedSpan]) -> np.ndarray:
         """The text's ids, encoding only the joins and what lies between the known chunks."""
@@ -84,16 +86,29 @@ class Codec:
             if (len(before) < 2 and not from_start) or (len(after) < 2 and not to_end):
                 continue
             window = self._encode_whole("".join(before + after))
-            agrees_before = from_start or window.startswith(self._encode_word(before[0]))
-            if agrees_before and (to_end or window.endswith(self._encode_word(after[-1]))):
+            agrees_before = from_start or window.startswith(self.encode(before[0]))
+            if agrees_before and (to_end or window.endswith(self.encode(after[-1]))):
                 break
         del packed[len(packed) - len(self.encode("".join(before))) :]
         packed += window + chunk[len(self.encode("".join(after))) :]
 
-    def _encode_word(self, word: str) -> bytes:
-        is_short = len(word) <= _LONGEST_CACHED_WORD
-        return self._encode_cached(word) if is_short else self._encode_whole(word)
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words that the cache lacks, in their order in the text, and remember them."""
+        words = list(dict.fromkeys(words))
+        # One call costs half as much as one per word, if the separator's id can be told apart.
+        parts = self._encode_whole(_SEPARATOR.join(words)).split(self._separator)
+        width = np.dtype(self._id_type).itemsize
+        is_aligned = len(self._separator) == width and not any(len(it) % width for it in parts)
+        if len(parts) != len(words) or not is_aligned:
+            parts = map(self._encode_whole, words)
+        new = dict(zip(words, parts))
+        self._cache.update(item for item in new.items() if len(item[0]) <= _LONGEST_CACHED_WORD)
+        if len(self._cache) > _CACHED_WORDS:
+            # Common words tend to come early, so the latest entries make room.
+            for _ in range(len(self._cache) - _CACHED_WORDS * 3 // 4):
+                self._cache.popitem()
+        return new
 
     def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array(self._id_type, ids).tobytes()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self._id_type, encoding.ids).tobytes()
