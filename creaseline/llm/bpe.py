@@ -36,7 +36,7 @@ def encode_documents(
     """
     codec = _shared_codec(docs.sparkSession, tokenizer_file)
     texts = docs.select(doc_id(), F.xxhash64(utf8()).alias("text_hash"), utf8())
-    chunks, compressed = stage(_cut(texts, chunking)), _compress(texts)
+    chunks, compressed = _repeated(stage(_cut(texts, chunking))), _compress(texts)
     reusable = (
         attach(chunks, _encode_shared_chunks(chunks, compressed, codec), ["chunk"])
         .groupBy(_DOCUMENT)
@@ -90,14 +90,19 @@ def _cut(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return map_rows(texts, fingerprints, columns)
 
 
+def _repeated(chunks: DataFrame) -> DataFrame:
+    """Every place of the chunks that occur more than once."""
+    shared = chunks.groupBy("chunk").count().where("count > 1").select("chunk")
+    return stage(attach(chunks, shared, ["chunk"]))
+
+
 def _encode_shared_chunks(
     chunks: DataFrame, compressed: DataFrame, codec: Callable[[], Codec]
 ) -> DataFrame:
-    """The `packed` ids of every `chunk` that occurs more than once."""
+    """The `packed` ids of every `chunk`, from the text of its first holder."""
     duties = (
         chunks.groupBy("chunk")
-        .agg(F.count("*").alias("uses"), F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"))
-        .where(F.col("uses") > 1)
+        .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"))
         .select("chunk", "first.*")
         .groupBy(_DOCUMENT)
         .agg(F.collect_list(F.struct("chunk", "start", "end")).alias("spans"))
