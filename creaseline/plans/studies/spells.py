@@ -15,7 +15,13 @@ BUSIEST = 20
 CURVE_POINTS = 100
 
 _POLYNOMIALS = {"linear": ["overs"], "quadratic": ["overs", "overs_sq"]}
-_CURVES = {"model": "string", "overs": "double", "economy": "double"}
+_CURVES = {
+    "model": "string",
+    "point": "int",
+    "overs": "double",
+    "fitted_economy": "double",
+    "n_rows": "bigint",
+}
 _TERMS = {
     "model": "string",
     "term": "string",
@@ -49,41 +55,51 @@ def busiest_bowlers(effects: DataFrame, count: int = BUSIEST) -> DataFrame:
     )
 
 
-def _fitted_curves(spells: DataFrame, fits: dict[str, LeastSquares | None]) -> DataFrame:
+def _fit_polynomials(spells: DataFrame) -> tuple[dict[str, LeastSquares | None], int]:
+    moments = Moments.of(spells, ["overs", "overs_sq", "economy"])
+    fits = {
+        model: least_squares(moments.subset([*range(len(predictors)), -1]), predictors)
+        for model, predictors in _POLYNOMIALS.items()
+    }
+    return fits, moments.n_rows
+
+
+def _curves(spells: DataFrame, fits: dict[str, LeastSquares | None], n_rows: int) -> DataFrame:
     shortest, longest = spells.agg(F.min("overs"), F.max("overs")).first()
     rows = (
-        {"model": model, "overs": overs, "economy": np.polyval(fit.coef[::-1], overs)}
+        dict(zip(_CURVES, (model, point, overs, np.polyval(fit.coef[::-1], overs), n_rows)))
         for model, fit in fits.items()
         if fit
-        for overs in np.linspace(shortest, longest, CURVE_POINTS)
+        for point, overs in enumerate(np.linspace(shortest, longest, CURVE_POINTS), 1)
     )
     return small_frame(spells.sparkSession, rows, _CURVES)
 
 
+def fitted_curves(spells: DataFrame) -> DataFrame:
+    """The line and the parabola of economy against overs, at 100 evenly spaced lengths each."""
+    return _curves(spells, *_fit_polynomials(spells))
+
+
 def run(spells: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Economy against overs: a line, a parabola, and a line with an own level for each bowler."""
-    moments, (mixed, effects) = concurrently(
-        lambda: Moments.of(spells, ["overs", "overs_sq", "economy"]),
+    (fits, n_rows), (mixed, effects) = concurrently(
+        lambda: _fit_polynomials(spells),
         lambda: _fit_bowlers(spells),
     )
-    fits = {
-        model: least_squares(moments.subset([*range(len(predictors)), -1]), predictors)
-        for model, predictors in _POLYNOMIALS.items()
-    }
     terms = {m: term_rows(fits[m], _POLYNOMIALS[m], "aic", "residual_var") for m in _POLYNOMIALS}
     terms["mixed"] = [
         {**term, "bowler_var": term.get("intercept_var"), "converged": term.get("converged", False)}
         for term in term_rows(mixed, ["overs"], "residual_var", "intercept_var", "converged")
     ]
     rows = (
-        {**term, "model": model, "n_rows": moments.n_rows}
+        {**term, "model": model, "n_rows": n_rows}
         for model, listed in terms.items()
         for term in listed
     )
     tests = small_frame(spells.sparkSession, rows, _TESTS)
     warehouse.publish(
         coefficient_tests=tests,
-        fitted_curves=_fitted_curves(spells, fits),
+        fitted_curves=_curves(spells, fits, n_rows),
         busiest_bowlers=busiest_bowlers(effects),
     )
     return tests.select(*_TERMS)

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import named
-from creaseline.models.importance import impurity_importance
+from creaseline.models.importance import gain_importance
 from creaseline.models.metrics import CHANCE, roc_auc
 from creaseline.models.splits import FOLDS, group_fold, stratify
 from creaseline.models.training import binary_label, fit_pipeline, fix_layout, predict
 from creaseline.operators.inplay import CHASING_INNINGS, INPLAY_FEATURES, sample_chases
+from creaseline.operators.ordered import running_sums
 from creaseline.operators.relational import union_all
 from creaseline.runtime import SEED, concurrently, each_concurrently, small_frame, stage
 from creaseline.schemas import MATCH_KEY
@@ -25,14 +26,15 @@ from creaseline.sources.warehouse import Warehouse
 
 # Shuffled overs let one match inform both sides of a split. Whole matches give the honest score.
 SCHEMES = ("stratified", "by_match")
+SAMPLE_MATCHUPS = 3
 
 
 @dataclass(frozen=True)
 class Boosting:
     """The size of the boosted ensemble."""
 
-    trees: int = 20
-    depth: int = 5
+    trees: int = 100
+    depth: int = 6
     step: float = 0.3
 
     def fit(self, states: DataFrame, weight: Column) -> PipelineModel | None:
@@ -104,6 +106,31 @@ def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataF
     )
 
 
+def _fit_to_all(inplay: DataFrame, boosting: Boosting | None) -> PipelineModel | None:
+    return (boosting or Boosting()).fit(_match_states(inplay, ()), F.col("n"))
+
+
+def feature_importance(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
+    """The measures of match state, ranked by their splits' mean gain in a model of all overs."""
+    overs = stage(inplay.select(*INPLAY_FEATURES, "win"))
+    ranked = gain_importance(inplay.sparkSession, _fit_to_all(overs, boosting))
+    n_rows = F.lit(overs.count()).cast("bigint").alias("n_rows")
+    return ranked.select("feature", n_rows, "n_splits", "importance", "rank")
+
+
+def chase_curves(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
+    """Every chase's `win_probability` by `point`, with the first three matchups as `is_sample`."""
+    overs = stage(inplay)
+    chases = overs.where(F.col("innings") == CHASING_INNINGS)
+    samples = chases.select("matchup").distinct().orderBy("matchup").take(SAMPLE_MATCHUPS)
+    points = running_sums(chases, MATCH_KEY, ["over_num", "row_id"], point=F.lit(1))
+    return _score(_fit_to_all(overs, boosting), points).select(
+        *("row_id", *MATCH_KEY, "current_batting", F.col("point").cast("int"), "over_num", "win"),
+        F.col("matchup").isin([row.matchup for row in samples]).alias("is_sample"),
+        F.col("probability").alias("win_probability"),
+    )
+
+
 def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = None) -> DataFrame:
     """The `win_probability` after each over of every chase, from a model of all overs."""
     boosting, overs, schemes = boosting or Boosting(), stage(inplay), ["stratified"]
@@ -120,7 +147,7 @@ def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = Non
 
     warehouse.publish(
         cross_validation=areas.agg(*named(auc_mean=F.avg("auc"), auc_std=F.stddev_pop("auc"))),
-        feature_importance=impurity_importance(warehouse.spark, model),
+        feature_importance=gain_importance(warehouse.spark, model),
         sample_chases=curves(sample_chases(overs)),
     )
     return curves(overs.where(F.col("innings") == CHASING_INNINGS))

@@ -39,6 +39,16 @@ def win_probability_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_probability.cross_validate(play.inplay_features(spark, data_dir))
 
 
+def sample_chase_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win probability curve of every chase, marking those of three sample matchups."""
+    return win_probability.chase_curves(play.inplay_features(spark, data_dir))
+
+
+def inplay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six measures of match state, ranked by their importance in the in-play model."""
+    return win_probability.feature_importance(play.inplay_features(spark, data_dir))
+
+
 def study_phase_economy(
     spark: SparkSession, data_dir: str, out: Warehouse | None = None
 ) -> DataFrame:
@@ -65,6 +75,11 @@ def study_logistic_predictor(
     return innings_models.run_logistic(innings, out or Warehouse.scratch(spark))
 
 
+def logistic_predictor_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a standard deviation of each team measure moves the logistic study's log odds."""
+    return innings_models.scaled_coefficients(cards.team_innings_features(spark, data_dir))
+
+
 def study_forest_importance(
     spark: SparkSession, data_dir: str, out: Warehouse | None = None
 ) -> DataFrame:
@@ -73,6 +88,11 @@ def study_forest_importance(
     return innings_models.run_forest(innings, out or Warehouse.scratch(spark))
 
 
+def forest_first_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study forest's first tree as rules, node by node, with the win rate under each."""
+    return innings_models.first_tree_rules(cards.team_innings_features(spark, data_dir))
+
+
 def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tactical decision tree's cross-validated accuracy at each depth."""
     return innings_models.depth_tuning(cards.team_innings_features(spark, data_dir))
@@ -93,6 +113,11 @@ def study_spell_degradation(
     return spells.run(cards.spell_features(spark, data_dir), out or Warehouse.scratch(spark))
 
 
+def spell_fitted_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and the quadratic curve of economy against spell length."""
+    return spells.fitted_curves(cards.spell_features(spark, data_dir))
+
+
 def bowler_random_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bowler's baseline economy after allowing for spell length."""
     return spells.bowler_effects(cards.spell_features(spark, data_dir))

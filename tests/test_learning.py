@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline.models import metrics, splits
-from creaseline.models.importance import permutation_importance
+from creaseline.models.importance import permutation_importance, shuffled_chances
 from creaseline.models.kernel import Embedding, KernelClassifier, fit_machines
 from creaseline.models.training import TrainingSet, predict
-from creaseline.models.tree_nodes import TreeNodes
+from creaseline.models.tree_nodes import UNLIMITED_DEPTH, TreeNodes
 from creaseline.models.trees import Trees
 from tests.support import dense
 from tests.support.rows import column
@@ -65,27 +65,53 @@ def test_roc_areas_with_ties_repeats_and_one_class(spark):
     assert areas == pytest.approx([dense.roc_area(scored.win, scored.score), 0.5])
 
 
-@pytest.mark.parametrize(("trees", "depths"), [(Trees(1), [6, 2]), (Trees(9), [6])])
-def test_cut_trees_predict_like_those_grown_to_that_depth(spark, data, trees, depths):
-    chances = TreeNodes.of(spark, trees.fit(data, 6)).win_chances_column(depths)
+@pytest.mark.parametrize("trees", [Trees(1), Trees(20)])
+def test_cut_trees_score_like_those_grown_to_that_depth(spark, data, trees):
+    depths = [UNLIMITED_DEPTH, 2, 5, 10]
+    chances = TreeNodes.of(spark, trees.fit(data, depths[0])).win_chances_column(depths)
     cut = np.array(column(data.rows.withColumn("chances", chances), "chances", "example")).T
-    grown = [predict(trees.fit(data, depth), data.rows) for depth in depths]
-    assert cut[0] == pytest.approx(column(grown[0], "probability", "example"))
-    assert (cut > 0.5).tolist() == [column(it, "predicted", "example") for it in grown]
+    for depth, chances in zip(depths, cut):
+        grown = predict(trees.fit(data, depth), data.rows)
+        assert chances == pytest.approx(column(grown, "probability", "example"))
+
+
+def test_trees_are_fully_grown_on_many_rows_unless_the_rows_are_bounded(spark):
+    noisy = circle(6000, seed=3).assign(win=np.random.default_rng(4).integers(0, 2, 6000))
+    data = TrainingSet.of(spark.createDataFrame(noisy), FEATURES, "win", ["id"])
+    whole, bounded = (
+        column(trees.first_chunk(data, UNLIMITED_DEPTH).leaf_rules(data.rows), "n_rows")
+        for trees in (Trees(1), Trees(1, max_train_rows=100))
+    )
+    assert whole.count(1) > 300
+    assert 10 < len(bounded) <= 100 and sum(bounded) == sum(whole) == 6000
+
+
+def test_the_votes_of_chunks_add_up_to_the_whole_forest(data):
+    chunks = []
+
+    def ask(nodes):
+        chunks.append(nodes)
+        return data.rows.select("example", nodes.win_chances_column([4])[0].alias("probability"))
+
+    votes = column(Trees(7, per_chunk=3).vote(data, 4, ask), "probability", "example")
+    points = data.rows.orderBy("example").select(FEATURES).toPandas().to_numpy()
+    assert sorted(len(chunk.roots) for chunk in chunks) == [1, 3, 3]
+    assert len({chunk.threshold.tobytes() for chunk in chunks}) == 3
+    assert votes == pytest.approx(sum(len(it.roots) * it.win_chances(points) for it in chunks) / 7)
 
 
 def test_swapping_a_feature_equals_scoring_the_changed_rows(spark, data):
     nodes = TreeNodes.of(spark, Trees(9).fit(data, 12))
     points, donors = (circle(200, seed)[FEATURES].to_numpy() for seed in (7, 8))
     variants = [points, *(np.where(swap, donors, points) for swap in np.eye(4, dtype=bool))]
-    expected = np.hstack([nodes.win_chances(variant, [12]) for variant in variants])
+    expected = np.column_stack([nodes.win_chances(variant) for variant in variants])
     assert nodes.swapped_win_chances(points, donors) == pytest.approx(expected)
 
 
-def test_a_forest_finds_the_signal_and_repeats_exactly(spark, rows, data):
+def test_a_forest_finds_the_signal_and_repeats_exactly(rows, data):
     shuffled = TrainingSet.of(rows.orderBy("noise").repartition(5), FEATURES, "win", ["id"])
     first, second = (
-        permutation_importance(TreeNodes.of(spark, Trees(20).fit(it, 6)), it, repeats=4)
+        permutation_importance(shuffled_chances(Trees(20).first_chunk(it, 6), it, repeats=4), it)
         for it in (data, shuffled)
     )
     assert first == second

@@ -1,6 +1,7 @@
 """The win predictor's jobs on a whole season. A small forest keeps the selection loop short."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from creaseline.models.training import TrainingSet, model_features, predict
 from creaseline.models.trees import Trees
 from creaseline.operators.match_features import DERIVED_PAIRS, SELECTED_FEATURES
 from creaseline.plans.win_prediction import MODEL_NAME, WinPredictor, score_teams
-from creaseline.queries import matches
+from creaseline.queries import matches, prediction
 from creaseline.runtime import materialize
 from creaseline.schemas import TEAM_KEY, MissingColumnsError
 from creaseline.sources.model_store import load_model, save_model
@@ -114,6 +115,38 @@ def test_a_saved_model_replaces_the_last_and_scores_as_before(matrix, predictor,
         score_teams(matrix.drop("bat_top_score"), warehouse)
 
 
+@pytest.fixture
+def few_trees(monkeypatch, matrix):
+    """The reports' own settings but for the number of trees, on the matrix that is stored here."""
+    monkeypatch.setattr(prediction, "ForestSettings", partial(ForestSettings, Trees(10)))
+    monkeypatch.setattr(matches, "team_match_features", lambda *_: matrix)
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_five_depths_are_tried_beginning_with_no_limit(spark, season):
+    assert (ForestSettings().trees.count, ForestSettings().shuffles) == (200, 10)
+    tuning = prediction.win_forest_tuning(spark, season)
+    assert column(tuning, "max_depth", "candidate") == [None, 5, 10, 15, 20]
+    assert column(tuning, "chosen").count(True) == 1 and min(column(tuning, "cv_accuracy")) > 0.7
+
+
+@pytest.mark.usefixtures("few_trees")
+@pytest.mark.parametrize(
+    ("report", "holds"),
+    [
+        (prediction.win_logistic_model, "count(distinct term) = 16"),
+        (prediction.win_kernel_classifier, "avg(int(predicted = won)) > 0.75"),
+        (prediction.win_feature_pruning, "count(*) = 39 and count_if(keep) > 5"),
+        (partial(prediction.win_feature_selection, target=0.5), "sum(n_features) = 39"),
+        (prediction.feature_importance_report, "count(*) = 39 and max(pct_of_max) = 100"),
+        (prediction.score_with_saved_model, "avg(int(predicted = won)) > 0.85"),
+        (prediction.win_prediction, "count(distinct model) = 3 and min(accuracy) > 0.7"),
+    ],
+)
+def test_each_report_runs_its_job(spark, season, report, holds):
+    assert report(spark, season).selectExpr(holds).first()[0]
+
+
 @pytest.mark.parametrize("kept", ["won = 1", "round = 17"])
 def test_no_rows_without_both_classes_to_train_on(matrix, registry, warehouse, kept):
     starved = WinPredictor(matrix.where(kept))
