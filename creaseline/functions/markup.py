@@ -5,25 +5,36 @@ browsers serialise them. Other markup may yield odd values but never fails a job
 group is possessive, so matching neither backtracks far nor recurses with the size of a page.
 """
 
+import json
 import re
 from dataclasses import dataclass
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creaseline.functions.basic import let
+from creaseline.functions.basic import let, record
 from creaseline.functions.text import SPACE
 
-# How deeply a selected element may hold elements of its own tag, such as a `div` in a `div`.
-# Other tags may nest without limit.
-MAX_SELF_NESTING = 24
+# A pattern balances tags down to this depth. Deeper pages, however deep, first get each tag's
+# counted depth appended to its name, as in `<div_31>`, after which no name recurs inside itself.
+_PATTERN_DEPTH = 24
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
+_TAG_NAME = "[a-z][a-z0-9-]*+"
+_DEPTH_LABEL = r"(?:_-?\d++)?+"
 _REST_OF_TAG = r'(?:[^<>"]+|"[^"]*")*+>'
 _ANY_TAG = rf"<[/!]?[a-zA-Z]{_REST_OF_TAG}"
-_LINE_BREAK = rf"<br(?=[\s/>]){_REST_OF_TAG}"
+_LINE_BREAK = rf"<br{_DEPTH_LABEL}(?=[\s/>]){_REST_OF_TAG}"
 _UNSEEN = r"(?s)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
 _READS_AS_WRITTEN = r"\A(?:[!-%'-;=-~\xA1-\x{167F}]+(?: (?!\z))?)*+\z"
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
+_RARE_ENTITY = r"&(?!(?:amp|lt|gt|quot|nbsp);)[a-zA-Z][a-zA-Z0-9]*+;"
+_NUMERIC_ENTITIES = {
+    f"&{name[:-1]}": "".join(f"&#{ord(char)};" for char in text)
+    for name, text in html5.items()
+    if name.endswith(";")
+}
 
 # A "<" in an attribute value: a quick test for one, a tag that has one, and each of them in turn.
 _HAS_QUOTED_BRACKET = r'="(?>[^"<]*)<'
@@ -49,7 +60,7 @@ class Element:
         class name or value and checks the tag around it afterwards, because Java skips to a long
         literal many times faster than it tries a pattern at every character.
         """
-        start = rf"({self.tag or '[a-z][a-z0-9-]*+'})(?=[\s/>])"
+        start = rf"({self.tag or _TAG_NAME}{_DEPTH_LABEL})(?=[\s/>])"
         wanted = [("class", name) for name in self.classes.split()]
         wanted += [self.attribute] if self.attribute else []
         if not wanted:
@@ -74,27 +85,79 @@ def _has_attribute(name: str, value: str) -> str:
 def _content_pattern() -> str:
     """Everything up to the end tag that balances the opening tag named in group 1."""
     content = r"(?:[^<]+|<(?!/\1[\s>]))*+"
-    for _ in range(MAX_SELF_NESTING):
+    for _ in range(_PATTERN_DEPTH):
         content = rf"(?:[^<]+|<(?!/?\1[\s>])|<\1{content}</\1)*+"
     return content
 
 
-_CONTENT = _content_pattern()
+def _shallow_pattern() -> str:
+    """A whole page whose elements are all closed, and nested no deeper than `_CONTENT` follows."""
+    nested = flat = rf"[^<]++|<(?![a-z/])|<(?:{_VOID_TAGS})[\s/>]"
+    for _ in range(_PATTERN_DEPTH):
+        nested = rf"{flat}|<[a-z](?:{nested})*+</"
+    return rf"\A(?:{nested})*+\z"
+
+
+_CONTENT, _SHALLOW = _content_pattern(), _shallow_pattern()
 
 
 def visible_markup(html: Column) -> Column:
     """The page with nothing left that merely looks like an element. Select only from this.
 
-    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped.
+    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped. Rare
+    entities are spelled as numbers, and the tags of a deep page are labelled with their depth.
     """
     sparing_values = F.regexp_replace(html, f"{_UNSEEN}|({_TAG_WITH_BRACKET})", "$2")
     escaped = F.regexp_replace(sparing_values, _QUOTED_BRACKET, "$1&lt;")
     has_unseen = html.contains("<!--") | html.contains("<script") | html.contains("<style")
-    return (
+    seen = (
         F.when(html.rlike(_HAS_QUOTED_BRACKET), escaped)
         .when(has_unseen, F.regexp_replace(html, _UNSEEN, ""))
         .otherwise(html)
     )
+    return let(let(seen, _with_numeric_entities), _with_depths)
+
+
+def _with_numeric_entities(page: Column) -> Column:
+    numeric = F.from_json(F.lit(json.dumps(_NUMERIC_ENTITIES)), "map<string, string>")
+
+    def respell(piece: Column) -> Column:
+        name = F.regexp_extract(piece, r"\A(&\w++);", 1)
+        rest = F.substr(piece, F.length(name) + 2)
+        return F.coalesce(F.concat(F.try_element_at(numeric, name), rest), piece)
+
+    respelled = F.array_join(F.transform(F.split(page, f"(?={_RARE_ENTITY})"), respell), "")
+    return F.when(page.rlike(_RARE_ENTITY), respelled).otherwise(page)
+
+
+def _with_depths(page: Column) -> Column:
+    """Label a deep page's tags so that an end tag's label is that of the tag which it closes.
+
+    With the tags listed by name and then by place, the depth is the number of opening tags so far
+    less that of end tags. A tag's rank among all and its rank among its own kind give both.
+    """
+
+    def described(piece: Column, place: Column) -> Column:
+        name = F.regexp_extract(piece, rf"\A</?({_TAG_NAME})", 1)
+        return record(name=name, place=place, piece=piece)
+
+    def labelled(tag: Column, depth: Column) -> Column:
+        label = F.concat(F.lit("$0_"), depth.cast("string"))
+        piece = F.regexp_replace(tag["piece"], F.lit(rf"\A</?{_TAG_NAME}"), label)
+        return record(place=tag["place"], piece=piece)
+
+    def rejoined(tags: Column) -> Column:
+        opening = F.filter(tags, lambda tag: ~tag["piece"].startswith("</"))
+        closing = F.filter(tags, lambda tag: tag["piece"].startswith("</"))
+        both = F.concat(
+            F.transform(opening, lambda tag, own: labelled(tag, 2 * own - tag["rank"])),
+            F.transform(closing, lambda tag, own: labelled(tag, tag["rank"] - 2 * own - 1)),
+        )
+        return F.array_join(F.sort_array(both)["piece"], "")
+
+    by_name = F.sort_array(F.transform(F.split(page, "(?=</?[a-z])"), described))
+    ranked = F.transform(by_name, lambda tag, rank: tag.withField("rank", rank))
+    return F.when(page.rlike(_SHALLOW), page).otherwise(let(ranked, rejoined))
 
 
 def find_all(markup: Column, *path: Element) -> Column:
@@ -148,7 +211,6 @@ def _text(markup: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
-    """Decode numeric and HTML 4 entities and `&apos;`, with a class that ships with Spark."""
-    numeric = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), numeric)
+    """Decode the entities that `visible_markup` leaves, with a class that ships with Spark."""
+    decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), text)
     return F.coalesce(F.when(text.contains("&"), decoded), text)

@@ -27,8 +27,9 @@ def parse_newest(pages: DataFrame, kinds: list[str], entries: Column) -> DataFra
     """Each page's newest capture that has HTML, with the parsed `entries` in place of that."""
     captured = pages.where(F.col("kind").isin(kinds) & F.col("html").isNotNull())
     # Markup compresses so well that Spark, going by bytes, would leave the parsing to few tasks.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    current = newest(captured, "url", "kind").repartition(cores, "snapshot_id")
+    spark = pages.sparkSession
+    wanted = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    current = newest(captured, "url", "kind").repartition(max(map(int, wanted)), "snapshot_id")
     parsed = with_costly_column(current, "entries", entries)
     return parsed.select("url", "kind", "grade", *RECENCY, "entries")
 

@@ -71,6 +71,10 @@ class _TreeBuilder(HTMLParser):
         self.open.children.append(data)
 
 
+def parse_html(html):
+    return _TreeBuilder(html).root
+
+
 def _padded(cells, width):
     return [cell or None for cell in [*cells, *[None] * width][:width]]
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from html.entities import html5
 from statistics import NormalDist
 
 import numpy as np
@@ -15,6 +16,7 @@ from creaseline.functions import cricket, csv_text, distributions, markup, text
 from creaseline.functions.basic import record
 from creaseline.functions.markup import Element
 from creaseline.runtime import small_frame
+from tests.support.slow_pages import parse_html
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,24 @@ def test_elements_are_matched_whole_and_balanced(check):
     check(lambda html: markup.find_texts(markup.visible_markup(html), Element(classes="a")), cases)
 
 
+def test_any_depth_and_any_entity_read_as_with_an_html_parser(check):
+    def nested(depth):
+        opened = '<div class="a">A <br><span><input>' + '<div title="x">' * depth
+        return f'{opened}deep <div class="a"></div>{"</div>" * depth}</span> tail</div><div>no</div>'
+
+    every_entity = " ".join(f"&{name}" for name in html5 if name.endswith(";"))
+    pages = [
+        *map(nested, (20, 21, 22, 23, 24, 25, 100, 300)),
+        '<b class="a">Ko&ccaron;&lpar;c&rpar;&comma; &amp;ccaron; &LT;i&GT; &nosuchname; &#x41;</b>',
+        f'<b class="a">{every_entity}</b>',
+    ]
+    cases = {page: parse_html(page).texts(".a") for page in pages}
+    check(lambda html: markup.find_texts(markup.visible_markup(html), Element(classes="a")), cases)
+    path = Element("div", "a"), Element("span")
+    cases = {page: parse_html(page).texts("div.a span") for page in pages}
+    check(lambda html: markup.find_texts(markup.visible_markup(html), *path), cases)
+
+
 def test_broken_or_huge_markup_never_fails(evaluate):
     # Deliberately corrupted pages, made up for this test.
     pages = ["<td>" * 3000, '<td a="' * 3000, "<td>" + "<b>x</b>" * 50_000, "<td>&#99999999;", "<"]
