@@ -1,11 +1,13 @@
 """Joins, unions and per-group picks that stay parallel when one key holds much of the data."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_PUSHED_KEYS = 1000
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key facts onto rows, of which any number may share a key. Null equals null.
@@ -22,6 +24,26 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def lookup(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that picks from stored tables the rows that match a row of `keys`.
+
+    If the first key column has few values, they also go to the scan as a filter. Parquet then
+    skips every row group whose statistics or dictionary lack them, instead of reading the table.
+    """
+    first = keys.columns[0]
+
+    @cache
+    def pushed_down() -> Column:
+        values = [row[0] for row in keys.select(first).distinct().take(MAX_PUSHED_KEYS + 1)]
+        return F.col(first).isin(values) if len(values) <= MAX_PUSHED_KEYS else F.lit(True)
+
+    def pick(stored: DataFrame) -> DataFrame:
+        candidates = stored if stored.isLocal() else stored.where(pushed_down())
+        return candidates.join(keys, keys.columns, "semi").select(stored.columns)
+
+    return pick
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

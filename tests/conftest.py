@@ -25,6 +25,7 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.ui.retainedStages": "100000",
             "spark.sql.ui.explainMode": "simple",
         }
     )
@@ -33,13 +34,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_season():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tiny_season(data_folder):
+    return str(data_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def season(request):
-    return request.config.getoption("--season") or str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    own = request.config.getoption("--season")
+    return own or str(request.getfixturevalue("data_folder") / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,10 @@
 """Batch ingest across several runs: increments, stops, forced runs and rebuilds."""
 
 from creaseline.plans import ingest
-from creaseline.plans.page_jobs import OVERS_JOB, read_ledger
+from creaseline.plans.page_jobs import OVERS, OVERS_JOB, read_ledger
 from tests.support import made_up_pages as site
 from tests.support.rows import column
+from tests.support.scans import rows_read
 from tests.support.stops import stopped_before
 
 LISTING = site.capture(1, "grade", "fixtures", site.section("Round 4", *map(site.card, "abcd")))
@@ -59,6 +60,16 @@ def test_a_run_that_stops_before_the_ledger_loses_and_doubles_nothing(table, war
     assert warehouse.export("scores", "exports/batch_1").read().count() == 4
 
 
+def test_taking_or_forcing_one_match_neither_scans_nor_rewrites_the_others(spark, table, warehouse):
+    overs = OVERS.stored_in(warehouse)
+    history = spark.range(50_000).selectExpr("if(id % 2 = 0, 'A', 'z') || id % 100 match_url")
+    overs.append(overs.read().unionByName(history, allowMissingColumns=True))
+    (old_folder,), pages = overs.folders(), table("page_snapshots", LISTING, played(2, "a", 5))
+    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse)) < 500
+    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse, force=True)) < 500
+    assert old_folder in overs.folders() and overs.read().count() == 50_001
+
+
 def test_a_rebuild_replaces_everything_even_with_nothing(table, warehouse):
     standings = [
         site.capture(8, "table", "ladder", site.ladder_row(1, "Aaa", 4)),
