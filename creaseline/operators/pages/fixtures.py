@@ -34,12 +34,14 @@ def parse_listings(pages: DataFrame) -> DataFrame:
     return parse_newest(pages, ["fixtures"], cards)
 
 
-def fixtures_in(listings: DataFrame) -> DataFrame:
-    """One row per match that is listed under a round, with both teams and a link.
+def listed_cards(listings: DataFrame) -> DataFrame:
+    """Every card that is listed under a round, with both teams and a link."""
+    return listings.select(F.col("url").alias("grade_url"), F.inline("entries")).dropna()
+
 
-    Of several cards for one match, the one with the lowest round counts.
-    """
-    cards = listings.select(F.col("url").alias("grade_url"), F.inline("entries")).dropna()
+def fixtures_in(listings: DataFrame) -> DataFrame:
+    """One of the `listed_cards` per match. Of several, the one with the lowest round counts."""
+    cards = listed_cards(listings)
     firsts = first_per_group(cards, ["match_url"], "round", "grade_url", "match_name")
     return firsts.select("match_url", "round", "match_name", "grade_url")
 

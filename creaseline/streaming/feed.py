@@ -1,23 +1,23 @@
 """What the streaming jobs share: a file feed, exactly-once rows and keyed state in tables.
 
 No row is ever too late, so there is no watermark by which a state store could forget anything.
-State therefore lives in warehouse tables, and each micro-batch writes only the keys it changed.
-Every write is tagged with its batch, which makes a batch that is replayed after a stop harmless.
+State therefore lives in warehouse tables. A micro-batch reads only the ids and keys that it touches
+and writes only those that it changed. Every write is tagged with its batch, which makes a batch
+that is replayed after a stop harmless.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import first_per_group
+from creaseline.operators.relational import first_per_group, lookup
 from creaseline.schemas import TABLES, ddl
 from creaseline.sources.warehouse import Table, Warehouse
 
-# How many batches of changes may pile up before a state table is rewritten without old versions.
-COMPACT_AFTER = 32
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -62,20 +62,33 @@ def batch_tag(batch_id: int) -> str:
     return f"stream{batch_id}"
 
 
-def take_unseen(
-    batch: DataFrame, seen: Table, id_column: str, batch_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add the batch's new rows to `seen`, each id once.
+def within_spans(column: str, spans: DataFrame) -> Column:
+    """A filter for Parquet scans that keeps at least the ids from `low` to `high` of each span.
+
+    Spans are pooled by the order of magnitude of their distance from the newest one, which gives
+    at most 64 ranges. A very late row thus gets a narrow range of its own.
+    """
+    newest = spans.agg(F.max("high")).first()[0]
+    if newest is None:
+        return F.lit(False)
+    lateness = F.floor(F.log2(F.lit(float(newest)) - F.col("low") + 1))
+    ranges = spans.groupBy(lateness).agg(F.min("low"), F.max("high")).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges))
+
+
+def take_unseen(batch: DataFrame, seen: Table, id_column: str, batch_id: int) -> DataFrame:
+    """Add the batch's new rows to `seen`, each id once, and return them.
 
-    Returns them, and the rows of earlier batches whose ids are no lower than the batch's lowest.
-    Ids rise with time, so Parquet statistics keep both to the few files that a batch overlaps.
+    Ids rise with time, so Parquet statistics keep the search to the rows around the batch's ids.
     """
-    tag, lowest = batch_tag(batch_id), batch.agg(F.min(id_column)).first()[0]
-    overlap = seen.read(without=tag).where(F.col(id_column) >= F.lit(lowest))
-    # A left join, because Spark would run an anti join before the copies are combined.
-    known = overlap.select(id_column, F.lit(True).alias("_known"))
-    unseen = batch.distinct().join(known, id_column, "left").where(F.col("_known").isNull())
-    return seen.append(unseen.select(batch.columns), tag), overlap
+    tag, unseen = batch_tag(batch_id), batch.distinct()
+    seen.compact(lambda rows: rows.orderBy(id_column), sparing=tag)
+    if seen.folders(without=tag):
+        nearby = within_spans(id_column, batch.select(id_column, id_column).toDF("low", "high"))
+        known = seen.read(without=tag).where(nearby).select(id_column, F.lit(True).alias("_known"))
+        # A left join, because Spark would run an anti join before the copies are combined.
+        unseen = unseen.join(known, id_column, "left").where(F.col("_known").isNull())
+    return seen.append(unseen.select(batch.columns), tag)
 
 
 @dataclass(frozen=True)
@@ -86,16 +99,17 @@ class KeyedState:
     key: Sequence[str]
     version: Sequence[str] = ("batch_id",)
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
+    def current(self, among: DataFrame | None = None, without: str | None = None) -> DataFrame:
         """The current row of each key, or only of those that match a row of `among`."""
-        rows = self.table.read()
-        if among is not None:
-            rows = rows.join(among, among.columns, "semi")
+        rows = self.table.read(without)
+        return self.newest(rows if among is None else lookup(among)(rows))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """Of these rows, each key's greatest version."""
         return first_per_group(rows, self.key, *map(F.desc, self.version))
 
-    def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed rows, one per key."""
-        if len(self.table.folders()) >= COMPACT_AFTER:
-            self.table.replace(self.current())
-        versioned = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.table.append(versioned, batch_tag(batch_id))
+    def update(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changed rows, one per key, and return them."""
+        tag = batch_tag(batch_id)
+        self.table.compact(lambda rows: self.newest(rows).orderBy(*self.key), sparing=tag)
+        return self.table.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag)

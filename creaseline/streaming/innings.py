@@ -9,7 +9,14 @@ from creaseline.operators.relational import attach
 from creaseline.runtime import cached
 from creaseline.schemas import MATCH_COLUMNS
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import Feed, KeyedState, stream_state, take_unseen
+from creaseline.streaming.feed import (
+    Feed,
+    KeyedState,
+    batch_tag,
+    stream_state,
+    take_unseen,
+    within_spans,
+)
 
 _KEY = {**MATCH_COLUMNS, "batting_team": "string"}
 _BALL = {
@@ -44,9 +51,11 @@ def stream_innings(feed: Feed, warehouse: Warehouse) -> DataFrame:
     deliveries = state.table("deliveries", _BALL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        balls, overlap = take_unseen(batch, deliveries, "ball_seq", batch_id)
+        balls = take_unseen(batch, deliveries, "ball_seq", batch_id)
+        earlier = deliveries.read(without=batch_tag(batch_id))
         before = innings.current(among=balls.select(*_KEY).distinct())
         with cached(_advance(before, balls)) as advanced:
+            overlap = earlier if earlier.isLocal() else _after_late_wickets(earlier, advanced)
             innings.update(_with_open_partnership(advanced, balls, overlap), batch_id)
 
     feed.run(conform_balls(feed.read(warehouse.spark, "balls")), state, handle)
@@ -71,16 +80,23 @@ def _advance(before: DataFrame, balls: DataFrame) -> DataFrame:
         last_wicket=last_wicket,
         wicket_moved=~last_wicket.eqNullSafe(F.max("last_wicket")),
         stand_before=F.max("open_partnership"),
+        ball_before=F.max(F.when(F.isnotnull("batch_id"), F.col("last_ball"))),
     )
     parts = balls.groupBy(*_KEY).agg(*added).unionByName(before, allowMissingColumns=True)
     return parts.groupBy(*_KEY).agg(*merged)
 
 
+def _after_late_wickets(earlier: DataFrame, advanced: DataFrame) -> DataFrame:
+    """At least those stored balls that follow a new last wicket of their innings."""
+    is_late = F.col("wicket_moved") & (F.col("last_wicket") < F.col("ball_before"))
+    spans = advanced.where(is_late).select("last_wicket", "ball_before").toDF("low", "high")
+    return earlier.where(within_spans("ball_seq", spans))
+
+
 def _with_open_partnership(advanced: DataFrame, balls: DataFrame, overlap: DataFrame) -> DataFrame:
     """Extend the open stand by the new balls, or recount it where one of them is the last wicket.
 
-    Such a wicket is no earlier than the batch's first ball, so of the balls that were already
-    stored only the `overlap` can follow it.
+    Of the balls that were already stored, only the `overlap` can follow such a wicket.
     """
     candidates = balls.withColumn("is_new", F.lit(True)).unionByName(
         overlap.withColumn("is_new", F.lit(False))

@@ -1,7 +1,9 @@
 """Match pages ingested as they arrive, each innings exactly once.
 
-The first usable capture of an innings is taken, and later ones change nothing. An innings is held
-back until a fixtures page lists its match, because only that gives the round.
+The first usable capture of an innings is kept, and later ones change nothing. Its rows are stored
+while a fixtures page lists the match, under the round that it gives. Each micro-batch compares the
+matches that it touches with what the tables hold of them and mends the difference. Batch boundaries
+and stops therefore do not matter, and nor does a rebuild between two runs.
 """
 
 from collections.abc import Callable
@@ -13,9 +15,9 @@ from creaseline.functions.basic import named
 from creaseline.functions.cricket import score_parts
 from creaseline.operators import ledger as ledgers
 from creaseline.operators.pages.captures import RECENCY
-from creaseline.operators.pages.fixtures import attach_round, fixtures_in, parse_listings
+from creaseline.operators.pages.fixtures import attach_round, listed_cards, parse_listings
 from creaseline.operators.pages.matches import BALL_BY_BALL, SCORECARD, shown_innings, usable
-from creaseline.operators.relational import first_per_group
+from creaseline.operators.relational import first_per_group, lookup
 from creaseline.plans.page_jobs import MatchTable, PageJob, ledger_table, read_ledger
 from creaseline.runtime import (
     cached,
@@ -30,6 +32,12 @@ from creaseline.sources.warehouse import Warehouse
 from creaseline.streaming.feed import Feed, KeyedState, batch_tag, stream_state
 
 _INNINGS_KEY = ["match_url", "innings_seq"]
+_CARD_KEY = ["match_url", "grade_url"]
+
+# A card that its page no longer lists has a null round.
+_CARD = {"match_url": "string", "grade_url": "string", "round": "int", "batch_id": "bigint"}
+
+Lookup = Callable[[DataFrame], DataFrame]
 
 
 def _count(entries: str) -> Column:
@@ -66,8 +74,8 @@ class MatchPageStream:
         innings = shown_innings(usable(job.parse(no_pages)))
         listings = self.state.table("listings", dict(parse_listings(no_pages).dtypes))
         self.listings = KeyedState(listings, ["url"], RECENCY)
-        self.held = self.state.table("held", dict(innings.dtypes))
-        self.taken = self.state.table("taken", dict(self._receipts(innings).dtypes))
+        self.cards = KeyedState(self.state.table("cards", _CARD), _CARD_KEY)
+        self.captured = self.state.table("captured", dict(innings.dtypes))
 
     def run(self, feed: Feed) -> DataFrame:
         """Take the feed's new pages, and return `report`."""
@@ -77,43 +85,80 @@ class MatchPageStream:
 
     def report(self) -> DataFrame:
         """Control totals of each innings taken, with the round under which it is listed now."""
-        taken = self.taken.read()
-        totals = taken.drop(*_INNINGS_KEY, "snapshot_id").columns
-        listed = attach_round(taken, fixtures_in(self.listings.current()))
-        return listed.select(*_INNINGS_KEY, "snapshot_id", "round", *totals)
+        listed = attach_round(self.captured.read(), self._rounds())
+        team = F.col("label").alias("batting_team")
+        totals = _CONTROL_TOTALS[self.job.name]()
+        return listed.select(*_INNINGS_KEY, "snapshot_id", "round", team, *totals)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. Each step writes only what the steps before it made safe."""
-        tag, pages = batch_tag(batch_id), spread(batch)
-        ledger, taken = read_ledger(self.warehouse, self.prior_ledger), self.taken.read()
-        # A match that this stream has recorded may still have innings to come.
-        closed = ledgers.processed_matches(ledger, self.job.name).join(taken, "match_url", "anti")
+        """Process one micro-batch: first the state, then the match tables, then the ledger."""
+        pages = spread(batch)
+        captured, relisted = concurrently(
+            lambda: self._capture(pages, batch_tag(batch_id)),
+            lambda: self._relist(pages, batch_id),
+        )
+        touched = captured.select("match_url").union(relisted.select("match_url")).distinct()
+        innings = lookup(touched)(self.captured.read())
+        matches = materialize(innings.select("match_url").distinct())
+        if not matches.isEmpty():
+            of_matches, rounds = lookup(matches), materialize(self._rounds(matches))
+            due = attach_round(innings, rounds)
+            each_concurrently(lambda it: self._store(it, due, rounds, of_matches), self.job.tables)
+            self._record(rounds, of_matches)
+
+    def _capture(self, pages: DataFrame, tag: str) -> DataFrame:
+        """Keep and return the innings that the pages show for the first time."""
+        urls = pages.where(F.col("kind") == self.job.name).select(F.col("url").alias("match_url"))
+        of_urls, failures = lookup(urls.distinct()), self.state.table("failed_pages")
+        self.captured.compact(lambda rows: rows.orderBy("match_url"), sparing=tag)
+        failures.compact(sparing=tag)
+        known = of_urls(self.captured.read(without=tag))
+        ledger = of_urls(read_ledger(self.warehouse, self.prior_ledger))
+        # A match that this stream has begun may still have innings to come.
+        closed = ledgers.processed_matches(ledger, self.job.name).join(known, "match_url", "anti")
         with cached(self.job.parse(ledgers.unprocessed_pages(pages, closed))) as parsed:
-            ledger_batch, _, _ = concurrently(
-                lambda: ledgers.next_batch_id(ledger),
-                lambda: self.listings.update(parse_listings(pages), batch_id),
-                lambda: self.state.table("failed_pages").append(ledgers.failed_pages(parsed), tag),
-            )
-            offered = self.held.read().unionByName(shown_innings(usable(parsed)))
-            firsts = first_per_group(offered, _INNINGS_KEY, "snapshot_id")
-            rounds = fixtures_in(self.listings.current()).select("match_url", "round")
-            untaken = firsts.join(taken, _INNINGS_KEY, "anti")
-            placed = materialize(untaken.join(rounds, "match_url", "left"))
-        self._release(placed.where(F.col("round").isNotNull()), tag, ledger_batch)
-        self.held.replace(placed.where(F.col("round").isNull()), tag)
-
-    def _release(self, innings: DataFrame, tag: str, ledger_batch: int) -> None:
-        """Append the innings' rows, then note them as taken, then record their matches."""
-
-        def append(table: MatchTable) -> None:
-            table.stored_in(self.warehouse).append(table.as_stored(table.to_rows(innings)), tag)
-
-        each_concurrently(append, self.job.tables)
-        receipts = self.taken.append(self._receipts(innings), tag)
-        entry = {"job": F.lit(self.job.name), "batch_id": F.lit(ledger_batch).cast("bigint")}
-        entries = receipts.select("match_url").distinct().withColumns(entry)
-        ledger_table(self.warehouse).append(entries, f"{self.job.name}-{tag}")
-
-    def _receipts(self, innings: DataFrame) -> DataFrame:
-        team = F.col("label").alias("batting_team")
-        return innings.select(*_INNINGS_KEY, "snapshot_id", team, *_CONTROL_TOTALS[self.job.name]())
+            failures.append(ledgers.failed_pages(parsed), tag)
+            firsts = first_per_group(shown_innings(usable(parsed)), _INNINGS_KEY, "snapshot_id")
+            return self.captured.append(firsts.join(known, _INNINGS_KEY, "anti"), tag)
+
+    def _relist(self, pages: DataFrame, batch_id: int) -> DataFrame:
+        """Take in the fixtures pages, and return the cards that they add, move or drop."""
+        arrived = self.listings.update(parse_listings(pages), batch_id)
+        before = self.listings.current(arrived.select("url"), without=batch_tag(batch_id))
+        after = self.listings.newest(before.unionByName(arrived))
+        old, new = (
+            listed_cards(listings).groupBy(_CARD_KEY).agg(F.min("round").alias(name))
+            for name, listings in (("old_round", before), ("round", after))
+        )
+        changed = old.join(new, _CARD_KEY, "full").where("not old_round <=> round")
+        return self.cards.update(changed, batch_id)
+
+    def _rounds(self, matches: DataFrame | None = None) -> DataFrame:
+        cards = self.cards.current(matches).where(F.isnotnull("round"))
+        return cards.groupBy("match_url").agg(F.min("round").alias("round"))
+
+    def _store(
+        self, table: MatchTable, due: DataFrame, rounds: DataFrame, of_matches: Lookup
+    ) -> None:
+        """Move or withdraw the matches whose listing changed, and add the innings not stored."""
+        target = table.stored_in(self.warehouse)
+        stored = of_matches(target.read())
+        present = materialize(stored.select(*_INNINGS_KEY, "round").distinct())
+        outdated = present.join(rounds, ["match_url", "round"], "anti").select("match_url")
+        if not outdated.isEmpty():
+            moving = stored.join(outdated, "match_url", "semi").drop("round")
+            target.revise(outdated, attach_round(moving, rounds))
+        target.append(table.as_stored(table.to_rows(due.join(present, _INNINGS_KEY, "anti"))))
+        target.compact()
+
+    def _record(self, listed: DataFrame, of_matches: Lookup) -> None:
+        """Leave the listed matches in the ledger once each, and the others not at all."""
+        ledger, job = ledger_table(self.warehouse), self.job.name
+        recorded = of_matches(ledger.read()).where(F.col("job") == job)
+        withdrawn = recorded.join(listed, "match_url", "anti").select("match_url", "job")
+        if not withdrawn.isEmpty():
+            ledger.revise(withdrawn, recorded.limit(0))
+        run = ledgers.next_batch_id(read_ledger(self.warehouse, self.prior_ledger))
+        entry = {"job": F.lit(job), "batch_id": F.lit(run).cast("bigint")}
+        ledger.append(listed.join(recorded, "match_url", "anti").withColumns(entry))
+        ledger.compact()

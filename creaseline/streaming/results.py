@@ -32,7 +32,7 @@ def stream_results(feed: Feed, warehouse: Warehouse) -> DataFrame:
     state, teams = stream_state(warehouse, "results"), _teams(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores, _ = take_unseen(batch, state.table("scores", TABLES["scores"]), "row_id", batch_id)
+        scores = take_unseen(batch, state.table("scores", TABLES["scores"]), "row_id", batch_id)
         added = team_totals(scores)
         before = teams.current(among=scores.select(*MATCH_KEY).distinct()).select(added.columns)
         parts = added.unionByName(before).groupBy(*TEAM_KEY)

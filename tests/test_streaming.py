@@ -5,15 +5,18 @@ import random
 
 import pytest
 
+from creaseline.plans.ingest import rebuild
 from creaseline.plans.page_jobs import OVERS_JOB, SCORECARD_JOB, read_ledger
 from creaseline.queries import streams_sql
+from creaseline.sources import warehouse as warehouses
 from creaseline.streaming import feed as feeds
 from creaseline.streaming.innings import stream_innings
 from creaseline.streaming.ladder import stream_ladder
 from creaseline.streaming.match_pages import MatchPageStream
 from creaseline.streaming.results import stream_results
 from tests.support import made_up_pages as site
-from tests.support.rows import assert_same_rows, column, read_rows, run_sql, write_rows
+from tests.support.rows import assert_same_rows, column, read_rows, rows_of, run_sql, write_rows
+from tests.support.scans import folders_read, rows_read
 from tests.support.stops import stopped_before
 
 
@@ -51,8 +54,26 @@ def test_innings_state_with_late_and_repeated_balls(tiny_season, feed, deliver,
     assert_same_rows(stream_innings(feed, warehouse), expected)
 
 
+def test_a_batch_with_a_very_late_ball_reads_little(spark, feed, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 3)
+
+    def ball(number):
+        key = {"round": 1, "grade": "1st", "matchup": f"m{number // 1000}", "current_batting": "A"}
+        return {"ball_seq": number, **key, "runs": 1, "wicket_flag": int(number == 500)}
+
+    balls = [ball(number) for number in range(210_100) if number != 500]
+    deliver("balls", *(balls[start : start + 30_000] for start in range(0, 210_000, 30_000)))
+    stream_innings(feed, warehouse)
+    deliver("balls", [*balls[210_000:], ball(500), ball(499)])
+    with folders_read("deliveries") as folders:
+        assert rows_read(spark, lambda: stream_innings(feed, warehouse)) < len(balls) / 3
+    assert max(folders) <= 3
+    expected = run_sql(streams_sql.STREAM_INNINGS_STATE, balls=[*balls, ball(500)])
+    assert_same_rows(stream_innings(feed, warehouse), expected)
+
+
 def test_results_appear_change_and_vanish(feed, deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(feeds, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 2)
 
     def after(*scores):
         match = {"round": 1, "grade": "1st", "matchup": "m"}
@@ -86,9 +107,10 @@ def listing(snapshot_id, heading, urls):
     return site.capture(snapshot_id, "g", "fixtures", site.section(heading, *map(site.card, urls)))
 
 
-def innings(snapshot_id, url, innings_seq, runs):
-    html = site.match_page(site.over("Over 1", runs))
-    return site.capture(snapshot_id, url, "ball_by_ball", html, innings_seq)
+def innings(snapshot_id, url, innings_seq, runs, kind="ball_by_ball"):
+    cards = site.scorecard(["Roe", "b: Poe", runs]) + site.scorecard(["Poe", 1, 0, runs, 1])
+    html = site.match_page(site.over("Over 1", runs) + cards)
+    return site.capture(snapshot_id, url, kind, html, innings_seq)
 
 
 def test_each_innings_is_taken_once_when_its_match_is_listed(table, feed, deliver, warehouse):
@@ -107,11 +129,55 @@ def test_each_innings_is_taken_once_when_its_match_is_listed(table, feed, delive
         stream.run(feed)
     report = stream.run(feed).select("snapshot_id", "round", "total_runs", "over_runs")
     assert sorted(report.collect()) == [(2, 3, 180, 5), (6, 3, 143, 7)]
-    assert column(warehouse.table("overs").read(), "runs", "row_id") == [5, 7]
+    overs = warehouse.table("overs").read().orderBy("row_id")
+    assert overs.select("round", "runs").collect() == [(3, 5), (3, 7)]
     assert column(warehouse.table("scores").read(), "batting_team", "row_id") == ["AAA", "BBB"]
-    assert set(column(read_ledger(warehouse), "match_url")) == {"a"}
+    assert column(read_ledger(warehouse), "match_url") == ["a"]
     assert column(stream.state.table("failed_pages").read(), "reason") == ["no_html"]
-    assert stream.held.read().isEmpty()
+
+
+@pytest.mark.parametrize("job", [OVERS_JOB, SCORECARD_JOB], ids=lambda job: job.name)
+def test_many_batches_and_a_stop_store_what_one_batch_does(
+    job, feed, deliver, warehouse, monkeypatch
+):
+    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 2)
+    urls = ["moved", "dropped", "back"]
+    first_innings = [innings(at, url, 1, at, job.name) for at, url in enumerate(urls, 2)]
+    deliver(
+        "page_snapshots",
+        [listing(1, "Round 2", urls), *first_innings],
+        [listing(5, "Round 3", ["moved"]), innings(6, "moved", 2, 9, job.name)],
+        [listing(7, "Round 3", ["moved", "back"]), innings(8, "back", 1, 99, job.name)],
+    )
+    at_once, stepwise = warehouse.within("at_once"), warehouse.within("stepwise")
+    MatchPageStream(job, at_once).run(feeds.Feed(feed.path))
+    with stopped_before(job.tables[1].name):
+        MatchPageStream(job, stepwise).run(feed)
+    MatchPageStream(job, stepwise).run(feed)
+
+    for table in job.tables:
+        stored = table.stored_in(stepwise).read()
+        assert_same_rows(stored, rows_of(table.stored_in(at_once).read()))
+        described = stored.orderBy("row_id").select("match_url", "innings_seq", "round").collect()
+        assert described == [("moved", 1, 3), ("back", 1, 3), ("moved", 2, 3)]
+    for home in (at_once, stepwise):
+        assert column(read_ledger(home), "match_url", "match_url") == ["back", "moved"]
+
+
+@pytest.mark.parametrize(("job", "n_rebuilt"), [(OVERS_JOB, 2), (OVERS_JOB, 3), (SCORECARD_JOB, 3)])
+def test_a_rebuild_between_two_runs_loses_and_doubles_nothing(
+    job, n_rebuilt, table, feed, deliver, warehouse
+):
+    pages = [listing(1, "Round 2", ["a"]), *(innings(1 + at, "a", at, 5, job.name) for at in (1, 2))]
+    deliver("page_snapshots", pages[:2])
+    MatchPageStream(job, warehouse).run(feed)
+    rebuild(table("page_snapshots", *pages[:n_rebuilt]), warehouse)
+    deliver("page_snapshots", pages[2:])
+    assert MatchPageStream(job, warehouse).run(feed).count() == 2
+    for stored in (own.stored_in(warehouse).read() for own in job.tables):
+        assert column(stored, "innings_seq", "row_id") == [1, 2]
+        assert len(set(column(stored, "row_id"))) == 2
+    assert column(read_ledger(warehouse), "match_url") == ["a"]
 
 
 def test_both_page_streams_share_one_ledger(feed, deliver, warehouse):
