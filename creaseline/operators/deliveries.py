@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.basic import all_present, named, whole
 from creaseline.functions.cricket import UNKNOWN_OVER
 from creaseline.operators import ordered
+from creaseline.runtime import stage
 from creaseline.schemas import (
     BALL_ALIASES,
     BALL_REQUIRED,
@@ -107,8 +108,8 @@ def _whole_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _cut_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The state of innings that span several blocks."""
-    distinct = balls.distinct()
+    """The state of innings that span several blocks. Their balls are stored for three uses."""
+    distinct = stage(balls.distinct())
     local = _state_in_block(distinct, key)
     over_totals = distinct.groupBy(*key, "over_num").agg(
         *named(ball_seq=F.max("ball_seq"), runs_per_over=F.sum("ball_total"))

@@ -85,6 +85,11 @@ def test_relational_work_stays_parallel_and_in_the_jvm(spark, tiny_season, repor
         assert unwanted not in plan
 
 
+def test_ordinary_and_oversized_innings_take_one_scan_of_the_balls_each(spark, tiny_season, capsys):
+    """The oversized ones are stored by a scan of their own before this plan runs."""
+    assert plan_of(play.delivery_metrics(spark, tiny_season), capsys).count("balls.parquet") == 1
+
+
 def test_top_scores_are_limited_before_the_shuffle(spark, tiny_season, capsys):
     plan = plan_of(cards.top_scorers(spark, tiny_season), capsys)
     assert "row_number(), 3, Partial" in plan
