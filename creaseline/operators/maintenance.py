@@ -1,18 +1,26 @@
 """Keeping stored tables clean: copies left by re-runs, corrected figures and column profiles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.basic import all_present, named
-from creaseline.operators.relational import attach
+from creaseline.functions.basic import all_present, named, whole
+from creaseline.operators.relational import attach, union_labelled
 from creaseline.runtime import stage
-from creaseline.schemas import MATCH_KEY
+from creaseline.schemas import BATTING_LABELS, MATCH_KEY
 
 SCORE_KEY = (*MATCH_KEY, "batting_team")
 SCORE_FIGURES = ("total_runs", "wickets", "declared")
 
+# Each match table's column of runs, and the name of its sum over an innings.
+_RUN_SUMS = {
+    "scores": ("total_runs", "score_runs"),
+    "overs": ("runs", "over_runs"),
+    "batting_data": ("runs", "batting_runs"),
+    "bowling_data": ("runs", "bowling_runs"),
+}
+
 
 def copy_sets(table: DataFrame) -> DataFrame:
     """Of the rows that differ only in `row_id`, the first, with `last_row_id` and `n_copies`."""
@@ -57,6 +65,42 @@ def keyless_scores(cleaned: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(loaded, allowMissingColumns=True).where(~all_present(SCORE_KEY))
 
 
+def reconcile_innings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each innings' runs by each of the four match tables, with copies counted once.
+
+    `status` is `incomplete` if a table lacks the innings, `overs_differ` if the overs do not add
+    up to the total, `cards_exceed` if a card is above it, and else `ok`. Cards may be below the
+    total, as they leave out some extras.
+    """
+
+    def runs_in(name: str) -> DataFrame:
+        key = [*MATCH_KEY, BATTING_LABELS[name]]
+        distinct = tables[name].where(all_present(key)).drop("row_id").distinct()
+        return distinct.select(*key, whole(_RUN_SUMS[name][0])).toDF(*SCORE_KEY, "runs")
+
+    sums = {
+        total: F.sum(F.when(F.col("table_name") == name, F.col("runs")))
+        for name, (_, total) in _RUN_SUMS.items()
+    }
+    status = (
+        F.when(~all_present(sums), "incomplete")
+        .when(F.col("over_runs") != F.col("score_runs"), "overs_differ")
+        .when(F.greatest("batting_runs", "bowling_runs") > F.col("score_runs"), "cards_exceed")
+        .otherwise("ok")
+    )
+    runs = union_labelled("table_name", {name: runs_in(name) for name in _RUN_SUMS})
+    return runs.groupBy(*SCORE_KEY).agg(*named(**sums)).withColumn("status", status)
+
+
+def rows_without_innings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `table_name` and `row_id` of the rows that lack part of their innings' key."""
+    keyless = {
+        name: rows.where(~all_present([*MATCH_KEY, BATTING_LABELS[name]])).select("row_id")
+        for name, rows in tables.items()
+    }
+    return union_labelled("table_name", keyless)
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: its position, the rows, and the filled and distinct filled values, exactly."""
     # Adding 0 turns -0.0 into 0.0, so that the two are one value as text as well.

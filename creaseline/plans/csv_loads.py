@@ -9,11 +9,12 @@ from creaseline.functions.basic import named
 from creaseline.functions.cricket import base_team
 from creaseline.operators.deliveries import delivery_metrics
 from creaseline.operators.match_features import team_match_features
-from creaseline.operators.relational import attach, union_labelled
+from creaseline.operators.relational import attach, lookup, union_labelled
 from creaseline.runtime import concurrently, each_concurrently, materialize
 from creaseline.schemas import LEADERBOARDS, MATCH_TABLES
 from creaseline.sources import csv_files as csv
-from creaseline.sources.warehouse import Warehouse
+from creaseline.sources.csv_folders import receive_files, received_files
+from creaseline.sources.warehouse import Warehouse, matching_paths
 
 LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "scores": csv.load_scores,
@@ -21,14 +22,23 @@ LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "batting_data": csv.load_batting,
     "bowling_data": csv.load_bowling,
     "balls": csv.load_balls,
+    "deliveries": csv.load_deliveries,
     "leaderboards": csv.load_leaderboards,
 }
+_TABS = {"deliveries": ["balls"], "leaderboards": list(LEADERBOARDS.values())}
 _RUNS = {
     "scores": "total_runs",
     "overs": "runs",
     "batting_data": "runs",
     "bowling_data": "runs_conceded",
 }
+_DELIVERY = {
+    "path": "string",
+    "run_no": "int",
+    "table_name": "string",
+    "delivery_id": "bigint",
+    "status": "string",
+}
 
 
 def quarantine(csv_files: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
@@ -44,8 +54,7 @@ def validate(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def load(csv_files: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Store the typed records for one of `LOADERS` as the table `loaded/<name>`."""
-    tabs = list(LEADERBOARDS.values()) if name == "leaderboards" else [name]
-    files = csv_files.where(F.col("tab").isin(tabs))
+    files = csv_files.where(F.col("tab").isin(_TABS.get(name, [name])))
     typed, _ = concurrently(
         lambda: warehouse.within("loaded").table(name).replace(LOADERS[name](files)),
         lambda: quarantine(files, warehouse, name),
@@ -53,6 +62,19 @@ def load(csv_files: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return typed
 
 
+def _append_once(
+    files: DataFrame, to_rows: Callable[[DataFrame], DataFrame], home: Warehouse, name: str
+) -> DataFrame:
+    """Append the rows of those files of which the table holds none, and return the whole table."""
+    stored = home.table(name, {"file_id": "bigint"}).read()
+    known = lookup(files.select("file_id").distinct())(stored).distinct()
+    rows = materialize(to_rows(attach(files, known, ["file_id"], "anti")))
+    table = home.table(name, dict(rows.dtypes))
+    if not rows.isEmpty():
+        table.append(rows)
+    return table.read()
+
+
 def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each file's records to `appended/<tab>`, unless that `file_id` is stored already.
 
@@ -61,18 +83,40 @@ def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def deliver(tab: str) -> DataFrame:
         files, home = csv_files.where(F.col("tab") == tab), warehouse.within("appended")
-        known = home.table(tab, {"file_id": "bigint"}).read().distinct()
-        rows = materialize(LOADERS[tab](attach(files, known, ["file_id"], "anti")))
-        table = home.table(tab, dict(rows.dtypes))
-        if not rows.isEmpty():
-            table.append(rows)
-        batches = table.read().groupBy("file_id")
+        batches = _append_once(files, LOADERS[tab], home, tab).groupBy("file_id")
         return batches.agg(*named(n_rows=F.count("*"), runs=F.sum(_RUNS[tab])))
 
     stored = dict(zip(MATCH_TABLES, each_concurrently(deliver, MATCH_TABLES)))
     return union_labelled("table_name", stored).select("file_id", "table_name", "n_rows", "runs")
 
 
+def ingest_folder(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Append each new or changed export of the four match tables exactly once.
+
+    Exports are named after their table, as in `overs.csv`, and lie in the folder or one level
+    below. A delivery's `delivery_id` is the `file_id` of its rows, and it is recorded only after
+    they and its quarantined lines are stored. Returns all deliveries with their rows and runs.
+    """
+    names = ",".join(f"{place}{tab}.csv" for place in ("", "*/") for tab in MATCH_TABLES)
+    receive_files(warehouse, f"{folder}/{{{names}}}")
+    recorded = warehouse.table("csv_deliveries", _DELIVERY)
+    done = recorded.read().agg(F.max("delivery_id")).first()[0] or 0
+    is_due = (F.col("file_id") > done) & F.col("tab").isin(*MATCH_TABLES)
+    due = received_files(warehouse).read().where(is_due)
+    totals, _ = concurrently(
+        lambda: append_batches(due, warehouse),
+        lambda: _append_once(due, csv.quarantined, warehouse.within("quarantine"), "received"),
+    )
+    if not due.isEmpty():
+        root = "".join(f"{path}/" for path in matching_paths(warehouse.spark, folder))
+        renamed = {"tab": "table_name", "file_id": "delivery_id"}
+        described = csv.inspect_files(due).withColumnsRenamed(renamed)
+        recorded.append(described.withColumn("path", F.replace("path", F.lit(root))))
+    totals = totals.select(F.col("file_id").alias("delivery_id"), "n_rows", "runs")
+    listed = recorded.read().join(totals, "delivery_id", "left")
+    return listed.select(*_DELIVERY, "n_rows", "runs").fillna(0)
+
+
 def build_features(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the four match tables from the files and store their `team_match_features`."""
     scores, overs, batting, bowling = each_concurrently(

@@ -52,6 +52,11 @@ def load_leaderboards_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "leaderboards")
 
 
+def load_balls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ball files, whatever their columns, as one typed table that keeps the order of play."""
+    return _load(spark, data_dir, "deliveries")
+
+
 def bowling_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bowling files have their columns otherwise than their sender says."""
     return csv_files.bowling_layout_check(_files(spark, data_dir))
@@ -86,6 +91,14 @@ def drop_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.drop_rerun_duplicates(tables, Warehouse.scratch(spark))
 
 
+def reconcile_match_tables(
+    spark: SparkSession, data_dir: str, out: Warehouse | None = None
+) -> DataFrame:
+    """The innings that a match table lacks, or whose runs differ between the four tables."""
+    tables = {name: read_table(spark, data_dir, name) for name in MATCH_TABLES}
+    return upkeep.reconcile(tables, out or Warehouse.scratch(spark))
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the six stored tables after a round trip through CSV."""
     names = (*MATCH_TABLES, *LEADERBOARDS.values())

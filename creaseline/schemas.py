@@ -7,6 +7,12 @@ Columns = Mapping[str, str]
 MATCH_KEY = ("round", "grade", "matchup")
 TEAM_KEY = (*MATCH_KEY, "team")
 MATCH_TABLES = ("scores", "overs", "batting_data", "bowling_data")
+BATTING_LABELS = {
+    "scores": "batting_team",
+    "overs": "current_batting",
+    "batting_data": "batting_team",
+    "bowling_data": "opposition",
+}
 LEADERBOARDS = {"batting": "batting_champions", "bowling": "bowling_champions"}
 LEADERBOARD_TOTALS = {"batting": "runs", "bowling": "wkts"}
 

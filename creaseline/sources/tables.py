@@ -1,12 +1,21 @@
 """Reading the standard tables under explicit schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.csv_text import header_fields, split_fields
 from creaseline.functions.text import to_type
+from creaseline.operators.relational import attach
 from creaseline.runtime import each_concurrently, small_frame, spread
-from creaseline.schemas import TABLES, MissingColumnsError, csv_columns, ddl
+from creaseline.schemas import (
+    BALL_ALIASES,
+    BATTING_LABELS,
+    MATCH_KEY,
+    TABLES,
+    MissingColumnsError,
+    csv_columns,
+    ddl,
+)
 from creaseline.sources.warehouse import Warehouse, matching_paths
 
 # Tables with a whole document to parse in each row.
@@ -54,13 +63,19 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Blank lines and repeated headers are skipped and non-numbers become null. A malformed line
     fails the read; `creaseline.plans.csv_loads` quarantines such lines instead. `row_id` rises
     with the line's place in the file, and `ball_seq` falls, as ball files list the newest first.
+    `innings_seq` numbers a match's batting labels in the order in which they first appear.
+    A ball file may use aliases and lack columns; `conform_balls` says which it cannot do without.
     """
     lines = spark.read.text(path)
     first = lines.select(header_fields(F.col("value"))).first()
     if first is None:
         return small_frame(spark, [], TABLES[name])
     header = first[0] or []
-    if missing := [column for column in csv_columns(name) if column not in header]:
+    places = {column: header.index(column) for column in header}
+    if name == "balls":
+        places = {c: places[alias] for c, alias in BALL_ALIASES.items() if alias in places} | places
+    missing = [column for column in csv_columns(name) if column not in places]
+    if missing and name != "balls":
         raise MissingColumnsError(path, missing)
 
     in_split = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_SPLIT)
@@ -76,24 +91,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .where(F.col("fields") != F.lit(header))
     )
     values = {"row_id": F.col("place"), "ball_seq": -F.col("place")}
-    for column, kind in csv_columns(name).items():
-        values[column] = to_type(F.col("fields")[header.index(column)], kind)
-    return records.select(
+    for column in csv_columns(name).keys() & places.keys():
+        values[column] = to_type(F.col("fields")[places[column]], TABLES[name][column])
+    rows = records.select(
         *(values.get(c, F.lit(None).cast(kind)).alias(c) for c, kind in TABLES[name].items())
-    )
-
+    ).drop(*missing)
+    return _with_innings_seq(rows, BATTING_LABELS[name]) if name in BATTING_LABELS else rows
 
-def read_csv_files(
-    spark: SparkSession, pattern: str, tab: str, layout: str | None = None
-) -> DataFrame:
-    """Many exported files of one table as `csv_files` rows.
 
-    A file's id is a hash of its path, so delivering the same path twice is recognised.
-    """
-    return spark.read.text(pattern, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(tab).alias("tab"),
-        F.lit(layout).cast("string").alias("layout"),
-        F.col("value").alias("content"),
-    )
+def _with_innings_seq(rows: DataFrame, label: str) -> DataFrame:
+    in_turn = F.row_number().over(Window.partitionBy(*MATCH_KEY).orderBy(F.min("row_id")))
+    innings = rows.groupBy(*MATCH_KEY, label).agg(in_turn.alias("innings_seq"))
+    return attach(rows.drop("innings_seq"), innings, [*MATCH_KEY, label]).select(rows.columns)

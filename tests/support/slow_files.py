@@ -90,6 +90,15 @@ class SlowFiles:
             for row in self.records(tab)
         ]
 
+    def deliveries(self):
+        return [
+            {**_typed(row, "balls", "0"), "ball_seq": ball_seq}
+            | {"over_num": _typed(row, "balls", "-1")["over_num"]}
+            for file in self.files
+            if file["tab"] == "balls"
+            for ball_seq, row in enumerate(reversed(file["rows"]), 1)
+        ]
+
     def delivery_metrics(self):
         innings = defaultdict(list)
         key = ("file_id", "round", "grade", "matchup", "current_batting")

@@ -46,6 +46,10 @@ def test_leaderboards(spark, rough_season, slow):
     assert_same_rows(files.load_leaderboards_csv(spark, rough_season), slow.leaderboards())
 
 
+def test_ball_files(spark, rough_season, slow):
+    assert_same_rows(files.load_balls_csv(spark, rough_season), slow.deliveries())
+
+
 def test_layout_check(spark, rough_season, slow):
     assert_same_rows(files.bowling_layout_check(spark, rough_season), list(slow.layout_checks()))
 

@@ -7,10 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creaseline.operators.deliveries import delivery_metrics
+from creaseline.operators.inplay import inplay_features
 from creaseline.plans import csv_loads, upkeep
 from creaseline.schemas import MissingColumnsError
-from creaseline.sources.tables import read_csv_files, read_table
+from creaseline.sources import warehouse as warehouses
+from creaseline.sources.csv_folders import receive_files
+from creaseline.sources.tables import read_table
 from tests.support.rows import column
+from tests.support.stops import stopped_before
 
 SCORES_HEADER = "round,grade,matchup,opposition,batting_team,total_runs,total_wickets"
 
@@ -72,6 +76,23 @@ def test_an_export_returns_every_text_unchanged(table, warehouse):
     assert lines[-2:] == ["9,1st,AAA vs BBB,,,,,,", "10,1st,AAA vs BBB,,,,,,"]
 
 
+def test_compacting_and_revising_rewrite_only_the_newest_writes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 3)
+    numbers, counts = warehouse.table("numbers", {"id": "bigint"}), []
+    for number in range(12):
+        numbers.append(spark.range(number, number + 1, numPartitions=1))
+        numbers.compact()
+        counts.append(len(numbers.folders()))
+    assert max(counts) <= 4 and column(numbers.read(), "id", "id") == list(range(12))
+
+    oldest = numbers.folders()[0]
+    numbers.revise(spark.range(11, 12), spark.range(50, 51))
+    numbers.revise(spark.range(99, 100), spark.range(51, 52))
+    assert numbers.folders()[0] == oldest
+    numbers.revise(spark.range(5), spark.range(0))
+    assert column(numbers.read(), "id", "id") == [*range(5, 11), 50, 51]
+
+
 def test_a_large_csv_file_keeps_its_order_across_splits(spark, tmp_path):
     lines = [f'1,1st,"A, B",B,A,{runs},9d' for runs in range(3000)]
     lines[1500:1500] = ["", SCORES_HEADER]
@@ -92,6 +113,28 @@ def test_a_ball_file_lists_the_newest_delivery_first(spark, tmp_path):
     assert column(metrics, "total_score", "ball_seq") == [1, 7]
 
 
+def test_a_ball_file_may_use_aliases_and_lack_extras(spark, tmp_path, warehouse):
+    lines = ["matchup,batting_team,over,wicket,runs", "m,A,x,1,6", "m,A,1,0,1"]
+    (tmp_path / "balls.csv").write_text("\n".join(lines))
+    metrics = delivery_metrics(read_table(spark, str(tmp_path), "balls")).orderBy("ball_seq")
+    assert metrics.select("total_score", "wickets_down").collect() == [(1, 0), (7, 1)]
+
+    files = receive_files(warehouse, f"{tmp_path}/balls.csv")
+    assert csv_loads.load(files, warehouse, "deliveries").orderBy("ball_seq").collect() == [
+        (1, 3, 1, None, None, "m", "A", 1, 1, 0, 0, 0, 0, 0),
+        (1, 2, 2, None, None, "m", "A", -1, 6, 0, 0, 0, 0, 1),
+    ]
+
+
+def test_the_order_of_play_follows_the_file(spark, tmp_path):
+    header = "round,grade,matchup,opposition,current_batting,over_num,bowler_for_row,runs,wickets"
+    lines = [header, "1,1st,m,A,Z,2,x,4,0", "1,1st,m,A,Z,1,x,3,0", "1,1st,m,Z,A,1,y,5,0"]
+    (tmp_path / "overs.csv").write_text("\n".join(lines))
+    overs = inplay_features(read_table(spark, str(tmp_path), "overs"), by_play=True)
+    assert column(overs, "innings", "row_id") == [1, 1, 2]
+    assert set(column(overs, "target_runs")) == {7}
+
+
 def test_a_csv_table_is_refused_rather_than_read_in_part(spark, tmp_path):
     (tmp_path / "scores.csv").write_text(f"{SCORES_HEADER}\n1,1st\n")
     (tmp_path / "overs.csv").write_text(f"{SCORES_HEADER}\n")
@@ -104,7 +147,8 @@ def test_a_csv_table_is_refused_rather_than_read_in_part(spark, tmp_path):
 def test_files_are_appended_once_and_problems_quarantined(spark, tmp_path, warehouse):
     def arrive(name, content):
         (tmp_path / name).write_text(content)
-        files = read_csv_files(spark, f"{tmp_path}/*.csv", "scores")
+        receive_files(warehouse, f"{tmp_path}/*.csv", "scores")
+        files = read_table(spark, warehouse.root, "csv_files")
         return files, sorted(column(csv_loads.append_batches(files, warehouse), "runs"))
 
     assert arrive("a.csv", f'{SCORES_HEADER}\n1,1st,m,B,A,7,1\n1,"cut\n1,2')[1] == [7]
@@ -121,6 +165,40 @@ def test_files_are_appended_once_and_problems_quarantined(spark, tmp_path, wareh
     ]
 
 
+def test_the_newest_export_at_a_path_wins_an_upsert(spark, table, tmp_path, warehouse):
+    for total in range(101, 107):
+        (tmp_path / "scores.csv").write_text(f"{SCORES_HEADER}\n1,1st,m,B,A,{total},9")
+        receive_files(warehouse, f"{tmp_path}/scores.csv")
+    files = read_table(spark, warehouse.root, "csv_files")
+    assert column(upkeep.upsert_scores(table("scores"), files, warehouse), "total_runs") == [106]
+
+
+def test_a_folder_of_rewritten_exports_is_ingested_once_across_a_stop(tmp_path, warehouse):
+    folder = tmp_path / "club exports"
+    (folder / "north").mkdir(parents=True)
+
+    def run_after(path, runs):
+        content = f"{SCORES_HEADER}\n1,1st,m,B,A,{runs},9\nbad line" if runs else ""
+        (folder / path).write_text(content)
+        return csv_loads.ingest_folder(str(folder), warehouse)
+
+    (folder / "overs.csv").write_text("")
+    with stopped_before("csv_deliveries"):
+        run_after("scores.csv", 7)
+    run_after("scores.csv", 8)
+    run_after("scores.csv", 7)
+    deliveries = run_after("north/scores.csv", 7).orderBy("run_no", "path")
+    assert deliveries.drop("delivery_id").collect() == [
+        ("overs.csv", 1, "overs", "empty", 0, 0),
+        ("scores.csv", 1, "scores", "ok", 1, 7),
+        ("scores.csv", 2, "scores", "ok", 1, 8),
+        ("scores.csv", 3, "scores", "ok", 1, 7),
+        ("north/scores.csv", 4, "scores", "ok", 1, 7),
+    ]
+    assert column(deliveries, "run_no", "delivery_id") == [1, 1, 2, 3, 4]
+    assert warehouse.table("quarantine/received").read().count() == 5
+
+
 def test_a_deduplicated_table_has_no_copies_left(table, warehouse):
     spell = {"overs": float("nan")}
     tables = {"bowling_data": table("bowling_data", spell, spell, {**spell, "row_seq": 2}, spell)}
