@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators import deliveries, innings, inplay, match_features, results
+from creaseline.operators import deliveries, innings, inplay, match_features, players, results
+from creaseline.queries import play
 from creaseline.schemas import MATCH_KEY, MissingColumnsError
-from tests.support.rows import column
+from tests.support.rows import column, read_rows
 
 
 def totals(*scores):
@@ -120,3 +121,91 @@ def test_a_phase_that_nobody_reached_stays_unknown(table):
         ("AAA", 2.0, 5.0, None, 1, 1),
         ("BBB", 1.0, 5.0, None, 2, 0),
     ]
+
+
+def test_derived_features_of_one_team(spark):
+    team = {
+        **{"bat_total_runs": 200, "bat_wickets_lost": 7, "bat_top_score": 60},
+        **{"bat_n_20plus": 4, "bat_n_30plus": 3, "bat_n_50plus": 1},
+        **{"our_bowl_wickets": 8, "our_bowl_overs": 39.0, "our_bowl_economy": 4.0},
+        **{"bowl_opp_economy": 4.5, "bowl_opp_wickets": 6},
+        **{"overs_early_wickets": 2, "overs_total_faced": 50},
+    }
+    derived = spark.createDataFrame([team]).withColumns(match_features.derived_features())
+    assert derived.drop(*team).first().asDict() == pytest.approx(
+        {
+            "bowl_economy_diff": 0.5,
+            "bat_bowl_joint_score": 1.6,
+            "bat_depth_index": 13,
+            "our_bowl_pressure": 48 / 39,
+            "bat_collapse_risk": 0.25,
+            "our_net_wicket_adv": 2,
+            "bat_avg_per_wicket": 25,
+            "bat_overs_advantage": 1.25,
+            "bat_top_score_pct": 0.3,
+            "bowl_opp_pressure_index": 27,
+        }
+    )
+
+
+@pytest.fixture
+def batting(table):
+    """Roe bats three times and is out twice. Poe bats only once."""
+    names = ("batsman_name", "runs", "balls", "fours", "sixes", "how_out")
+    lines = [
+        ("Roe", 40, 50, 4, 1, "b: Doe"),
+        ("Roe", 20, 30, 1, 2, "not out"),
+        ("Roe", None, 4, None, None, "lbw: Doe"),
+        ("Roe", None, None, None, None, "did not bat"),
+        ("Poe", 9, 9, 0, 0, "not out"),
+    ]
+    return table("batting_data", *(dict(zip(names, line), batting_team="AAA") for line in lines))
+
+
+@pytest.fixture
+def bowling(table):
+    """Doe bowls 20 + 22 + 0 legal balls, which are seven overs."""
+    names = ("overs", "maidens", "runs", "wickets", "wides", "no_balls")
+    lines = [(3.2, 1, 15, 2, 2.0, 1.0), (3.4, 0, 20, 1, None, 1.0), (0.0, None, 1, 0, 1.0, None)]
+    side = {"bowler_name": "Doe", "bowling_team": "AAA"}
+    return table("bowling_data", *(dict(zip(names, line), **side) for line in lines))
+
+
+def test_player_profiles_and_their_search(batting, bowling):
+    (batter,), (bowler,) = (
+        players.batter_profiles(batting).collect(),
+        players.bowler_profiles(bowling).collect(),
+    )
+    assert tuple(batter) == pytest.approx(("Roe", "1st", 3, 20, 38 / 60.1, 84 / 2.1, 1))
+    assert tuple(bowler) == pytest.approx(("Doe", "1st", 3, 36 / 7.1, 3 / 7.1, 1 / 7.1, 3 / 7.1))
+    found = sorted(players.search_players(batting, bowling, "oe$").collect())
+    assert found == [("batter", "Roe", "1st", 3), ("bowler", "Doe", "1st", 3)]
+    assert players.search_players(batting, bowling, "roe").isEmpty()
+
+
+def test_spells_and_team_rates_count_legal_balls(table, batting, bowling):
+    first, second = players.spell_features(bowling).orderBy("row_id").collect()
+    assert tuple(first) == pytest.approx((1, "Doe", 3.2, 20, 4.368932, 10.24, 1.163151))
+    assert second.legal_balls == 22
+
+    rates = (36 / 7.1, 1 / 7.1, 5 / 42.1)
+    assert innings.team_bowling_rates(bowling).first()[-4:] == pytest.approx((42, *rates))
+    scores = table("scores", *totals(("AAA", 80), ("BBB", 70)))
+    (team,) = innings.team_innings_features(scores, batting, bowling).collect()
+    assert team[-6:] == pytest.approx(("AAA", 69, *rates, 1))
+
+
+def test_a_row_without_an_average_helps_a_player_into_two_grades(table):
+    rows = [("Roe", "1st", 30.0), ("Roe", "2nd", None), ("Poe", "3rd", 9.0), ("Poe", "3rd", 8.0)]
+    rows += [("Doe", "4th", 12.0), ("Doe", "5th", 14.0), (None, "1st", 1.0), (None, "2nd", 2.0)]
+    board = table("batting_champions", *(dict(zip(("player", "grade", "avg"), it)) for it in rows))
+    movers = players.multi_grade_players(board).select("player", "grade_num", "avg")
+    assert sorted(movers.collect()) == [("Doe", 4, 12.0), ("Roe", 1, 30.0)]
+
+
+def test_all_overs_are_put_in_rising_order(spark, tiny_season):
+    key = [*MATCH_KEY, "current_batting", "over_num", "row_id"]
+    overs = play.overs_chronological(spark, tiny_season).select(key).collect()
+    assert len(overs) == len(read_rows(tiny_season, "overs"))
+    keyed = [over for over in overs if None not in tuple(over)]
+    assert keyed == sorted(keyed)
