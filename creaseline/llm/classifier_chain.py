@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-L1_PENALTY = 0.3
-L2_PENALTY = 0.02
+L1_PENALTY = 0.01
+L2_PENALTY = 0.01
 
 _MAX_SWEEPS = 60
 _TOLERANCE = 0.01

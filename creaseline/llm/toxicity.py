@@ -5,8 +5,8 @@ category. The chain is fitted on those terms alone. Scoring is one pass without
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product, starmap
@@ -35,6 +35,7 @@ CATEGORY_SEEDS = {
 }
 
 _STEM_BYTES = (4, 5, 6)
+_FREQUENT, _WORDS_PER_FREQUENT_STEM = b"+", 200
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # The G statistic that chance exceeds once in ten thousand terms.
@@ -44,11 +45,21 @@ _MIN_EVIDENCE = 15.1
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
-def terms_of(text: bytes) -> set[bytes]:
-    """The text's words in lower case, and their first few bytes, which inflected forms share."""
-    lowered = text.decode(errors="replace").lower().encode()
-    words = set(lowered.translate(_PUNCTUATION_TO_SPACE).split())
-    return words.union(*([word[:length] for word in words] for length in _STEM_BYTES))
+def terms_of(text: bytes, beginnings: Container[bytes] | None = None) -> set[bytes]:
+    """The text's words in lower case, and their stems: the first few bytes, which forms share.
+
+    A stem that recurs, at least once in 200 words, is a further term, as a lone look-alike in a
+    long text means less. `beginnings` saves time by naming the shortest stems that matter.
+    """
+    words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
+    often, shortest = max(2, len(words) / _WORDS_PER_FREQUENT_STEM), min(_STEM_BYTES)
+    if beginnings is not None:
+        words = [word for word in words if word[:shortest] in beginnings]
+    terms = set(words)
+    for length in _STEM_BYTES:
+        stems = Counter([word[:length] for word in words])
+        terms.update(stems, [stem + _FREQUENT for stem, uses in stems.items() if uses >= often])
+    return terms
 
 
 @dataclass(frozen=True)
@@ -118,10 +129,11 @@ class ToxicityModel:
 
     def _probabilities(self) -> Column:
         links, vocabulary = self.links, self.vocabulary
+        beginnings = {term.removesuffix(_FREQUENT)[: min(_STEM_BYTES)] for term in vocabulary}
 
         @F.arrow_udf("array<double>")
         def probabilities(texts: pa.Array) -> pa.Array:
-            found = [terms_of(text.as_py()) & vocabulary for text in texts]
+            found = [terms_of(text.as_py(), beginnings) & vocabulary for text in texts]
             return as_lists(predict_chain(links, found))
 
         return probabilities(utf8())
