@@ -5,10 +5,15 @@ WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
+), runs AS (
+    SELECT doc_id, start, string_agg(word, ' ') OVER eight AS run
+    FROM places
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
 ), windows AS (
-    SELECT doc_id, start, words[start:start + 7] AS run
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM texts)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+    SELECT doc_id, start FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS n_repeat_words
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM windows)
@@ -25,7 +30,8 @@ WITH texts AS (
 ), hosts AS (
     SELECT source, count(DISTINCT text) AS n_texts FROM texts GROUP BY source
 ), judged_lines AS (
-    SELECT lines.*, count(DISTINCT text_key) OVER (PARTITION BY lines.source, normalised) AS holders,
+    SELECT lines.*,
+           count(DISTINCT text_key) OVER (PARTITION BY lines.source, normalised) AS holders,
            holders > 3 AND 100 * holders > n_texts AS removed
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ), per_document AS (
@@ -40,7 +46,8 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(per_document.n_dup_lines, 0) AS n_dup_lines,
        coalesce(repeats.n_repeat_words, 0) AS n_repeat_words,
        n_words < 20 OR 100 * coalesce(repeats.n_repeat_words, 0) > 30 * n_words AS base_failed,
-       NOT base_failed AND n_words - coalesce(removed_words, 0) >= greatest(20, n_words / 2) AS kept,
+       NOT base_failed
+           AND n_words - coalesce(removed_words, 0) >= greatest(20, n_words / 2) AS kept,
        (n_words - coalesce(removed_words, 0))::BIGINT AS kept_words,
        coalesce(numbers, []) AS removed_lines
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN per_document USING (doc_id)
@@ -52,10 +59,13 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
 ), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle
-    FROM (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 2, 2))) AS start
-          FROM texts WHERE len(words) > 0)
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle
+    FROM places
+    WINDOW four AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER four = 4 OR start = 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
