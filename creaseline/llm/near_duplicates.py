@@ -1,26 +1,30 @@
 """Near-duplicate groups from banded MinHash buckets and star-shaped candidate edges.
 
-Equal sets are reduced to one document first. In each bucket the smallest set is the hub, and only
-the edges from it to the other members are checked: n - 1 pairs for n members.
-
-Two members may be similar although neither is similar to the hub. So buckets that still span
-several groups get further stars until none does. Before each such pass, members that share too few
-shingles with other groups to have a link are set aside, which empties the large buckets that a
-common passage makes. No bucket is capped, and every link is confirmed on the full sets.
+Equal sets are reduced to one document first. In each bucket the most central member is the hub,
+and only the edges from it to the other members are checked: n - 1 pairs for n members.
+
+Two members may be similar although neither is similar to the hub. So the documents of buckets that
+still span several groups are settled exactly, by prefix filtering (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008). Their rarest shingles become new buckets,
+which get stars until none spans several groups. A common passage makes no such bucket. No bucket
+is capped, and every link is confirmed on the full sets.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from creaseline.llm.components import connected_components
 from creaseline.llm.frames import Rows, doc_id, map_rows, unused_name, utf8
 from creaseline.llm.minhash import MinHash
-from creaseline.operators.relational import attach, top_per_group
+from creaseline.operators.relational import attach, first_per_group, top_per_group
 from creaseline.runtime import stage
 
-# Each pass gives a bucket so many times more hubs, so that even the worst needs few passes.
-_HUB_GROWTH = 8
+# The hubs per bucket of rare shingles: at first, and so many times more in each further pass.
+_FIRST_HUBS, _HUB_GROWTH = 128, 8
+
+# A member can share at most `room` shingles with those that it first meets in the bucket.
+_MEMBER = ("bucket", "doc_id", "n_shingles", "room", "group")
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -79,41 +83,85 @@ def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     firsts = distinct_sets.select("set_key", F.col("doc_id").alias("root"))
     roots = attach(linkable, firsts, ["set_key"]).select(F.col("doc_id").alias("node"), "root")
 
-    members = stage(_bucket_members(distinct_sets))
+    members = stage(_band_members(distinct_sets))
     texts = stage(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    n_hubs = 1
-    while True:
-        order = ["n_shingles", "doc_id"]
-        hubs = top_per_group(members.where("may_be_hub"), ["bucket"], order, n_hubs)
+
+    def add_stars(roots: DataFrame, members: DataFrame, hubs: DataFrame) -> list[DataFrame]:
+        """The roots with the hubs' links added, and the members that are still unsettled."""
         links = _confirm(_star_edges(members, hubs, minhash), texts, minhash)
         roots = connected_components(roots.union(links))
-
-        waiting = members.join(hubs, ["bucket", "doc_id"], "left_anti")
+        waiting = members.join(hubs, ["bucket", "doc_id", "n_shingles"], "left_anti")
         grouped = waiting.join(roots, F.col("doc_id") == F.col("node"), "left")
-        members = _in_mixed_buckets(grouped.withColumn("group", F.coalesce("root", "doc_id")))
-        if members.count():
-            members = _in_mixed_buckets(_able_to_link(members, texts, minhash))
-        if not members.count():
-            return roots
+        return [roots, _in_mixed_buckets(grouped.withColumn("group", F.coalesce("root", "doc_id")))]
+
+    hubs = first_per_group(members, ["bucket"], F.desc("centrality"), "n_shingles", "doc_id")
+    roots, members = add_stars(roots, members, hubs)
+    if members.count():
+        members = _in_mixed_buckets(_prefix_members(members, texts, minhash))
+        members = _in_mixed_buckets(members.where(_has_room(F.col("room"), "smallest", minhash)))
+    n_hubs = _FIRST_HUBS
+    while members.count():
+        # A pair across groups has an end outside the largest, so that is never paired with itself.
+        outsiders = members.where(F.col("group") != F.col("largest_group"))
+        roomiest = [F.col("n_shingles") - F.col("room"), "doc_id", "n_shingles"]
+        hubs = top_per_group(outsiders, ["bucket"], roomiest, n_hubs)
+        roots, members = add_stars(roots, members, hubs)
         n_hubs *= _HUB_GROWTH
+    return roots
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The members of all buckets that have more than one, each in a group of its own."""
+def _band_members(sets: DataFrame) -> DataFrame:
+    """The members of all buckets that have more than one, each in a group of its own.
+
+    `centrality` adds up the sizes of a document's buckets. The original of near copies has most.
+    """
     members = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    alone = {"group": F.col("doc_id"), "may_be_hub": F.lit(True)}
-    return attach(members, shared, ["bucket"]).withColumns(alone)
+    shared = members.groupBy("bucket").count().where("count > 1")
+    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
+    alone = {"group": F.col("doc_id"), "room": F.col("n_shingles"), "centrality": centrality}
+    return attach(members, shared, ["bucket"]).withColumns(alone).drop("count")
+
+
+def _prefix_members(unsettled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The unsettled documents, in a bucket for each shingle that could be the rarest of a link.
+
+    Two sets share no more than their rarest common shingle and the commoner ones that follow it.
+    """
+
+    def hash_sets(rows: Rows) -> Rows:
+        for document, text, group in rows:
+            hashes = minhash.shingle_hashes(text)
+            yield document, xxh3_64_intdigest(text) >> 1, group, len(hashes), hashes.view("int64")
+
+    grouped = texts.join(unsettled.select("doc_id", "group").distinct(), "doc_id")
+    columns = "doc_id bigint, text bigint, group bigint, n_shingles bigint, hashes array<bigint>"
+    sets = stage(map_rows(grouped, hash_sets, columns))
+    shingles = sets.select("*", F.explode("hashes").alias("bucket")).drop("hashes")
+    shared = (
+        shingles.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    commonest_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("holders"), "bucket")
+    return (
+        attach(shingles, shared, ["bucket"])
+        .withColumn("room", F.dense_rank().over(commonest_first).cast("bigint"))
+        .where(100 * F.col("room") >= minhash.min_percent * F.col("n_shingles"))
+    )
+
+
+def _has_room(room: Column, other_size: str, minhash: MinHash) -> Column:
+    """Sets x and y of similarity t share at least t (|x| + |y|) / (1 + t) shingles."""
+    both = F.col("n_shingles") + F.col(other_size)
+    return (100 + minhash.min_percent) * room >= minhash.min_percent * both
 
 
 def _star_edges(members: DataFrame, hubs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `hub` with the members of other groups that share a bucket and fit it in size."""
-    centres = hubs.select("bucket", "doc_id", "n_shingles", "group")
-    spokes = attach(members, centres.toDF("bucket", "hub", "hub_size", "hub_group"), ["bucket"])
-    sizes = "n_shingles", "hub_size"
-    fits = 100 * F.least(*sizes) >= minhash.min_percent * F.greatest(*sizes)
-    apart = F.col("group") != F.col("hub_group")
-    return spokes.where(fits & apart).select("hub", "doc_id").distinct()
+    """Each `hub` with its bucket's members of other groups, where both have room for a link."""
+    centres = hubs.select(*_MEMBER).toDF("bucket", "hub", "hub_size", "hub_room", "hub_group")
+    fits = _has_room(F.least("room", "hub_room"), "hub_size", minhash)
+    spokes = attach(members, centres, ["bucket"]).where(F.col("group") != F.col("hub_group"))
+    return spokes.where(fits).select("hub", "doc_id").distinct()
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -133,12 +181,9 @@ def _confirm(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups, with the bucket's `smallest` set size.
-
-    Every pair across groups has an end outside the bucket's largest group, so only those may be
-    hubs. A large group of near copies is thus never paired with itself.
-    """
-    members = members.select("bucket", "doc_id", "n_shingles", "group")
+    """The members of buckets that span several groups, with the bucket's `largest_group` and the
+    size of its `smallest` set."""
+    members = members.select(*_MEMBER)
     mixed = (
         members.groupBy("bucket", "group")
         .agg(F.count("*").alias("n_members"), F.min("n_shingles").alias("smallest"))
@@ -150,29 +195,4 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         )
         .where("n_groups > 1")
     )
-    is_outside = F.col("group") != F.col("largest_group")
-    return stage(attach(members, mixed, ["bucket"]).withColumn("may_be_hub", is_outside))
-
-
-def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that have enough shingles in common with all the other groups together.
-
-    For similarity t, sets x and y must share at least t |x| and t (|x| + |y|) / (1 + t) shingles.
-    """
-
-    def hash_sets(rows: Rows) -> Rows:
-        for document, text, group in rows:
-            yield document, group, minhash.shingle_hashes(text).view("int64")
-
-    grouped = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
-    sets = stage(map_rows(grouped, hash_sets, "doc_id bigint, group bigint, hashes array<bigint>"))
-    shingles = sets.select("doc_id", "group", F.explode("hashes").alias("shingle"))
-    is_shared = (F.min("group") < F.max("group")).alias("is_shared")
-    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared")
-    overlaps = attach(shingles, shared, ["shingle"]).groupBy("doc_id").count()
-
-    percent, overlap, size = minhash.min_percent, F.col("count"), F.col("n_shingles")
-    return members.join(overlaps, "doc_id").where(
-        (100 * overlap >= percent * size)
-        & ((100 + percent) * overlap >= percent * (size + F.col("smallest")))
-    )
+    return stage(attach(members, mixed, ["bucket"]))

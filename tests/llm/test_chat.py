@@ -17,7 +17,8 @@ HOSTILE = st.lists(st.sampled_from([*CONTROLS, *"\\\n<[|>sé", "<|im_end"])).map
 
 
 def log(spark, *events):
-    columns = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
+    columns = "conv_id int, turn int, message_id int, seq int"
+    columns += ", kind string, role string, text string"
     return with_clashing_columns(spark.createDataFrame(events, columns))
 
 

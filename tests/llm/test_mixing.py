@@ -12,7 +12,7 @@ def by_source(rows, name):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    docs = documents(spark, *((1, "", source) for source in (None, "é", "a", "B", "a", "s10", "s2")))
+    docs = documents(spark, *((1, "", source) for source in (None, *"éaBa", "s10", "s2")))
     expected = {"B": 1, "a": 2, "s10": 3, "s2": 1, "é": 2, None: 3}
     assert by_source(cyclic_weights(docs), "weight") == expected
 

@@ -29,7 +29,7 @@ def test_lines_are_counted_per_host_after_normalising(spark):
     footers = ["Page 1 of 9.", "page 2 of 9", "PAGE 3  OF 9!", "Page 4 of 8\r"]
     rows = [
         *((at, f"{prose(30, at)}\n{line}", None) for at, line in enumerate(footers)),
-        *((10 + at, f"{prose(30, -at)}\n{line}\n{line}", "b") for at, line in enumerate(footers[:3])),
+        *((at, prose(30, at) + f"\n{footers[0]}" * 2, "b") for at in (10, 11, 12)),
     ]
     verdicts = judge_quality(documents(spark, *rows))
     assert column(verdicts, "removed_lines", "doc_id") == [[1]] * 4 + [[]] * 3
