@@ -112,4 +112,5 @@ class KeyedState:
         """Store a batch's changed rows, one per key, and return them."""
         tag = batch_tag(batch_id)
         self.table.compact(lambda rows: self.newest(rows).orderBy(*self.key), sparing=tag)
-        return self.table.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag)
+        versioned = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return self.table.append(versioned, tag)

@@ -106,12 +106,13 @@ def test_elements_are_matched_whole_and_balanced(check):
 def test_any_depth_and_any_entity_read_as_with_an_html_parser(check):
     def nested(depth):
         opened = '<div class="a">A <br><span><input>' + '<div title="x">' * depth
-        return f'{opened}deep <div class="a"></div>{"</div>" * depth}</span> tail</div><div>no</div>'
+        closed = "</div>" * depth + "</span> tail</div>"
+        return f'{opened}deep <div class="a"></div>{closed}<div>no</div>'
 
     every_entity = " ".join(f"&{name}" for name in html5 if name.endswith(";"))
     pages = [
         *map(nested, (20, 21, 22, 23, 24, 25, 100, 300)),
-        '<b class="a">Ko&ccaron;&lpar;c&rpar;&comma; &amp;ccaron; &LT;i&GT; &nosuchname; &#x41;</b>',
+        '<b class="a">Ko&ccaron;&lpar;c&rpar;&comma; &amp;ccaron; &LT;i&GT; &nothing; &#x41;</b>',
         f'<b class="a">{every_entity}</b>',
     ]
     cases = {page: parse_html(page).texts(".a") for page in pages}

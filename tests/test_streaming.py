@@ -168,7 +168,8 @@ def test_many_batches_and_a_stop_store_what_one_batch_does(
 def test_a_rebuild_between_two_runs_loses_and_doubles_nothing(
     job, n_rebuilt, table, feed, deliver, warehouse
 ):
-    pages = [listing(1, "Round 2", ["a"]), *(innings(1 + at, "a", at, 5, job.name) for at in (1, 2))]
+    pages = [listing(1, "Round 2", ["a"])]
+    pages += [innings(1 + at, "a", at, 5, job.name) for at in (1, 2)]
     deliver("page_snapshots", pages[:2])
     MatchPageStream(job, warehouse).run(feed)
     rebuild(table("page_snapshots", *pages[:n_rebuilt]), warehouse)
