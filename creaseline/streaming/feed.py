@@ -82,7 +82,7 @@ def take_unseen(batch: DataFrame, seen: Table, id_column: str, batch_id: int) ->
     Ids rise with time, so Parquet statistics keep the search to the rows around the batch's ids.
     """
     tag, unseen = batch_tag(batch_id), batch.distinct()
-    seen.compact(lambda rows: rows.orderBy(id_column), sparing=tag)
+    seen.compact(lambda rows: rows.sortWithinPartitions(id_column), sparing=tag)
     if seen.folders(without=tag):
         nearby = within_spans(id_column, batch.select(id_column, id_column).toDF("low", "high"))
         known = seen.read(without=tag).where(nearby).select(id_column, F.lit(True).alias("_known"))

@@ -25,7 +25,6 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.retainedStages": "100000",
             "spark.sql.ui.explainMode": "simple",
         }
     )

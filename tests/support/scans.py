@@ -28,5 +28,6 @@ def rows_read(spark, job):
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
+    planned = range(first, context.dagScheduler().nextStageId())
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -64,6 +64,7 @@ def test_a_batch_with_a_very_late_ball_reads_little(spark, feed, deliver, wareho
     balls = [ball(number) for number in range(210_100) if number != 500]
     deliver("balls", *(balls[start : start + 30_000] for start in range(0, 210_000, 30_000)))
     stream_innings(feed, warehouse)
+    monkeypatch.undo()  # With the usual setting, no compaction falls due in the measured batch.
     deliver("balls", [*balls[210_000:], ball(500), ball(499)])
     with folders_read("deliveries") as folders:
         assert rows_read(spark, lambda: stream_innings(feed, warehouse)) < len(balls) / 3
