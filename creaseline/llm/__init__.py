@@ -2,6 +2,9 @@
 
 Most operators take a DataFrame of documents with an integer `doc_id`, a `text` and, where it
 matters, a `source`. Other columns never disturb them: an operator either ignores a column, passes
-it on, or replaces it because it adds one of that name. Nothing else in the library imports this
-package, which also needs `xxhash`, `zstandard`, `tokenizers` and `sentencepiece`.
+it on, or replaces it because it adds one of that name. An empty table always gives an empty result
+with the usual columns.
+
+Nothing else in the library imports this package, which also needs `xxhash`, `zstandard`,
+`tokenizers` and `sentencepiece`.
 """

@@ -90,3 +90,10 @@ def test_the_cosine_is_that_of_dense_vectors_and_ties_go_by_name(spark):
     files = [("r", "x", text), ("r", "y", "Terms of use")]
     rows = scan(spark, files, templates=templates, cues=["terms"], min_cosine=0.5)
     assert [(row.declared, row.cosine) for row in rows] == [("C", pytest.approx(cosine)), ("A", 1)]
+
+
+def test_no_files_give_no_rows_and_repeated_rows_one_each(spark):
+    assert scan(spark, []) == []
+    rows = [(None, None, None, "MIT License")] * 2
+    twice = spark.createDataFrame(rows, "doc_id int, repo string, path string, text string")
+    assert [row.license for row in scan_licenses(twice).collect()] == ["MIT"] * 2

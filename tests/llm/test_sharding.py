@@ -72,3 +72,10 @@ def test_odd_rows_and_columns_survive(spark, tmp_path):
     expected = [{**row, "size": len((row["text"] or "").encode()) + 16} for row in rows_of(docs)]
     assert_same_rows(new.read().drop("shard", "slot"), expected)
     assert places(new)
+
+
+def test_an_empty_corpus_has_no_files_to_move(spark, tmp_path):
+    old = Shards.write(documents(spark), F.lit(0), f"{tmp_path}/old")
+    old.reshard(old.plan(old.equal_capacities(3)), f"{tmp_path}/new")
+    rows = Shards.open(spark, f"{tmp_path}/new").read()
+    assert rows.columns[-3:] == ["size", "shard", "slot"] and rows.collect() == []
