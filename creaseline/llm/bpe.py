@@ -6,7 +6,8 @@ repairs the joins, which gives exactly the ids of encoding it whole. The texts a
 compressed; everything else that moves is fingerprints, and ids of shared chunks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,11 @@ from creaseline.runtime import stage
 # The hash tells apart rows that share an id but not a text.
 _DOCUMENT = ["doc_id", "text_hash"]
 
+# How much text is encoded at a time, and what a row counts besides its text.
+_CHARS_PER_BATCH, _CHARS_PER_ROW = 4_000_000, 64
+
+Bounds = list[tuple[int, int]]
+
 
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, chunking: Chunking = Chunking(), decode: bool = False
@@ -44,10 +50,10 @@ def encode_documents(
     )
 
     def assemble(rows: Rows) -> Rows:
-        own, expand = codec(), _expander()
-        for document, _, text, spans in rows:
-            known = {(span["start"], span["end"], span["packed"]) for span in spans or ()}
-            ids = own.encode_reusing(expand(text), known)
+        own = codec()
+        for document, text, spans, gaps in _encode_spans(rows, own, _gaps):
+            known = {(span["start"], span["end"], span["packed"]) for span in spans}
+            ids = own.join(text, [*known, *gaps])
             encoded = document, ids, sum(end - start for start, end, _ in known)
             yield (*encoded, own.decode(ids)) if decode else encoded
 
@@ -109,11 +115,8 @@ def _encode_shared_chunks(
     )
 
     def encode(rows: Rows) -> Rows:
-        own, expand = codec(), _expander()
-        for *_, stored, spans in rows:
-            text = expand(stored)
-            for span in spans:
-                yield span["chunk"], own.encode(text[span["start"] : span["end"]])
+        for _, _, spans, encoded in _encode_spans(rows, codec(), lambda spans, _: _bounds(spans)):
+            yield from ((span["chunk"], packed) for span, (*_, packed) in zip(spans, encoded))
 
     return map_rows(attach(compressed, duties, _DOCUMENT), encode, "chunk binary, packed binary")
 
@@ -128,6 +131,32 @@ def _compress(texts: DataFrame) -> DataFrame:
     return map_rows(texts, squeeze, "doc_id bigint, text_hash bigint, text binary")
 
 
-def _expander() -> Callable[[bytes], str]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return lambda stored: decompress(stored).decode(errors="replace")
+def _encode_spans(rows: Rows, codec: Codec, choose: Callable[[list[dict], int], Bounds]) -> Rows:
+    """Per compressed document: its id, text and spans, and the chosen parts of it, encoded."""
+    for batch in _expanded_batches(rows):
+        chosen = [(text, choose(spans, len(text))) for _, text, spans in batch]
+        packed = iter(codec.encode([text[a:b] for text, bounds in chosen for a, b in bounds]))
+        for row, (_, bounds) in zip(batch, chosen):
+            yield *row, [(start, end, next(packed)) for start, end in bounds]
+
+
+def _expanded_batches(rows: Rows) -> Iterator[list[tuple]]:
+    decompress, batch, n_chars = zstandard.ZstdDecompressor().decompress, [], 0
+    for document, _, stored, spans in rows:
+        text = decompress(stored).decode(errors="replace")
+        batch.append((document, text, spans or []))
+        n_chars += len(text) + _CHARS_PER_ROW
+        if n_chars >= _CHARS_PER_BATCH:
+            yield batch
+            batch, n_chars = [], 0
+    if batch:
+        yield batch
+
+
+def _bounds(spans: list[dict]) -> Bounds:
+    return [(span["start"], span["end"]) for span in spans]
+
+
+def _gaps(spans: list[dict], length: int) -> Bounds:
+    edges = [0, *chain.from_iterable(sorted(set(_bounds(spans)))), length]
+    return [(start, end) for start, end in batched(edges, 2) if start < end]

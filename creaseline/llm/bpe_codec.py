@@ -1,10 +1,11 @@
 """One task's view of a BPE vocabulary: encoding with a word cache, and repairing chunk joins."""
 
 import re
-from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A word together with the white space before it. Python also counts the four separator controls
@@ -13,11 +14,10 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 split_words = re.compile(f"{_SPACE}*+{_OTHER}+|{_SPACE}+").findall
 has_word_end = re.compile(f"{_OTHER}{_SPACE}").search
 
-_CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 64
+_CACHED_WORD_BYTES = 16 << 20
+_WORDS_PER_CALL = 256
 _FIRST_REACH = 24
-_SEPARATOR = " ~"
-_PROBE = "It's  1984,\tand\n\n all's well.\nÉtude  no. 5 \n"
+_PROBE = "It's  1984,\tand\n\n all's well.\nÉtude\N{NO-BREAK SPACE} no. 5 \n"
 
 # A chunk's start, its end and the packed ids of its text when encoded alone.
 EncodedSpan = tuple[int, int, bytes]
@@ -34,38 +34,34 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self._id_type = "H" if n_ids <= 1 << 16 else "I"
-        self._tokens = np.array([self._tokenizer.id_to_token(at) for at in range(n_ids)], object)
-        self._separator = self._encode_whole(_SEPARATOR)
-        self._cache: dict[str, bytes] = {}
+        last_id = max(self._tokenizer.get_vocab().values())
+        self._id_type = np.min_scalar_type(last_id)
+        self._tokens = pa.array(map(self._tokenizer.id_to_token, range(last_id + 1)), pa.string())
+        self._cache = pa.schema({"word": pa.string(), "packed": pa.binary()}).empty_table()
         if b"".join(map(self._encode_whole, split_words(_PROBE))) != self._encode_whole(_PROBE):
             raise ValueError("This vocabulary encodes a word differently alone and in a text.")
 
-    def encode(self, text: str) -> bytes:
-        """The text's packed ids."""
-        words = split_words(text)
-        known = list(map(self._cache.get, words))
-        if unknown := [word for word, packed in zip(words, known) if packed is None]:
-            known = map(self._encode_new(unknown).get, words, known)
-        return b"".join(known)
-
-    def encode_reusing(self, text: str, known: Iterable[EncodedSpan]) -> np.ndarray:
-        """The text's ids, encoding only the joins and what lies between the known chunks."""
-        packed, done = bytearray(), 0
-        for start, end, chunk in sorted(known):
-            self._append(packed, text, (done, start, self.encode(text[done:start])))
-            self._append(packed, text, (start, end, chunk))
-            done = end
-        self._append(packed, text, (done, len(text), self.encode(text[done:])))
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Each text's packed ids. A call passes over the whole cache, so give it some megabytes."""
+        per_text = _cut_before_spaces(texts)
+        words = per_text.values.dictionary_encode()
+        packed = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(per_text.offsets, packed), b"").to_pylist()
+
+    def join(self, text: str, spans: Iterable[EncodedSpan]) -> np.ndarray:
+        """The ids of a text, from those of chunks that cover it and were encoded one by one."""
+        packed = bytearray()
+        for span in sorted(spans):
+            self._append(packed, text, span)
         return np.frombuffer(packed, self._id_type).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included. Unknown ids are skipped."""
         ids = ids[(ids >= 0) & (ids < len(self._tokens))]
-        if self._tokenizer.decoder is None:
-            return " ".join(filter(None, self._tokens[ids].tolist()))
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        if self._tokenizer.decoder is not None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        tokens = self._tokens.take(ids).drop_null()
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
 
     def _append(self, packed: bytearray, text: str, span: EncodedSpan) -> None:
         """Extend the ids of the text before a chunk to those of the text up to its end.
@@ -73,7 +69,7 @@ class Codec:
         A join may split a word. A window around it is encoded again, and widened until its
         outermost words come out exactly as both sides have them.
         """
-        join, end, chunk = span
+        (join, end, chunk), alone = span, self._encode_whole
         if join in (0, end):
             packed += chunk
             return
@@ -85,30 +81,57 @@ class Codec:
             reach *= 2
             if (len(before) < 2 and not from_start) or (len(after) < 2 and not to_end):
                 continue
-            window = self._encode_whole("".join(before + after))
-            agrees_before = from_start or window.startswith(self.encode(before[0]))
-            if agrees_before and (to_end or window.endswith(self.encode(after[-1]))):
+            window = alone("".join(before + after))
+            agrees_before = from_start or window.startswith(alone(before[0]))
+            if agrees_before and (to_end or window.endswith(alone(after[-1]))):
                 break
-        del packed[len(packed) - len(self.encode("".join(before))) :]
-        packed += window + chunk[len(self.encode("".join(after))) :]
-
-    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """Encode words that the cache lacks, in their order in the text, and remember them."""
-        words = list(dict.fromkeys(words))
-        # One call costs half as much as one per word, if the separator's id can be told apart.
-        parts = self._encode_whole(_SEPARATOR.join(words)).split(self._separator)
-        width = np.dtype(self._id_type).itemsize
-        is_aligned = len(self._separator) == width and not any(len(it) % width for it in parts)
-        if len(parts) != len(words) or not is_aligned:
-            parts = map(self._encode_whole, words)
-        new = dict(zip(words, parts))
-        self._cache.update(item for item in new.items() if len(item[0]) <= _LONGEST_CACHED_WORD)
-        if len(self._cache) > _CACHED_WORDS:
-            # Common words tend to come early, so the latest entries make room.
-            for _ in range(len(self._cache) - _CACHED_WORDS * 3 // 4):
-                self._cache.popitem()
-        return new
+        del packed[len(packed) - len(alone("".join(before))) :]
+        packed += window + chunk[len(alone("".join(after))) :]
+
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of distinct words. The cache keeps those that were used most recently."""
+        is_used = pc.is_in(self._cache["word"], words)
+        used, unused = self._cache.filter(is_used), self._cache.filter(pc.invert(is_used))
+        new = words.filter(pc.invert(pc.is_in(words, used["word"])))
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = pa.chunked_array(map(self._encode_each, calls), pa.binary()).combine_chunks()
+        known = pa.concat_tables([used, pa.table({"word": new, "packed": encoded})])
+
+        by_recency = pa.concat_tables([known, unused])
+        filled = np.cumsum(pc.binary_length(by_recency["word"]).to_numpy())
+        self._cache = by_recency.slice(0, filled.searchsorted(_CACHED_WORD_BYTES))
+        return known["packed"].take(pc.index_in(words, known["word"])).combine_chunks()
+
+    def _encode_each(self, words: pa.StringArray) -> pa.BinaryArray:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
+        return _pieces(ids.tobytes(), starts, pa.binary())
 
     def _encode_whole(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array(self._id_type, encoding.ids).tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, self._id_type).tobytes()
+
+
+def _cut_before_spaces(texts: Sequence[str]) -> pa.ListArray:
+    """Each text cut like `split_words`, but only where that shows without decoding UTF-8.
+
+    White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
+    """
+    encoded = [text.encode() for text in texts]
+    joined, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    data = np.frombuffer(joined, np.uint8)
+    spaces = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
+    third_last = data[spaces - 3]
+    is_plain = (data[spaces - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    cuts = spaces[is_plain & (data[spaces - 1] > ord(" "))]
+    starts = np.insert(cuts, cuts.searchsorted(text_starts), text_starts)
+    words = _pieces(joined, starts, pa.string())
+    return pa.ListArray.from_arrays(starts.searchsorted(text_starts), words)
+
+
+def _pieces(data: bytes, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes between consecutive offsets, without copying them."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(starts) - 1, buffers)
