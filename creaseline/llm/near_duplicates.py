@@ -23,6 +23,9 @@ from creaseline.runtime import stage
 # The hubs per bucket of rare shingles: at first, and so many times more in each further pass.
 _FIRST_HUBS, _HUB_GROWTH = 128, 8
 
+# More ids than this, some 100 MB as a hash table, reach their texts by a shuffle of all texts.
+_MAX_BROADCAST_IDS = 2_000_000
+
 # A member can share at most `room` shingles with those that it first meets in the bucket.
 _MEMBER = ("bucket", "doc_id", "n_shingles", "room", "group")
 
@@ -84,7 +87,7 @@ def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     roots = attach(linkable, firsts, ["set_key"]).select(F.col("doc_id").alias("node"), "root")
 
     members = stage(_band_members(distinct_sets))
-    texts = stage(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = _texts_of(members, texts)
 
     def add_stars(roots: DataFrame, members: DataFrame, hubs: DataFrame) -> list[DataFrame]:
         """The roots with the hubs' links added, and the members that are still unsettled."""
@@ -110,6 +113,12 @@ def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     return roots
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    ids = stage(members.select("doc_id").distinct())
+    ids = F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+    return stage(texts.join(ids, "doc_id", "left_semi"))
+
+
 def _band_members(sets: DataFrame) -> DataFrame:
     """The members of all buckets that have more than one, each in a group of its own.
 
