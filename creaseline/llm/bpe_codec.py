@@ -14,7 +14,7 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 split_words = re.compile(f"{_SPACE}*+{_OTHER}+|{_SPACE}+").findall
 has_word_end = re.compile(f"{_OTHER}{_SPACE}").search
 
-_CACHED_WORD_BYTES = 16 << 20
+_CACHED_WORD_BYTES = 10 << 20
 _WORDS_PER_CALL = 256
 _FIRST_REACH = 24
 _PROBE = "It's  1984,\tand\n\n all's well.\nÉtude\N{NO-BREAK SPACE} no. 5 \n"
@@ -99,7 +99,7 @@ class Codec:
 
         by_recency = pa.concat_tables([known, unused])
         filled = np.cumsum(pc.binary_length(by_recency["word"]).to_numpy())
-        self._cache = by_recency.slice(0, filled.searchsorted(_CACHED_WORD_BYTES))
+        self._cache = by_recency.slice(0, filled.searchsorted(_CACHED_WORD_BYTES)).combine_chunks()
         return known["packed"].take(pc.index_in(words, known["word"])).combine_chunks()
 
     def _encode_each(self, words: pa.StringArray) -> pa.BinaryArray:
