@@ -20,6 +20,9 @@ Tool = TypeVar("Tool")
 _BATCH_WEIGHT = 1 << 20
 _ROW_WEIGHT = 64
 
+# Arrow batches lie outside the JVM's heap and once more in the Python worker, so they stay small.
+_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def doc_id() -> Column:
     """The document's id, widened to 64 bits."""
@@ -58,7 +61,12 @@ def annotate(
 
 
 def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Stream each partition through `transform` as tuples, in Arrow batches of bounded size."""
+    """Stream each partition through `transform` as tuples, in Arrow batches of bounded size.
+
+    A session that has no size of its own for Arrow batches is given one.
+    """
+    if frame.sparkSession.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(_ARROW_BYTES_SETTING, str(_ARROW_BYTES))
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -75,6 +83,7 @@ def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: str) -
                 pending, weight = [], 0
         if pending:
             yield as_batch(pending)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
