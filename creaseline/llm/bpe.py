@@ -58,7 +58,7 @@ def encode_documents(
             yield (*encoded, own.decode(ids)) if decode else encoded
 
     columns = "doc_id bigint, ids array<int>, reused_chars bigint" + ", decoded string" * decode
-    return map_rows(attach(compressed, reusable, _DOCUMENT, "left"), assemble, columns)
+    return map_rows(_with_spans(compressed, reusable, "left"), assemble, columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -118,7 +118,16 @@ def _encode_shared_chunks(
         for _, _, spans, encoded in _encode_spans(rows, codec(), lambda spans, _: _bounds(spans)):
             yield from ((span["chunk"], packed) for span, (*_, packed) in zip(spans, encoded))
 
-    return map_rows(attach(compressed, duties, _DOCUMENT), encode, "chunk binary, packed binary")
+    return map_rows(_with_spans(compressed, duties, "inner"), encode, "chunk binary, packed binary")
+
+
+def _with_spans(compressed: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Always by a shuffle, which both of these joins share.
+
+    After a broadcast each join would compress the texts anew, in a second Python worker per task,
+    and the executor would keep those workers for the rest of the session.
+    """
+    return attach(compressed, spans.hint("merge"), _DOCUMENT, how)
 
 
 def _compress(texts: DataFrame) -> DataFrame:
