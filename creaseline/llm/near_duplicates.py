@@ -78,10 +78,8 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Each document that is not the first of its group as `node`, with that first as `root`."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct_sets = linkable.groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.first("n_shingles").alias("n_shingles"),
-        F.first("buckets").alias("buckets"),
+    distinct_sets = linkable.groupBy("set_key", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     )
     firsts = distinct_sets.select("set_key", F.col("doc_id").alias("root"))
     roots = attach(linkable, firsts, ["set_key"]).select(F.col("doc_id").alias("node"), "root")
@@ -120,12 +118,18 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _band_members(sets: DataFrame) -> DataFrame:
-    """The members of all buckets that have more than one, each in a group of its own.
+    """The members of all buckets that hold several documents, each in a group of its own.
 
     `centrality` adds up the sizes of a document's buckets. The original of near copies has most.
     """
     members = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = members.groupBy("bucket").count().where("count > 1")
+    # Reading the ids here too lets both sides of the join reuse one shuffle of the sets.
+    shared = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("count"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+        .where("is_shared")
+        .drop("is_shared")
+    )
     centrality = F.sum("count").over(Window.partitionBy("doc_id"))
     alone = {"group": F.col("doc_id"), "room": F.col("n_shingles"), "centrality": centrality}
     return attach(members, shared, ["bucket"]).withColumns(alone).drop("count")
