@@ -89,26 +89,30 @@ def _fit_link(
     if not n_positive:
         return Link(-np.inf, (0.0,) * earlier.shape[1], {})
     columns = [(known, column[known]) for column in earlier.T]
-    columns += [(postings[term][is_known[postings[term]]], 1.0) for term in terms]
+    columns += [(postings[term][is_known[postings[term]]], None) for term in terms]
     intercept = np.log((n_positive + 0.5) / (len(known) - n_positive + 0.5))
     weights, margins = np.zeros(len(columns)), np.full(len(truth), intercept)
-
-    def newton_step(rows: np.ndarray, values: np.ndarray | float, pull: float) -> float:
-        chances = _sigmoid(margins[rows])
-        slope = ((chances - truth[rows]) * values).sum() + pull
-        curvature = (chances * (1 - chances) * values**2).sum() + L2_PENALTY
-        return min(_LARGEST_STEP, max(-_LARGEST_STEP, -slope / curvature))
+    errors = _sigmoid(margins) - truth
+
+    def descend(rows: np.ndarray, values: np.ndarray | None, pull: float, least: float) -> float:
+        """A Newton step of `least` or more on one weight. Without `values` its feature is 1."""
+        own = errors[rows]
+        slope = pull + (own.sum() if values is None else (own * values).sum())
+        if slope >= 0 and least == 0:
+            return 0.0
+        spread = np.abs(own) - own * own
+        curvature = L2_PENALTY + (spread.sum() if values is None else (spread * values**2).sum())
+        step = min(_LARGEST_STEP, max(-_LARGEST_STEP, least, -slope / curvature))
+        margins[rows] = moved = margins[rows] + (step if values is None else step * values)
+        errors[rows] = _sigmoid(moved) - truth[rows]
+        return step
 
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
-        for at, (rows, values) in enumerate(columns):
-            pull = L1_PENALTY + L2_PENALTY * weights[at]
-            if step := max(-weights[at], newton_step(rows, values, pull)):
-                weights[at] += step
-                margins[rows] += step * values
-        shift = newton_step(known, 1.0, 0.0)
+        for at, ((rows, values), weight) in enumerate(zip(columns, before.tolist())):
+            weights[at] += descend(rows, values, L1_PENALTY + L2_PENALTY * weight, -weight)
+        shift = descend(known, None, 0.0, -np.inf)
         intercept += shift
-        margins += shift
         if np.abs(weights - before).max(initial=abs(shift)) < _TOLERANCE:
             break
     chained, own = np.split(weights, [earlier.shape[1]])
