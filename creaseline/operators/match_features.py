@@ -197,6 +197,21 @@ def own_bowling(
     )
 
 
+def _faced_and_own_bowling(
+    bowling: DataFrame, match_key: Sequence[str], true_overs: bool
+) -> DataFrame:
+    """`opposition_bowling` and `own_bowling` side by side, from one scan of the cards."""
+    sides = F.posexplode(F.array("opposition", "bowling_team")).alias("role", "label")
+    cards = bowling.select(*match_key, "bowler_name", "overs", "runs", "wickets", "wides", sides)
+    measures = _bowling_measures(cards, "label", [*match_key, "role"], true_overs)
+    features = (
+        F.max(F.when(F.col("role") == role, F.col(source))).alias(name)
+        for role, names in enumerate([_FACED_BOWLING, _OWN_BOWLING])
+        for name, source in names.items()
+    )
+    return measures.groupBy(*match_key, "team").agg(*features)
+
+
 def tempo_features(overs: DataFrame, match_key: Sequence[str] = MATCH_KEY) -> DataFrame:
     """Overs faced, early wickets and runs per over in each half, pooled over a team's innings."""
     innings_key = [*match_key, "current_batting"]
@@ -252,8 +267,7 @@ def team_match_features(
     matrix = decided_teams(cleaned, match_key)
     for features in (
         batting_totals(batting, match_key),
-        opposition_bowling(bowling, match_key, true_overs),
-        own_bowling(bowling, match_key, true_overs),
+        _faced_and_own_bowling(bowling, match_key, true_overs),
         tempo_features(overs, match_key),
     ):
         matrix = matrix.join(features, [*match_key, "team"], "left")

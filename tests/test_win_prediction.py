@@ -161,3 +161,8 @@ def test_no_rows_without_both_classes_to_train_on(matrix, registry, warehouse, k
         starved.run(registry, warehouse),
     ]
     assert all(result.isEmpty() for result in results)
+
+
+def test_the_matrix_scans_the_bowling_cards_once(spark, season, capsys):
+    matches.team_match_features(spark, season).explain("formatted")
+    assert capsys.readouterr().out.count("bowling_data.parquet") == 1
