@@ -96,10 +96,6 @@ _NOTICES = {
 # A reservation of rights, which any grant in the same file overrides.
 PROPRIETARY = "LicenseRef-Proprietary"
 
-# In lower case: a passage without any of these is not compared with the templates.
-CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain", "gpl")
-CUES += ("cc by", "cc-by", "cc0")
-
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""

@@ -1,13 +1,15 @@
 """Licence scans of file trees, by TF-IDF cosine and directory inheritance, all within the JVM."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import let, named
 from creaseline.llm.frames import doc_id, fingerprint
-from creaseline.llm.license_templates import CUES, PROPRIETARY, standard_templates
+from creaseline.llm.license_templates import PROPRIETARY, standard_templates
 from creaseline.operators.relational import attach, first_per_group
 from creaseline.runtime import small_frame, stage
 
@@ -23,18 +25,24 @@ _COMMENT_PARAGRAPH_END = r"\n[ \t\r#*/;%-]*+\n"
 _SENTENCE_END = r"\n|(?<=[.;!?])(?<!\bv\.)\s"
 _TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
 
+# A term used n times weighs at most 1 + ln n, whose square is never above this multiple of n.
+_MAX_SQUARE_PER_USE = 4 / math.e
+
+# Cosines are rounded, so a bound must also admit what lies just below the least cosine.
+_SLACK = 1e-6
+
 
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] | None = None,
-    cues: Sequence[str] = CUES,
     min_cosine: float = MIN_COSINE,
 ) -> DataFrame:
     """The licence of every row of `doc_id`, `repo`, `path` and `text`.
 
-    Headers are looked for in the whole text: every paragraph and sentence with one of the `cues`
-    is compared with the `templates`, which are pairs of a licence and a wording. A licence file is
-    also compared as a whole. Beside the first three columns, the result has:
+    Headers are looked for in the whole text: every paragraph and sentence is compared with the
+    `templates`, which are pairs of a licence and a wording, unless its terms prove that it cannot
+    reach `min_cosine`. A licence file is always compared, in parts and as a whole. Beside the first
+    three columns, the result has:
 
     - `declared` and `cosine`: the file's own licence. Of several matches, a grant beats a mere
       reservation of rights, then the one that covers most template wins, then the first by name.
@@ -46,16 +54,16 @@ def scan_licenses(
     A null or empty text declares nothing but may inherit. A file with a null path inherits
     nothing. Null is a repository of its own. Rows with null or repeated ids get one result each.
     """
+    index = _template_index(files.sparkSession, templates or standard_templates())
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE)
     described = named(
         file=F.monotonically_increasing_id(),
         directory=F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))),
         is_license_file=is_license_file,
-        passages=_passages(F.col("text"), is_license_file, cues),
+        passages=_passages(F.col("text"), is_license_file, _gate(index, min_cosine)),
     )
     located = stage(files.select(doc_id(), "repo", "path", *described))
-    index = _template_index(files.sparkSession, templates or standard_templates())
     declared = stage(_declarations(located, index, min_cosine))
     scanned = located.drop("passages").join(declared, "file", "left")
     covered = attach(scanned, _nearest_license_files(scanned), ["repo", "directory"], "left")
@@ -78,19 +86,48 @@ def scan_licenses(
     return covered.select("doc_id", "repo", "path", *verdict)
 
 
-def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    def has_cue(passage: Column) -> Column:
-        wanted = F.lit(list(cues))
-        return let(F.lower(passage), lambda low: F.exists(wanted, lambda cue: low.contains(cue)))
-
+def _passages(
+    text: Column, is_license_file: Column, may_match: Callable[[Column], Column]
+) -> Column:
     ends = (_PARAGRAPH_END, _COMMENT_PARAGRAPH_END, _SENTENCE_END)
     pieces = F.concat(F.array(F.when(is_license_file, text)), *(F.split(text, end) for end in ends))
-    return F.when(has_cue(text), F.array_distinct(F.filter(pieces, has_cue)))
+    distinct = F.array_distinct(F.array_compact(pieces))
+    return F.filter(distinct, lambda piece: is_license_file | may_match(piece))
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency `tf` of each `term`, a word or a pair of words, in each `text`."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+def _gate(index: DataFrame, min_cosine: float) -> Callable[[Column], Column]:
+    """A test without a shuffle that every passage passes whose cosine can reach `min_cosine`.
+
+    A cosine is at most the length of either unit vector over the terms that both have. So a match
+    needs one of the template's key terms, and enough of its own length in terms of the templates.
+    Each distinct term that no template has adds at least 1 to the passage's squared length.
+    """
+    entries, least_share = index.collect(), max(0.0, min_cosine - _SLACK) ** 2
+    vocabulary, keys = [entry.term for entry in entries], _key_terms(entries, least_share)
+
+    def within_reach(terms: Column) -> Column:
+        foreign = F.array_distinct(F.filter(terms, lambda term: ~term.isin(vocabulary)))
+        known = _MAX_SQUARE_PER_USE * F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
+        has_key = F.exists(terms, lambda term: term.isin(keys))
+        return has_key & ((1 - least_share) * known >= least_share * F.size(foreign))
+
+    return lambda passage: let(_terms(passage), within_reach)
+
+
+def _key_terms(entries: Sequence[Row], least_share: float) -> list[str]:
+    """Each template's rarest terms, until the squared length of the rest is below `least_share`."""
+    keys, rest = set(), defaultdict(lambda: 1.0)
+    for entry in sorted(entries, key=lambda entry: (-entry.idf, entry.term)):
+        for posting in entry.postings:
+            if rest[posting.template] >= least_share:
+                rest[posting.template] -= posting.unit**2
+                keys.add(entry.term)
+    return sorted(keys)
+
+
+def _terms(text: Column) -> Column:
+    """The text's words and pairs of neighbouring words, with repeats."""
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(F.regexp_replace(spelled, r"(?<=\d)\.0\b", ""), F.lit(_TOKEN), 0)
 
     def with_pairs(tokens: Column) -> Column:
@@ -98,7 +135,12 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(tokens, lambda word, at: F.concat(word, space, F.get(tokens, at + 1)))
         return F.concat(tokens, F.array_compact(pairs))
 
-    terms = texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
+    return let(words, with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """The damped frequency `tf` of each `term`, a word or a pair of words, in each `text`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

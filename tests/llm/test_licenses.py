@@ -1,10 +1,13 @@
 import math
+import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from creaseline.llm import licenses
 from creaseline.llm.license_templates import standard_templates
 from creaseline.llm.licenses import scan_licenses
 from tests.llm.made_up import prose, with_clashing_columns
@@ -49,6 +52,31 @@ def test_notices_are_recognised_anywhere_and_other_talk_is_not(spark):
     assert rows[9].all_declared == ["LicenseRef-Proprietary", "MIT"]
 
 
+def test_every_template_and_close_wordings_are_recognised_as_their_licence(spark):
+    expected = [
+        *standard_templates(),
+        ("MPL-2.0", "Released under the MPL 2.0."),
+        ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+        ("BSD-3-Clause", "Distributed under the terms of the BSD 3-Clause."),
+        ("Apache-2.0", "Released under the Apache 2.0."),
+    ]
+    rows = scan(spark, [("r", path, text) for path in ("a.txt", "LICENSE") for _, text in expected])
+    assert [row.declared for row in rows] == [name for name, _ in expected] * 2
+
+
+@pytest.mark.parametrize("min_cosine", [0.4, 0.7, 1.0])
+def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, min_cosine):
+    # Made up for the test: templates with words dropped, repeated and added at random.
+    draw, files = random.Random(1), []
+    for at, (_, text) in enumerate(standard_templates() * 4):
+        words = [word for word in text.split() for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 3]))]
+        files.append(("r", "a.txt", " ".join([*words, prose(draw.randrange(4), at)])))
+    gated = scan(spark, files, min_cosine=min_cosine)
+    assert 0 < sum(row.declared is not None for row in gated) < len(files)
+    monkeypatch.setattr(licenses, "_gate", lambda *_: lambda passage: F.lit(True))
+    assert gated == scan(spark, files, min_cosine=min_cosine)
+
+
 def test_the_nearest_recognised_licence_file_is_inherited(spark):
     mit, gpl = NOTICES["MIT"], NOTICES["GPL-3.0"]
     expected = [
@@ -88,7 +116,7 @@ def test_the_cosine_is_that_of_dense_vectors_and_ties_go_by_name(spark):
     template = unit_vector(templates[2][1])
     cosine = sum(weight * template.get(term, 0) for term, weight in unit_vector(text).items())
     files = [("r", "x", text), ("r", "y", "Terms of use")]
-    rows = scan(spark, files, templates=templates, cues=["terms"], min_cosine=0.5)
+    rows = scan(spark, files, templates=templates, min_cosine=0.5)
     assert [(row.declared, row.cosine) for row in rows] == [("C", pytest.approx(cosine)), ("A", 1)]
 
 
