@@ -29,13 +29,18 @@ _MEASURES = """
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is boilerplate on a host if it is above both line limits there."""
+    """A line is boilerplate on a host if it is above both line limits there.
+
+    A line of several words is also boilerplate above `max_phrase_documents`, however large the
+    host. A single word is not, as a large host repeats those by chance.
+    """
 
     max_line_documents: int = 3
     max_line_percent: int = 1
     min_words: int = 20
     min_kept_percent: int = 50
     max_repeat_percent: int = 30
+    max_phrase_documents: int = 20
 
 
 def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -99,19 +104,24 @@ def _boilerplate_per_text(measured: DataFrame, limits: Limits) -> DataFrame:
     lines = measured.select(
         "host", "text_key", F.inline(F.arrays_zip("line_numbers", "line_hashes", "line_words"))
     ).toDF("host", "text_key", "number", "line", "words")
-    texts = F.count_distinct("text_key")
+    texts, holders = F.count_distinct("text_key"), F.col("holders")
+    above_count = holders > limits.max_line_documents
+    above_share = 100 * holders > limits.max_line_percent * F.col("host_texts")
+    above_phrase_count = holders > limits.max_phrase_documents
     shared = (
         lines.groupBy("host", "line")
         .agg(texts.alias("holders"))
-        .where(F.col("holders") > limits.max_line_documents)
+        .where(above_count | above_phrase_count)
     )
     boilerplate = (
         attach(shared, measured.groupBy("host").agg(texts.alias("host_texts")), ["host"])
-        .where(100 * F.col("holders") > limits.max_line_percent * F.col("host_texts"))
-        .select("host", "line")
+        .withColumn("above_both", above_count & above_share)
+        .where(F.col("above_both") | above_phrase_count)
+        .select("host", "line", "above_both")
     )
     return (
         attach(lines, boilerplate, ["host", "line"])
+        .where(F.col("above_both") | (F.col("words") > 1))
         .distinct()
         .groupBy("host", "text_key")
         .agg(

@@ -32,7 +32,7 @@ WITH texts AS (
 ), judged_lines AS (
     SELECT lines.*,
            count(DISTINCT text_key) OVER (PARTITION BY lines.source, normalised) AS holders,
-           holders > 3 AND 100 * holders > n_texts AS removed
+           (holders > 3 AND 100 * holders > n_texts) OR (holders > 20 AND n_words > 1) AS removed
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

@@ -41,6 +41,15 @@ def test_a_line_must_also_be_above_the_share_of_its_host(spark):
     assert column(verdicts, "removed_lines", "doc_id") == [[2]] * 5 + [[1]] + [[]] * 14
 
 
+def test_a_phrase_that_many_documents_share_goes_however_large_the_host(spark):
+    def ending(at):
+        return "\nShare this page" * (at < 21) + "\nYes" * (at < 21) + "\nThank you" * (at < 20)
+
+    texts = [prose(25, at) + ending(at) for at in range(2500)]
+    verdicts = judge_quality(documents(spark, *texts))
+    assert column(verdicts, "removed_lines", "doc_id") == [[1]] * 21 + [[]] * 2479
+
+
 def test_cleaning_removes_lines_and_depleted_documents_but_spares_copies(spark):
     banner, article = prose(30, "banner"), prose(40, "article")
     rows = [
