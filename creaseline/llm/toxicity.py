@@ -35,7 +35,7 @@ CATEGORY_SEEDS = {
 }
 
 _STEM_BYTES = (4, 5, 6)
-_FREQUENT, _WORDS_PER_FREQUENT_STEM = b"+", 200
+_FREQUENT, _WINDOW_WORDS = b"+", 200
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # The G statistic that chance exceeds once in ten thousand terms.
@@ -48,17 +48,25 @@ _MAX_BROADCAST_ROWS = 1_000_000
 def terms_of(text: bytes, beginnings: Container[bytes] | None = None) -> set[bytes]:
     """The text's words in lower case, and their stems: the first few bytes, which forms share.
 
-    A stem that recurs, at least once in 200 words, is a further term, as a lone look-alike in a
-    long text means less. `beginnings` saves time by naming the shortest stems that matter.
+    A stem that recurs within any 200 consecutive words is a further term, as a lone look-alike
+    means less. `beginnings` saves time by naming the shortest stems that matter.
     """
     words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
-    often, shortest = max(2, len(words) / _WORDS_PER_FREQUENT_STEM), min(_STEM_BYTES)
-    if beginnings is not None:
-        words = [word for word in words if word[:shortest] in beginnings]
-    terms = set(words)
+    shortest = min(_STEM_BYTES)
+    placed = [
+        (at, word)
+        for at, word in enumerate(words)
+        if beginnings is None or word[:shortest] in beginnings
+    ]
+    terms = {word for _, word in placed}
     for length in _STEM_BYTES:
-        stems = Counter([word[:length] for word in words])
-        terms.update(stems, [stem + _FREQUENT for stem, uses in stems.items() if uses >= often])
+        last_use = {}
+        for at, word in placed:
+            stem = word[:length]
+            if stem in last_use and at - last_use[stem] < _WINDOW_WORDS:
+                terms.add(stem + _FREQUENT)
+            last_use[stem] = at
+        terms.update(last_use)
     return terms
 
 

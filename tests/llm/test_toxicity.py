@@ -3,9 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from creaseline.llm.classifier_chain import fit_chain, predict_chain, to_postings
+from creaseline.llm.classifier_chain import Link, fit_chain, predict_chain, to_postings
 from creaseline.llm.queries import read_corpus_table
-from creaseline.llm.toxicity import CATEGORY_SEEDS, ToxicityModel
+from creaseline.llm.toxicity import CATEGORY_SEEDS, ToxicityModel, terms_of
 from tests.llm.made_up import assert_columns_untouched, documents, prose, with_clashing_columns
 from tests.support.rows import column
 
@@ -33,6 +33,22 @@ def test_a_link_that_only_memorises_is_not_trusted_by_the_next():
     assert links[1].earlier_weights == (0.0,)
 
 
+def test_a_stem_recurs_if_any_window_of_200_words_has_it_twice():
+    for between, recurs in ((198, True), (199, False)):
+        text = f"{prose(150, 1)} zorching {prose(between, 2)} zorched {prose(900, 3)}".encode()
+        assert (b"zorch+" in terms_of(text)) == recurs
+        assert (b"zorch+" in terms_of(text, {b"zorc"})) == recurs
+
+
+def test_a_long_clean_text_does_not_hide_a_passage_known_only_by_its_stems(spark):
+    model = ToxicityModel(("toxic",), (Link(-4.0, (), {b"zorch": 1.0, b"zorch+": 7.0}),), {})
+    passage, clean = "zorching zorched zorcher zorches zorchy", prose(25_000, 1)
+    texts = passage, f"{clean} {passage} {clean}", f"zorching {clean} zorched"
+    scores = model.score(documents(spark, *texts)).orderBy("doc_id").collect()
+    assert [row.toxic for row in scores] == [True, True, False]
+    assert scores[0].p_toxic == scores[1].p_toxic
+
+
 def test_held_out_documents_are_classified_well(spark, corpus):
     docs, labels = (read_corpus_table(spark, corpus, name) for name in ("documents", "labels"))
     labelled = labels.join(docs, "doc_id")
