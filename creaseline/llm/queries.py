@@ -1,4 +1,4 @@
-"""Ready-made reports on a folder with `documents`, `labels` and `embeddings` as Parquet."""
+"""Ready-made reports on a folder of `documents`, `labels`, `embeddings` and `benchmark`."""
 
 import os
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.basic import named
 from creaseline.llm.bpe import encode_documents
+from creaseline.llm.lexical_search import rank_documents
+from creaseline.llm.lm_scoring import score_documents
 from creaseline.llm.minhash import MinHash
 from creaseline.llm.mixing import cyclic_weights, mix_sources, repetition_rates
 from creaseline.llm.near_duplicates import near_duplicate_groups
@@ -95,5 +97,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ToxicityModel.fit(docs, labels, seeds=CATEGORY_SEEDS).score(docs)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a trigram model of six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(_documents(spark, folder), held_out)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return rank_documents(_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, "documents"))

@@ -1,5 +1,10 @@
 """DuckDB SQL that states the corpus reports by brute force."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
 QUALITY_VERDICTS = r"""
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
@@ -104,3 +109,61 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 5
 """
+
+# A space stands for the end of a text, and for the start of the next.
+LANGUAGE_MODEL_SCORES = rf"""
+WITH RECURSIVE checksums(doc_id, digits, n_bits, crc) AS (
+    SELECT DISTINCT doc_id, doc_id::VARCHAR, 0, 4294967295::BIGINT FROM documents
+    UNION ALL
+    SELECT doc_id, digits, n_bits + 1, xor(fed >> 1, (fed & 1) * 3988292384)
+    FROM (SELECT *, if(n_bits % 8 = 0, xor(crc, ascii(digits[n_bits // 8 + 1])), crc) AS fed
+          FROM checksums WHERE n_bits < 8 * length(digits))
+), texts AS (
+    SELECT doc_id, xor(crc, 4294967295) % 7 = 2 AS held_out,
+           regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents JOIN checksums USING (doc_id) WHERE n_bits = 8 * length(digits)
+), tokens AS (
+    SELECT doc_id, held_out, unnest(words || [' ']) AS w, unnest([' '] || words) AS v,
+           unnest(([NULL, ' '] || words)[:-2]) AS u
+    FROM texts
+), ones AS (SELECT w, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY ALL
+), twos AS (SELECT v, w, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY ALL
+), threes AS (SELECT u, v, w, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY ALL
+), corpus AS (SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM ones
+), chances AS (
+    SELECT doc_id, held_out, train_tokens, coalesce(a.n, 0) AS n_w, b.n AS n_v, d.n AS n_uv,
+           (n_w + 1) / (train_tokens + n_distinct + 1) AS p1,
+           coalesce((coalesce(c.n, 0) + 8 * n_v ^ 0.8 * p1) / (n_v + 8 * n_v ^ 0.8), p1) AS p2,
+           coalesce((coalesce(e.n, 0) + 8 * n_uv ^ 0.8 * p2) / (n_uv + 8 * n_uv ^ 0.8), p2) AS p3
+    FROM corpus, tokens t
+    LEFT JOIN ones a ON a.w = t.w
+    LEFT JOIN ones b ON b.w = t.v
+    LEFT JOIN twos c ON c.v = t.v AND c.w = t.w
+    LEFT JOIN twos d ON d.v = t.u AND d.w = t.v
+    LEFT JOIN threes e ON e.u = t.u AND e.v = t.v AND e.w = t.w
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count_if(n_w > 0)::BIGINT AS n_known, train_tokens,
+       sum(log10(p1)) AS base_score, sum(log10(p3)) AS score, 10 ^ (-score / n_tokens) AS perplexity
+FROM chances GROUP BY doc_id, held_out, train_tokens
+"""
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id
+), corpus AS (SELECT count(*) AS n_docs, sum(n) AS total FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs
+), norms AS (SELECT doc_id, 25 + 75 * n * n_docs // total AS m FROM lengths, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

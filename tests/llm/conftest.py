@@ -29,6 +29,7 @@ def corpus(season, tmp_path_factory):
             for at, odd in enumerate([None, [None], [float("nan")], [float("inf")], [0.0], [0.0]])
         ],
         "labels": [{"doc_id": 1_000_000}, {"doc_id": -5, "toxic": 1}],
+        "benchmark": [{"item_id": 1000 + at, "text": text} for at, text in enumerate(ODD_TEXTS)],
     }
     for name, rows in added.items():
         schema = pq.read_schema(f"{season}/{name}.parquet")
@@ -40,7 +41,7 @@ def corpus(season, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus(season, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "embeddings", "labels"):
+    for name in ("documents", "embeddings", "labels", "benchmark"):
         empty = pq.read_schema(f"{season}/{name}.parquet").empty_table()
         pq.write_table(empty, folder / f"{name}.parquet")
     return str(folder)

@@ -14,6 +14,8 @@ WITH_SQL = {
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
+    queries.language_model_scores: queries_sql.LANGUAGE_MODEL_SCORES,
+    queries.benchmark_matches: queries_sql.BENCHMARK_MATCHES,
 }
 OTHERS = (
     queries.bpe_round_trip,
@@ -36,7 +38,7 @@ def tokenizer(tokenizer_folder):
 @pytest.mark.parametrize("report", WITH_SQL)
 def test_the_report_equals_its_sql(spark, corpus, report):
     connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
     result = connection.sql(WITH_SQL[report])
     names = result.columns
@@ -72,6 +74,12 @@ def test_the_mix_shares_out_all_words_and_comes_near_its_targets(spark, corpus):
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=3 * deviation)
 
 
+def test_the_language_model_beats_token_counts_on_held_out_documents(spark, season):
+    held_out = queries.language_model_scores(spark, season).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert base_score < score < 0
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, tokenizer):
     docs = queries.read_corpus_table(spark, corpus, "documents")
     outputs, columns = [], docs.dtypes
