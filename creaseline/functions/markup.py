@@ -5,15 +5,15 @@ browsers serialise them. Other markup may yield odd values but never fails a job
 group is possessive, so matching neither backtracks far nor recurses with the size of a page.
 """
 
-import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import let, record
+from creaseline.functions.references import decode_plain, has_unusual_reference, spelled_plainly
 from creaseline.functions.text import SPACE
 
 # A pattern balances tags down to this depth. Deeper pages, however deep, first get each tag's
@@ -28,13 +28,10 @@ _ANY_TAG = rf"<[/!]?[a-zA-Z]{_REST_OF_TAG}"
 _LINE_BREAK = rf"<br{_DEPTH_LABEL}(?=[\s/>]){_REST_OF_TAG}"
 _UNSEEN = r"(?s)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
 _READS_AS_WRITTEN = r"\A(?:[!-%'-;=-~\xA1-\x{167F}]+(?: (?!\z))?)*+\z"
-_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
-_RARE_ENTITY = r"&(?!(?:amp|lt|gt|quot|nbsp);)[a-zA-Z][a-zA-Z0-9]*+;"
-_NUMERIC_ENTITIES = {
-    f"&{name[:-1]}": "".join(f"&#{ord(char)};" for char in text)
-    for name, text in html5.items()
-    if name.endswith(";")
-}
+_TAG_OR_TEXT = rf"{_ANY_TAG}|[^<]++|<"
+
+# Visible markup has no comments, so comments can mark places in it.
+_FENCE, _MARK = "<!---->", r"<!--(\S++) (\d++)-->"
 
 # A "<" in an attribute value: a quick test for one, a tag that has one, and each of them in turn.
 _HAS_QUOTED_BRACKET = r'="(?>[^"<]*)<'
@@ -104,8 +101,8 @@ _CONTENT, _SHALLOW = _content_pattern(), _shallow_pattern()
 def visible_markup(html: Column) -> Column:
     """The page with nothing left that merely looks like an element. Select only from this.
 
-    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped. Rare
-    entities are spelled as numbers, and the tags of a deep page are labelled with their depth.
+    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped. Character
+    references are spelled plainly, and the tags of a deep page are labelled with their depth.
     """
     sparing_values = F.regexp_replace(html, f"{_UNSEEN}|({_TAG_WITH_BRACKET})", "$2")
     escaped = F.regexp_replace(sparing_values, _QUOTED_BRACKET, "$1&lt;")
@@ -115,19 +112,13 @@ def visible_markup(html: Column) -> Column:
         .when(has_unseen, F.regexp_replace(html, _UNSEEN, ""))
         .otherwise(html)
     )
-    return let(let(seen, _with_numeric_entities), _with_depths)
-
+    return let(let(seen, _with_plain_references), _with_depths)
 
-def _with_numeric_entities(page: Column) -> Column:
-    numeric = F.from_json(F.lit(json.dumps(_NUMERIC_ENTITIES)), "map<string, string>")
 
-    def respell(piece: Column) -> Column:
-        name = F.regexp_extract(piece, r"\A(&\w++);", 1)
-        rest = F.substr(piece, F.length(name) + 2)
-        return F.coalesce(F.concat(F.try_element_at(numeric, name), rest), piece)
-
-    respelled = F.array_join(F.transform(F.split(page, f"(?={_RARE_ENTITY})"), respell), "")
-    return F.when(page.rlike(_RARE_ENTITY), respelled).otherwise(page)
+def _with_plain_references(page: Column) -> Column:
+    pieces = F.regexp_extract_all(page, F.lit(_TAG_OR_TEXT), 0)
+    plain = F.transform(pieces, lambda piece: spelled_plainly(piece, piece.startswith("<")))
+    return F.when(has_unusual_reference(page), F.array_join(plain, "")).otherwise(page)
 
 
 def _with_depths(page: Column) -> Column:
@@ -169,6 +160,38 @@ def find_all(markup: Column, *path: Element) -> Column:
     return F.regexp_extract_all(markup, F.lit(f"{target.opening()}(?=({_CONTENT}))"), 2)
 
 
+def find_any(markup: Column, *paths: Sequence[Element]) -> Column:
+    """Each element at the end of any of the descendant paths, once and in page order.
+
+    An entry has the element's `inner` markup, and the place of the first `path` that leads to it.
+    """
+
+    def entry(inner: Column, path: Column) -> Column:
+        return record(inner=F.regexp_replace(inner, _MARK, ""), path=path.cast("int"))
+
+    def entries(marked: Column) -> Column:
+        last_mark = f"{_MARK}(?!<!--)"
+        inner = F.regexp_extract_all(marked, F.lit(f"{last_mark}(?=({_CONTENT}))"), 3)
+        return F.zip_with(inner, F.regexp_extract_all(marked, F.lit(last_mark), 2), entry)
+
+    for number, path in enumerate(paths):
+        markup = _marked(markup, path, number)
+    return let(markup, entries)
+
+
+def _marked(markup: Column, path: Sequence[Element], number: int) -> Column:
+    """Put a mark with the tag's name and the number right after each opening tag on the path."""
+    first, *rest = path
+    if not rest:
+        return F.regexp_replace(markup, first.opening(), f"$0<!--$1 {number}-->")
+
+    def within(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, _marked(piece, rest, number)).otherwise(piece)
+
+    fenced = F.regexp_replace(markup, f"{first.opening()}{_CONTENT}", f"{_FENCE}$0{_FENCE}")
+    return F.array_join(F.transform(F.split(fenced, _FENCE), within), "")
+
+
 def find(markup: Column, *path: Element) -> Column:
     """The inner markup of the first element at the end of a descendant path, or null."""
     return F.get(find_all(markup, *path), 0)
@@ -183,7 +206,7 @@ def attribute_of_all(markup: Column, element: Element, name: str) -> Column:
     """The attribute's value for each element that `find_all` gives; empty where it is absent."""
     value = _has_attribute(name, '([^"]*)')
     values = F.regexp_extract_all(markup, F.lit(element.opening(f"(?:{value}|)")), 2)
-    return F.transform(values, _decode_entities)
+    return F.transform(values, decode_plain)
 
 
 def text_of(markup: Column) -> Column:
@@ -203,14 +226,8 @@ def find_texts(markup: Column, *path: Element) -> Column:
 
 def _text(markup: Column) -> Column:
     def line(piece: Column) -> Column:
-        decoded = let(F.regexp_replace(piece, _ANY_TAG, ""), _decode_entities)
+        decoded = let(F.regexp_replace(piece, _ANY_TAG, ""), decode_plain)
         return F.trim(F.regexp_replace(decoded, f"{SPACE}+", " "))
 
     lines = F.array_join(F.transform(F.split(markup, _LINE_BREAK), line), "\n")
     return F.when(markup.rlike(_READS_AS_WRITTEN), markup).otherwise(F.btrim(lines, F.lit("\n")))
-
-
-def _decode_entities(text: Column) -> Column:
-    """Decode the entities that `visible_markup` leaves, with a class that ships with Spark."""
-    decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), text)
-    return F.coalesce(F.when(text.contains("&"), decoded), text)

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from html.entities import html5
 from statistics import NormalDist
 
@@ -103,6 +104,43 @@ def test_elements_are_matched_whole_and_balanced(check):
     check(lambda html: markup.find_texts(markup.visible_markup(html), Element(classes="a")), cases)
 
 
+def test_legacy_and_numeric_references_read_as_with_an_html_parser(check):
+    draw = random.Random(0)
+    parts = ["&", "&", "#", "x", ";", " ", "amp", "not", "in", "lt", "39", "150", "<i></i>", "é"]
+    texts = [
+        "a &amp b, O&#39Neil,&nbsp x &#150; &notit; &notin; &ampamp; &amp;#39; &am<i></i>p; R&D &",
+        "&#0; &#xD800; &#x110000; &#99999999999999999999; &#xFFFFFFFFFFFFFFFFF; &#; &#x; &#X1f3cF",
+        "&#000000000065;&#x000000042 &#60;b&#62; 1 < 2 &copy=3",
+        " ".join(f"&#{number}x" for number in range(128, 170)),
+        " ".join(f"&{name}z" for name in html5),
+        *("".join(draw.choices(parts, k=12)) for _ in range(300)),
+    ]
+    cases = {page: parse_html(page).first("b") for page in (f"<b>{it}</b>" for it in texts)}
+    # The HTML standard keeps control characters, which Python's parser drops.
+    cases["<b>&#1&#127;</b>"] = "\x01\x7f"
+    check(lambda html: markup.find_text(markup.visible_markup(html), Element("b")), cases)
+
+
+def test_a_link_keeps_parameters_that_look_like_legacy_references(check):
+    cases = {'<a href="?a=1&copy=2&notes&amp;b=&eacute &#39"></a>': ["?a=1&copy=2&notes&b=é '"]}
+    link = Element("a")
+    check(lambda html: markup.attribute_of_all(markup.visible_markup(html), link, "href"), cases)
+
+
+def test_elements_of_several_paths_come_once_and_in_page_order(check):
+    page = (
+        '<p class="c">1</p><li class="s c"><p>2<i class="c">3</i></p><li class="s">'
+        '<p class="c"></p></li></li><b class="c">4</b>'
+    )
+    paths = [Element("li", "s"), Element(classes="c")], [Element("p")], [Element(classes="c")]
+
+    def found(html):
+        entries = markup.find_any(html, *paths)
+        return F.transform(entries, lambda it: F.struct(markup.text_of(it.inner), it.path))
+
+    check(found, {page: [("1", 1), ("23", 2), ("23", 1), ("3", 0), ("", 0), ("4", 2)]})
+
+
 def test_any_depth_and_any_entity_read_as_with_an_html_parser(check):
     def nested(depth):
         opened = '<div class="a">A <br><span><input>' + '<div title="x">' * depth
