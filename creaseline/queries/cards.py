@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.operators import innings, players
+from creaseline.operators import credits, innings, players
 from creaseline.operators.relational import union_labelled
 from creaseline.schemas import LEADERBOARDS
 from creaseline.sources.tables import read_table, read_tables
@@ -55,6 +55,16 @@ def bowler_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.bowler_profiles(read_table(spark, data_dir, "bowling_data"))
 
 
+def bowlers_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bowler's overs, runs, wickets and economy per phase, under the scorecard's name."""
+    return credits.bowlers_by_phase(*read_tables(spark, data_dir, "overs", "bowling_data"))
+
+
+def dismissal_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's wickets by kind, catches, stumpings and run-outs, from the dismissal texts."""
+    return credits.dismissal_credits(*read_tables(spark, data_dir, "batting_data", "bowling_data"))
+
+
 def search_players(spark: SparkSession, data_dir: str, player: str = "Tal|wick$") -> DataFrame:
     """The batter and bowler profiles whose player's name matches a regular expression."""
     batting, bowling = read_tables(spark, data_dir, "batting_data", "bowling_data")

@@ -7,6 +7,7 @@ from creaseline.queries.matches_sql import (
     fine_dismissal,
     finite,
     legal_balls,
+    trimmed,
 )
 
 _INNINGS = f"{MATCH}, batting_team"
@@ -109,3 +110,56 @@ SELECT category, player, club, grade, {GRADE_NUMBER} AS grade_num, avg
 FROM boards JOIN movers USING (category, player)
 WHERE NOT isnan(avg) AND grade_num IS NOT NULL
 """
+
+
+def _players(mentions: str, card: str, key: str) -> str:
+    """SQL for the mentions with the `player` that the card gives for their `name`, or null."""
+    return f"""
+    SELECT *, list_filter(names, lambda n: contains(n, ' ') AND n[1] || n[instr(n, ' '):] = name)
+            AS longer,
+        if(list_contains(names, name), name, if(len(longer) = 1, longer[1], NULL)) AS player
+    FROM ({mentions})
+    LEFT JOIN (SELECT {key}, list(DISTINCT {trimmed("listed")}) AS names FROM ({card}) GROUP BY ALL)
+    USING ({key})
+    WHERE grade IS NOT NULL AND name != ''"""
+
+
+_BOWLERS = f"SELECT {MATCH}, innings_seq, bowler_name AS listed FROM bowling_data"
+_EVERYONE = f"{_BOWLERS} UNION ALL SELECT {MATCH}, innings_seq, batsman_name FROM batting_data"
+_BOWLED_OVERS = f"SELECT *, {trimmed('bowler_for_row')} AS name FROM overs"
+
+BOWLERS_BY_PHASE = f"""
+SELECT coalesce(player, name) AS player, grade,
+    if(over_num <= 10, 'powerplay', if(over_num <= 30, 'middle', 'death')) AS phase,
+    count(*) AS n_overs, count(*) - count(player) AS n_unmatched,
+    coalesce(sum(runs), 0)::BIGINT AS runs, coalesce(sum(wickets), 0)::BIGINT AS wickets,
+    avg(runs) AS economy
+FROM ({_players(_BOWLED_OVERS, _BOWLERS, f"{MATCH}, innings_seq")}) GROUP BY ALL
+"""
+
+_CREDITS = f"""
+WITH read AS (
+    SELECT {MATCH}, {trimmed("how_out")} AS text, split_part(text, '(', 1) AS head,
+        if(text ILIKE 'run out (%)%', 'run out', lower(head[:instr(head, ':')])) AS marker,
+        head[instr(head, ':') + 1:] AS rest, instr(replace(rest, 'B', 'b'), ' b:') AS cut,
+        if(cut > 0, rest[:cut], '') AS fielder, if(cut > 0, rest[cut + 3:], '') AS bowler,
+        CASE marker WHEN 'run out' THEN [['run_outs', text[10:instr(text, ')') - 1]]]
+            WHEN 'b:' THEN [['bowled', rest]]
+            WHEN 'lbw:' THEN [['lbw', rest]]
+            WHEN 'c&b:' THEN [['caught', rest], ['catches', rest]]
+            WHEN 'c:' THEN [['caught', bowler], ['catches', fielder]]
+            WHEN 'st:' THEN [['stumped', bowler], ['stumpings', fielder]] END AS credits
+    FROM batting_data)
+SELECT {MATCH}, credit[1] AS kind, {trimmed("credit[2]")} AS name
+FROM (SELECT {MATCH}, unnest(credits) AS credit FROM read)
+"""
+_CREDIT_COUNTS = ", ".join(
+    f"count(*) FILTER (kind = '{kind}') AS {kind}"
+    for kind in ("bowled", "lbw", "caught", "stumped", "catches", "stumpings", "run_outs")
+)
+
+DISMISSAL_CREDITS = f"""
+SELECT coalesce(player, name) AS player, grade,
+    count(*) FILTER (kind IN ('bowled', 'lbw', 'caught', 'stumped')) AS wickets, {_CREDIT_COUNTS}
+FROM ({_players(_CREDITS, _EVERYONE, MATCH)}) GROUP BY ALL
+"""
