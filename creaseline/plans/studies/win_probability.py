@@ -1,7 +1,8 @@
 """The batting side's chance of winning after each over, learnt by gradient-boosted trees.
 
-Many overs leave a match in the same state, so the trees are fitted to the distinct states,
-weighted by how often each occurs. Their number grows far more slowly than the table.
+A tree only asks in which of a measure's bins an over lies. So the overs are grouped by their bins,
+and the trees are fitted to these states, weighted by how often each occurs. That gives the trees
+that all overs would, from a table whose size the bins bound.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import named
+from creaseline.models.binning import quantile_bins
 from creaseline.models.importance import gain_importance
 from creaseline.models.metrics import CHANCE, roc_auc
 from creaseline.models.splits import FOLDS, group_fold, stratify
@@ -28,6 +31,8 @@ from creaseline.sources.warehouse import Warehouse
 SCHEMES = ("stratified", "by_match")
 SAMPLE_MATCHUPS = 3
 
+_BINS = [f"{name}_bin" for name in INPLAY_FEATURES]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -36,6 +41,11 @@ class Boosting:
     trees: int = 100
     depth: int = 6
     step: float = 0.3
+    bins: int = 32
+
+    def binning(self, overs: DataFrame) -> Bucketizer:
+        """The stage that turns an over's measures into its state."""
+        return quantile_bins(overs, INPLAY_FEATURES, self.bins)
 
     def fit(self, states: DataFrame, weight: Column) -> PipelineModel | None:
         """Fit to the states that have some weight; `None` if there are none."""
@@ -46,16 +56,21 @@ class Boosting:
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.step,
+            maxBins=self.bins,
             weightCol="weight",
             seed=SEED,
         )
-        return fit_pipeline(estimator, INPLAY_FEATURES, weighted)
+        return fit_pipeline(estimator, _BINS, weighted)
 
 
 def _score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return predict(model, rows) if model else rows.withColumn("probability", F.lit(CHANCE))
 
 
+def _for_overs(binning: Bucketizer, model: PipelineModel | None) -> PipelineModel | None:
+    return model and PipelineModel([binning, *model.stages])
+
+
 def _assign_folds(inplay: DataFrame) -> DataFrame:
     """The overs with one column per scheme that holds their fold."""
     dealt = stratify(inplay, "win", ["row_id"]).withColumnRenamed("fold", "stratified")
@@ -66,12 +81,14 @@ def _folds(schemes: Sequence[str]) -> list[tuple[str, int]]:
     return [(scheme, fold) for scheme in schemes for fold in range(1, FOLDS + 1)]
 
 
-def _match_states(folded: DataFrame, schemes: Sequence[str]) -> DataFrame:
+def match_states(folded: DataFrame, binning: Bucketizer, schemes: Sequence[str] = ()) -> DataFrame:
     """Each distinct state and outcome, with its overs in all (`n`) and in each fold."""
     in_folds = (F.count_if(F.col(s) == fold).alias(f"{s}_{fold}") for s, fold in _folds(schemes))
-    state = [*INPLAY_FEATURES, "win"]
-    states = stage(folded.groupBy(state).agg(F.count("*").alias("n"), *in_folds))
-    return fix_layout(states.select("*", binary_label("win")), state, states.count())
+    # Without their metadata, MLlib takes the bins as ordered instead of as categories.
+    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in _BINS)
+    by_state = binning.transform(folded).groupBy(*ordered, "win")
+    states = stage(by_state.agg(F.count("*").alias("n"), *in_folds))
+    return fix_layout(states.select("*", binary_label("win")), [*_BINS, "win"], states.count())
 
 
 def _fold_areas(states: DataFrame, schemes: Sequence[str], boosting: Boosting) -> DataFrame:
@@ -95,7 +112,8 @@ def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataF
     size = named(n_rows=F.count("*"), n_wins=F.sum("win"), n_matches=F.count_distinct(*MATCH_KEY))
     members = folded.unpivot([*MATCH_KEY, "win"], list(SCHEMES), "scheme", "fold")
     sizes = members.groupBy("scheme", "fold").agg(*size)
-    areas = _fold_areas(_match_states(folded, SCHEMES), SCHEMES, boosting or Boosting())
+    boosting = boosting or Boosting()
+    areas = _fold_areas(match_states(folded, boosting.binning(folded), SCHEMES), SCHEMES, boosting)
     every_fold = ({"scheme": scheme, "fold": fold} for scheme, fold in _folds(SCHEMES))
     return (
         small_frame(inplay.sparkSession, every_fold, {"scheme": "string", "fold": "int"})
@@ -107,7 +125,9 @@ def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataF
 
 
 def _fit_to_all(inplay: DataFrame, boosting: Boosting | None) -> PipelineModel | None:
-    return (boosting or Boosting()).fit(_match_states(inplay, ()), F.col("n"))
+    boosting = boosting or Boosting()
+    binning = boosting.binning(inplay)
+    return _for_overs(binning, boosting.fit(match_states(inplay, binning), F.col("n")))
 
 
 def feature_importance(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
@@ -134,9 +154,10 @@ def chase_curves(inplay: DataFrame, boosting: Boosting | None = None) -> DataFra
 def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = None) -> DataFrame:
     """The `win_probability` after each over of every chase, from a model of all overs."""
     boosting, overs, schemes = boosting or Boosting(), stage(inplay), ["stratified"]
-    states = _match_states(_assign_folds(overs), schemes)
+    binning = boosting.binning(overs)
+    states = match_states(_assign_folds(overs), binning, schemes)
     model, areas = concurrently(
-        lambda: boosting.fit(states, F.col("n")),
+        lambda: _for_overs(binning, boosting.fit(states, F.col("n"))),
         lambda: _fold_areas(states, schemes, boosting),
     )
 

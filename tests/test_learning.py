@@ -1,15 +1,18 @@
 """Splits, metrics and classifiers on built rows with a planted signal."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from creaseline.models import metrics, splits
+from creaseline.models.binning import quantile_bins
 from creaseline.models.importance import permutation_importance, shuffled_chances
 from creaseline.models.kernel import Embedding, KernelClassifier, fit_machines
 from creaseline.models.training import TrainingSet, predict
-from creaseline.models.tree_nodes import UNLIMITED_DEPTH, TreeNodes
+from creaseline.models.tree_nodes import UNLIMITED_DEPTH, leaf_rules
 from creaseline.models.trees import Trees
 from tests.support import dense
 from tests.support.rows import column
@@ -66,12 +69,12 @@ def test_roc_areas_with_ties_repeats_and_one_class(spark):
 
 
 @pytest.mark.parametrize("trees", [Trees(1), Trees(20)])
-def test_cut_trees_score_like_those_grown_to_that_depth(spark, data, trees):
-    depths = [UNLIMITED_DEPTH, 2, 5, 10]
-    chances = TreeNodes.of(spark, trees.fit(data, depths[0])).win_chances_column(depths)
-    cut = np.array(column(data.rows.withColumn("chances", chances), "chances", "example")).T
-    for depth, chances in zip(depths, cut):
-        grown = predict(trees.fit(data, depth), data.rows)
+def test_a_fold_is_scored_by_trees_grown_to_each_depth_on_the_others(data, trees):
+    depths, others = [10, 2], replace(data, rows=data.rows.where("fold != 3"))
+    scored = trees.out_of_fold(data, depths).where("fold = 3")
+    for depth in depths:
+        grown = predict(trees.fit(others, depth), data.rows.where("fold = 3"))
+        chances = column(scored.where(F.col("setting") == depth), "probability", "example")
         assert chances == pytest.approx(column(grown, "probability", "example"))
 
 
@@ -79,7 +82,7 @@ def test_trees_are_fully_grown_on_many_rows_unless_the_rows_are_bounded(spark):
     noisy = circle(6000, seed=3).assign(win=np.random.default_rng(4).integers(0, 2, 6000))
     data = TrainingSet.of(spark.createDataFrame(noisy), FEATURES, "win", ["id"])
     whole, bounded = (
-        column(trees.first_chunk(data, UNLIMITED_DEPTH).leaf_rules(data.rows), "n_rows")
+        column(leaf_rules(trees.first_chunk(data, UNLIMITED_DEPTH), data.rows), "n_rows")
         for trees in (Trees(1), Trees(1, max_train_rows=100))
     )
     assert whole.count(1) > 300
@@ -89,23 +92,37 @@ def test_trees_are_fully_grown_on_many_rows_unless_the_rows_are_bounded(spark):
 def test_the_votes_of_chunks_add_up_to_the_whole_forest(data):
     chunks = []
 
-    def ask(nodes):
-        chunks.append(nodes)
-        return data.rows.select("example", nodes.win_chances_column([4])[0].alias("probability"))
+    def ask(model):
+        scored = predict(model, data.rows).select("example", "probability")
+        chunks.append((model.stages[-1].getNumTrees, column(scored, "probability", "example")))
+        return scored
 
     votes = column(Trees(7, per_chunk=3).vote(data, 4, ask), "probability", "example")
-    points = data.rows.orderBy("example").select(FEATURES).toPandas().to_numpy()
-    assert sorted(len(chunk.roots) for chunk in chunks) == [1, 3, 3]
-    assert len({chunk.threshold.tobytes() for chunk in chunks}) == 3
-    assert votes == pytest.approx(sum(len(it.roots) * it.win_chances(points) for it in chunks) / 7)
+    sizes, chances = zip(*chunks)
+    assert sorted(sizes) == [1, 3, 3] and len(set(map(tuple, chances))) == 3
+    assert votes == pytest.approx(np.average(chances, axis=0, weights=sizes))
+
+
+def test_a_shuffle_permutes_one_feature_and_leaves_the_others(data):
+    stump = Trees(1).fit(data, 1)
+    asked = 1 + int(stump.stages[-1].featureImportances.toArray().argmax())
+    plain = column(predict(stump, data.rows), "probability", "example")
+    chances = shuffled_chances(stump, data, repeats=2).orderBy("example").toPandas()
+    variants = chances.groupby(["variant", "repeat"]).probability.agg(list)
+    assert len(variants) == 1 + 2 * len(FEATURES)
+    for (variant, _), own in variants.items():
+        assert sorted(own) == sorted(plain) and (own == plain) == (variant != asked)
 
 
-def test_swapping_a_feature_equals_scoring_the_changed_rows(spark, data):
-    nodes = TreeNodes.of(spark, Trees(9).fit(data, 12))
-    points, donors = (circle(200, seed)[FEATURES].to_numpy() for seed in (7, 8))
-    variants = [points, *(np.where(swap, donors, points) for swap in np.eye(4, dtype=bool))]
-    expected = np.column_stack([nodes.win_chances(variant) for variant in variants])
-    assert nodes.swapped_win_chances(points, donors) == pytest.approx(expected)
+def test_bins_hold_like_shares_and_bound_the_states(spark):
+    measures = "sqrt(id) - 9 spread", "if(id % 2 = 0, 0, id) half_zero", "id % 3 few", "7 flat"
+    rows = spark.range(200_000).selectExpr(*measures)
+    binning = quantile_bins(rows, rows.columns, 8)
+    again = quantile_bins(rows.repartition(3), rows.columns, 8)
+    assert binning.getSplitsArray() == again.getSplitsArray()
+    states = binning.transform(rows).groupBy(binning.getOutputCols()).count().toPandas()
+    assert states.drop(columns="count").nunique().tolist() == [8, 7, 3, 1] and len(states) < 100
+    assert states.groupby("spread_bin")["count"].sum().between(23_000, 27_000).all()
 
 
 def test_a_forest_finds_the_signal_and_repeats_exactly(rows, data):
@@ -119,11 +136,11 @@ def test_a_forest_finds_the_signal_and_repeats_exactly(rows, data):
     assert min(east, north) > 0.15 and noise < 0.06 and flat == 0
 
 
-def test_a_tree_of_one_class_is_a_lone_leaf(spark, rows):
+def test_a_tree_of_one_class_is_a_lone_leaf(rows):
     losers = TrainingSet.of(rows.where("win = 0"), FEATURES, "win", ["id"])
     tuned = Trees(1).tune(losers, [2, 3])
     assert tuned.depth == 2
-    rules = TreeNodes.of(spark, tuned.model).leaf_rules(losers.rows)
+    rules = leaf_rules(tuned.model, losers.rows)
     assert rules.collect() == [(0, "TRUE", losers.n_rows, 0)]
 
 
