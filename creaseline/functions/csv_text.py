@@ -1,4 +1,4 @@
-"""Splitting CSV text into lines and fields. No record may span lines."""
+"""Splitting CSV text into lines and fields."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def count_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.array_size(_raw_fields(line))).otherwise(commas + 1)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether the line leaves a quoted field open. Only a field's first character opens one."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(starts_in_quotes)
+
+
 def header_fields(content: Column) -> Column:
     """The fields of a file's first line, without a byte order mark."""
     first_line = F.substring_index(content, "\n", 1)
