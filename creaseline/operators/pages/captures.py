@@ -23,17 +23,29 @@ def newest(captures: DataFrame, *keys: str) -> DataFrame:
     return first_per_group(captures, keys, *map(F.desc, RECENCY))
 
 
-def parse_newest(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:
-    """Each page's newest capture that has HTML, with the parsed `entries` in place of that."""
-    captured = pages.where(F.col("kind").isin(kinds) & F.col("html").isNotNull())
-    # Markup compresses so well that Spark, going by bytes, would leave the parsing to few tasks.
+def for_parsing(pages: DataFrame) -> DataFrame:
+    """Deal the pages to all cores. They compress so well that their bytes would fill few tasks."""
     spark = pages.sparkSession
     wanted = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
-    current = newest(captured, "url", "kind").repartition(max(map(int, wanted)), "snapshot_id")
-    parsed = with_costly_column(current, "entries", entries)
+    return pages.repartition(max(map(int, wanted)), "snapshot_id")
+
+
+def with_html(pages: DataFrame, *kinds: str) -> DataFrame:
+    """The captures of these kinds that have HTML."""
+    return pages.where(F.col("kind").isin(*kinds) & F.col("html").isNotNull())
+
+
+def parse_each(captures: DataFrame, entries: Column) -> DataFrame:
+    """The captures, which may be a stream, with the parsed `entries` in place of their HTML."""
+    parsed = with_costly_column(for_parsing(captures), "entries", entries)
     return parsed.select("url", "kind", "grade", *RECENCY, "entries")
 
 
+def parse_newest(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:
+    """`parse_each` for each page's newest capture that has HTML."""
+    return parse_each(newest(with_html(pages, *kinds), "url", "kind"), entries)
+
+
 def numbered_rows(pages: DataFrame, entries: str, number: str) -> DataFrame:
     """One row per struct in the list column `entries`, with its fields and its place from 1."""
     others = [name for name in pages.columns if name != entries]

@@ -28,10 +28,14 @@ def _section_cards(section: Column) -> Column:
     return let(number_after("Round", find_text(section, *site.SECTION_HEADING)), cards)
 
 
+def listing_entries() -> Column:
+    """The match cards on a captured fixtures page."""
+    return F.flatten(F.transform(find_all(page_markup(), site.SECTION), _section_cards))
+
+
 def parse_listings(pages: DataFrame) -> DataFrame:
     """The newest capture of each fixtures page, with its match cards as `entries`."""
-    cards = F.flatten(F.transform(find_all(page_markup(), site.SECTION), _section_cards))
-    return parse_newest(pages, ["fixtures"], cards)
+    return parse_newest(pages, ["fixtures"], listing_entries())
 
 
 def listed_cards(listings: DataFrame) -> DataFrame:

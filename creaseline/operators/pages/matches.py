@@ -3,6 +3,8 @@
 A match page lists every innings as a toggle, but holds overs or cards for the selected one only.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "usable").withColumnRenamed("url", "match_url")
 
 
-def _describe_innings(captures: DataFrame) -> DataFrame:
+def describe_innings(captures: DataFrame) -> DataFrame:
     """Replace `toggles` by the label, score, matchup and opposition of toggle `innings_seq`."""
     toggle = F.get("toggles", F.col("innings_seq") - 1)
     first, second = (F.get("toggles", at)["label"] for at in (0, 1))
@@ -92,17 +94,26 @@ def _describe_innings(captures: DataFrame) -> DataFrame:
 def listed_innings(captures: DataFrame) -> DataFrame:
     """One row per toggle of each usable capture, numbered by `innings_seq`."""
     numbers = F.explode(F.sequence(F.lit(1), F.size("toggles")))
-    return _describe_innings(captures.withColumn("innings_seq", numbers))
+    return describe_innings(captures.withColumn("innings_seq", numbers))
 
 
 def shown_innings(captures: DataFrame) -> DataFrame:
     """The innings that each usable capture has selected, if that is one of its toggles."""
-    return _describe_innings(captures.where(F.col("innings_seq").between(1, F.size("toggles"))))
+    return describe_innings(captures.where(F.col("innings_seq").between(1, F.size("toggles"))))
+
 
+def newest_bodies(
+    pages: DataFrame, heads: DataFrame, read_body: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """For each innings of each match, `read_body` of the newest usable capture that shows it.
 
-def newest_shown_innings(captures: DataFrame) -> DataFrame:
-    """For each innings of each match, the newest usable capture that shows it."""
-    return newest(shown_innings(captures), "match_url", "innings_seq")
+    The choice is made on the stored `heads`, so no other capture's body is parsed, and the pages
+    stay where they are as long as the chosen heads are few enough for Spark to broadcast.
+    """
+    chosen = newest(shown_innings(usable(heads)), "match_url", "innings_seq")
+    captures = pages.select("snapshot_id", "html").join(chosen, "snapshot_id")
+    bodies = read_body(with_costly_column(captures, "markup", page_markup()).drop("html"))
+    return newest(bodies, "snapshot_id")
 
 
 def newest_listed_innings(captures: DataFrame) -> DataFrame:

@@ -56,13 +56,12 @@ def extract_leaderboards(pages: DataFrame) -> DataFrame:
     return rows.select("url", category, "row_seq", *LEADERBOARD_COLUMNS)
 
 
-def parse_ladders(pages: DataFrame) -> DataFrame:
-    """The newest capture of each ladder page, with its teams as `entries`."""
+def ladder_entries() -> Column:
+    """The teams on a captured ladder page."""
     parts = [site.LADDER_INDEX, site.LADDER_NAME]
-    entries = _table_entries(
+    return _table_entries(
         site.LADDER_ROW, site.LADDER_TEAM_CELL, parts, site.LADDER_CELL, TABLES["ladder"]
     )
-    return parse_newest(pages, ["ladder"], entries)
 
 
 def ladder_rows(ladders: DataFrame) -> DataFrame:
@@ -73,4 +72,4 @@ def ladder_rows(ladders: DataFrame) -> DataFrame:
 
 def extract_ladder(pages: DataFrame) -> DataFrame:
     """Every team row of the newest ladder pages, in page order."""
-    return ladder_rows(parse_ladders(pages)).drop("snapshot_id")
+    return ladder_rows(parse_newest(pages, ["ladder"], ladder_entries())).drop("snapshot_id")

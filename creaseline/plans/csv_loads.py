@@ -9,11 +9,12 @@ from creaseline.functions.basic import named
 from creaseline.functions.cricket import base_team
 from creaseline.operators.deliveries import delivery_metrics
 from creaseline.operators.match_features import team_match_features
-from creaseline.operators.relational import attach, lookup, union_labelled
-from creaseline.runtime import concurrently, each_concurrently, materialize
+from creaseline.operators.relational import attach, union_labelled
+from creaseline.runtime import concurrently, each_concurrently, stage
 from creaseline.schemas import LEADERBOARDS, MATCH_TABLES
 from creaseline.sources import csv_files as csv
 from creaseline.sources.csv_folders import receive_files, received_files
+from creaseline.sources.runs import Ledger, run_partition
 from creaseline.sources.warehouse import Warehouse, matching_paths
 
 LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -65,13 +66,13 @@ def load(csv_files: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
 def _append_once(
     files: DataFrame, to_rows: Callable[[DataFrame], DataFrame], home: Warehouse, name: str
 ) -> DataFrame:
-    """Append the rows of those files of which the table holds none, and return the whole table."""
-    stored = home.table(name, {"file_id": "bigint"}).read()
-    known = lookup(files.select("file_id").distinct())(stored).distinct()
-    rows = materialize(to_rows(attach(files, known, ["file_id"], "anti")))
-    table = home.table(name, dict(rows.dtypes))
-    if not rows.isEmpty():
-        table.append(rows)
+    """Append the rows of the files that the table's ledger lacks, and return the whole table."""
+    ledger = Ledger(home.within("ledgers").table(name, {"file_id": "bigint", "run_no": "int"}))
+    rows = stage(to_rows(attach(files, ledger.table.read(), ["file_id"], "anti")))
+    table, run_no = home.table(name, dict(rows.dtypes)), ledger.next_run()
+    if not rows.isEmpty() or run_partition(run_no) in table.partitions():
+        table.put(run_partition(run_no), rows)
+        ledger.record(run_no, rows.select("file_id").distinct())
     return table.read()
 
 
@@ -110,7 +111,7 @@ def ingest_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     if not due.isEmpty():
         root = "".join(f"{path}/" for path in matching_paths(warehouse.spark, folder))
         renamed = {"tab": "table_name", "file_id": "delivery_id"}
-        described = csv.inspect_files(due).withColumnsRenamed(renamed)
+        described = csv.inspect_files(due.where("lines_skipped = 0")).withColumnsRenamed(renamed)
         recorded.append(described.withColumn("path", F.replace("path", F.lit(root))))
     totals = totals.select(F.col("file_id").alias("delivery_id"), "n_rows", "runs")
     listed = recorded.read().join(totals, "delivery_id", "left")

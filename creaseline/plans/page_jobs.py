@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,26 @@ from pyspark.sql import functions as F
 from creaseline.functions.basic import whole
 from creaseline.operators.pages import commentary, matches, scorecards
 from creaseline.operators.pages.fixtures import attach_round
-from creaseline.schemas import TABLES, Columns
-from creaseline.sources.warehouse import Table, Warehouse
+from creaseline.runtime import stage
+from creaseline.schemas import TABLES
+from creaseline.sources.runs import MatchLedger, MatchRows
+from creaseline.sources.warehouse import Warehouse
 
 # `row_id` is the capture's id followed by this many bits for the row's place on the page.
 _PLACE_BITS = 20
 
 
+class ParsedPages(NamedTuple):
+    """The `heads` of all of a job's captures, and the `bodies` of those that count."""
+
+    heads: DataFrame
+    bodies: DataFrame
+
+    def stored(self) -> "ParsedPages":
+        """The same with the bodies parsed now, for several readers."""
+        return self._replace(bodies=stage(self.bodies))
+
+
 @dataclass(frozen=True)
 class MatchTable:
     """How one of the four match tables comes out of parsed pages.
@@ -25,30 +39,25 @@ class MatchTable:
     """
 
     name: str
-    pick_innings: Callable[[DataFrame], DataFrame]
+    pick_innings: Callable[[ParsedPages], DataFrame]
     to_rows: Callable[[DataFrame], DataFrame]
     place: str
     counted_as: str
     summed: tuple[str, str] | None = None
 
-    def extract(self, parsed: DataFrame, fixtures: DataFrame | None = None) -> DataFrame:
+    def extract(self, parsed: ParsedPages, fixtures: DataFrame | None = None) -> DataFrame:
         """The rows in the newest usable captures; with fixtures, of listed matches and by round."""
-        innings = self.pick_innings(matches.usable(parsed))
+        innings = self.pick_innings(parsed)
         return self.to_rows(innings if fixtures is None else attach_round(innings, fixtures))
 
-    @property
-    def columns(self) -> Columns:
-        """The standard columns, and the url that each row came from."""
-        return {**TABLES[self.name], "match_url": "string"}
-
-    def stored_in(self, warehouse: Warehouse) -> Table:
+    def stored_in(self, warehouse: Warehouse) -> MatchRows:
         """The warehouse's table of this name."""
-        return warehouse.table(self.name, self.columns)
+        return MatchRows(warehouse, self.name)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The stored columns, with a `row_id` that rises with arrival and repeats in every run."""
         row_id = F.shiftleft("snapshot_id", _PLACE_BITS) + F.col(self.place)
-        return rows.withColumn("row_id", row_id).select(*self.columns)
+        return rows.withColumn("row_id", row_id).select(*TABLES[self.name], "match_url")
 
     def control_totals(self) -> dict[str, Column]:
         """The aggregates by which a run reports what it took for this table."""
@@ -64,20 +73,30 @@ class PageJob:
     """An ingest job. Its name is both its name in the ledger and the kind of page it reads."""
 
     name: str
-    parse: Callable[[DataFrame], DataFrame]
-    tables: tuple[MatchTable, ...]
+    read_body: Callable[[DataFrame], DataFrame]
+    tables: tuple[MatchTable, ...] = ()
+
+    def parse(self, pages: DataFrame) -> ParsedPages:
+        """Judge each of the job's captures by its head, and choose the bodies to read."""
+        own = pages.where(F.col("kind") == self.name)
+        heads = stage(matches.parse_match_pages(own, self.name).drop("markup"))
+        return ParsedPages(heads, matches.newest_bodies(own, heads, self.read_body))
+
+    def ledger(self, warehouse: Warehouse) -> MatchLedger:
+        """The job's own ledger."""
+        return MatchLedger.of(warehouse, self.name)
 
 
 SCORES = MatchTable(
     "scores",
-    matches.newest_listed_innings,
+    lambda parsed: matches.newest_listed_innings(matches.usable(parsed.heads)),
     matches.score_rows,
     place="innings_seq",
     counted_as="score_rows",
 )
 OVERS = MatchTable(
     "overs",
-    matches.newest_shown_innings,
+    lambda parsed: parsed.bodies,
     commentary.over_rows,
     place="block_seq",
     counted_as="over_rows",
@@ -85,7 +104,7 @@ OVERS = MatchTable(
 )
 BATTING = MatchTable(
     "batting_data",
-    matches.newest_shown_innings,
+    lambda parsed: parsed.bodies,
     scorecards.batting_rows,
     place="row_seq",
     counted_as="batting_rows",
@@ -93,24 +112,19 @@ BATTING = MatchTable(
 )
 BOWLING = MatchTable(
     "bowling_data",
-    matches.newest_shown_innings,
+    lambda parsed: parsed.bodies,
     scorecards.bowling_rows,
     place="row_seq",
     counted_as="bowling_rows",
     summed=("wickets", "bowling_wickets"),
 )
 
-OVERS_JOB = PageJob(matches.BALL_BY_BALL, commentary.parse_commentary, (SCORES, OVERS))
-SCORECARD_JOB = PageJob(matches.SCORECARD, scorecards.parse_scorecards, (BATTING, BOWLING))
+OVERS_JOB = PageJob(matches.BALL_BY_BALL, commentary.read_overs, (SCORES, OVERS))
+SCORECARD_JOB = PageJob(matches.SCORECARD, scorecards.read_cards, (BATTING, BOWLING))
 JOBS = {job.name: job for job in (OVERS_JOB, SCORECARD_JOB)}
 
 
-def ledger_table(warehouse: Warehouse) -> Table:
-    """The warehouse's ledger, which is empty until a job records a match."""
-    return warehouse.table("match_ledger", TABLES["match_ledger"])
-
-
-def read_ledger(warehouse: Warehouse, prior: DataFrame | None = None) -> DataFrame:
-    """The warehouse's ledger together with one that was kept before the warehouse existed."""
-    ledger = ledger_table(warehouse).read()
-    return ledger if prior is None else ledger.unionByName(prior.select(ledger.columns))
+def extract_commentary(pages: DataFrame) -> DataFrame:
+    """Every summary and message under the overs of completed matches, as a browser shows it."""
+    parsed = PageJob(matches.BALL_BY_BALL, commentary.read_commentary).parse(pages)
+    return commentary.commentary_rows(parsed.bodies)

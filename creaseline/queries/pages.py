@@ -1,5 +1,7 @@
 """Reports on captured pages: extraction, the ledger and the ingest jobs."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators import ledger as ledgers
@@ -10,6 +12,9 @@ from creaseline.schemas import csv_columns
 from creaseline.sources.tables import read_table
 from creaseline.sources.warehouse import Warehouse
 
+# The two moments at which the season's store is brought up to date before the season ends.
+SEASON_CUTOFFS = (datetime(2024, 11, 15, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_snapshots")
@@ -78,6 +83,11 @@ def attribute_over_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every over summary and message of completed matches, with its text as a browser shows it."""
+    return page_jobs.extract_commentary(_pages(spark, data_dir))
+
+
 def extract_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per batter and innings, from the scorecards of completed matches."""
     rows = page_jobs.BATTING.extract(SCORECARD_JOB.parse(_pages(spark, data_dir)))
@@ -106,6 +116,12 @@ def ingest_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(SCORECARD_JOB, spark, data_dir)
 
 
+def ingest_season_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers and each match's stored rows, after both jobs ran through the season at once."""
+    pages, ledger = _pages(spark, data_dir), _ledger(spark, data_dir)
+    return ingest.ingest_side_by_side(pages, Warehouse.scratch(spark), ledger, SEASON_CUTOFFS)
+
+
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches and rows each outcome of a ball-by-ball run accounts for."""
     return ingest.run_summary(_ingest(OVERS_JOB, spark, data_dir))

@@ -30,12 +30,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive skew handling. Master and memory come from `spark-submit`."""
+    """A session with skew handling and stream state on disk. `spark-submit` sets its size."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("creaseline").config(map=options).getOrCreate()
 

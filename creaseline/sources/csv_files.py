@@ -2,6 +2,9 @@
 
 Headers differ from file to file, so fields are found by name. Every line of an accepted file is
 accounted for as a `record`, a `blank`, a `header_repeat` or `bad`.
+
+A long file may take several rows. Each further one repeats the header above the next lines, and
+says in `lines_skipped` how many of the file's lines lie between the two.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,8 +87,18 @@ def file_lines(csv_files: DataFrame) -> DataFrame:
         .when(count_fields(line) == F.size(header), "record")
         .otherwise("bad")
     )
-    listed = inspect_files(csv_files).select("*", F.posexplode_outer(lines).alias("place", "line"))
-    return with_costly_column(listed, "verdict", verdict).withColumn("line_no", F.col("place") + 1)
+    listed = (
+        inspect_files(_as_parts(csv_files))
+        .select("*", F.posexplode_outer(lines).alias("place", "line"))
+        .where("lines_skipped = 0 or place > 0")
+        .withColumn("line_no", F.col("lines_skipped") + F.col("place") + 1)
+    )
+    return with_costly_column(listed, "verdict", verdict)
+
+
+def _as_parts(csv_files: DataFrame) -> DataFrame:
+    skipped = F.col("lines_skipped") if "lines_skipped" in csv_files.columns else F.lit(None)
+    return csv_files.withColumn("lines_skipped", F.coalesce(skipped, F.lit(0)))
 
 
 def validate_files(csv_files: DataFrame) -> DataFrame:
@@ -119,7 +132,8 @@ def quarantined(csv_files: DataFrame) -> DataFrame:
 
 def _named_lines(csv_files: DataFrame, tab: str) -> DataFrame:
     """The lines of one tab's distinct accepted files, with the tab's columns as text."""
-    files = csv_files.where(F.col("tab") == tab).dropDuplicates(["file_id"])
+    parts = _as_parts(csv_files).where(F.col("tab") == tab)
+    files = parts.dropDuplicates(["file_id", "lines_skipped"])
     texts = {
         name: F.get("fields", F.get("places", at) - 1) for at, name in enumerate(csv_columns(tab))
     }

@@ -5,17 +5,28 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.runtime import small_frame
+from creaseline.functions.basic import named
+from creaseline.operators.relational import attach
+from creaseline.runtime import small_frame, stage
 from creaseline.schemas import TABLES
+from creaseline.sources.text_lines import joined_lines, read_lines
 from creaseline.sources.warehouse import Table, Warehouse, matching_paths
 
+PART_LINES = 10_000
+
 _LISTED = {"file_id": "bigint", "path": "string", "file_name": "string", "tab": "string"}
-_RECEIVED = {**TABLES["csv_files"], "path": "string", "digest": "string", "run_no": "int"}
+RECEIVED = {
+    **TABLES["csv_files"],
+    "lines_skipped": "int",
+    "path": "string",
+    "digest": "string",
+    "run_no": "int",
+}
 
 
 def received_files(warehouse: Warehouse) -> Table:
     """The warehouse's `csv_files`, with each file's `path`, `digest` and the run that found it."""
-    return warehouse.table("csv_files", _RECEIVED)
+    return warehouse.table("csv_files", RECEIVED)
 
 
 def receive_files(
@@ -26,6 +37,7 @@ def receive_files(
     A file is a delivery if its path is new or its content differs from that path's last delivery.
     Its `file_id` is above all earlier ones, and within a run rises with the modification time.
     Without `tab`, a file's name says which table it holds, as in `overs.csv`.
+    Files may have any size: they are read in splits and stored in rows of `PART_LINES` lines.
     """
     spark, received = warehouse.spark, received_files(warehouse)
     runs, earlier = warehouse.table("csv_runs", {"run_no": "int"}), received.read()
@@ -40,16 +52,36 @@ def receive_files(
     if not listed:
         return earlier.limit(0)
 
-    # Spark's readers leave out empty files, which count as deliveries too.
-    contents = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    lines = read_lines(spark, pattern)
     last = earlier.groupBy("path").agg(F.max_by("digest", "file_id").alias("last_digest"))
-    content = F.coalesce(F.col("content").cast("string"), F.lit(""))
+    headers = lines.where("line_no = 1").select("path", F.col("line").alias("header"))
+    # Empty files have no lines, but count as deliveries too.
+    deliveries = stage(
+        small_frame(spark, listed, _LISTED)
+        .join(_digests(lines), "path", "left")
+        .fillna("", "digest")
+        .join(last, "path", "left")
+        .where("not digest <=> last_digest")
+        .join(headers, "path", "left")
+    )
+    part = F.coalesce("part", F.lit(0))
+    content = F.concat_ws("\n", F.when(part > 0, F.col("header")), "text", F.lit(""))
     described = {
         "content": content,
-        "digest": F.sha2(content, 256),
+        "lines_skipped": F.greatest(part * PART_LINES - 1, F.lit(0)).cast("int"),
         "layout": F.lit(layout).cast("string"),
         "run_no": F.lit(run_no),
     }
-    files = small_frame(spark, listed, _LISTED).join(last, "path", "left")
-    files = files.join(contents, "path", "left").withColumns(described)
-    return received.append(files.where(~F.col("digest").eqNullSafe(F.col("last_digest"))))
+    parts = (
+        attach(lines, deliveries.select("path"), ["path"], "semi")
+        .groupBy("path", F.floor((F.col("line_no") - 1) / PART_LINES).alias("part"))
+        .agg(joined_lines().alias("text"))
+    )
+    filled, empty = attach(parts, deliveries, ["path"]), deliveries.where(F.isnull("header"))
+    return received.append(filled.unionByName(empty, True).withColumns(described))
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    """Each file's size and 128 bits combined from its numbered lines, wherever the splits fall."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line")) for half in (0, 1))
+    return lines.groupBy("path").agg(*named(digest=F.concat_ws(":", F.max("file_size"), *halves)))

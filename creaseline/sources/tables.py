@@ -1,41 +1,36 @@
 """Reading the standard tables under explicit schemas."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.functions.csv_text import header_fields, split_fields
-from creaseline.functions.text import to_type
-from creaseline.operators.relational import attach
-from creaseline.runtime import each_concurrently, small_frame, spread
-from creaseline.schemas import (
-    BALL_ALIASES,
-    BATTING_LABELS,
-    MATCH_KEY,
-    TABLES,
-    MissingColumnsError,
-    csv_columns,
-    ddl,
-)
+from creaseline.runtime import each_concurrently, spread
+from creaseline.schemas import MATCH_TABLES, TABLES, MissingColumnsError, ddl
+from creaseline.sources.csv_folders import RECEIVED
+from creaseline.sources.csv_tables import read_csv_table
+from creaseline.sources.runs import MatchRows, read_ledger
 from creaseline.sources.warehouse import Warehouse, matching_paths
 
 # Tables with a whole document to parse in each row.
 _DOCUMENT_TABLES = ("page_snapshots", "csv_files")
 
-# The bits of `monotonically_increasing_id` that count the rows of one file split.
-_ROW_IN_SPLIT = (1 << 33) - 1
-
 
 def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """A standard table, stored in the folder as `name.parquet`, `name.csv` or a warehouse table."""
-    path = f"{folder}/{name}"
+    """A standard table, stored in the folder as `name.parquet`, `name.csv` or a warehouse table.
+
+    The first two may each be one file or a folder of parts.
+    """
+    path, warehouse = f"{folder}/{name}", Warehouse(spark, folder)
     if matching_paths(spark, f"{path}.parquet"):
         return read_parquet_table(spark, f"{path}.parquet", name)
     if matching_paths(spark, f"{path}.csv"):
         return read_csv_table(spark, f"{path}.csv", name)
-    stored = Warehouse(spark, folder).table(name, TABLES[name])
-    if missing_ok or stored.folders():
-        return stored.read()
-    raise FileNotFoundError(f"No {name}.parquet, {name}.csv or warehouse table {name} in {folder}")
+    if name == "match_ledger":
+        return read_ledger(warehouse)
+    stored = warehouse.table(name, RECEIVED if name == "csv_files" else TABLES[name])
+    if not (missing_ok or stored.folders()):
+        raise FileNotFoundError(f"No {name}.parquet, {name}.csv or table {name} in {folder}")
+    if name in MATCH_TABLES:
+        return MatchRows(warehouse, name).read().select(*TABLES[name])
+    return stored.read()
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -55,51 +50,3 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise MissingColumnsError(path, missing)
     rows = spark.read.schema(ddl(TABLES[name])).parquet(path)
     return spread(rows) if name in _DOCUMENT_TABLES else rows
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One headed CSV file of any size as a typed table, read in parallel splits.
-
-    Blank lines and repeated headers are skipped and non-numbers become null. A malformed line
-    fails the read; `creaseline.plans.csv_loads` quarantines such lines instead. `row_id` rises
-    with the line's place in the file, and `ball_seq` falls, as ball files list the newest first.
-    `innings_seq` numbers a match's batting labels in the order in which they first appear.
-    A ball file may use aliases and lack columns; `conform_balls` says which it cannot do without.
-    """
-    lines = spark.read.text(path)
-    first = lines.select(header_fields(F.col("value"))).first()
-    if first is None:
-        return small_frame(spark, [], TABLES[name])
-    header = first[0] or []
-    places = {column: header.index(column) for column in header}
-    if name == "balls":
-        places = {c: places[alias] for c, alias in BALL_ALIASES.items() if alias in places} | places
-    missing = [column for column in csv_columns(name) if column not in places]
-    if missing and name != "balls":
-        raise MissingColumnsError(path, missing)
-
-    in_split = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_SPLIT)
-    place = F.col("_metadata.file_block_start") + in_split
-    fields = split_fields(F.col("value"))
-    checked = F.when(F.size(fields) == len(header), fields).otherwise(
-        F.raise_error(F.concat(F.lit(f"Malformed line in {path}: "), "value"))
-    )
-    records = (
-        lines.select("value", place.alias("place"))
-        .where((F.col("place") > 0) & (F.col("value") != ""))
-        .select("place", checked.alias("fields"))
-        .where(F.col("fields") != F.lit(header))
-    )
-    values = {"row_id": F.col("place"), "ball_seq": -F.col("place")}
-    for column in csv_columns(name).keys() & places.keys():
-        values[column] = to_type(F.col("fields")[places[column]], TABLES[name][column])
-    rows = records.select(
-        *(values.get(c, F.lit(None).cast(kind)).alias(c) for c, kind in TABLES[name].items())
-    ).drop(*missing)
-    return _with_innings_seq(rows, BATTING_LABELS[name]) if name in BATTING_LABELS else rows
-
-
-def _with_innings_seq(rows: DataFrame, label: str) -> DataFrame:
-    in_turn = F.row_number().over(Window.partitionBy(*MATCH_KEY).orderBy(F.min("row_id")))
-    innings = rows.groupBy(*MATCH_KEY, label).agg(in_turn.alias("innings_seq"))
-    return attach(rows.drop("innings_seq"), innings, [*MATCH_KEY, label]).select(rows.columns)

@@ -1,23 +1,19 @@
 """Output tables that a stopped job cannot damage.
 
-A table is a folder of numbered writes, such as `00000007-append-3fa9c2d1`. A write counts once
-Spark has put its `_SUCCESS` marker there. An `append` write adds to the earlier ones, a `replace`
-write takes the place of them all, and a write such as `since4` that of those from number 4 on.
-Nothing is renamed, overwritten or deleted, so this is as safe on object stores as on HDFS, and a
-job may replace a table with rows that it is still reading from it. Jobs may append to one table
-side by side, but a job that replaces it must be its only writer.
+A table is a folder of numbered writes, such as `00000007-append-3fa9c2d1`, each a plain Spark
+output that counts once it has its `_SUCCESS` marker. A write adds to the table or replaces it, and
+one that names a partition takes the place of that partition's earlier write. Nothing is renamed or
+deleted, so a job may replace a table with rows that it is still reading from it. A table has one
+writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creaseline.operators.relational import lookup
 from creaseline.runtime import each_concurrently, scratch_folder, small_frame
 from creaseline.schemas import Columns, csv_columns, ddl
 
@@ -35,9 +31,6 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# How many writes of like age may pile up before `Table.compact` merges them.
-COMPACT_AFTER = 8
-
 
 def matching_paths(spark: SparkSession, pattern: str, oldest_first: bool = False) -> list[str]:
     """The paths that match a glob, on whichever file system the pattern names."""
@@ -52,16 +45,9 @@ class Write(NamedTuple):
 
     number: int
     mode: str
-    tag: str
+    partition: str
     folder: str
 
-    @property
-    def start(self) -> int:
-        """The lowest number among this write and those whose place it takes."""
-        if self.mode.startswith("since"):
-            return int(self.mode.removeprefix("since"))
-        return 0 if self.mode == "replace" else self.number
-
 
 @dataclass(frozen=True)
 class Table:
@@ -72,98 +58,55 @@ class Table:
     columns: Columns | None = None
     file_format: str = "parquet"
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table's rows as of now, optionally without those written under one tag.
-
-        Later writes do not change the returned DataFrame.
-        """
-        if folders := self.folders(without):
+    def read(self) -> DataFrame:
+        """The table's rows as of now. Later writes do not change the returned DataFrame."""
+        if folders := self.folders():
             return self._load(folders)
         if self.columns is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return small_frame(self.spark, [], self.columns)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows, all or none, and return them as stored.
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, all or none, and return them as stored."""
+        return self._write(rows, "append", "")
 
-        A tag is written once: repeating it stores nothing and returns the first delivery's rows.
-        """
-        return self._write(rows, "append", tag)
+    def put(self, partition: str, rows: DataFrame) -> DataFrame:
+        """Make these the rows of one named partition, and return them as stored."""
+        return self._write(rows, "append", partition)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition: str = "") -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
-        return self._write(rows, "replace", tag)
-
-    def revise(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put these rows in the place of those that match a row of `keys`, all at once.
-
-        Writes that are older than the first such row are left as they are.
-        """
-        writes, oldest_file = self._current(), None
-        if writes:
-            outdated = lookup(keys)(self.read().select(*keys.columns, "_metadata.file_path"))
-            oldest_file = outdated.agg(F.min("file_path")).first()[0]
-        if oldest_file is None:
-            self.append(rows)
-            return
-        number = int(oldest_file.split("/")[-2].partition("-")[0])
-        start = min(write.start for write in writes if write.number >= number)
-        self._rewrite(writes, start, lambda old: rows.unionByName(_without(old, keys)))
-
-    def compact(
-        self, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows, sparing: str | None = None
-    ) -> None:
-        """Merge the newest writes once enough of like age have piled up, passing them to `tidy`.
-
-        The folders to read, and the times that a row is rewritten, grow with the logarithm of the
-        number of writes. Nothing happens while the tag `sparing` is among the writes.
-        """
-        writes = self._current()
-        spans = [write.number - write.start + 1 for write in writes[-COMPACT_AFTER:]]
-        is_due = len(spans) == COMPACT_AFTER and spans[0] <= sum(spans[1:])
-        if is_due and all(write.tag != sparing for write in writes):
-            self._rewrite(writes, writes[-COMPACT_AFTER].start, tidy)
-            self.compact(tidy)
-
-    def folders(self, without: str | None = None) -> list[str]:
+        return self._write(rows, "replace", partition)
+
+    def partitions(self) -> list[str]:
+        """The names of the table's partitions."""
+        return [write.partition for write in self._current() if write.partition]
+
+    def folders(self) -> list[str]:
         """The folders that hold the current rows. Other completed ones may be expired."""
-        return [write.folder for write in self._current() if write.tag != without]
+        return [write.folder for write in self._current()]
 
     def _current(self) -> list[Write]:
-        current = []
-        for write in self._writes():
-            current = [old for old in current if not write.start <= old.number < write.number]
-            current.append(write)
-        return current
-
-    def _rewrite(
-        self, writes: list[Write], start: int, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        old = self._load([write.folder for write in writes if write.number >= start])
-        self._write(change(old), f"since{start}", None, writes)
+        writes = self._writes()
+        start = max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
+        return list({write.partition or write.folder: write for write in writes[start:]}.values())
 
     def _writes(self) -> list[Write]:
         writes = []
         for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, mode, _attempt, *tag = folder.rpartition("/")[2].split("-")
-            writes.append(Write(int(number), mode, "-".join(tag), folder))
+            number, mode, _attempt, *partition = folder.rpartition("/")[2].split("-")
+            writes.append(Write(int(number), mode, "-".join(partition), folder))
         return sorted(writes)
 
-    def _write(
-        self, rows: DataFrame, mode: str, tag: str | None, after: list[Write] | None = None
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, partition: str) -> DataFrame:
         rows = rows.coalesce(1) if rows.isLocal() else rows
         rows = rows.select(*self.columns) if self.columns else rows
-        writes = after or self._writes()
-        folder = next((write.folder for write in writes if write.tag == tag), None)
-        if folder is None:
-            number = writes[-1].number + 1 if writes else 1
-            name = "-".join(filter(None, (f"{number:08d}", mode, uuid.uuid4().hex[:8], tag)))
-            folder = f"{self.path}/{name}"
-            options = {**_FORMAT_OPTIONS[self.file_format], _MARK_SUCCESS: "true"}
-            rows.write.save(folder, self.file_format, "errorifexists", **options)
-        return self._load([folder], rows.schema)
+        number = 1 + max((write.number for write in self._writes()), default=0)
+        name = "-".join(filter(None, (f"{number:08d}", mode, uuid.uuid4().hex[:8], partition)))
+        options = {**_FORMAT_OPTIONS[self.file_format], _MARK_SUCCESS: "true"}
+        rows.write.save(f"{self.path}/{name}", self.file_format, "errorifexists", **options)
+        return self._load([f"{self.path}/{name}"], rows.schema)
 
     def _load(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = ddl(self.columns) if self.columns else schema
@@ -171,10 +114,6 @@ class Table:
         return self.spark.read.load(folders, self.file_format, schema, **options)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(keys, keys.columns, "anti")
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The folder under which jobs keep their tables, exports, models and stream checkpoints."""

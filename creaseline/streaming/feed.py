@@ -1,23 +1,27 @@
-"""What the streaming jobs share: a file feed, exactly-once rows and keyed state in tables.
+"""What the streaming jobs share: a feed of files, and a table of the changes that a stream emits.
 
-No row is ever too late, so there is no watermark by which a state store could forget anything.
-State therefore lives in warehouse tables. A micro-batch reads only the ids and keys that it touches
-and writes only those that it changed. Every write is tagged with its batch, which makes a batch
-that is replayed after a stop harmless.
+Seen ids and running totals live in Spark's state store. No row is ever too late, so there is no
+watermark and nothing is forgotten; `get_session` therefore chooses RocksDB, which spills to disk.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from creaseline.operators.relational import first_per_group, lookup
-from creaseline.schemas import TABLES, ddl
+from creaseline.operators.relational import first_per_group
+from creaseline.schemas import Columns, ddl
 from creaseline.sources.warehouse import Table, Warehouse
 
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
+
+# Every so many micro-batches, a table of changes is replaced by its current rows.
+SNAPSHOT_EVERY = 64
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -36,81 +40,69 @@ class Feed:
         """A table stored as `name.parquet`. As a glob, that may be a single file or a folder."""
         return cls(f"{folder}/{{{name}.parquet}}")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, as a stream with the schema of a standard table."""
+    def read(self, spark: SparkSession, columns: Columns) -> DataFrame:
+        """The arriving rows, as a stream with these columns."""
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         # By default, files that are a week older than the newest one would be ignored.
-        reader = spark.readStream.schema(ddl(TABLES[table])).options(maxFileAge="36500d", **options)
+        reader = spark.readStream.schema(ddl(columns)).options(maxFileAge="36500d", **options)
         return reader.parquet(self.path)
 
-    def run(
-        self, rows: DataFrame, state: Warehouse, handle: Callable[[DataFrame, int], None]
-    ) -> None:
-        """Pass each micro-batch to `handle`, resuming after the last one that `state` finished."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
-        writer.option("checkpointLocation", f"{state.root}/checkpoint").start().awaitTermination()
-
-
-def stream_state(warehouse: Warehouse, stream: str) -> Warehouse:
-    """Where one stream keeps its checkpoint and state tables."""
+    def run(self, *steps: Callable[[], DataStreamWriter]) -> None:
+        """Run streaming queries of which each may read the output of those before it.
+
+        They run in turn, or with an `interval` side by side until one of them ends.
+        """
+        if not self.interval:
+            for step in steps:
+                step().trigger(availableNow=True).start().awaitTermination()
+            return
+        with ExitStack() as running:
+            queries = []
+            for step in steps:
+                queries.append(step().trigger(processingTime=self.interval).start())
+                running.callback(queries[-1].stop)
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+
+
+def stream_home(warehouse: Warehouse, stream: str) -> Warehouse:
+    """Where one stream keeps its checkpoint and its own tables."""
     return warehouse.within(f"streams/{stream}")
 
 
-def batch_tag(batch_id: int) -> str:
-    """The tag under which a micro-batch writes to a table."""
-    return f"stream{batch_id}"
-
-
-def within_spans(column: str, spans: DataFrame) -> Column:
-    """A filter for Parquet scans that keeps at least the ids from `low` to `high` of each span.
-
-    Spans are pooled by the order of magnitude of their distance from the newest one, which gives
-    at most 64 ranges. A very late row thus gets a narrow range of its own.
-    """
-    newest = spans.agg(F.max("high")).first()[0]
-    if newest is None:
-        return F.lit(False)
-    lateness = F.floor(F.log2(F.lit(float(newest)) - F.col("low") + 1))
-    ranges = spans.groupBy(lateness).agg(F.min("low"), F.max("high")).collect()
-    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges))
-
-
-def take_unseen(batch: DataFrame, seen: Table, id_column: str, batch_id: int) -> DataFrame:
-    """Add the batch's new rows to `seen`, each id once, and return them.
-
-    Ids rise with time, so Parquet statistics keep the search to the rows around the batch's ids.
-    """
-    tag, unseen = batch_tag(batch_id), batch.distinct()
-    seen.compact(lambda rows: rows.sortWithinPartitions(id_column), sparing=tag)
-    if seen.folders(without=tag):
-        nearby = within_spans(id_column, batch.select(id_column, id_column).toDF("low", "high"))
-        known = seen.read(without=tag).where(nearby).select(id_column, F.lit(True).alias("_known"))
-        # A left join, because Spark would run an anti join before the copies are combined.
-        unseen = unseen.join(known, id_column, "left").where(F.col("_known").isNull())
-    return seen.append(unseen.select(batch.columns), tag)
+def resumable(rows: DataFrame, home: Warehouse) -> DataStreamWriter:
+    """A writer that resumes after the last micro-batch that it finished in this home."""
+    return rows.writeStream.option("checkpointLocation", f"{home.root}/checkpoint")
 
 
 @dataclass(frozen=True)
-class KeyedState:
-    """A table of changes in which, for each key, the row with the greatest version counts."""
+class Changes:
+    """What a stream in update mode has emitted, with one partition per micro-batch."""
 
-    table: Table
+    home: Warehouse
+    columns: Columns
     key: Sequence[str]
-    version: Sequence[str] = ("batch_id",)
-
-    def current(self, among: DataFrame | None = None, without: str | None = None) -> DataFrame:
-        """The current row of each key, or only of those that match a row of `among`."""
-        rows = self.table.read(without)
-        return self.newest(rows if among is None else lookup(among)(rows))
-
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Of these rows, each key's greatest version."""
-        return first_per_group(rows, self.key, *map(F.desc, self.version))
-
-    def update(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's changed rows, one per key, and return them."""
-        tag = batch_tag(batch_id)
-        self.table.compact(lambda rows: self.newest(rows).orderBy(*self.key), sparing=tag)
-        versioned = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return self.table.append(versioned, tag)
+
+    @property
+    def table(self) -> Table:
+        """The changed rows, each with its `batch_id`."""
+        return self.home.table("changes", {**self.columns, "batch_id": "bigint"})
+
+    def current(self) -> DataFrame:
+        """Each key's last row."""
+        return self._last(self.table.read())
+
+    def add(self, changed: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch. A replay after a stop writes the same partition again."""
+        rows = changed.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        if (batch_id + 1) % SNAPSHOT_EVERY:
+            self.table.put(f"batch{batch_id}", rows)
+        else:
+            self.table.replace(self._last(self.table.read().unionByName(rows)))
+
+    def follow(self, feed: Feed, updates: DataFrame) -> None:
+        """Run a stream of updates into this table."""
+        feed.run(lambda: resumable(updates, self.home).outputMode("update").foreachBatch(self.add))
+
+    def _last(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, F.desc("batch_id"))

@@ -1,115 +1,93 @@
-"""The live score of every innings, from a delivery feed with repeated and late balls."""
+"""The live score of every innings, from a delivery feed with repeated and late balls.
 
+A late wicket can cut the open partnership anywhere, but nothing reopens an earlier one. So the
+balls up to an innings' last wicket are merged into one, and its state is that and the balls since.
+Each task merges its own balls first, which spares a huge innings a task of its own.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from creaseline.functions.basic import named
+from creaseline.functions.basic import flag
 from creaseline.operators.deliveries import conform_balls, ends_partnership
-from creaseline.operators.relational import attach
-from creaseline.runtime import cached
-from creaseline.schemas import MATCH_COLUMNS
+from creaseline.schemas import MATCH_COLUMNS, TABLES, ddl
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import (
-    Feed,
-    KeyedState,
-    batch_tag,
-    stream_state,
-    take_unseen,
-    within_spans,
-)
+from creaseline.streaming.feed import NO_TIMEOUT, Changes, Feed, stream_home
 
 _KEY = {**MATCH_COLUMNS, "batting_team": "string"}
-_BALL = {
-    "ball_seq": "bigint",
-    **_KEY,
-    "over_num": "int",
-    "ball_total": "bigint",
-    "wicket_flag": "int",
-}
 _SCORE = {
+    **_KEY,
     "deliveries": "bigint",
     "total_score": "bigint",
     "wickets_down": "bigint",
     "last_over": "int",
     "open_partnership": "bigint",
 }
-_STATE = {**_KEY, **_SCORE, "last_ball": "bigint", "last_wicket": "bigint", "batch_id": "bigint"}
+
+# The figures of a ball. Merged balls have the first three of their last one, and add up the rest.
+_SEQ, _OVER, _ENDS_STAND, _DELIVERIES, _RUNS, _WICKETS = _FIGURES = range(6)
 
 
-def _innings(warehouse: Warehouse) -> KeyedState:
-    return KeyedState(stream_state(warehouse, "innings").table("innings", _STATE), list(_KEY))
+def _innings(warehouse: Warehouse) -> Changes:
+    return Changes(stream_home(warehouse, "innings"), _SCORE, list(_KEY))
 
 
 def live_innings(warehouse: Warehouse) -> DataFrame:
     """Balls, score, wickets, current over and open partnership of every innings so far."""
-    return _innings(warehouse).current().select(*_KEY, *_SCORE)
+    return _innings(warehouse).current().select(*_SCORE)
 
 
 def stream_innings(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Take the feed's new deliveries, and return `live_innings`."""
-    state, innings = stream_state(warehouse, "innings"), _innings(warehouse)
-    deliveries = state.table("deliveries", _BALL)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        balls = take_unseen(batch, deliveries, "ball_seq", batch_id)
-        earlier = deliveries.read(without=batch_tag(batch_id))
-        before = innings.current(among=balls.select(*_KEY).distinct())
-        with cached(_advance(before, balls)) as advanced:
-            overlap = earlier if earlier.isLocal() else _after_late_wickets(earlier, advanced)
-            innings.update(_with_open_partnership(advanced, balls, overlap), batch_id)
-
-    feed.run(conform_balls(feed.read(warehouse.spark, "balls")), state, handle)
+    """Take the feed's new deliveries, each `ball_seq` once, and return `live_innings`."""
+    ends_stand = flag(ends_partnership())
+    figures = F.array("ball_seq", "over_num", ends_stand, F.lit(1), "ball_total", "wicket_flag")
+    balls = (
+        conform_balls(feed.read(warehouse.spark, TABLES["balls"]))
+        .dropDuplicates(["ball_seq"])
+        .select(*_KEY, figures.alias("figures"))
+    )
+    by_innings = balls.mapInPandas(_merge_in_task, balls.schema).groupBy(*_KEY)
+    scores = by_innings.applyInPandasWithState(
+        _advance, ddl(_SCORE), "figures array<bigint>", "update", NO_TIMEOUT
+    )
+    _innings(warehouse).follow(feed, scores)
     return live_innings(warehouse)
 
 
-def _advance(before: DataFrame, balls: DataFrame) -> DataFrame:
-    """The changed innings with the new balls added, and whether their last wicket moved."""
-    added = named(
-        deliveries=F.count("*"),
-        total_score=F.sum("ball_total"),
-        wickets_down=F.sum("wicket_flag"),
-        last_over=F.max_by("over_num", "ball_seq"),
-        last_ball=F.max("ball_seq"),
-        new_wicket=F.max(F.when(ends_partnership(), F.col("ball_seq"))),
-    )
-    last_wicket = F.greatest(F.max("last_wicket"), F.max("new_wicket"))
-    merged = named(
-        **{name: F.sum(name) for name in ("deliveries", "total_score", "wickets_down")},
-        last_over=F.max_by("last_over", "last_ball"),
-        last_ball=F.max("last_ball"),
-        last_wicket=last_wicket,
-        wicket_moved=~last_wicket.eqNullSafe(F.max("last_wicket")),
-        stand_before=F.max("open_partnership"),
-        ball_before=F.max(F.when(F.isnotnull("batch_id"), F.col("last_ball"))),
-    )
-    parts = balls.groupBy(*_KEY).agg(*added).unionByName(before, allowMissingColumns=True)
-    return parts.groupBy(*_KEY).agg(*merged)
+def _merged(balls: np.ndarray, innings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The balls with each innings' closed stands merged, in order, and where each came from."""
+    order = np.lexsort((balls[:, _SEQ], innings))
+    balls, innings = balls[order], innings[order]
+    stands = balls[:, _ENDS_STAND].cumsum()
+    stays = stands == stands[innings.searchsorted(innings, "right") - 1]
+    sums = np.diff(balls[:, _DELIVERIES:].cumsum(axis=0)[stays], axis=0, prepend=0)
+    return np.hstack([balls[stays, :_DELIVERIES], sums]), order[stays]
 
 
-def _after_late_wickets(earlier: DataFrame, advanced: DataFrame) -> DataFrame:
-    """At least those stored balls that follow a new last wicket of their innings."""
-    is_late = F.col("wicket_moved") & (F.col("last_wicket") < F.col("ball_before"))
-    spans = advanced.where(is_late).select("last_wicket", "ball_before").toDF("low", "high")
-    return earlier.where(within_spans("ball_seq", spans))
+def _as_matrix(*figures: np.ndarray) -> np.ndarray:
+    return np.concatenate(figures).reshape(-1, len(_FIGURES))
 
 
-def _with_open_partnership(advanced: DataFrame, balls: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Extend the open stand by the new balls, or recount it where one of them is the last wicket.
+def _merge_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in filter(len, batches):
+        innings = rows.groupby(list(_KEY)).ngroup().to_numpy()
+        balls, places = _merged(_as_matrix(*rows["figures"]), innings)
+        yield rows.iloc[places].assign(figures=list(balls))
 
-    Of the balls that were already stored, only the `overlap` can follow such a wicket.
-    """
-    candidates = balls.withColumn("is_new", F.lit(True)).unionByName(
-        overlap.withColumn("is_new", F.lit(False))
-    )
-    since_wicket = (
-        attach(candidates, advanced.select(*_KEY, "last_wicket", "wicket_moved"), list(_KEY))
-        .where("(is_new or wicket_moved) and (last_wicket is null or ball_seq > last_wicket)")
-        .groupBy(*_KEY)
-        .agg(F.sum("ball_total").alias("since_wicket"))
-    )
-    carried = F.when(F.col("wicket_moved"), 0).otherwise(F.col("stand_before"))
-    return (
-        advanced.join(since_wicket, list(_KEY), "left")
-        .fillna(0, ["stand_before", "since_wicket"])
-        .withColumn("open_partnership", carried + F.col("since_wicket"))
-    )
+
+def _advance(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    balls = np.array(state.get[0] if state.exists else [], np.int64)
+    for rows in arrivals:
+        balls = _as_matrix(balls.ravel(), *rows["figures"])
+        balls, _ = _merged(balls, np.zeros(len(balls)))
+    state.update((balls.ravel().tolist(),))
+    open_stand = balls[balls[:, _ENDS_STAND] == 0, _RUNS].sum()
+    score = *key, *balls[:, _DELIVERIES:].sum(axis=0), balls[-1, _OVER], open_stand
+    yield pd.DataFrame([score], columns=list(_SCORE))

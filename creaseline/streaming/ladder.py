@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.pages.captures import RECENCY
-from creaseline.operators.pages.standings import ladder_rows, parse_ladders
-from creaseline.runtime import small_frame
-from creaseline.schemas import TABLES
+from creaseline.operators.pages.captures import RECENCY, parse_each, with_html
+from creaseline.operators.pages.standings import ladder_entries, ladder_rows
+from creaseline.schemas import TABLES, ddl
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import Feed, KeyedState, stream_state
+from creaseline.streaming.feed import Changes, Feed, stream_home
 
+_TEAM = {name: kind for name, kind in TABLES["ladder"].items() if name != "grade"}
+_CAPTURE = {"snapshot_id": "bigint", "grade": "string", "entries": f"array<struct<{ddl(_TEAM)}>>"}
 
-def _ladders(warehouse: Warehouse) -> KeyedState:
+
+def _ladders(warehouse: Warehouse) -> Changes:
     """One row per url with all its teams, so that a newer capture replaces them together."""
-    no_pages = small_frame(warehouse.spark, [], TABLES["page_snapshots"])
-    table = stream_state(warehouse, "ladder").table("ladders", dict(parse_ladders(no_pages).dtypes))
-    return KeyedState(table, ["url"], RECENCY)
+    return Changes(stream_home(warehouse, "ladder"), {"url": "string", **_CAPTURE}, ["url"])
 
 
 def live_ladder(warehouse: Warehouse) -> DataFrame:
@@ -25,11 +25,8 @@ def live_ladder(warehouse: Warehouse) -> DataFrame:
 
 def stream_ladder(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Take the feed's new ladder pages, and return `live_ladder`."""
-    ladders = _ladders(warehouse)
-    pages = feed.read(warehouse.spark, "page_snapshots").where(F.col("kind") == "ladder")
-    feed.run(
-        pages,
-        stream_state(warehouse, "ladder"),
-        lambda batch, batch_id: ladders.update(parse_ladders(batch), batch_id),
-    )
-    return ladder_rows(ladders.current())
+    pages = with_html(feed.read(warehouse.spark, TABLES["page_snapshots"]), "ladder")
+    newest = F.max_by(F.struct(*_CAPTURE), F.struct(*RECENCY)).alias("newest")
+    ladders = parse_each(pages, ladder_entries()).groupBy("url").agg(newest)
+    _ladders(warehouse).follow(feed, ladders.select("url", "newest.*"))
+    return live_ladder(warehouse)

@@ -1,43 +1,41 @@
 """Match pages ingested as they arrive, each innings exactly once.
 
 The first usable capture of an innings is kept, and later ones change nothing. Its rows are stored
-while a fixtures page lists the match, under the round that it gives. Each micro-batch compares the
-matches that it touches with what the tables hold of them and mends the difference. Batch boundaries
-and stops therefore do not matter, and nor does a rebuild between two runs.
+while a fixtures page lists the match, under the round that it gives. One streaming query follows
+the listings. A second keeps each match's cards and parsed innings in Spark's state store, and emits
+an innings when it is first due and whenever its round changes. Each of its micro-batches is a run
+of the job, which writes new partitions and never reads the match tables.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from creaseline.functions.basic import named
 from creaseline.functions.cricket import score_parts
 from creaseline.operators import ledger as ledgers
-from creaseline.operators.pages.captures import RECENCY
-from creaseline.operators.pages.fixtures import attach_round, listed_cards, parse_listings
-from creaseline.operators.pages.matches import BALL_BY_BALL, SCORECARD, shown_innings, usable
-from creaseline.operators.relational import first_per_group, lookup
-from creaseline.plans.page_jobs import MatchTable, PageJob, ledger_table, read_ledger
-from creaseline.runtime import (
-    cached,
-    concurrently,
-    each_concurrently,
-    materialize,
-    small_frame,
-    spread,
-)
-from creaseline.schemas import TABLES
+from creaseline.operators.pages import matches
+from creaseline.operators.pages.captures import for_parsing
+from creaseline.operators.pages.matches import BALL_BY_BALL, SCORECARD
+from creaseline.plans.page_jobs import MatchTable, PageJob
+from creaseline.runtime import concurrently, each_concurrently, small_frame, stage
+from creaseline.schemas import TABLES, ddl
+from creaseline.sources.runs import WITHDRAWN, read_ledger
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import Feed, KeyedState, batch_tag, stream_state
+from creaseline.streaming.feed import NO_TIMEOUT, Changes, Feed, resumable, stream_home
+from creaseline.streaming.listings import CARD_CHANGE, card_changes
 
-_INNINGS_KEY = ["match_url", "innings_seq"]
-_CARD_KEY = ["match_url", "grade_url"]
-
-# A card that its page no longer lists has a null round.
-_CARD = {"match_url": "string", "grade_url": "string", "round": "int", "batch_id": "bigint"}
+# The ledger's outcome for a match that only this stream has stored, and may store more of.
+STREAMED = "streamed"
 
-Lookup = Callable[[DataFrame], DataFrame]
+_INNINGS_KEY = ["match_url", "innings_seq"]
+_MATCH = "cards map<string, array<bigint>>, captures map<int, string>"
+_DUE = {"capture": "string", "round": "int", "replaces": "boolean", "is_recorded": "boolean"}
 
 
 def _count(entries: str) -> Column:
@@ -65,100 +63,145 @@ _CONTROL_TOTALS: dict[str, Callable[[], list[Column]]] = {
 
 
 class MatchPageStream:
-    """The streaming form of one page job, filling the same tables and ledger as its batch form."""
+    """The streaming form of one page job, filling the same tables and ledger as its batch form.
+
+    The two forms of one job may take turns, but must not run at the same time.
+    """
 
     def __init__(self, job: PageJob, warehouse: Warehouse, prior_ledger: DataFrame | None = None):
         self.job, self.warehouse, self.prior_ledger = job, warehouse, prior_ledger
-        self.state = stream_state(warehouse, job.name)
-        no_pages = small_frame(warehouse.spark, [], TABLES["page_snapshots"])
-        innings = shown_innings(usable(job.parse(no_pages)))
-        listings = self.state.table("listings", dict(parse_listings(no_pages).dtypes))
-        self.listings = KeyedState(listings, ["url"], RECENCY)
-        self.cards = KeyedState(self.state.table("cards", _CARD), _CARD_KEY)
-        self.captured = self.state.table("captured", dict(innings.dtypes))
+        self.home, self.ledger = stream_home(warehouse, job.name), job.ledger(warehouse)
+        no_captures = self._parse(small_frame(warehouse.spark, [], TABLES["page_snapshots"]))
+        self._capture_schema = no_captures.schema
+        reported = self._control_totals(no_captures.withColumn("round", F.lit(0)))
+        self._taken = Changes(self.home, dict(reported.dtypes), _INNINGS_KEY)
 
     def run(self, feed: Feed) -> DataFrame:
         """Take the feed's new pages, and return `report`."""
-        pages = feed.read(self.warehouse.spark, "page_snapshots")
-        feed.run(pages.where(F.col("kind").isin("fixtures", self.job.name)), self.state, self.take)
+        spark, listings = self.warehouse.spark, self.home.within("listings")
+        pages, cards = feed.read(spark, TABLES["page_snapshots"]), Feed(f"{listings.root}/cards")
+        relisting = resumable(card_changes(pages), listings).format("parquet")
+        feed.run(
+            lambda: relisting.option("path", cards.path),
+            lambda: self._ingesting(pages, cards.read(spark, CARD_CHANGE)),
+        )
         return self.report()
 
     def report(self) -> DataFrame:
         """Control totals of each innings taken, with the round under which it is listed now."""
-        listed = attach_round(self.captured.read(), self._rounds())
-        team = F.col("label").alias("batting_team")
+        return self._taken.current().where(F.isnotnull("round")).drop("batch_id")
+
+    def _parse(self, pages: DataFrame) -> DataFrame:
+        """The captures that failed, and the usable ones that show an innings, with their bodies."""
+        is_usable = F.col("status") == "usable"
+        shows_innings = is_usable & F.col("innings_seq").between(1, F.size("toggles"))
+        captures = (
+            matches.parse_match_pages(pages, self.job.name)
+            .where(shows_innings | F.col("status").isin(*matches.FAILED_STATUSES))
+            .withColumn("markup", F.when(is_usable, F.col("markup")))
+        )
+        return self.job.read_body(matches.describe_innings(captures)).drop("captured_at")
+
+    def _control_totals(self, innings: DataFrame) -> DataFrame:
+        url, team = named(match_url=F.col("url"), batting_team=F.col("label"))
         totals = _CONTROL_TOTALS[self.job.name]()
-        return listed.select(*_INNINGS_KEY, "snapshot_id", "round", team, *totals)
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch: first the state, then the match tables, then the ledger."""
-        pages = spread(batch)
-        captured, relisted = concurrently(
-            lambda: self._capture(pages, batch_tag(batch_id)),
-            lambda: self._relist(pages, batch_id),
+        return innings.select(url, "innings_seq", "snapshot_id", "round", team, *totals)
+
+    def _ingesting(self, pages: DataFrame, cards: DataFrame) -> DataStreamWriter:
+        known = read_ledger(self.warehouse, self.prior_ledger, (self.job.name,))
+        own = self.ledger.read().select("match_url", "outcome")
+        processed = ledgers.processed_matches(known, self.job.name).join(own, "match_url", "left")
+        recorded = stage(processed.where(~F.col("outcome").eqNullSafe(STREAMED)))
+        elsewhere = recorded.where(F.isnull("outcome")).select("match_url")
+        batch_offset = ledgers.next_batch_id(known) - self.ledger.next_run()
+
+        wanted = ledgers.unprocessed_pages(pages.where(F.col("kind") == self.job.name), elsewhere)
+        event = F.to_json(F.struct("*")).alias("event")
+        # A failed capture is a group of its own, so that those of one url do not pile up.
+        failure = F.when(F.col("status") != "usable", F.col("snapshot_id").cast("string"))
+        keys = named(match_url=F.col("url"), failure=failure)
+        flags = recorded.select("match_url", F.lit(True).alias("is_recorded"))
+        due = (
+            self._parse(for_parsing(wanted))
+            .select(*keys, "innings_seq", "snapshot_id", event)
+            .mapInPandas(_firsts_in_task, "match_url string, failure string, event string")
+            .unionByName(cards.select("match_url", event), allowMissingColumns=True)
+            .join(flags, "match_url", "left")
+            .groupBy("match_url", "failure")
+            .applyInPandasWithState(_update, ddl(_DUE), _MATCH, "append", NO_TIMEOUT)
+        )
+        writer = resumable(due, self.home)
+        return writer.foreachBatch(lambda batch, number: self._store(batch, number, batch_offset))
+
+    def _store(self, batch: DataFrame, number: int, batch_offset: int) -> None:
+        """Write one micro-batch: first the match tables and the report, then the ledger."""
+        decoded = batch.withColumn("capture", F.from_json("capture", self._capture_schema))
+        due, note = stage(decoded.select("capture.*", *batch.columns[1:])), f"batch{number}"
+        if self.ledger.has_recorded(note):
+            return
+        innings, run_no = due.where("status = 'usable'"), self.ledger.next_run()
+        keyed = innings.withColumnRenamed("url", "match_url")
+        replaced = keyed.where("replaces").select(_INNINGS_KEY)
+        replaced = None if replaced.isEmpty() else replaced
+
+        def store(table: MatchTable) -> None:
+            rows = table.as_stored(table.to_rows(keyed.where(F.isnotnull("round"))))
+            table.stored_in(self.warehouse).put(run_no, rows, replaced)
+
+        concurrently(
+            lambda: each_concurrently(store, self.job.tables),
+            lambda: self._taken.add(self._control_totals(innings), number),
+            lambda: self.home.table("failed_pages").put(note, ledgers.failed_pages(due)),
         )
-        touched = captured.select("match_url").union(relisted.select("match_url")).distinct()
-        innings = lookup(touched)(self.captured.read())
-        matches = materialize(innings.select("match_url").distinct())
-        if not matches.isEmpty():
-            of_matches, rounds = lookup(matches), materialize(self._rounds(matches))
-            due = attach_round(innings, rounds)
-            each_concurrently(lambda it: self._store(it, due, rounds, of_matches), self.job.tables)
-            self._record(rounds, of_matches)
-
-    def _capture(self, pages: DataFrame, tag: str) -> DataFrame:
-        """Keep and return the innings that the pages show for the first time."""
-        urls = pages.where(F.col("kind") == self.job.name).select(F.col("url").alias("match_url"))
-        of_urls, failures = lookup(urls.distinct()), self.state.table("failed_pages")
-        self.captured.compact(lambda rows: rows.orderBy("match_url"), sparing=tag)
-        failures.compact(sparing=tag)
-        known = of_urls(self.captured.read(without=tag))
-        ledger = of_urls(read_ledger(self.warehouse, self.prior_ledger))
-        # A match that this stream has begun may still have innings to come.
-        closed = ledgers.processed_matches(ledger, self.job.name).join(known, "match_url", "anti")
-        with cached(self.job.parse(ledgers.unprocessed_pages(pages, closed))) as parsed:
-            failures.append(ledgers.failed_pages(parsed), tag)
-            firsts = first_per_group(shown_innings(usable(parsed)), _INNINGS_KEY, "snapshot_id")
-            return self.captured.append(firsts.join(known, _INNINGS_KEY, "anti"), tag)
-
-    def _relist(self, pages: DataFrame, batch_id: int) -> DataFrame:
-        """Take in the fixtures pages, and return the cards that they add, move or drop."""
-        arrived = self.listings.update(parse_listings(pages), batch_id)
-        before = self.listings.current(arrived.select("url"), without=batch_tag(batch_id))
-        after = self.listings.newest(before.unionByName(arrived))
-        old, new = (
-            listed_cards(listings).groupBy(_CARD_KEY).agg(F.min("round").alias(name))
-            for name, listings in (("old_round", before), ("round", after))
+        outcome = F.when(F.isnull("round"), WITHDRAWN).when(F.col("is_recorded"), "extracted")
+        entry = named(
+            job=F.lit(self.job.name),
+            batch_id=F.lit(batch_offset + run_no).cast("bigint"),
+            outcome=outcome.otherwise(STREAMED),
         )
-        changed = old.join(new, _CARD_KEY, "full").where("not old_round <=> round")
-        return self.cards.update(changed, batch_id)
-
-    def _rounds(self, matches: DataFrame | None = None) -> DataFrame:
-        cards = self.cards.current(matches).where(F.isnotnull("round"))
-        return cards.groupBy("match_url").agg(F.min("round").alias("round"))
-
-    def _store(
-        self, table: MatchTable, due: DataFrame, rounds: DataFrame, of_matches: Lookup
-    ) -> None:
-        """Move or withdraw the matches whose listing changed, and add the innings not stored."""
-        target = table.stored_in(self.warehouse)
-        stored = of_matches(target.read())
-        present = materialize(stored.select(*_INNINGS_KEY, "round").distinct())
-        outdated = present.join(rounds, ["match_url", "round"], "anti").select("match_url")
-        if not outdated.isEmpty():
-            moving = stored.join(outdated, "match_url", "semi").drop("round")
-            target.revise(outdated, attach_round(moving, rounds))
-        target.append(table.as_stored(table.to_rows(due.join(present, _INNINGS_KEY, "anti"))))
-        target.compact()
-
-    def _record(self, listed: DataFrame, of_matches: Lookup) -> None:
-        """Leave the listed matches in the ledger once each, and the others not at all."""
-        ledger, job = ledger_table(self.warehouse), self.job.name
-        recorded = of_matches(ledger.read()).where(F.col("job") == job)
-        withdrawn = recorded.join(listed, "match_url", "anti").select("match_url", "job")
-        if not withdrawn.isEmpty():
-            ledger.revise(withdrawn, recorded.limit(0))
-        run = ledgers.next_batch_id(read_ledger(self.warehouse, self.prior_ledger))
-        entry = {"job": F.lit(job), "batch_id": F.lit(run).cast("bigint")}
-        ledger.append(listed.join(recorded, "match_url", "anti").withColumns(entry))
-        ledger.compact()
+        self.ledger.record(run_no, keyed.select("match_url", "round", *entry).distinct(), note)
+
+
+def _firsts_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop the captures that follow another of their innings, before they meet in one group."""
+    for captures in batches:
+        firsts = captures.sort_values("snapshot_id").drop_duplicates([*_INNINGS_KEY, "failure"])
+        yield firsts[["match_url", "failure", "event"]]
+
+
+def _listed_round(cards: dict[str, list]) -> int | None:
+    return min((listed for _, listed in cards.values() if listed is not None), default=None)
+
+
+def _update(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Apply a match's new cards and captures, and emit the innings to store, move or withdraw.
+
+    A match that a batch run has recorded is left alone, unless this stream had begun it before.
+    """
+    events = [pair for rows in arrivals for pair in zip(rows["event"], rows["is_recorded"])]
+    (first, is_recorded), (_, failure) = events[0], key
+    if failure:
+        yield pd.DataFrame([(first, None, False, False)], columns=list(_DUE))
+        return
+    cards, known = state.get if state.exists else ({}, {})
+    before, arrived = _listed_round(cards), []
+    for text, _ in events:
+        event = json.loads(text)
+        if "revision" not in event:
+            arrived.append((event["snapshot_id"], event["innings_seq"], text))
+        elif event["revision"] > cards.get(event["grade_url"], [0])[0]:
+            cards[event["grade_url"]] = [event["revision"], event.get("round")]
+    firsts = {innings: text for _, innings, text in sorted(arrived, reverse=True)}
+    captures, now = firsts | known if known or not is_recorded else {}, _listed_round(cards)
+    state.update((cards, captures))
+
+    stored = known if before is not None else {}
+    due = [
+        (text, now, bool(is_recorded) or innings in stored, bool(is_recorded))
+        for innings, text in captures.items()
+        if now != (before if innings in stored else None)
+    ]
+    if due:
+        yield pd.DataFrame(due, columns=list(_DUE))

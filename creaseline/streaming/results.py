@@ -4,39 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.results import team_totals, with_result
-from creaseline.schemas import MATCH_COLUMNS, MATCH_KEY, TABLES, TEAM_KEY
+from creaseline.schemas import MATCH_COLUMNS, TABLES, TEAM_KEY
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import Feed, KeyedState, stream_state, take_unseen
+from creaseline.streaming.feed import Changes, Feed, stream_home
 
-# An undecided match keeps its totals with a null `won`, as a later innings may decide it.
-_STATE = {
-    **MATCH_COLUMNS,
-    "team": "string",
-    "score_total": "bigint",
-    "won": "int",
-    "batch_id": "bigint",
-}
+_TOTAL = {**MATCH_COLUMNS, "team": "string", "score_total": "bigint"}
 
 
-def _teams(warehouse: Warehouse) -> KeyedState:
-    return KeyedState(stream_state(warehouse, "results").table("teams", _STATE), TEAM_KEY)
+def _totals(warehouse: Warehouse) -> Changes:
+    return Changes(stream_home(warehouse, "results"), _TOTAL, TEAM_KEY)
 
 
 def live_results(warehouse: Warehouse) -> DataFrame:
-    """`match_labels` of all innings totals so far."""
-    return _teams(warehouse).current().where(F.col("won").isNotNull()).drop("batch_id")
+    """`match_labels` of all innings totals so far. A tied match has no rows until it is decided."""
+    return with_result(_totals(warehouse).current().select(*_TOTAL)).where(F.isnotnull("won"))
 
 
 def stream_results(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Take the feed's new innings totals, and return `live_results`."""
-    state, teams = stream_state(warehouse, "results"), _teams(warehouse)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scores = take_unseen(batch, state.table("scores", TABLES["scores"]), "row_id", batch_id)
-        added = team_totals(scores)
-        before = teams.current(among=scores.select(*MATCH_KEY).distinct()).select(added.columns)
-        parts = added.unionByName(before).groupBy(*TEAM_KEY)
-        teams.update(with_result(parts.agg(F.sum("score_total").alias("score_total"))), batch_id)
-
-    feed.run(feed.read(warehouse.spark, "scores"), state, handle)
+    """Take the feed's new innings totals, each `row_id` once, and return `live_results`."""
+    scores = feed.read(warehouse.spark, TABLES["scores"]).dropDuplicates(["row_id"])
+    _totals(warehouse).follow(feed, team_totals(scores))
     return live_results(warehouse)

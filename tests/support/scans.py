@@ -1,26 +1,5 @@
 """Watching how much of a stored table the jobs read."""
 
-from contextlib import contextmanager
-
-import pytest
-
-from creaseline.sources.warehouse import Table
-
-
-@contextmanager
-def folders_read(table_name):
-    """Gives a list that receives the number of folders in each read of this table."""
-    load, counts = Table._load, []
-
-    def counting(table, folders, *others):
-        if table.path.endswith(f"/{table_name}"):
-            counts.append(len(folders))
-        return load(table, folders, *others)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_load", counting)
-        yield counts
-
 
 def rows_read(spark, job):
     """How many rows the job's tasks take from files, by Spark's own task metrics."""

@@ -156,10 +156,20 @@ def overs_of(innings):
             row[figure] = integer(text or "0")
         row["bowler"], row["source"] = _bowler(block)
         row.update(bowler_for_row=row["bowler"], current_batting=innings["label"])
-        rows.append({**innings, **row})
+        rows.append({**innings, **row, "block": block})
     return rows
 
 
+def commentary_of(over):
+    block = over["block"]
+    summaries = block.select(f"li.{COMMENTARY}__entry--over-summary .{COMMENTARY}__content")
+    selectors = f"p.{COMMENTARY}__entry--message", f".{COMMENTARY}__content"
+    entries = (node for node in block.descendants() if any(map(node.matches, selectors)))
+    for entry_seq, node in enumerate(entries, 1):
+        kind = "summary" if node in summaries else "message"
+        yield {**over, "entry_seq": entry_seq, "kind": kind, "text": node.text or None}
+
+
 def _card(innings, number):
     tables = innings["tree"].select("table")[number : number + 1]
     lines = [row.texts("td") for table in tables for row in table.select("tbody tr")]
@@ -255,6 +265,10 @@ class SlowSite:
             "bowling_data": [row for innings in cards for row in bowling_of(innings)],
         }
 
+    @cached_property
+    def commentary(self):
+        return [entry for over in self.tables["overs"] for entry in commentary_of(over)]
+
     def listed(self, rows, job=None):
         """The rows of listed matches with their round, without those that the job has done."""
         return [

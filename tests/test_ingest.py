@@ -1,7 +1,15 @@
 """Batch ingest across several runs: increments, stops, forced runs and rebuilds."""
 
+from dataclasses import replace
+from threading import Barrier
+
+import pytest
+from pyspark.sql import functions as F
+
 from creaseline.plans import ingest
-from creaseline.plans.page_jobs import OVERS, OVERS_JOB, read_ledger
+from creaseline.plans.page_jobs import OVERS, OVERS_JOB
+from creaseline.sources.runs import Ledger, read_ledger
+from creaseline.sources.tables import read_table
 from tests.support import made_up_pages as site
 from tests.support.rows import column
 from tests.support.scans import rows_read
@@ -16,7 +24,7 @@ def played(snapshot_id, url, runs):
 
 
 def stored_overs(warehouse):
-    return sorted(warehouse.table("overs").read().select("match_url", "round", "runs").collect())
+    return sorted(OVERS.stored_in(warehouse).read().select("match_url", "round", "runs").collect())
 
 
 def test_each_match_is_appended_once_and_failures_are_retried(table, warehouse):
@@ -45,6 +53,7 @@ def test_each_match_is_appended_once_and_failures_are_retried(table, warehouse):
     corrected = table("page_snapshots", LISTING, played(7, "a", 99))
     ingest.ingest(OVERS_JOB, corrected, warehouse, force=True)
     assert stored_overs(warehouse) == [("a", 4, 99), ("b", 4, 7)]
+    assert column(read_table(warehouse.spark, warehouse.root, "overs"), "runs", "runs") == [7, 99]
 
 
 def test_a_run_that_stops_before_the_ledger_loses_and_doubles_nothing(table, warehouse):
@@ -60,14 +69,67 @@ def test_a_run_that_stops_before_the_ledger_loses_and_doubles_nothing(table, war
     assert warehouse.export("scores", "exports/batch_1").read().count() == 4
 
 
-def test_taking_or_forcing_one_match_neither_scans_nor_rewrites_the_others(spark, table, warehouse):
-    overs = OVERS.stored_in(warehouse)
-    history = spark.range(50_000).selectExpr("if(id % 2 = 0, 'A', 'z') || id % 100 match_url")
-    overs.append(overs.read().unionByName(history, allowMissingColumns=True))
-    (old_folder,), pages = overs.folders(), table("page_snapshots", LISTING, played(2, "a", 5))
-    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse)) < 500
-    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse, force=True)) < 500
-    assert old_folder in overs.folders() and overs.read().count() == 50_001
+@pytest.mark.parametrize("n_matches", [1, 1200])
+def test_taking_or_forcing_matches_neither_scans_nor_rewrites_the_others(
+    spark, table, warehouse, n_matches
+):
+    overs, urls = OVERS.stored_in(warehouse), [f"m{at}" for at in range(n_matches)]
+    history = spark.range(500_000).selectExpr("'m' || id % 5000 || 'x' match_url")
+    overs.table.append(overs.read().unionByName(history, allowMissingColumns=True))
+    listing = site.capture(0, "grade", "fixtures", site.section("Round 4", *map(site.card, urls)))
+    pages = table("page_snapshots", listing, *(played(at, url, 5) for at, url in enumerate(urls, 1)))
+    (old_folder,), allowed = overs.table.folders(), 400 + 50 * n_matches
+    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse)) < allowed
+    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse, None, True)) < allowed
+    assert old_folder in overs.table.folders() and overs.read().count() == 500_000 + n_matches
+
+
+def test_both_jobs_record_at_once_and_a_stop_of_one_spares_the_other(table, warehouse, monkeypatch):
+    def both_pages(snapshot_id, url):
+        html = site.match_page(site.scorecard(["Roe", "b: Poe", 4]))
+        return played(snapshot_id, url, 5), site.capture(snapshot_id + 1, url, "scorecard", html, 1)
+
+    pages = [LISTING, *both_pages(2, "a")]
+    prior = table("match_ledger", *[{"job": "scorecard", "match_url": "c", "batch_id": 3}] * 2)
+    with stopped_before("match_ledger/ball_by_ball"):
+        ingest.ingest_side_by_side(table("page_snapshots", *pages), warehouse, prior)
+    assert set(column(read_ledger(warehouse), "job")) == {"scorecard"}
+
+    def record_together(*arguments, record=Ledger.record, meeting=Barrier(2, timeout=300)):
+        meeting.wait()
+        record(*arguments)
+
+    monkeypatch.setattr(Ledger, "record", record_together)
+    pages += [*both_pages(4, "b"), *both_pages(6, "c")]
+    report = ingest.ingest_side_by_side(table("page_snapshots", *pages), warehouse, prior)
+    assert sorted(report.collect()) == [
+        *(("ball_by_ball", url, 1, 4, "extracted", 3, 5) for url in "abc"),
+        ("scorecard", "a", 1, 4, "extracted", 1, 4),
+        ("scorecard", "b", 2, 4, "extracted", 1, 4),
+        ("scorecard", "c", 0, None, "skipped", 0, 0),
+    ]
+
+
+def test_a_stopped_forced_run_is_undone_by_the_next_run(table, warehouse):
+    first, second = (table("page_snapshots", LISTING, played(at, "a", at)) for at in (2, 3))
+    ingest.ingest(OVERS_JOB, first, warehouse)
+    with stopped_before("match_ledger/ball_by_ball"):
+        ingest.ingest(OVERS_JOB, second, warehouse, force=True)
+    ingest.ingest(OVERS_JOB, second, warehouse)
+    assert stored_overs(warehouse) == [("a", 4, 2)]
+
+
+def test_the_bodies_of_superseded_captures_are_not_parsed(table):
+    def refusing_old_bodies(captures):
+        is_old = F.col("markup").contains("superseded")
+        checked = F.when(is_old, F.raise_error("parsed")).otherwise(F.col("markup"))
+        return OVERS_JOB.read_body(captures.withColumn("markup", checked))
+
+    job = replace(OVERS_JOB, read_body=refusing_old_bodies)
+    old, new = [played(at, "a", "superseded") for at in (1, 2)], [played(3, "a", 7)] * 2
+    assert column(OVERS.extract(job.parse(table("page_snapshots", *old, *new))), "runs") == [7]
+    with pytest.raises(Exception, match="parsed"):
+        OVERS.extract(job.parse(table("page_snapshots", *old))).collect()
 
 
 def test_a_rebuild_replaces_everything_even_with_nothing(table, warehouse):
@@ -75,9 +137,11 @@ def test_a_rebuild_replaces_everything_even_with_nothing(table, warehouse):
         site.capture(8, "table", "ladder", site.ladder_row(1, "Aaa", 4)),
         site.capture(9, "stats", "batting_stats", site.leaderboard_row(1, "Roe, A", 50)),
     ]
-    with stopped_before("match_ledger"):
+    with stopped_before("match_ledger/ball_by_ball"):
         ingest.rebuild(table("page_snapshots", LISTING, played(2, "a", 5), *standings), warehouse)
     assert warehouse.export("ladder").read().count() == 1
+    with pytest.raises(RuntimeError, match="rebuild"):
+        ingest.ingest(OVERS_JOB, table("page_snapshots", LISTING), warehouse)
 
     sizes = ingest.rebuild(table("page_snapshots", LISTING, played(3, "b", 7)), warehouse).collect()
     assert {row.table_name: row.total for row in sizes if row.n_rows} == {"scores": 323, "overs": 7}

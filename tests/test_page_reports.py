@@ -49,6 +49,27 @@ def test_rejected_pages(check, site):
     check(pages.rejected_pages, (dict(it, reason=reason(it)) for it in site.statuses if reason(it)))
 
 
+def test_commentary(check, site):
+    check(pages.match_commentary, site.commentary)
+
+
+def test_a_season_of_both_ingests_side_by_side(check, site, rough_season):
+    start = {"run_no": 0, "round": None, "outcome": "skipped", "n_rows": 0, "runs": 0}
+    entries, captures = dict.fromkeys(site.done, start), read_rows(rough_season, "page_snapshots")
+    early = ([it for it in captures if it["captured_at"] < end] for end in pages.SEASON_CUTOFFS)
+    for run_no, seen in enumerate([*map(SlowSite, early), site], 1):
+        for job, names in zip(JOBS, (("overs", "scores"), ("batting_data", "bowling_data"))):
+            for url, outcome in seen.outcomes(job).items():
+                if outcome in ("extracted", "abandoned") and (job, url) not in entries:
+                    scored, other = ([r for r in seen.tables[n] if r["url"] == url] for n in names)
+                    totals = len(scored) + len(other), total(scored, "runs")
+                    described = run_no, seen.fixtures[url]["round"], outcome, *totals
+                    entries[job, url] = dict(zip(start, described))
+    assert {entry["run_no"] for entry in entries.values()} == {0, 1, 2, 3}
+    expected = ({"job": job, "match_url": url, **it} for (job, url), it in entries.items())
+    check(pages.ingest_season_side_by_side, expected)
+
+
 def test_innings(check, site):
     toggles = ({**page, **toggle} for page in site.usable(*JOBS) for toggle in page["toggles"])
     check(pages.extract_innings, toggles)

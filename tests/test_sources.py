@@ -10,10 +10,10 @@ from creaseline.operators.deliveries import delivery_metrics
 from creaseline.operators.inplay import inplay_features
 from creaseline.plans import csv_loads, upkeep
 from creaseline.schemas import MissingColumnsError
-from creaseline.sources import warehouse as warehouses
 from creaseline.sources.csv_folders import receive_files
 from creaseline.sources.tables import read_table
 from tests.support.rows import column
+from tests.support.scans import rows_read
 from tests.support.stops import stopped_before
 
 SCORES_HEADER = "round,grade,matchup,opposition,batting_team,total_runs,total_wickets"
@@ -30,10 +30,13 @@ def test_a_table_is_its_last_replacement_plus_later_appends(spark, warehouse):
     assert column(before, "id", "id") == [0, 1]
 
 
-def test_a_tag_is_written_once(spark, warehouse):
+def test_a_partition_that_is_written_again_is_stored_once(spark, warehouse):
     numbers = warehouse.table("numbers")
-    numbers.append(spark.range(2), "batch-1")
-    assert numbers.append(spark.range(5), "batch-1").count() == numbers.read().count() == 2
+    numbers.put("batch-1", spark.range(5))
+    numbers.put("batch-2", spark.range(7, 8))
+    numbers.put("batch-1", spark.range(2))
+    assert column(numbers.read(), "id", "id") == [0, 1, 7]
+    assert numbers.partitions() == ["batch-1", "batch-2"]
 
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
@@ -76,21 +79,18 @@ def test_an_export_returns_every_text_unchanged(table, warehouse):
     assert lines[-2:] == ["9,1st,AAA vs BBB,,,,,,", "10,1st,AAA vs BBB,,,,,,"]
 
 
-def test_compacting_and_revising_rewrite_only_the_newest_writes(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 3)
-    numbers, counts = warehouse.table("numbers", {"id": "bigint"}), []
-    for number in range(12):
-        numbers.append(spark.range(number, number + 1, numPartitions=1))
-        numbers.compact()
-        counts.append(len(numbers.folders()))
-    assert max(counts) <= 4 and column(numbers.read(), "id", "id") == list(range(12))
-
-    oldest = numbers.folders()[0]
-    numbers.revise(spark.range(11, 12), spark.range(50, 51))
-    numbers.revise(spark.range(99, 100), spark.range(51, 52))
-    assert numbers.folders()[0] == oldest
-    numbers.revise(spark.range(5), spark.range(0))
-    assert column(numbers.read(), "id", "id") == [*range(5, 11), 50, 51]
+def test_appending_thousands_of_batches_reads_none_of_the_stored_rows(spark, table, warehouse):
+    def files(ids, n_records):
+        content = SCORES_HEADER + "\n1,1st,m,B,A,1,9" * n_records
+        described = {"file_name": "scores.csv", "tab": "scores", "content": content}
+        return table("csv_files", *({"file_id": file_id, **described} for file_id in ids))
+
+    csv_loads.append_batches(files(range(0, 3000, 30), 1000), warehouse)
+    later = files(range(3000), 1)
+    with stopped_before("ledgers/scores"):
+        csv_loads.append_batches(later, warehouse)
+    assert rows_read(spark, lambda: csv_loads.append_batches(later, warehouse)) < 15_000
+    assert warehouse.table("appended/scores").read().count() == 100_000 + 2900
 
 
 def test_a_large_csv_file_keeps_its_order_across_splits(spark, tmp_path):

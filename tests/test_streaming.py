@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from creaseline.plans.ingest import rebuild
-from creaseline.plans.page_jobs import OVERS_JOB, SCORECARD_JOB, read_ledger
+from creaseline.plans.ingest import ingest, rebuild
+from creaseline.plans.page_jobs import OVERS_JOB, SCORECARD_JOB
 from creaseline.queries import streams_sql
-from creaseline.sources import warehouse as warehouses
+from creaseline.runtime import each_concurrently
+from creaseline.sources.runs import read_ledger
 from creaseline.streaming import feed as feeds
 from creaseline.streaming.innings import stream_innings
 from creaseline.streaming.ladder import stream_ladder
@@ -16,7 +17,7 @@ from creaseline.streaming.match_pages import MatchPageStream
 from creaseline.streaming.results import stream_results
 from tests.support import made_up_pages as site
 from tests.support.rows import assert_same_rows, column, read_rows, rows_of, run_sql, write_rows
-from tests.support.scans import folders_read, rows_read
+from tests.support.scans import rows_read
 from tests.support.stops import stopped_before
 
 
@@ -48,15 +49,13 @@ def test_innings_state_with_late_and_repeated_balls(tiny_season, feed, deliver,
     deliver("balls", *files[:2])
     stream_innings(feed, warehouse)
     deliver("balls", *files[2:], [])
-    with stopped_before("innings"):
+    with stopped_before("innings/changes"):
         stream_innings(feed, warehouse)
     expected = run_sql(streams_sql.STREAM_INNINGS_STATE, balls=balls)
     assert_same_rows(stream_innings(feed, warehouse), expected)
 
 
-def test_a_batch_with_a_very_late_ball_reads_little(spark, feed, deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 3)
-
+def test_a_batch_with_a_very_late_ball_reads_only_itself(spark, feed, deliver, warehouse):
     def ball(number):
         key = {"round": 1, "grade": "1st", "matchup": f"m{number // 1000}", "current_batting": "A"}
         return {"ball_seq": number, **key, "runs": 1, "wicket_flag": int(number == 500)}
@@ -64,17 +63,14 @@ def test_a_batch_with_a_very_late_ball_reads_little(spark, feed, deliver, wareho
     balls = [ball(number) for number in range(210_100) if number != 500]
     deliver("balls", *(balls[start : start + 30_000] for start in range(0, 210_000, 30_000)))
     stream_innings(feed, warehouse)
-    monkeypatch.undo()  # With the usual setting, no compaction falls due in the measured batch.
     deliver("balls", [*balls[210_000:], ball(500), ball(499)])
-    with folders_read("deliveries") as folders:
-        assert rows_read(spark, lambda: stream_innings(feed, warehouse)) < len(balls) / 3
-    assert max(folders) <= 3
+    assert rows_read(spark, lambda: stream_innings(feed, warehouse)) < 200
     expected = run_sql(streams_sql.STREAM_INNINGS_STATE, balls=[*balls, ball(500)])
     assert_same_rows(stream_innings(feed, warehouse), expected)
 
 
 def test_results_appear_change_and_vanish(feed, deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(feeds, "SNAPSHOT_EVERY", 2)
 
     def after(*scores):
         match = {"round": 1, "grade": "1st", "matchup": "m"}
@@ -126,38 +122,40 @@ def test_each_innings_is_taken_once_when_its_match_is_listed(table, feed, delive
         [innings(4, "a", 1, 99), listing(5, "Round 2", ["a", "done"])],
         [innings(6, "a", 2, 7), innings(7, "a", 1, 99), listing(8, "Round 3", ["a", "done"])],
     )
-    with stopped_before("match_ledger"):
+    with stopped_before("match_ledger/ball_by_ball"):
         stream.run(feed)
     report = stream.run(feed).select("snapshot_id", "round", "total_runs", "over_runs")
     assert sorted(report.collect()) == [(2, 3, 180, 5), (6, 3, 143, 7)]
-    overs = warehouse.table("overs").read().orderBy("row_id")
+    scores, overs = (it.stored_in(warehouse).read().orderBy("row_id") for it in OVERS_JOB.tables)
     assert overs.select("round", "runs").collect() == [(3, 5), (3, 7)]
-    assert column(warehouse.table("scores").read(), "batting_team", "row_id") == ["AAA", "BBB"]
+    assert column(scores, "batting_team") == ["AAA", "BBB"]
     assert column(read_ledger(warehouse), "match_url") == ["a"]
-    assert column(stream.state.table("failed_pages").read(), "reason") == ["no_html"]
+    assert column(stream.home.table("failed_pages").read(), "reason") == ["no_html"]
 
 
 @pytest.mark.parametrize("job", [OVERS_JOB, SCORECARD_JOB], ids=lambda job: job.name)
 def test_many_batches_and_a_stop_store_what_one_batch_does(
     job, feed, deliver, warehouse, monkeypatch
 ):
-    monkeypatch.setattr(warehouses, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(feeds, "SNAPSHOT_EVERY", 2)
     urls = ["moved", "dropped", "back"]
     first_innings = [innings(at, url, 1, at, job.name) for at, url in enumerate(urls, 2)]
-    deliver(
-        "page_snapshots",
-        [listing(1, "Round 2", urls), *first_innings],
-        [listing(5, "Round 3", ["moved"]), innings(6, "moved", 2, 9, job.name)],
-        [listing(7, "Round 3", ["moved", "back"]), innings(8, "back", 1, 99, job.name)],
-    )
     at_once, stepwise = warehouse.within("at_once"), warehouse.within("stepwise")
-    MatchPageStream(job, at_once).run(feeds.Feed(feed.path))
+    stream = MatchPageStream(job, stepwise)
+
+    def run_after(*pages):
+        deliver("page_snapshots", pages)
+        return sorted(stream.run(feed).select("match_url", "round").distinct().collect())
+
+    assert len(run_after(listing(1, "Round 2", urls), *first_innings)) == 3
     with stopped_before(job.tables[1].name):
-        MatchPageStream(job, stepwise).run(feed)
-    MatchPageStream(job, stepwise).run(feed)
+        run_after(listing(5, "Round 3", ["moved"]), innings(6, "moved", 2, 9, job.name))
+    last = listing(7, "Round 3", ["moved", "back"]), innings(8, "back", 1, 99, job.name)
+    assert run_after(*last) == [("back", 3), ("moved", 3)]
+    MatchPageStream(job, at_once).run(feeds.Feed(feed.path))
 
     for table in job.tables:
-        stored = table.stored_in(stepwise).read()
+        stored = table.stored_in(stepwise).read().drop("run_no")
         assert_same_rows(stored, rows_of(table.stored_in(at_once).read()))
         described = stored.orderBy("row_id").select("match_url", "innings_seq", "round").collect()
         assert described == [("moved", 1, 3), ("back", 1, 3), ("moved", 2, 3)]
@@ -182,9 +180,31 @@ def test_a_rebuild_between_two_runs_loses_and_doubles_nothing(
     assert column(read_ledger(warehouse), "match_url") == ["a"]
 
 
-def test_both_page_streams_share_one_ledger(feed, deliver, warehouse):
-    card = site.capture(3, "a", "scorecard", site.match_page(site.scorecard(["Roe", "b: X", 4])), 1)
-    deliver("page_snapshots", [listing(1, "Round 2", ["a"]), innings(2, "a", 1, 5), card])
-    for job in (OVERS_JOB, SCORECARD_JOB):
-        assert MatchPageStream(job, warehouse).run(feed).count() == 1
-    assert column(read_ledger(warehouse), "job", "job") == ["ball_by_ball", "scorecard"]
+def test_the_stream_and_the_batch_job_take_turns(table, feed, deliver, warehouse):
+    pages = [listing(1, "Round 2", "ab"), innings(2, "a", 1, 5), innings(3, "b", 1, 7)]
+    ingest(OVERS_JOB, table("page_snapshots", *pages[:2]), warehouse)
+    deliver("page_snapshots", pages)
+    assert column(MatchPageStream(OVERS_JOB, warehouse).run(feed), "match_url") == ["b"]
+    ingest(OVERS_JOB, table("page_snapshots", *pages), warehouse)
+    assert column(warehouse.table("overs").read(), "runs", "runs") == [5, 7]
+    assert column(read_ledger(warehouse), "batch_id", "match_url") == [1, 2]
+
+
+def test_both_page_streams_run_at_once_and_lose_no_ledger_entry(feed, deliver, warehouse):
+    jobs, urls = (OVERS_JOB, SCORECARD_JOB), ["a", "b"]
+    deliver("page_snapshots", [listing(1, "Round 2", urls)])
+    for at, url in enumerate(urls, 1):
+        own = [innings(10 * at + place, url, 1, 5, job.name) for place, job in enumerate(jobs)]
+        deliver("page_snapshots", own)
+    reports = each_concurrently(lambda job: MatchPageStream(job, warehouse).run(feed), jobs)
+    assert [report.count() for report in reports] == [2, 2]
+    entries = read_ledger(warehouse).select("job", "match_url").collect()
+    assert sorted(entries) == [(job.name, url) for job in jobs for url in urls]
+
+
+def test_a_polling_stream_that_fails_leaves_no_query_running(spark, feed, deliver, warehouse):
+    deliver("page_snapshots", [listing(1, "Round 2", ["a"]), innings(2, "a", 1, 5)])
+    with stopped_before("overs"):
+        MatchPageStream(OVERS_JOB, warehouse).run(feeds.Feed(feed.path, interval="1 second"))
+    assert not spark.streams.active
+    assert column(MatchPageStream(OVERS_JOB, warehouse).run(feed), "over_runs") == [5]
