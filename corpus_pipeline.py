@@ -1,4 +1,8 @@
-"""From raw documents to the token ids of a clean, deduplicated and weighted training mix."""
+"""From raw documents to the token ids of a clean, deduplicated and weighted training mix.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last pass further columns on unchanged, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,34 +12,51 @@ from creaseline.llm.mixing import cyclic_weights, mix_sources, repetition_rates
 from creaseline.llm.near_duplicates import drop_near_duplicates
 from creaseline.llm.quality import apply_quality_rules
 from creaseline.llm.queries import BPE_FILE, read_corpus_table, tokenizer_file
-from creaseline.llm.toxicity import CATEGORY_SEEDS, ToxicityModel
+from creaseline.llm.toxicity import N_KINDS, ToxicityModel
 from creaseline.runtime import spread, stage
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Strip each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are short. Null is a source of its own. Repeated rows get equal verdicts,
+    and a line that is exactly at a limit stays.
+    """
     cleaned = apply_quality_rules(spread(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a classifier chain on the labelled documents, and drop all that it finds toxic."""
+    """Train a classifier chain on the labelled documents, and drop all that it finds toxic.
+
+    Null and empty texts get the lowest score, and one exactly at the threshold goes. Rows with null
+    or repeated ids are judged by their texts. Without a toxic example, all rows stay.
+    """
     docs, labels = spread(docs), read_corpus_table(spark, sf_dir, "labels")
-    return ToxicityModel.fit(docs, labels, seeds=CATEGORY_SEEDS).drop_toxic(docs)
+    return ToxicityModel.fit(docs, labels, n_kinds=N_KINDS).drop_toxic(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the smallest id, then the smallest text.
+
+    Repeated rows become one. Null and empty texts are like no other, and rows without an id stay.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources weigh 1, 2, 3, ... Copies keep their id."""
+    """Repeat and thin documents until the sources weigh 1, 2, 3, ... Copies keep their id.
+
+    Null is the last source, and null and empty texts weigh nothing. Repeated rows each count.
+    """
     return mix_sources(docs, repetition_rates(docs, cyclic_weights(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its token ids, with a digest of the text that they decode to."""
+    """Give every row of the mix its token ids, with a digest of the text that they decode to.
+
+    Null and empty texts have no tokens. Rows with null or repeated ids get one result each.
+    """
     encoded = encode_documents(spread(docs), tokenizer_file(BPE_FILE), decode=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

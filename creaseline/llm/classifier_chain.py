@@ -13,10 +13,12 @@ import numpy as np
 L1_PENALTY = 0.01
 L2_PENALTY = 0.01
 
-_MAX_SWEEPS = 60
 _TOLERANCE = 0.01
 _LARGEST_STEP = 1.0
 
+# A fit that has not settled after so many sweeps raises an error.
+_HOPELESS_SWEEPS = 100_000
+
 # The sample's rows that hold each term.
 Postings = Mapping[bytes, np.ndarray]
 
@@ -29,6 +31,11 @@ class Link:
     earlier_weights: tuple[float, ...]
     term_weights: Mapping[bytes, float]
 
+    @property
+    def is_trained(self) -> bool:
+        """False if the category had no positive example. All its probabilities are then 0."""
+        return self.intercept > -np.inf
+
     def probabilities(self, postings: Postings, earlier: np.ndarray) -> np.ndarray:
         """One probability per row of `earlier`, which has a column per earlier link."""
         margins = self.intercept + (earlier * self.earlier_weights).sum(axis=1)
@@ -107,14 +114,20 @@ def _fit_link(
         errors[rows] = _sigmoid(moved) - truth[rows]
         return step
 
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for at, ((rows, values), weight) in enumerate(zip(columns, before.tolist())):
-            weights[at] += descend(rows, values, L1_PENALTY + L2_PENALTY * weight, -weight)
+    # Sweeps pass over the weights in use until those settle, and then check all the others.
+    has_settled = True
+    for _ in range(_HOPELESS_SWEEPS):
+        before, checks_all = weights.copy(), has_settled
+        for at in np.flatnonzero((before > 0) | checks_all).tolist():
+            weight = before.item(at)
+            weights[at] += descend(*columns[at], L1_PENALTY + L2_PENALTY * weight, -weight)
         shift = descend(known, None, 0.0, -np.inf)
         intercept += shift
-        if np.abs(weights - before).max(initial=abs(shift)) < _TOLERANCE:
+        has_settled = np.abs(weights - before).max(initial=abs(shift)) < _TOLERANCE
+        if has_settled and checks_all:
             break
+    else:
+        raise ArithmeticError(f"A link of {len(terms)} terms did not converge.")
     chained, own = np.split(weights, [earlier.shape[1]])
     used = {term: weight for term, weight in zip(terms, own.tolist()) if weight}
     return Link(float(intercept), tuple(chained.tolist()), used)

@@ -15,7 +15,7 @@ from creaseline.llm.near_duplicates import near_duplicate_groups
 from creaseline.llm.quality import judge_quality
 from creaseline.llm.search import BlockIndex, quantize
 from creaseline.llm.token_counts import count_tokens
-from creaseline.llm.toxicity import CATEGORY_SEEDS, ToxicityModel
+from creaseline.llm.toxicity import N_KINDS, ToxicityModel
 from creaseline.llm.unigram import UnigramModel
 from creaseline.llm.words import word_count
 from creaseline.operators.relational import attach
@@ -92,9 +92,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's chance of being an insult, contempt, a threat and toxic at all."""
+    """Every document's chance of each of three kinds of abuse, and of being toxic at all."""
     docs, labels = _documents(spark, folder), read_corpus_table(spark, folder, "labels")
-    return ToxicityModel.fit(docs, labels, seeds=CATEGORY_SEEDS).score(docs)
+    return ToxicityModel.fit(docs, labels, n_kinds=N_KINDS).score(docs)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,22 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import record
-from creaseline.llm.classifier_chain import Link, fit_chain, predict_chain, to_postings
+from creaseline.llm.categories import split_label
+from creaseline.llm.classifier_chain import Link, Postings, fit_chain, predict_chain
 from creaseline.llm.frames import Rows, doc_id, map_rows, utf8
 from creaseline.models.array_sums import as_lists
-from creaseline.operators.relational import top_per_group
 from creaseline.runtime import SEED, stage
 
 MAX_TRAIN_ROWS = 20_000
-MAX_TERMS = 512
 N_FOLDS = 5
 
-# Everyday English words that tell the kinds of abuse apart, for labels that only say "toxic".
-CATEGORY_SEEDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
-}
+# How many kinds of abuse to look for where the labels only say "toxic".
+N_KINDS = 3
 
 _STEM_BYTES = (4, 5, 6)
 _FREQUENT, _WINDOW_WORDS = b"+", 200
@@ -84,32 +79,32 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         categories: Sequence[str] = ("toxic",),
-        seeds: Mapping[str, Sequence[str]] | None = None,
+        n_kinds: int = 0,
         max_train_rows: int = MAX_TRAIN_ROWS,
-        max_terms: int = MAX_TERMS,
         n_folds: int = N_FOLDS,
     ) -> "ToxicityModel":
         """Train on at most `max_train_rows` labelled documents, drawn by a hash of their ids.
 
         `labels` has `doc_id` and a 0 or 1 column for each of `categories`, the most general last.
-        `seeds` puts further categories at the head of the chain: a document is an example of one
-        if its last label is 1 and it has one of the seed words. Each link weighs at most
-        `max_terms` terms, chosen anew without each fold.
+        `n_kinds` puts further categories at the head of the chain, from `kind_1` on: clusters of
+        the last category's examples. Each link weighs all terms that pass a significance test,
+        which is made anew without each fold.
 
         A null label is unknown, and of conflicting labels 1 wins. Equal texts are one example, so
-        no text is in two folds. Null ids match nothing. A category without a positive example, as
-        with empty tables, has probability 0 for every text.
+        no text is in two folds. Null ids match nothing.
         """
-        names = (*(seeds or ()), *categories)
-        sample = _training_sample(docs, labels, categories, max_train_rows)
-        sample = stage(_with_seeded_labels(sample, seeds or {}))
+        names = (*(f"kind_{number + 1}" for number in range(n_kinds)), *categories)
+        sample = stage(_training_sample(docs, labels, categories, max_train_rows))
         sample = sample.withColumn("fold", F.pmod("text_hash", F.lit(n_folds)).cast("int"))
-        candidates = _telling_terms(sample, len(names), n_folds, max_terms)
-
-        examples = _keeping_terms(sample, set().union(*candidates.values())).toArrow()
-        examples = examples.sort_by("text_hash").to_pydict()
-        truth = np.array(examples["labels"], float).reshape(-1, len(names))
-        postings, folds = to_postings(examples["terms"]), np.array(examples["fold"], int)
+        telling = _telling_terms(sample, len(categories), n_folds)
+        postings, truth, folds = _examples(sample, sorted(set().union(*telling.values())))
+
+        truth = truth.reshape(-1, len(categories))
+        truth = np.hstack([split_label(postings, truth[:, -1], n_kinds), truth])
+        # The kinds choose among the terms of the category that they divide.
+        tested_as = [len(categories) - 1] * n_kinds + list(range(len(categories)))
+        trials = product(enumerate(tested_as), [*range(n_folds), None])
+        candidates = {(link, fold): telling[category, fold] for (link, category), fold in trials}
         links, chances = fit_chain(postings, truth, folds, candidates)
         hits = (((guess >= 0.5) == own)[~np.isnan(own)] for guess, own in zip(chances.T, truth.T))
         accuracy = {name: float(own.mean()) if len(own) else None for name, own in zip(names, hits)}
@@ -120,10 +115,14 @@ class ToxicityModel:
 
         A row is toxic if the last probability reaches `threshold`. Whole texts are read. A null
         text is empty, and so gets the lowest score. The id, null or repeated, is only passed on.
+        A category that had no positive example has a null probability and flags nothing.
         """
         scored = docs.select(doc_id(), self._probabilities().alias("p"))
         is_toxic = F.element_at("p", -1) >= threshold
-        each = (F.col("p")[at].alias(f"p_{name}") for at, name in enumerate(self.categories))
+        each = (
+            F.when(F.lit(link.is_trained), F.col("p")[at]).alias(f"p_{name}")
+            for at, (name, link) in enumerate(zip(self.categories, self.links))
+        )
         return scored.select("doc_id", *each, is_toxic.alias("toxic"), (~is_toxic).alias("kept"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -172,19 +171,10 @@ def _training_sample(
     return map_rows(examples, split, "text_hash bigint, labels array<int>, terms array<binary>")
 
 
-def _with_seeded_labels(sample: DataFrame, seeds: Mapping[str, Sequence[str]]) -> DataFrame:
-    overall = F.element_at("labels", -1)
-    seeded = [
-        overall * F.arrays_overlap("terms", F.lit(list(words)).cast("array<binary>")).cast("int")
-        for words in seeds.values()
-    ]
-    return sample.withColumn("labels", F.concat(F.array(*seeded).cast("array<int>"), "labels"))
-
-
 def _telling_terms(
-    sample: DataFrame, n_categories: int, n_folds: int, max_terms: int
+    sample: DataFrame, n_categories: int, n_folds: int
 ) -> dict[tuple[int, int | None], list[bytes]]:
-    """By category and held-out fold: the terms that a G test finds most typical of positives."""
+    """By category and held-out fold: the terms that a G test finds typical of positives."""
     trials = list(product(range(n_categories), [*range(n_folds), None]))
     tallies = [F.count_if(F.array_max("labels") == 1).alias("any_positive")]
     for category, fold in trials:
@@ -224,16 +214,24 @@ def _telling_terms(
         .select("category", "held_out", "term", evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    best = top_per_group(telling, ["category", "held_out"], [F.desc("evidence"), "term"], max_terms)
     chosen = defaultdict(list)
-    for row in sorted(best.collect(), key=lambda row: row.rank):
+    for row in sorted(telling.collect(), key=lambda row: (-row.evidence, row.term)):
         chosen[row.category, row.held_out].append(bytes(row.term))
     return chosen
 
 
-def _keeping_terms(sample: DataFrame, wanted: set[bytes]) -> DataFrame:
-    def narrow(rows: Rows) -> Rows:
-        return ((*rest, list(wanted.intersection(terms))) for *rest, terms in rows)
+def _examples(sample: DataFrame, wanted: list[bytes]) -> tuple[Postings, np.ndarray, np.ndarray]:
+    """The sample in a fixed order: the rows of each wanted term, and the rows' labels and folds."""
+    numbers = {term: number for number, term in enumerate(wanted)}
 
-    columns = "text_hash bigint, fold int, labels array<int>, terms array<binary>"
-    return map_rows(sample.select("text_hash", "fold", "labels", "terms"), narrow, columns)
+    def narrow(rows: Rows) -> Rows:
+        return ((*rest, [numbers[it] for it in terms if it in numbers]) for *rest, terms in rows)
+
+    columns = "text_hash bigint, fold int, labels array<int>, terms array<int>"
+    narrowed = map_rows(sample.select("text_hash", "fold", "labels", "terms"), narrow, columns)
+    examples = narrowed.toArrow().sort_by("text_hash")
+    lists = examples["terms"].combine_chunks()
+    terms, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    ends = np.bincount(terms, minlength=len(wanted)).cumsum()
+    postings = dict(zip(wanted, np.split(rows[terms.argsort(stable=True)], ends)))
+    return postings, np.array(examples["labels"].to_pylist(), float), examples["fold"].to_numpy()

@@ -3,11 +3,13 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from creaseline.llm import queries, queries_sql
 from creaseline.runtime import stage
+from tests.llm.made_up import ODD_TEXTS, assert_columns_untouched, documents, with_clashing_columns
 from tests.support.rows import assert_same_rows, read_rows, rows_of
 
 WITH_SQL = {
@@ -80,6 +82,19 @@ def test_the_language_model_beats_token_counts_on_held_out_documents(spark, seas
     assert base_score < score < 0
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_odd_and_repeated_rows_and_clashing_columns(spark, empty_corpus, name):
+    rows = [(at, text, None) for at, text in enumerate(ODD_TEXTS)]
+    rows += [rows[-1], (None, ODD_TEXTS[-1], None)]
+    docs = with_clashing_columns(documents(spark, *rows).withColumn("n_chars", F.length("text")))
+    result = stage(dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus))
+    distinct = {row for row in rows if row[1] != "ONE"}
+    staying = {"quality_rules": rows[-3:], "near_duplicates": distinct}.get(name, rows)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in staying)
+    if name != "bpe_encoding":
+        assert_columns_untouched(result, docs)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, tokenizer):
     docs = queries.read_corpus_table(spark, corpus, "documents")
     outputs, columns = [], docs.dtypes

@@ -1,11 +1,14 @@
 """The abusive words here are made up, apart from those in the given corpus."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from creaseline.llm import classifier_chain
+from creaseline.llm.categories import split_label
 from creaseline.llm.classifier_chain import Link, fit_chain, predict_chain, to_postings
 from creaseline.llm.queries import read_corpus_table
-from creaseline.llm.toxicity import CATEGORY_SEEDS, ToxicityModel, terms_of
+from creaseline.llm.toxicity import N_KINDS, ToxicityModel, terms_of
 from tests.llm.made_up import assert_columns_untouched, documents, prose, with_clashing_columns
 from tests.support.rows import column
 
@@ -49,18 +52,62 @@ def test_a_long_clean_text_does_not_hide_a_passage_known_only_by_its_stems(spark
     assert scores[0].p_toxic == scores[1].p_toxic
 
 
-def test_held_out_documents_are_classified_well(spark, corpus):
+def test_a_fit_ends_at_the_optimum_of_the_dense_problem_or_says_that_it_failed(monkeypatch):
+    draw = np.random.default_rng(0)
+    dense = draw.random((200, 12)) < 0.3
+    labels = (draw.random((200, 1)) < 0.1 + 0.2 * dense[:, :4].sum(axis=1, keepdims=True)) * 1.0
+    postings = {b"%d" % at: np.flatnonzero(holds) for at, holds in enumerate(dense.T)}
+    monkeypatch.setattr(classifier_chain, "_TOLERANCE", 1e-7)
+    (link,), _ = fit_chain(postings, labels, FOLDS, candidates(list(postings)))
+    weights = np.array([link.term_weights.get(term, 0) for term in postings])
+    errors = 1 / (1 + np.exp(-link.intercept - dense @ weights)) - labels[:, 0]
+    slopes = errors @ dense + classifier_chain.L1_PENALTY + classifier_chain.L2_PENALTY * weights
+    assert np.minimum(weights, slopes) == pytest.approx(0, abs=1e-4)
+
+    monkeypatch.setattr(classifier_chain, "_HOPELESS_SWEEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_chain(postings, labels, FOLDS, candidates(list(postings)))
+
+
+def test_kinds_are_the_groups_of_terms_that_positive_examples_share():
+    texts = [{b"grub", b"nik"}] * 9 + [{b"zorch", b"will"}] * 6 + [{b"blat"}] * 3 + [{b"grub"}] * 2
+    labels = split_label(to_postings(texts), np.array([1] * 18 + [0, np.nan]), 4)
+    assert labels[:18].argmax(axis=1).tolist() == [0] * 9 + [1] * 6 + [2] * 3
+    assert labels[:19].sum(axis=0).tolist() == [9, 6, 3, 0] and np.isnan(labels[19]).all()
+
+
+def test_every_telling_term_is_weighed_and_a_kind_without_examples_is_null(spark):
+    rant = prose(700, "rant")
+    docs = documents(spark, *(f"{rant} {at}" if at <= 30 else prose(9, at) for at in range(1, 91)))
+    labels = docs.select("doc_id", (F.col("doc_id") <= 30).alias("toxic"))
+    with pytest.MonkeyPatch.context() as patch:
+        offered, fit_link = [], classifier_chain._fit_link
+
+        def watched(postings, terms, *others):
+            offered.append(terms)
+            return fit_link(postings, terms, *others)
+
+        patch.setattr(classifier_chain, "_fit_link", watched)
+        model = ToxicityModel.fit(docs, labels, n_kinds=2)
+    assert set(offered[-1]) >= set(rant.encode().split())
+    score = model.score(documents(spark, rant)).first()
+    assert score.p_kind_1 > 0.9 and score.p_kind_2 is None and score.toxic
+
+
+def test_held_out_documents_are_classified_well(spark, data_folder):
+    corpus = str(data_folder / "sf0.1")
     docs, labels = (read_corpus_table(spark, corpus, name) for name in ("documents", "labels"))
     labelled = labels.join(docs, "doc_id")
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    model = ToxicityModel.fit(docs, labelled.where(~is_held_out), seeds=CATEGORY_SEEDS)
-    assert model.categories == ("insult", "contempt", "threat", "toxic")
+    model = ToxicityModel.fit(docs, labelled.where(~is_held_out), n_kinds=N_KINDS)
+    assert model.categories == ("kind_1", "kind_2", "kind_3", "toxic")
+    assert all(link.term_weights for link in model.links)
     assert model.out_of_fold_accuracy["toxic"] > 0.92
 
     truth = labelled.where(is_held_out).select("doc_id", F.col("toxic").alias("truth")).dropna()
     flagged = model.score(docs).join(truth, "doc_id").groupBy("truth")
     shares = dict(flagged.agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert shares[0] < 0.02 and shares[1] > 0.7
+    assert shares[0] < 0.02 and shares[1] >= 0.9
 
 
 def test_given_categories_odd_rows_and_the_bound_on_training_rows(spark):
