@@ -33,6 +33,7 @@ _NAMES = {
     "GPL-2.0": ("GNU General Public License version 2", "GPL v2"),
     "GPL-3.0": ("GNU General Public License version 3", "GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License version 2", "LGPL v2"),
     "LGPL-2.1": ("GNU Lesser General Public License version 2.1", "LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License version 3", "LGPL v3"),
     "MIT": ("MIT License",),
@@ -77,6 +78,7 @@ _NOTICES = {
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_NOTICE.format("library", "Library ", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("library", "Lesser ", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("library", "Lesser ", "3"),
     "LicenseRef-Proprietary": "All rights reserved.",

@@ -24,6 +24,11 @@ _PARAGRAPH_END = r"\n[ \t\r]*+\n"
 _COMMENT_PARAGRAPH_END = r"\n[ \t\r#*/;%-]*+\n"
 _SENTENCE_END = r"\n|(?<=[.;!?])(?<!\bv\.)\s"
 _TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
+_VERSION_IN_NAME = r"-(\d+(?:\.[1-9]\d*)?)(?:\.0)?\z"
+_DENIAL = (
+    r"(?i)(?:\bnot|\bnever|\bno\s++longer|n['’]t)\W++(?:\w++\W++){0,2}?"
+    r"(?:licen[cs]ed|released|distributed|available|covered)\W++(?:under|by)\b"
+)
 
 # A term used n times weighs at most 1 + ln n, whose square is never above this multiple of n.
 _MAX_SQUARE_PER_USE = 4 / math.e
@@ -41,15 +46,17 @@ def scan_licenses(
 
     Headers are looked for in the whole text: every paragraph and sentence is compared with the
     `templates`, which are pairs of a licence and a wording, unless its terms prove that it cannot
-    reach `min_cosine`. A licence file is always compared, in parts and as a whole. Beside the first
-    three columns, the result has:
+    reach `min_cosine`. A licence file is always compared, in parts and as a whole. A match must
+    name the version that its template names, and must not deny the licence, as "is not licensed
+    under" does. Beside the first three columns, the result has:
 
     - `declared` and `cosine`: the file's own licence. Of several matches, a grant beats a mere
       reservation of rights, then the one that covers most template wins, then the first by name.
     - `all_declared`: every licence that the file matches, sorted.
     - `license` and `origin`: the declared one (`header` or `license_file`), else that of the
-      nearest directory at or above the file that has a recognised licence file (`inherited`), else
-      null (`unknown`). `inherited_from` names that file; of several, the first by path counts.
+      nearest directory at or above the file that has a licence file (`inherited`), else null
+      (`unknown`). `inherited_from` names that file; of several, the first recognised one by path
+      counts. A licence file that is not recognised may forbid anything and passes on none.
 
     A null or empty text declares nothing but may inherit. A file with a null path inherits
     nothing. Null is a repository of its own. Rows with null or repeated ids get one result each.
@@ -158,11 +165,14 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     n_licenses = F.lit(len({name for name, _ in templates}))
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
-    posting = F.struct("template", "license", "length", (weight / F.col("length")).alias("unit"))
+    template, unit = Window.partitionBy("template"), (weight / F.col("length")).alias("unit")
+    posting = F.struct("template", "license", "length", unit, "is_version", "has_version")
     return stage(
         _term_frequencies(texts.coalesce(1), "template", "license")
         .withColumn("idf", F.log1p(n_licenses / holders) / F.log1p(n_licenses))
-        .withColumn("length", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
+        .withColumn("length", F.sqrt(F.sum(weight**2).over(template)))
+        .withColumn("is_version", F.col("term") == F.regexp_extract("license", _VERSION_IN_NAME, 1))
+        .withColumn("has_version", F.bool_or("is_version").over(template))
         .groupBy("term", "idf")
         .agg(F.collect_list(posting).alias("postings"))
     )
@@ -173,15 +183,18 @@ def _best_templates(passages: DataFrame, index: DataFrame, min_cosine: float) ->
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     own_length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage")))
     terms = attach(_term_frequencies(passages, "passage"), index.drop("postings"), ["term"], "left")
-    known = terms.withColumn("own_unit", weight / own_length).where(F.isnotnull("idf"))
     # Rounding makes ties independent of the order in which the products were added.
     cosine = F.round(F.sum(F.col("own_unit") * F.col("unit")), 9)
+    # A term becomes hundreds of postings, which its bytes do not tell adaptive execution.
+    n_tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = terms.repartition(n_tasks, "passage")
+    known = dealt.withColumn("own_unit", weight / own_length).where(F.isnotnull("idf"))
     scores = (
         attach(known, index.drop("idf"), ["term"])
         .select("passage", "own_unit", F.inline("postings"))
         .groupBy("passage", "template", "license", "length")
-        .agg(cosine.alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .agg(*named(cosine=cosine, same_version=F.max("is_version") == F.max("has_version")))
+        .where((F.col("cosine") >= min_cosine) & F.col("same_version"))
     )
     best = first_per_group(scores, ["passage"], F.desc("cosine"), "license", "template")
     covers = F.round(F.col("cosine") * F.col("length"), 6)
@@ -192,7 +205,8 @@ def _declarations(located: DataFrame, index: DataFrame, min_cosine: float) -> Da
     """What each `file` with a match declares. A passage that many files share is scored once."""
     mentions = located.select("file", F.explode("passages").alias("text"))
     mentions = mentions.withColumn("passage", fingerprint(F.col("text")))
-    distinct = mentions.select("passage", "text").dropDuplicates(["passage"])
+    granting = mentions.select("passage", "text").where(~F.col("text").rlike(_DENIAL))
+    distinct = granting.dropDuplicates(["passage"])
     matches = attach(mentions, _best_templates(distinct, index, min_cosine), ["passage"])
     is_reservation = F.col("license") == PROPRIETARY
     best = F.min(F.struct(is_reservation, -F.col("covers"), "license", "cosine"))
@@ -205,9 +219,9 @@ def _declarations(located: DataFrame, index: DataFrame, min_cosine: float) -> Da
 
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """Per `repo` and `directory`: the `inherited` licence and its `license_path`."""
-    license_files = scanned.where(F.col("is_license_file") & F.isnotnull("declared"))
+    license_files, in_turn = scanned.where("is_license_file"), (F.isnull("declared"), "path")
     grants = (
-        first_per_group(license_files, ["repo", "directory"], "path", "declared")
+        first_per_group(license_files, ["repo", "directory"], *in_turn, "declared")
         .select("repo", "directory", "declared", "path")
         .toDF("repo", "ancestor", "inherited", "license_path")
     )

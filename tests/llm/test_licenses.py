@@ -43,6 +43,12 @@ def test_notices_are_recognised_anywhere_and_other_talk_is_not(spark):
         reserved: "LicenseRef-Proprietary",
         "Licensed under the Example Corp License, Version 2.0.": None,
         "Released under the Zlib License.": None,
+        "This file is not licensed under the MIT License.": None,
+        "It is no longer released under the MIT License. Licensed under the ISC License.": "ISC",
+        commented(NOTICES["GPL-2.0"].replace("version 2", "version 1")): None,
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": None,
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": None,
         "The umpire lost a driving license and asked for permission to leave.": None,
         "": None,
         None: None,
@@ -77,7 +83,7 @@ def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, min_cos
     assert gated == scan(spark, files, min_cosine=min_cosine)
 
 
-def test_the_nearest_recognised_licence_file_is_inherited(spark):
+def test_the_nearest_licence_file_decides_even_if_it_is_not_recognised(spark):
     mit, gpl = NOTICES["MIT"], NOTICES["GPL-3.0"]
     expected = [
         (("a", "LICENSE", mit), ("MIT", "license_file", None)),
@@ -85,7 +91,9 @@ def test_the_nearest_recognised_licence_file_is_inherited(spark):
         (("a", "lib/COPYING.txt", gpl), ("GPL-3.0", "license_file", None)),
         (("a", "lib/LICENSE-MIT", mit), ("MIT", "license_file", None)),
         *[(("a", "./lib//deep/x.py", ""), ("GPL-3.0", "inherited", "lib/COPYING.txt"))] * 2,
-        (("a", "lib/deep/LICENSE", "Ask us."), ("GPL-3.0", "inherited", "lib/COPYING.txt")),
+        (("a", "lib/vendor/LICENSE", "Ask us."), (None, "unknown", "lib/vendor/LICENSE")),
+        (("a", "lib/vendor/src/v.py", "pass"), (None, "unknown", "lib/vendor/LICENSE")),
+        (("a", "COPYRIGHT", "Jo Example"), ("MIT", "inherited", "LICENSE")),
         (("a", "library/license.py", "# ISC License"), ("ISC", "header", None)),
         (("a", "library/y.py", "pass"), ("MIT", "inherited", "LICENSE")),
         (("a", None, "pass"), (None, "unknown", None)),
