@@ -7,9 +7,13 @@ Two members may be similar although neither is similar to the hub. So the docume
 still span several groups are settled exactly, by prefix filtering (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Their rarest shingles become new buckets,
 which get stars until none spans several groups. A common passage makes no such bucket. No bucket
-is capped, and every link is confirmed on the full sets.
+is capped, and every link is confirmed on the full sets, once for both directions.
+
+Texts from one template have no rare shingles. So an edge of these later stars exists only if the
+two sets' parity bitmaps allow a link (Sandes et al., "Bitmap Filter", 2017), which loses none.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -23,6 +27,9 @@ from creaseline.runtime import stage
 # The hubs per bucket of rare shingles: at first, and so many times more in each further pass.
 _FIRST_HUBS, _HUB_GROWTH = 128, 8
 
+# The 64-bit words of a parity bitmap. Sets beyond some 1,500 shingles fill it and always pass.
+_BITMAP_WORDS = 16
+
 # More ids than this, some 100 MB as a hash table, reach their texts by a shuffle of all texts.
 _MAX_BROADCAST_IDS = 2_000_000
 
@@ -87,9 +94,11 @@ def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
     members = stage(_band_members(distinct_sets))
     texts = _texts_of(members, texts)
 
-    def add_stars(roots: DataFrame, members: DataFrame, hubs: DataFrame) -> list[DataFrame]:
+    def add_stars(
+        roots: DataFrame, members: DataFrame, hubs: DataFrame, bitmaps: DataFrame | None = None
+    ) -> list[DataFrame]:
         """The roots with the hubs' links added, and the members that are still unsettled."""
-        links = _confirm(_star_edges(members, hubs, minhash), texts, minhash)
+        links = _confirm(_star_edges(members, hubs, bitmaps, minhash), texts, minhash)
         roots = connected_components(roots.union(links))
         waiting = members.join(hubs, ["bucket", "doc_id", "n_shingles"], "left_anti")
         grouped = waiting.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -97,17 +106,20 @@ def _find_roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
     hubs = first_per_group(members, ["bucket"], F.desc("centrality"), "n_shingles", "doc_id")
     roots, members = add_stars(roots, members, hubs)
-    if members.count():
-        members = _in_mixed_buckets(_prefix_members(members, texts, minhash))
-        members = _in_mixed_buckets(members.where(_has_room(F.col("room"), "smallest", minhash)))
-    n_hubs = _FIRST_HUBS
+    if not members.count():
+        return roots
+    sets = _hashed_sets(members, texts, minhash)
+    members = _in_mixed_buckets(_prefix_members(sets, minhash))
+    members = _in_mixed_buckets(members.where(_has_room(F.col("room"), "smallest", minhash)))
+    n_lots = 1
     while members.count():
         # A pair across groups has an end outside the largest, so that is never paired with itself.
         outsiders = members.where(F.col("group") != F.col("largest_group"))
         roomiest = [F.col("n_shingles") - F.col("room"), "doc_id", "n_shingles"]
-        hubs = top_per_group(outsiders, ["bucket"], roomiest, n_hubs)
-        roots, members = add_stars(roots, members, hubs)
-        n_hubs *= _HUB_GROWTH
+        lots = outsiders.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(n_lots)))
+        hubs = top_per_group(lots, ["bucket", "lot"], roomiest, _FIRST_HUBS)
+        roots, members = add_stars(roots, members, hubs, sets.select("doc_id", "bitmap"))
+        n_lots *= _HUB_GROWTH
     return roots
 
 
@@ -135,21 +147,26 @@ def _band_members(sets: DataFrame) -> DataFrame:
     return attach(members, shared, ["bucket"]).withColumns(alone).drop("count")
 
 
-def _prefix_members(unsettled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The unsettled documents, in a bucket for each shingle that could be the rarest of a link.
-
-    Two sets share no more than their rarest common shingle and the commoner ones that follow it.
-    """
+def _hashed_sets(unsettled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The unsettled documents' shingle `hashes`, and a `bitmap` in which each flips one bit."""
 
     def hash_sets(rows: Rows) -> Rows:
         for document, text, group in rows:
-            hashes = minhash.shingle_hashes(text)
-            yield document, xxh3_64_intdigest(text) >> 1, group, len(hashes), hashes.view("int64")
+            hashes, n_bits = minhash.shingle_hashes(text).view("int64"), 64 * _BITMAP_WORDS
+            bitmap = np.packbits(np.bincount(hashes % n_bits, minlength=n_bits) % 2).view("int64")
+            yield document, xxh3_64_intdigest(text) >> 1, group, len(hashes), hashes, bitmap
 
     grouped = texts.join(unsettled.select("doc_id", "group").distinct(), "doc_id")
     columns = "doc_id bigint, text bigint, group bigint, n_shingles bigint, hashes array<bigint>"
-    sets = stage(map_rows(grouped, hash_sets, columns))
-    shingles = sets.select("*", F.explode("hashes").alias("bucket")).drop("hashes")
+    return stage(map_rows(grouped, hash_sets, f"{columns}, bitmap array<bigint>"))
+
+
+def _prefix_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents, in a bucket for each shingle that could be the rarest of a link.
+
+    Two sets share no more than their rarest common shingle and the commoner ones that follow it.
+    """
+    shingles = sets.select("*", F.explode("hashes").alias("bucket")).drop("hashes", "bitmap")
     shared = (
         shingles.groupBy("bucket")
         .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("is_mixed"))
@@ -169,12 +186,26 @@ def _has_room(room: Column, other_size: str, minhash: MinHash) -> Column:
     return (100 + minhash.min_percent) * room >= minhash.min_percent * both
 
 
-def _star_edges(members: DataFrame, hubs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `hub` with its bucket's members of other groups, where both have room for a link."""
+def _bitmaps_allow(minhash: MinHash) -> Column:
+    """Two sets differ in at least as many shingles as their parity bitmaps do in bits."""
+    words = ((F.get("bitmap", at), F.get("hub_bitmap", at)) for at in range(_BITMAP_WORDS))
+    differing = sum(F.bit_count(own.bitwiseXOR(hubs)) for own, hubs in words)
+    return _has_room((F.col("n_shingles") + F.col("hub_size") - differing) / 2, "hub_size", minhash)
+
+
+def _star_edges(
+    members: DataFrame, hubs: DataFrame, bitmaps: DataFrame | None, minhash: MinHash
+) -> DataFrame:
+    """Each `hub` with its bucket's members of other groups that it may link with, a pair once."""
     centres = hubs.select(*_MEMBER).toDF("bucket", "hub", "hub_size", "hub_room", "hub_group")
     fits = _has_room(F.least("room", "hub_room"), "hub_size", minhash)
+    if bitmaps is not None:
+        members, fits = members.join(bitmaps, "doc_id"), fits & _bitmaps_allow(minhash)
+        centres = centres.join(bitmaps.toDF("hub", "hub_bitmap"), "hub")
     spokes = attach(members, centres, ["bucket"]).where(F.col("group") != F.col("hub_group"))
-    return spokes.where(fits).select("hub", "doc_id").distinct()
+    pairs = spokes.where(fits).groupBy(F.least("hub", "doc_id"), F.greatest("hub", "doc_id"))
+    ends = F.min("hub").alias("hub"), F.max("doc_id").alias("doc_id")
+    return pairs.agg(*ends).select("hub", "doc_id")
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
