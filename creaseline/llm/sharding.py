@@ -5,6 +5,9 @@ solves a minimum-cost flow between shards, cuts the flows into blocks of whole d
 rewrites only the files that lose a block. No text is shuffled for it. The new manifest is written
 last and names the untouched files where they are, so the old layout stays readable throughout.
 
+Equal texts lie side by side, and transfers are cut between such groups. Large groups lead their
+shard, which is the part that stays, so they are split only where they alone overfill it.
+
 Planning needs one number per shard and one row per file, as any listing of the files does.
 """
 
@@ -21,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creaseline.llm.frames import annotate, unused_name, utf8
-from creaseline.llm.transport import cheapest_flow
-from creaseline.runtime import small_frame
+from creaseline.llm.transport import cheapest_flow, flow_through_hub
+from creaseline.runtime import small_frame, stage
 
 RECORD_OVERHEAD = 16
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A group of copies is large above one in so many of all bytes, so fewer groups than this are.
+_LARGE_GROUPS = 100_000
+
 # Facts about more files than this, some 100 MB, are joined by a shuffle instead of a broadcast.
 _MAX_BROADCAST_FILES = 500_000
 _MANIFEST = {"shard": "int", "path": "string", "n_rows": "bigint", "size": "bigint"}
@@ -64,11 +70,16 @@ class Shards:
         """Store documents in a new folder, each in the given shard; null or negative means 0.
 
         Every row is stored, whatever its id, with its `size`: the UTF-8 bytes of its text, none
-        for null, plus 16. Columns named `size`, `shard` and `slot` are replaced.
+        for null, plus 16. Its `bundle` is shared by the rows that no transfer parts. Columns of
+        these names, `shard` and `slot` are replaced.
         """
-        size = F.octet_length(utf8()).cast("bigint") + RECORD_OVERHEAD
-        placed = docs.withColumns({"size": size, "shard": F.greatest(shard.cast("int"), F.lit(0))})
-        placed = placed.drop("slot").hint("rebalance", "shard")
+        added = {
+            "bundle": F.shiftrightunsigned(F.xxhash64(utf8()), 1),
+            "size": F.octet_length(utf8()).cast("bigint") + RECORD_OVERHEAD,
+            "shard": F.greatest(shard.cast("int"), F.lit(0)),
+        }
+        placed = _with_large_groups_loose(docs.withColumns(added).drop("slot"))
+        placed = placed.repartitionByRange("shard", "bundle")
         return cls(docs.sparkSession, placed.drop("shard").schema, ())._extended(placed, folder)
 
     @classmethod
@@ -106,17 +117,20 @@ class Shards:
         """The blocks into which the affected files fall when shard i may hold `capacities[i]`.
 
         `cost[old, new]` is the whole-number price of moving a byte, by default 1 between any two
-        shards. A document goes where its middle byte goes, so each end of a transfer is off by at
-        most half a document. Capacities that cannot hold the corpus raise a `ValueError`.
+        shards. A bundle goes where its middle byte goes, so each end of a transfer is off by at
+        most half a bundle. Capacities that cannot hold the corpus raise a `ValueError`.
         """
         sizes = self.sizes()
-        cost = 1 - np.eye(len(sizes), len(capacities)) if cost is None else cost[: len(sizes)]
-        flow = cheapest_flow(sizes, capacities, cost)
+        if cost is None:
+            flows = flow_through_hub(sizes, capacities)
+        else:
+            dense = cheapest_flow(sizes, capacities, cost[: len(sizes)]).tolist()
+            flows = [{target: sent for target, sent in enumerate(row) if sent} for row in dense]
         routes = []
         for file, start in self._with_offsets("size"):
             # What stays comes first in a shard, so that its leading files are left alone.
-            targets = sorted(np.flatnonzero(flow[file.shard]).tolist(), key=file.shard.__ne__)
-            ends = (np.cumsum(flow[file.shard, targets]) - start).tolist()
+            targets = sorted(flows[file.shard], key=file.shard.__ne__)
+            ends = [end - start for end in accumulate(map(flows[file.shard].get, targets))]
             if targets[0] != file.shard or ends[0] < file.size:
                 route = {"path": file.path, "source": file.shard, "targets": targets, "ends": ends}
                 routes.append({"path": file.path, "fact": route})
@@ -155,7 +169,10 @@ class Shards:
         middle = F.sum("size").over(in_file) - F.col("size") / 2
         passed = F.size(F.filter("ends", lambda end: end <= F.col("middle")))
         blocks = (
-            rows.select("route.*", "row", "size")
+            rows.select("route.*", "row", "size", "bundle")
+            .repartition("path")
+            .groupBy("path", "source", "targets", "ends", "bundle")
+            .agg(F.min("row").alias("row"), F.sum("size").alias("size"))
             .withColumn("middle", middle)
             .groupBy("path", "source", F.col("targets")[passed].alias("target"))
             .agg(F.min("row").alias("first_row"), F.sum("size").alias("size"))
@@ -178,7 +195,7 @@ class Shards:
 
     def _extended(self, placed: DataFrame, folder: str) -> "Shards":
         """Write rows behind the files of their `shard`, and then the manifest of them all."""
-        placed.sortWithinPartitions("shard", "doc_id", "text").write.options(
+        placed.sortWithinPartitions("shard", "bundle", "doc_id", "text").write.options(
             compression="zstd", maxRecordsPerFile=MAX_ROWS_PER_FILE
         ).parquet(f"{folder}/data", partitionBy="shard")
         written = self.spark.read.schema(placed.schema).parquet(f"{folder}/data")
@@ -193,6 +210,19 @@ class Shards:
         return Shards(self.spark, self.schema, files)
 
 
+def _with_large_groups_loose(placed: DataFrame) -> DataFrame:
+    """Give each copy in a large group a negative `bundle` of its own, next to the other copies'."""
+    totals = F.sum("size").alias("size"), F.count("*").alias("n_rows")
+    groups = stage(placed.groupBy("bundle").agg(*totals))
+    least = (groups.agg(F.sum("size")).first()[0] or 0) // _LARGE_GROUPS
+    bundle, is_large = F.col("bundle"), unused_name(placed, "is_large")
+    large = groups.where((F.col("n_rows") > 1) & (F.col("size") > least))
+    flags = F.broadcast(large.select(bundle, F.lit(True).alias(is_large)))
+    loose = F.bitwise_not(bundle.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 32)))
+    flagged = annotate(placed, flags, {"bundle": bundle})
+    return flagged.withColumn("bundle", F.nvl2(is_large, loose, bundle)).drop(is_large)
+
+
 def _read_files(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 

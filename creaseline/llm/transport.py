@@ -1,19 +1,40 @@
-"""Minimum-cost flow from senders to receivers, by successive shortest paths."""
+"""Minimum-cost flow from senders to receivers, for equal and for arbitrary prices."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import numpy as np
 
 
+def flow_through_hub(supply: Sequence[int], capacity: Sequence[int]) -> list[dict[int, int]]:
+    """What each sender gives which receiver, where i serves i for free and all else costs the same.
+
+    Equal prices let one hub stand for all paid routes. The shortest paths are then the free routes,
+    and after those any path from a surplus through the hub to spare room. Time is linear.
+    """
+    _check_room(supply, capacity)
+    staying = [min(pair) for pair in zip_longest(supply, capacity, fillvalue=0)]
+    room, receiver, flows = [limit - own for limit, own in zip(capacity, staying)], 0, []
+    for sender, (amount, own) in enumerate(zip(supply, staying)):
+        flows.append({sender: own} if own else {})
+        surplus = amount - own
+        while surplus:
+            if sent := min(surplus, room[receiver]):
+                flows[sender][receiver] = sent
+                surplus, room[receiver] = surplus - sent, room[receiver] - sent
+            else:
+                receiver += 1
+    return flows
+
+
 def cheapest_flow(supply: Sequence[int], capacity: Sequence[int], cost: np.ndarray) -> np.ndarray:
     """How much each sender (row) gives each receiver (column) to place all supply most cheaply.
 
-    `cost` holds the whole-number price of one unit on each route. Time grows with the cube of the
-    number of senders and receivers, and not with the amounts.
+    `cost` holds the whole-number price of one unit on each route. Successive shortest paths take
+    time that grows with the cube of the number of senders and receivers, and not with the amounts.
     """
+    _check_room(supply, capacity)
     unsent, room = np.array(supply, np.int64), np.array(capacity, np.int64)
-    if (room < 0).any() or unsent.sum() > room.sum():
-        raise ValueError(f"The capacities {room.tolist()} cannot hold {unsent.sum()}.")
     flow = np.zeros((len(unsent), len(room)), np.int64)
     while unsent.any():
         senders, receivers = _cheapest_path(flow, cost, unsent > 0, room > 0)
@@ -27,6 +48,11 @@ def cheapest_flow(supply: Sequence[int], capacity: Sequence[int], cost: np.ndarr
     return flow
 
 
+def _check_room(supply: Sequence[int], capacity: Sequence[int]) -> None:
+    if min(capacity, default=0) < 0 or sum(supply) > sum(capacity):
+        raise ValueError(f"The {len(capacity)} capacities cannot hold {sum(supply)}.")
+
+
 def _cheapest_path(
     flow: np.ndarray, cost: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline.llm.sharding import Shards
-from creaseline.llm.transport import cheapest_flow
+from creaseline.llm.transport import cheapest_flow, flow_through_hub
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -38,6 +38,34 @@ def test_the_flow_costs_as_little_as_the_best_assignment(seed):
     assert (flow * cost).sum() == cost[np.repeat(range(3), supply), assignments].sum(1).min()
 
 
+@pytest.mark.parametrize("n_receivers", [3, 5, 9])
+def test_the_hub_moves_as_little_as_the_general_solver(n_receivers):
+    draw = np.random.default_rng(n_receivers)
+    supply = draw.multinomial(90, draw.dirichlet([1] * 5))
+    capacity = draw.multinomial(95, draw.dirichlet([1] * n_receivers))
+    sparse, cost = flow_through_hub(supply, capacity), 1 - np.eye(5, n_receivers)
+    flow = np.array([[own.get(receiver, 0) for receiver in range(n_receivers)] for own in sparse])
+    assert (flow.sum(1) == supply).all() and (flow.sum(0) <= capacity).all()
+    assert (flow * cost).sum() == (cheapest_flow(supply, capacity, cost) * cost).sum()
+
+
+def test_a_hundred_thousand_shards_need_few_transfers():
+    supply = np.random.default_rng(0).integers(10**9, size=100_000).tolist()
+    flows = flow_through_hub(supply, [sum(supply) // 125_000 + 1] * 125_000)
+    assert [sum(own.values()) for own in flows] == supply and sum(map(len, flows)) < 225_000
+
+
+def test_equal_texts_stay_together_unless_they_overfill_a_shard(spark, tmp_path):
+    texts = [f"{at % 400:03}" for at in range(1200)] + ["x" * 50_000] * 20 + ["y" * 50_000] * 130
+    shard = F.when(F.col("text").startswith("y"), 1).otherwise(0)
+    old = Shards.write(documents(spark, *texts), shard, f"{tmp_path}/old")
+    capacities = [1_010_000, 4_000_000, 5000, 3_000_000]
+    new = old.reshard(old.plan(capacities), f"{tmp_path}/new")
+    homes = new.read().groupBy(F.left("text", F.lit(3))).agg(F.count_distinct("shard")).collect()
+    assert [text for text, n_shards in homes if n_shards > 1] == ["yyy"]
+    assert new.sizes()[0::2] == pytest.approx(capacities[0::2], abs=57)
+
+
 def test_growing_moves_only_the_surplus_and_leaves_other_files_alone(spark, uneven, tmp_path):
     blocks = uneven.plan(uneven.equal_capacities(4))
     moves = [(block.source, block.target, block.size) for block in blocks]
@@ -70,7 +98,7 @@ def test_odd_rows_and_columns_survive(spark, tmp_path):
     old = Shards.write(docs, F.col("doc_id") % 3 - 1, f"{tmp_path}/old")
     new = old.reshard(old.plan(old.equal_capacities(5)), f"{tmp_path}/new")
     expected = [{**row, "size": len((row["text"] or "").encode()) + 16} for row in rows_of(docs)]
-    assert_same_rows(new.read().drop("shard", "slot"), expected)
+    assert_same_rows(new.read().drop("shard", "slot", "bundle"), expected)
     assert places(new)
 
 
