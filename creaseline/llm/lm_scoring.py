@@ -24,9 +24,9 @@ from creaseline.llm.frames import Rows, doc_id, map_rows, utf8
 BATCH_BYTES = 12 << 20
 
 _ROW_BYTES = 32
-_PACKED = "batch bigint, doc_id bigint, held_out boolean, text binary"
-_REQUEST = "length bigint, shard bigint, batch bigint, gaps binary, counts binary"
-_ANSWER = "length bigint, shard bigint, batch bigint, counts binary"
+_PACKED = "batch int, doc_id bigint, held_out boolean, text binary"
+_REQUEST = "length int, shard int, batch int, gaps binary, counts binary"
+_ANSWER = "length int, shard int, batch int, counts binary"
 _SCORE = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -57,15 +57,15 @@ def score_documents(
     n_tasks = max(cores, math.ceil(size / batch_bytes))
 
     dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_tasks)), "*")
-    batches = map_rows(dealt, _compress, _PACKED).repartition(n_tasks, "batch").groupBy("batch")
+    batches = map_rows(dealt, _compress, _PACKED).repartitionById(n_tasks, "batch").groupBy("batch")
     requests = batches.applyInArrow(lambda batch: _ask(batch, smoothing.order, n_tasks), _REQUEST)
-    shards = requests.repartition(n_tasks, "shard").groupBy("shard", "length")
+    shards = requests.repartitionById(n_tasks, "shard").groupBy("shard", "length")
 
     # As a subquery, the totals reuse the shuffles of the plan that needs them.
     sizes = shards.applyInArrow(_vocabulary_size, "n_tokens bigint, n_distinct bigint")
     totals = sizes.agg(F.array(F.sum("n_tokens"), F.sum("n_distinct"))).scalar()
     answers = shards.applyInArrow(_answer, _ANSWER).withColumn("totals", totals)
-    answered = batches.cogroup(answers.repartition(n_tasks, "batch").groupBy("batch"))
+    answered = batches.cogroup(answers.repartitionById(n_tasks, "batch").groupBy("batch"))
     scored = answered.applyInArrow(lambda batch, counts: _score(batch, counts, smoothing), _SCORE)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -90,7 +90,7 @@ def _ask(batch: pa.Table, order: int, n_shards: int) -> pa.Table:
         gaps = np.diff(keys, prepend=np.uint64(0))
         gaps[starts] = keys[starts]
         address = {"length": length, "shard": shards, "batch": batch["batch"][0].as_py()}
-        address = {name: np.full(len(shards), value, np.int64) for name, value in address.items()}
+        address = {name: np.full(len(shards), value, np.int32) for name, value in address.items()}
         content = {"gaps": _pack(gaps, starts), "counts": _pack(counts, starts)}
         requests.append(pa.table(address | content))
     return pa.concat_tables(requests)
