@@ -101,8 +101,8 @@ _CONTENT, _SHALLOW = _content_pattern(), _shallow_pattern()
 def visible_markup(html: Column) -> Column:
     """The page with nothing left that merely looks like an element. Select only from this.
 
-    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped. Character
-    references are spelled plainly, and the tags of a deep page are labelled with their depth.
+    Comments, scripts and styles are dropped, and any "<" in an attribute value is escaped.
+    Character references are spelled plainly, and a deep page's tags are labelled with their depth.
     """
     sparing_values = F.regexp_replace(html, f"{_UNSEEN}|({_TAG_WITH_BRACKET})", "$2")
     escaped = F.regexp_replace(sparing_values, _QUOTED_BRACKET, "$1&lt;")

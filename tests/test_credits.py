@@ -42,7 +42,8 @@ def test_each_form_of_dismissal_credits_its_players(table):
         "c: b: U Roe",
         "St:K Poe B:U Roe",
         "Run Out (K Poe) (direct hit)",
-        *("c: K Poe", "run out (K Poe", "run out ()", "b: ", "hit wicket b: U Roe", "not out", None),
+        *("c: K Poe", "run out (K Poe", "run out ()", "b: "),
+        *("hit wicket b: U Roe", "not out", None),
     ]
     batting = table("batting_data", *({"batsman_name": "Kit Poe", "how_out": it} for it in texts))
     assert sorted(dismissal_credits(batting, card(table, "Ula Roe")).collect()) == [

@@ -47,8 +47,8 @@ def test_part_files_give_rising_ids_and_the_winners_of_one_file(spark, season, t
     whole, parts = (read_table(session, f"{tmp_path}/{it}", "scores") for it in ("whole", "parts"))
     assert len(set(column(parts, "row_id"))) == len(rows)
     assert column(parts, "total_runs", "row_id") == [row["total_runs"] for row in rows]
-    one, four = (winner_by_best_innings(it).orderBy("row_id").drop("row_id") for it in (whole, parts))
-    assert four.collect() == one.collect()
+    one, four = (winner_by_best_innings(it).orderBy("row_id") for it in (whole, parts))
+    assert four.drop("row_id").collect() == one.drop("row_id").collect()
 
 
 def test_quoted_line_breaks_are_found_wherever_the_splits_fall(spark, tmp_path):
@@ -89,7 +89,8 @@ def test_one_part_without_a_column_is_named(spark, tmp_path):
 
 
 def test_an_export_is_restored_value_for_value_and_in_order(spark, table, warehouse):
-    texts = [" pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "end\r", '""', "é𝔸", "\n", "#", None]
+    texts = [" pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "end\r", '""', "é𝔸"]
+    texts += ["\n", "#", None]
     figures = [3.2, 1e-9, -2.5e30, float("inf"), 0.0, None]
     tables = {
         "scores": table("scores"),

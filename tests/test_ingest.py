@@ -1,6 +1,7 @@
 """Batch ingest across several runs: increments, stops, forced runs and rebuilds."""
 
 from dataclasses import replace
+from functools import partial
 from threading import Barrier
 
 import pytest
@@ -77,10 +78,11 @@ def test_taking_or_forcing_matches_neither_scans_nor_rewrites_the_others(
     history = spark.range(500_000).selectExpr("'m' || id % 5000 || 'x' match_url")
     overs.table.append(overs.read().unionByName(history, allowMissingColumns=True))
     listing = site.capture(0, "grade", "fixtures", site.section("Round 4", *map(site.card, urls)))
-    pages = table("page_snapshots", listing, *(played(at, url, 5) for at, url in enumerate(urls, 1)))
+    matches = (played(at, url, 5) for at, url in enumerate(urls, 1))
+    run = partial(ingest.ingest, OVERS_JOB, table("page_snapshots", listing, *matches), warehouse)
     (old_folder,), allowed = overs.table.folders(), 400 + 50 * n_matches
-    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse)) < allowed
-    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse, None, True)) < allowed
+    assert rows_read(spark, run) < allowed
+    assert rows_read(spark, partial(run, force=True)) < allowed
     assert old_folder in overs.table.folders() and overs.read().count() == 500_000 + n_matches
 
 
