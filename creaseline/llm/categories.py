@@ -1,10 +1,20 @@
 """Categories for labels that only say yes or no, found by clustering the positive examples."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from creaseline.llm.classifier_chain import Postings
 
 
+def specific_terms(postings: Postings, terms: Iterable[bytes], truth: np.ndarray) -> Postings:
+    """The terms that more positive rows hold than negative ones.
+
+    The others go with the label only as length or language does, and would sort rows by those.
+    """
+    return {term: postings[term] for term in terms if np.nansum(truth[postings[term]] - 0.5) > 0}
+
+
 def split_label(postings: Postings, truth: np.ndarray, n_kinds: int) -> np.ndarray:
     """One label column per kind, the largest kind first. Each positive row is of exactly one.
 

@@ -5,7 +5,7 @@ category. The chain is fitted on those terms alone. Scoring is one pass without
 """
 
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import record
-from creaseline.llm.categories import split_label
+from creaseline.llm.categories import specific_terms, split_label
 from creaseline.llm.classifier_chain import Link, Postings, fit_chain, predict_chain
 from creaseline.llm.frames import Rows, doc_id, map_rows, utf8
 from creaseline.models.array_sums import as_lists
@@ -100,11 +100,14 @@ class ToxicityModel:
         postings, truth, folds = _examples(sample, sorted(set().union(*telling.values())))
 
         truth = truth.reshape(-1, len(categories))
-        truth = np.hstack([split_label(postings, truth[:, -1], n_kinds), truth])
-        # The kinds choose among the terms of the category that they divide.
-        tested_as = [len(categories) - 1] * n_kinds + list(range(len(categories)))
-        trials = product(enumerate(tested_as), [*range(n_folds), None])
-        candidates = {(link, fold): telling[category, fold] for (link, category), fold in trials}
+        overall = truth[:, -1]
+        kinds = split_label(specific_terms(postings, postings, overall), overall, n_kinds)
+        truth = np.hstack([kinds, truth])
+        candidates = {(n_kinds + category, fold): own for (category, fold), own in telling.items()}
+        for fold in (*range(n_folds), None):
+            seen = overall if fold is None else np.where(folds == fold, np.nan, overall)
+            own = list(specific_terms(postings, telling[len(categories) - 1, fold], seen))
+            candidates |= {(kind, fold): own for kind in range(n_kinds)}
         links, chances = fit_chain(postings, truth, folds, candidates)
         hits = (((guess >= 0.5) == own)[~np.isnan(own)] for guess, own in zip(chances.T, truth.T))
         accuracy = {name: float(own.mean()) if len(own) else None for name, own in zip(names, hits)}
