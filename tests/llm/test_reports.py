@@ -1,5 +1,5 @@
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -76,6 +76,37 @@ def test_the_mix_shares_out_all_words_and_comes_near_its_targets(spark, corpus):
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=3 * deviation)
 
 
+def test_the_targets_are_those_of_sharing_out_the_excess_again_and_again(spark, corpus):
+    sizes = Counter()
+    for row in read_rows(corpus, "documents"):
+        sizes[row["source"]] += len((row["text"] or "").encode().split())
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, full = {source: 1 + at % 3 for at, source in enumerate(in_order)}, {}
+    while True:
+        open_weight = sum(weight for source, weight in weights.items() if source not in full)
+        unit = (sizes.total() - sum(full.values())) / open_weight
+        targets = {source: unit * weight for source, weight in weights.items()} | full
+        if not (over := {it: 3 * sizes[it] for it in sizes if targets[it] > 3 * sizes[it]}):
+            break
+        full |= over
+    found = queries.source_mix(spark, corpus).select("source", "target").distinct()
+    assert dict(found.collect()) == pytest.approx(targets)
+
+
+def test_repeated_words_and_lines_are_those_of_comparing_them_spelled_out(spark, corpus):
+    expected = read_rows(corpus, "documents")
+    for row in expected:
+        text, starts = (row["text"] or "").encode(), defaultdict(list)
+        words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+        for at in range(len(words) - 7):
+            starts[tuple(words[at : at + 8])].append(at)
+        twice = (at for own in starts.values() if len(own) > 1 for at in own)
+        row["n_repeat_words"] = len({at + offset for at in twice for offset in range(8)})
+        row["n_dup_lines"] = sum(line in lines[:at] for at, line in enumerate(lines))
+    verdicts = queries.quality_verdicts(spark, corpus)
+    assert_same_rows(verdicts.select("doc_id", "n_repeat_words", "n_dup_lines"), expected)
+
+
 def test_the_language_model_beats_token_counts_on_held_out_documents(spark, season):
     held_out = queries.language_model_scores(spark, season).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
