@@ -10,6 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from creaseline.functions.basic import let, named
 from creaseline.llm.frames import Rows, annotate, doc_id, fingerprint, map_rows, unused_name, utf8
+from creaseline.llm.near_duplicates import near_duplicate_groups
 from creaseline.llm.words import window_hashes
 from creaseline.operators.relational import attach
 from creaseline.runtime import stage
@@ -55,9 +56,10 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sourc
     - `kept` is true unless the text failed or is depleted, which means that the `kept_words` left
       after removal are too few or too small a part of it.
 
-    Documents with equal texts count as one, so a mirrored article is left for deduplication
-    instead of erasing itself, and repeated rows get equal verdicts. A null text is empty and
-    fails. Null is a host of its own. The id, null or not, is only passed on.
+    Documents with equal texts count as one, and so do near copies that would otherwise be
+    depleted. A mirrored or revised article is thus left for deduplication instead of erasing
+    itself. Repeated rows get equal verdicts. A null text is empty and fails. Null is a host of its
+    own. The id, null or not, is only passed on.
     """
     return _verdicts(docs, limits, host).drop("host", "text_key")
 
@@ -78,57 +80,83 @@ def _row_keys(host: str) -> dict[str, Column]:
 
 
 def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:
-    measured = stage(map_rows(docs.select(*named(**_row_keys(host)), utf8()), _measure, _MEASURES))
-    judged = attach(
-        measured.drop("line_numbers", "line_hashes", "line_words"),
-        _boilerplate_per_text(measured, limits),
-        ["host", "text_key"],
-        "left",
-    )
-    words = F.col("n_words")
-    left = words - F.coalesce("removed_words", F.lit(0))
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
-    failed = (words < limits.min_words) | repetitive
-    depleted = (left < limits.min_words) | (100 * left < limits.min_kept_percent * words)
-    verdict = {
-        "base_failed": failed,
-        "kept": ~failed & ~depleted,
-        "kept_words": left,
-        "removed_lines": F.coalesce("numbers", F.array().cast("array<int>")),
-    }
-    return judged.withColumns(verdict).drop("numbers", "removed_words")
-
+    """Count each line's holders by text, and then again with depleted near copies as one.
 
-def _boilerplate_per_text(measured: DataFrame, limits: Limits) -> DataFrame:
-    """For each host's texts that have boilerplate: those lines' `numbers` and `removed_words`."""
+    The second count can only be lower, so it reads just the lines that the first found frequent.
+    """
+    texts = docs.select(*named(**_row_keys(host)), utf8())
+    measured = stage(map_rows(texts, _measure, _MEASURES))
+    hosts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
     lines = measured.select(
         "host", "text_key", F.inline(F.arrays_zip("line_numbers", "line_hashes", "line_words"))
     ).toDF("host", "text_key", "number", "line", "words")
-    texts, holders = F.count_distinct("text_key"), F.col("holders")
+    frequent = stage(_above_limits(lines, F.col("text_key"), hosts, limits))
+
+    verdicts = _judge(measured, frequent, limits)
+    depleted = stage(verdicts.where("NOT (kept OR base_failed)").select("text_key").distinct())
+    if depleted.isEmpty():
+        return verdicts
+    grouped = annotate(frequent, _near_copies(texts, depleted), {"doc_id": _text_id()})
+    holder = F.coalesce("component_id", _text_id())
+    return _judge(measured, _above_limits(grouped, holder, hosts, limits), limits)
+
+
+def _text_id() -> Column:
+    return F.xxhash64("text_key")
+
+
+def _near_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `component_id` of each of these texts, which has its `_text_id` as `doc_id`."""
+    chosen = attach(texts, keys, ["text_key"], "semi").dropDuplicates(["text_key"])
+    groups = near_duplicate_groups(stage(chosen.select(_text_id().alias("doc_id"), "text")))
+    return groups.select("doc_id", "component_id")
+
+
+def _above_limits(lines: DataFrame, holder: Column, hosts: DataFrame, limits: Limits) -> DataFrame:
+    """The lines with too many holders on their host: `above_both` limits, or that for phrases."""
+    holders = F.col("holders")
     above_count = holders > limits.max_line_documents
     above_share = 100 * holders > limits.max_line_percent * F.col("host_texts")
     above_phrase_count = holders > limits.max_phrase_documents
     shared = (
         lines.groupBy("host", "line")
-        .agg(texts.alias("holders"))
+        .agg(F.count_distinct(holder).alias("holders"))
         .where(above_count | above_phrase_count)
     )
-    boilerplate = (
-        attach(shared, measured.groupBy("host").agg(texts.alias("host_texts")), ["host"])
+    frequent = (
+        attach(shared, hosts, ["host"])
         .withColumn("above_both", above_count & above_share)
         .where(F.col("above_both") | above_phrase_count)
         .select("host", "line", "above_both")
     )
-    return (
-        attach(lines, boilerplate, ["host", "line"])
-        .where(F.col("above_both") | (F.col("words") > 1))
-        .distinct()
+    places = lines.select("host", "text_key", "number", "line", "words")
+    return attach(places, frequent, ["host", "line"]).distinct()
+
+
+def _judge(measured: DataFrame, frequent: DataFrame, limits: Limits) -> DataFrame:
+    """Each row's measures, with its verdict once the frequent lines are removed."""
+    removals = (
+        frequent.where(F.col("above_both") | (F.col("words") > 1))
         .groupBy("host", "text_key")
         .agg(
             F.sort_array(F.collect_list("number")).alias("numbers"),
             F.sum("words").alias("removed_words"),
         )
     )
+    measures = measured.drop("line_numbers", "line_hashes", "line_words")
+    words = F.col("n_words")
+    left = words - F.coalesce("removed_words", F.lit(0))
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
+    failed = (words < limits.min_words) | repetitive
+    depleted = (left < limits.min_words) | (100 * left < limits.min_kept_percent * words)
+    verdict = {
+        "base_failed": failed,
+        "kept": ~failed & ~depleted,
+        "kept_words": left,
+        "removed_lines": F.coalesce("numbers", F.array().cast("array<int>")),
+    }
+    judged = attach(measures, removals, ["host", "text_key"], "left")
+    return judged.withColumns(verdict).drop("numbers", "removed_words")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -5,8 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
 
-QUALITY_VERDICTS = r"""
-WITH texts AS (
+QUALITY_VERDICTS = rf"""
+WITH RECURSIVE texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -34,11 +34,40 @@ WITH texts AS (
     WHERE n_words > 0
 ), hosts AS (
     SELECT source, count(DISTINCT text) AS n_texts FROM texts GROUP BY source
-), judged_lines AS (
-    SELECT lines.*,
+), lines_by_text AS (
+    SELECT lines.*, n_texts,
            count(DISTINCT text_key) OVER (PARTITION BY lines.source, normalised) AS holders,
-           (holders > 3 AND 100 * holders > n_texts) OR (holders > 20 AND n_words > 1) AS removed
+           (holders > 3 AND 100 * holders > n_texts) OR (holders > 20 AND n_words > 1) AS frequent
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+), depleted AS (
+    SELECT DISTINCT sha256(text) AS text_key,
+           regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS lowered
+    FROM texts LEFT JOIN repeats USING (doc_id)
+    JOIN (SELECT doc_id, sum(n_words) AS lost FROM lines_by_text WHERE frequent GROUP BY doc_id)
+        USING (doc_id)
+    WHERE len(words) >= 20 AND 100 * coalesce(n_repeat_words, 0) <= 30 * len(words)
+      AND len(words) - lost < greatest(20, len(words) / 2)
+), shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY text_key) AS size
+    FROM (SELECT DISTINCT text_key, array_to_string(lowered[start:start + 4], ' ') AS shingle
+          FROM (SELECT *, unnest(range(1, len(lowered) - 3)) AS start FROM depleted))
+), links AS (
+    SELECT one.text_key, other.text_key AS linked
+    FROM shingles one JOIN shingles other USING (shingle)
+    GROUP BY one.text_key, other.text_key, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached AS (
+    FROM links
+    UNION
+    SELECT reached.text_key, links.linked FROM reached JOIN links ON reached.linked = links.text_key
+), near_copies AS (
+    SELECT text_key, min(linked) AS first_copy FROM reached GROUP BY text_key
+), judged_lines AS (
+    SELECT lines_by_text.*,
+           count(DISTINCT coalesce(first_copy, text_key))
+               OVER (PARTITION BY source, normalised) AS n_groups,
+           (n_groups > 3 AND 100 * n_groups > n_texts) OR (n_groups > 20 AND n_words > 1) AS removed
+    FROM lines_by_text LEFT JOIN near_copies USING (text_key)
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
            sum(n_words) FILTER (removed) AS removed_words,

@@ -1,3 +1,4 @@
+from creaseline.llm.near_duplicates import drop_near_duplicates
 from creaseline.llm.quality import Limits, apply_quality_rules, judge_quality
 from tests.llm.made_up import assert_columns_untouched, documents, prose, with_clashing_columns
 from tests.support.rows import column
@@ -70,3 +71,29 @@ def test_cleaning_removes_lines_and_depleted_documents_but_spares_copies(spark):
         (3, prose(30, 4)),
         *[(doc_id, article) for doc_id in (4, 5, 6, 7, 7)],
     ]
+
+
+def revisions(article, count):
+    """Near copies of ten lines, each with a closing word of its own."""
+    body = "\n".join(prose(20, f"{article} {line}") for line in range(10))
+    return [f"{body} {prose(1, f'{article} ending {at}')}" for at in range(count)]
+
+
+def test_one_of_many_near_copies_survives_cleaning_and_deduplication_whole(spark):
+    few, many = revisions("few", 4), revisions("many", 40)
+    cleaned = apply_quality_rules(documents(spark, *few, *many))
+    assert column(cleaned, "text", "doc_id") == few + many
+    assert column(drop_near_duplicates(cleaned), "text", "doc_id") == [few[0], many[0]]
+
+
+def test_near_copies_still_lose_the_lines_that_other_documents_share(spark):
+    banner = prose(60, "banner")
+    articles = [*revisions("article", 5), prose(80, 1), prose(80, 2)]
+    stubs = [prose(2, at) for at in range(10, 15)]
+    docs = documents(spark, *(f"{banner}\n{text}" for text in articles + stubs))
+    assert column(apply_quality_rules(docs), "text", "doc_id") == articles
+
+
+def test_texts_that_share_a_template_without_being_near_copies_are_all_depleted(spark):
+    texts = [f"{prose(60, 'template')}\n{prose(15, at)}" for at in range(4)]
+    assert column(judge_quality(documents(spark, *texts)), "kept") == [False] * 4
