@@ -13,10 +13,19 @@ from creaseline.runtime import SEED, stage
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """A `weight` per `source`: the cycle, repeated over the sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """A `weight` per `source`: the cycle, repeated over the sources by code point, null last.
+
+    There may be as many sources as hosts on the web, so they are numbered within ranges, and only
+    the ranges' counts meet in one task.
+    """
+    order = F.asc_nulls_last("source")
+    in_ranges = docs.select("source").distinct().repartitionByRange(order)
+    sources = stage(in_ranges.withColumn("part", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    offsets = sources.groupBy("part").count().select("part", before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
     weight = F.lit([float(step) for step in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return sources.join(offsets, "part").select("source", weight.alias("weight"))
 
 
 def repetition_rates(

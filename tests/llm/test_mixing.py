@@ -17,6 +17,15 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert by_source(cyclic_weights(docs), "weight") == expected
 
 
+def test_the_cycle_runs_on_across_ranges_of_sources(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(2000).selectExpr("cast(nullif(id % 1000, 0) as string) as source")
+    in_order = [*sorted(map(str, range(1, 1000))), None]
+    expected = {source: 1 + at % 7 for at, source in enumerate(in_order)}
+    assert by_source(cyclic_weights(docs, range(1, 8)), "weight") == expected
+
+
 def test_the_excess_is_reshared_until_no_target_is_above_its_ceiling(spark):
     sizes = {"a": 870, "b": 120, "c": 10, None: 0}
     docs = documents(spark, *((1, "w " * size or None, source) for source, size in sizes.items()))
