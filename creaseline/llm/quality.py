@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from creaseline.functions.basic import let, named
 from creaseline.llm.frames import Rows, annotate, doc_id, fingerprint, map_rows, unused_name, utf8
-from creaseline.llm.near_duplicates import near_duplicate_groups
+from creaseline.llm.minhash import MinHash
 from creaseline.llm.words import window_hashes
 from creaseline.operators.relational import attach
 from creaseline.runtime import stage
@@ -21,6 +21,7 @@ SYMBOLS = b"#*$%&|<>"
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _IGNORED_IN_LINES = (string.whitespace + string.punctuation).encode()
 
+_TEXT = ["host", "text_key"]
 _MEASURES = """
     doc_id bigint, host string, text_key binary, n_words bigint, word_chars bigint,
     n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -56,10 +57,11 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sourc
     - `kept` is true unless the text failed or is depleted, which means that the `kept_words` left
       after removal are too few or too small a part of it.
 
-    Documents with equal texts count as one, and so do near copies that would otherwise be
-    depleted. A mirrored or revised article is thus left for deduplication instead of erasing
-    itself. Repeated rows get equal verdicts. A null text is empty and fails. Null is a host of its
-    own. The id, null or not, is only passed on.
+    Documents with equal texts count as one. A text that would be depleted also counts as one with
+    the depleted text that it takes most from, if it is a near copy of that. A mirrored or revised
+    article is thus left for deduplication instead of erasing itself. Repeated rows get equal
+    verdicts. A null text is empty and fails. Null is a host of its own. The id, null or not, is
+    only passed on.
     """
     return _verdicts(docs, limits, host).drop("host", "text_key")
 
@@ -86,30 +88,49 @@ def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:
     """
     texts = docs.select(*named(**_row_keys(host)), utf8())
     measured = stage(map_rows(texts, _measure, _MEASURES))
-    hosts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
+    hosts = stage(measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts")))
     lines = measured.select(
         "host", "text_key", F.inline(F.arrays_zip("line_numbers", "line_hashes", "line_words"))
     ).toDF("host", "text_key", "number", "line", "words")
     frequent = stage(_above_limits(lines, F.col("text_key"), hosts, limits))
 
     verdicts = _judge(measured, frequent, limits)
-    depleted = stage(verdicts.where("NOT (kept OR base_failed)").select("text_key").distinct())
+    lost = (F.col("n_words") - F.col("kept_words")).alias("lost")
+    depleted = stage(verdicts.where("NOT (kept OR base_failed)").select(*_TEXT, lost).distinct())
     if depleted.isEmpty():
         return verdicts
-    grouped = annotate(frequent, _near_copies(texts, depleted), {"doc_id": _text_id()})
-    holder = F.coalesce("component_id", _text_id())
+    copies = _confirm_copies(_likely_originals(attach(frequent, depleted, _TEXT)), texts)
+    grouped, holder = attach(frequent, copies, _TEXT, "left"), F.coalesce("original", "text_key")
     return _judge(measured, _above_limits(grouped, holder, hosts, limits), limits)
 
 
-def _text_id() -> Column:
-    return F.xxhash64("text_key")
+def _likely_originals(lines: DataFrame) -> DataFrame:
+    """At most one `original` per text, so that comparisons grow with the texts and not their pairs.
 
+    Each line is credited to the holder that has `lost` most. A text's original is the holder that
+    is credited with most of its words. Ties go to the greater loss, then the greater fingerprint.
+    """
+    credited = lines.groupBy("host", "line").agg(F.max(F.struct("lost", "text_key")).alias("hub"))
+    shares = attach(lines, credited, ["host", "line"]).groupBy(*_TEXT, "hub")
+    original = F.max(F.struct("words", "hub"))["hub"]["text_key"].alias("original")
+    chosen = shares.agg(F.sum("words").alias("words")).groupBy(_TEXT).agg(original)
+    return stage(chosen.where("original != text_key"))
+
+
+def _confirm_copies(pairs: DataFrame, texts: DataFrame, rule: MinHash = MinHash()) -> DataFrame:
+    """The pairs that deduplication would link, by their full sets of shingles."""
+
+    def similar(rows: Rows) -> Rows:
+        for *pair, text, original_text in rows:
+            if rule.are_similar(rule.shingles(text), rule.shingles(original_text)):
+                yield tuple(pair)
 
-def _near_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `component_id` of each of these texts, which has its `_text_id` as `doc_id`."""
-    chosen = attach(texts, keys, ["text_key"], "semi").dropDuplicates(["text_key"])
-    groups = near_duplicate_groups(stage(chosen.select(_text_id().alias("doc_id"), "text")))
-    return groups.select("doc_id", "component_id")
+    ends = pairs.select(F.explode(F.array("text_key", "original")).alias("text_key")).distinct()
+    wanted = attach(texts.select("text_key", "text"), stage(ends), ["text_key"], "semi")
+    wanted = stage(wanted.dropDuplicates(["text_key"]))
+    originals = wanted.toDF("original", "original_text")
+    spelled_out = attach(attach(pairs, wanted, ["text_key"]), originals, ["original"])
+    return stage(map_rows(spelled_out, similar, "host string, text_key binary, original binary"))
 
 
 def _above_limits(lines: DataFrame, holder: Column, hosts: DataFrame, limits: Limits) -> DataFrame:
@@ -137,7 +158,7 @@ def _judge(measured: DataFrame, frequent: DataFrame, limits: Limits) -> DataFram
     """Each row's measures, with its verdict once the frequent lines are removed."""
     removals = (
         frequent.where(F.col("above_both") | (F.col("words") > 1))
-        .groupBy("host", "text_key")
+        .groupBy(_TEXT)
         .agg(
             F.sort_array(F.collect_list("number")).alias("numbers"),
             F.sum("words").alias("removed_words"),
@@ -155,7 +176,7 @@ def _judge(measured: DataFrame, frequent: DataFrame, limits: Limits) -> DataFram
         "kept_words": left,
         "removed_lines": F.coalesce("numbers", F.array().cast("array<int>")),
     }
-    judged = attach(measures, removals, ["host", "text_key"], "left")
+    judged = attach(measures, removals, _TEXT, "left")
     return judged.withColumns(verdict).drop("numbers", "removed_words")
 
 

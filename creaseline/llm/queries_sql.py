@@ -6,7 +6,7 @@ _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercas
 _TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
 
 QUALITY_VERDICTS = rf"""
-WITH RECURSIVE texts AS (
+WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -40,34 +40,36 @@ WITH RECURSIVE texts AS (
            (holders > 3 AND 100 * holders > n_texts) OR (holders > 20 AND n_words > 1) AS frequent
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ), depleted AS (
-    SELECT DISTINCT sha256(text) AS text_key,
+    SELECT DISTINCT ON (source, text) doc_id, source, sha256(text) AS text_key, lost,
            regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS lowered
     FROM texts LEFT JOIN repeats USING (doc_id)
     JOIN (SELECT doc_id, sum(n_words) AS lost FROM lines_by_text WHERE frequent GROUP BY doc_id)
         USING (doc_id)
     WHERE len(words) >= 20 AND 100 * coalesce(n_repeat_words, 0) <= 30 * len(words)
       AND len(words) - lost < greatest(20, len(words) / 2)
-), shingles AS (
-    SELECT *, count(*) OVER (PARTITION BY text_key) AS size
-    FROM (SELECT DISTINCT text_key, array_to_string(lowered[start:start + 4], ' ') AS shingle
-          FROM (SELECT *, unnest(range(1, len(lowered) - 3)) AS start FROM depleted))
-), links AS (
-    SELECT one.text_key, other.text_key AS linked
-    FROM shingles one JOIN shingles other USING (shingle)
-    GROUP BY one.text_key, other.text_key, one.size, other.size
-    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
-), reached AS (
-    FROM links
-    UNION
-    SELECT reached.text_key, links.linked FROM reached JOIN links ON reached.linked = links.text_key
+), shingled AS (
+    SELECT *, [array_to_string(lowered[i:i + 4], ' ') FOR i IN range(1, len(lowered) - 3)] AS runs
+    FROM depleted
+), credited AS (
+    SELECT doc_id, hub, sum(n_words) AS n_words
+    FROM (SELECT doc_id, n_words, max(struct_pack(lost, key := depleted.text_key, doc_id))
+                     OVER (PARTITION BY depleted.source, normalised) AS hub
+          FROM lines_by_text JOIN depleted USING (doc_id) WHERE frequent)
+    GROUP BY doc_id, hub
 ), near_copies AS (
-    SELECT text_key, min(linked) AS first_copy FROM reached GROUP BY text_key
+    SELECT own.source AS host, own.text_key AS copy_key, other.text_key AS original
+    FROM (SELECT doc_id, arg_max(hub, (n_words, hub)) AS hub FROM credited GROUP BY doc_id) pairs
+    JOIN shingled own ON own.doc_id = pairs.doc_id
+    JOIN shingled other ON other.doc_id = pairs.hub.doc_id
+    WHERE 100 * list_unique(list_intersect(own.runs, other.runs))
+          >= 80 * list_unique(own.runs || other.runs)
 ), judged_lines AS (
     SELECT lines_by_text.*,
-           count(DISTINCT coalesce(first_copy, text_key))
+           count(DISTINCT coalesce(original, text_key))
                OVER (PARTITION BY source, normalised) AS n_groups,
            (n_groups > 3 AND 100 * n_groups > n_texts) OR (n_groups > 20 AND n_words > 1) AS removed
-    FROM lines_by_text LEFT JOIN near_copies USING (text_key)
+    FROM lines_by_text
+    LEFT JOIN near_copies ON text_key = copy_key AND source IS NOT DISTINCT FROM host
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
            sum(n_words) FILTER (removed) AS removed_words,
