@@ -67,6 +67,11 @@ def win_kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictor(spark, data_dir).kernel_predictions()
 
 
+def win_kernel_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kernel classifier's cross-validated accuracy by gamma and cost, and the best's test."""
+    return _predictor(spark, data_dir).kernel_tuning()
+
+
 def win_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win forest's cross-validated accuracy by depth, and the test of the chosen depth."""
     return _predictor(spark, data_dir).forest_tuning()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creaseline.models import metrics, splits
 from creaseline.models.binning import quantile_bins
 from creaseline.models.importance import permutation_importance, shuffled_chances
-from creaseline.models.kernel import Embedding, KernelClassifier, fit_machines
+from creaseline.models.kernel import Embedding, KernelClassifier, fit_machines, gamma_for, tune_kernel
 from creaseline.models.training import TrainingSet, predict
 from creaseline.models.tree_nodes import UNLIMITED_DEPTH, leaf_rules
 from creaseline.models.trees import Trees
@@ -161,3 +161,19 @@ def test_the_kernel_classifier_learns_a_circle_with_honest_probabilities(spark,
     accuracy, confidence = scored.agg(F.avg(right), F.avg(claimed)).first()
     assert accuracy > 0.88
     assert confidence == pytest.approx(accuracy, abs=0.07)
+
+
+def test_gamma_follows_its_rules_and_refuses_anything_else(data):
+    values = data.rows.toPandas()[FEATURES].to_numpy()
+    assert gamma_for(data, "auto") == 1 / len(FEATURES)
+    assert gamma_for(data, "scale") == pytest.approx(1 / (len(FEATURES) * values.var()))
+    for wrong in ("wide", 0, -1.0, float("nan")):
+        with pytest.raises(ValueError, match="Gamma must be"):
+            gamma_for(data, wrong)
+
+
+def test_tuning_prefers_a_kernel_that_is_neither_flat_nor_spiky(data):
+    fits = tune_kernel(data, gammas=(1e-5, 0.3, 0.3, 1e4), costs=(1.0,), landmarks=40)
+    best, *others = (fit.trials[0].accuracy for fit in fits)
+    assert fits[0].embed.gamma == 0.3 and len(others) == 2
+    assert best > max(others) + 0.15

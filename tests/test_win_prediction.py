@@ -59,6 +59,15 @@ def test_the_held_out_round_has_no_say_in_the_kernel_classifier(matrix, predicto
     assert (honest.predicted == honest.won).mean() > 0.75
 
 
+def test_only_the_best_gamma_and_cost_are_tested(predictor):
+    grid = predictor.kernel_tuning(("scale", "auto", 5.0)).orderBy("c", "gamma").collect()
+    pairs = [(cost, gamma) for cost in (0.1, 1, 10) for gamma in (1 / 15, 5)]
+    assert [(row.c, row.gamma) for row in grid] == pairs
+    best = max(grid, key=lambda row: row.cv_accuracy)
+    assert [row for row in grid if row.chosen or row.test_accuracy is not None] == [best]
+    assert best.gamma == 1 / 15 and best.test_accuracy > 0.75
+
+
 def test_only_the_first_best_depth_is_refitted_and_tested(predictor):
     candidates = predictor.forest_tuning().orderBy("candidate").collect()
     best = max(candidates, key=lambda row: row.cv_accuracy)
