@@ -91,15 +91,16 @@ def append_batches(csv_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return union_labelled("table_name", stored).select("file_id", "table_name", "n_rows", "runs")
 
 
-def ingest_folder(folder: str, warehouse: Warehouse) -> DataFrame:
+def ingest_folder(folder: str, warehouse: Warehouse, trust_times: bool = False) -> DataFrame:
     """Append each new or changed export of the four match tables exactly once.
 
     Exports are named after their table, as in `overs.csv`, and lie in the folder or one level
     below. A delivery's `delivery_id` is the `file_id` of its rows, and it is recorded only after
     they and its quarantined lines are stored. Returns all deliveries with their rows and runs.
+    `trust_times` leaves files of unchanged size and time unread, as in `receive_files`.
     """
     names = ",".join(f"{place}{tab}.csv" for place in ("", "*/") for tab in MATCH_TABLES)
-    receive_files(warehouse, f"{folder}/{{{names}}}")
+    receive_files(warehouse, f"{folder}/{{{names}}}", trust_times=trust_times)
     recorded = warehouse.table("csv_deliveries", _DELIVERY)
     done = recorded.read().agg(F.max("delivery_id")).first()[0] or 0
     is_due = (F.col("file_id") > done) & F.col("tab").isin(*MATCH_TABLES)

@@ -7,14 +7,16 @@ A long file may take several rows. Each further one repeats the header above the
 says in `lines_skipped` how many of the file's lines lie between the two.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, named, with_costly_column
 from creaseline.functions.cricket import BALLS_PER_OVER, UNKNOWN_OVER, legal_balls, wicket_parts
 from creaseline.functions.csv_text import count_fields, header_fields, split_fields, split_lines
 from creaseline.functions.text import to_double, to_type
+from creaseline.operators.ordered import running_sums
 from creaseline.operators.relational import union_labelled
+from creaseline.runtime import stage
 from creaseline.schemas import (
     BALL_ALIASES,
     BALL_REQUIRED,
@@ -239,13 +241,14 @@ def load_balls(csv_files: DataFrame) -> DataFrame:
 def load_deliveries(csv_files: DataFrame) -> DataFrame:
     """Every record of the ball files, with `ball_seq` counting each file's from 1 in time order.
 
-    An absent or unreadable over is -1, and any other such figure 0.
+    An absent or unreadable over is -1, and any other such figure 0. A long file is numbered in
+    blocks, by many tasks.
     """
-    in_time = Window.partitionBy("file_id").orderBy(F.desc("line_no"))
-    ball_seq = F.row_number().over(in_time).cast("bigint").alias("ball_seq")
     defaults = {"over_num": UNKNOWN_OVER, **dict.fromkeys((*BALL_RUNS, "wicket_flag"), 0)}
-    balls = _typed(records(csv_files, "balls"), "balls").fillna(defaults)
-    return balls.select("file_id", "line_no", ball_seq, *csv_columns("balls"))
+    balls = stage(_typed(records(csv_files, "balls"), "balls").fillna(defaults))
+    timed = balls.withColumn("time", -F.col("line_no"))
+    numbered = running_sums(timed, ["file_id"], ["time"], ball_seq=F.lit(1))
+    return numbered.select("file_id", "line_no", "ball_seq", *csv_columns("balls"))
 
 
 def bowling_layout_check(csv_files: DataFrame) -> DataFrame:

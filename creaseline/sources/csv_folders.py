@@ -1,5 +1,7 @@
 """Receiving exported CSV files from a folder in which they are rewritten under the same names."""
 
+import re
+import time
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,15 @@ from creaseline.operators.relational import attach
 from creaseline.runtime import small_frame, stage
 from creaseline.schemas import TABLES
 from creaseline.sources.text_lines import joined_lines, read_lines
-from creaseline.sources.warehouse import Table, Warehouse, matching_paths
+from creaseline.sources.warehouse import ListedFile, Table, Warehouse, matching_files
 
 PART_LINES = 10_000
 
+# Clocks are coarse and differ, so a younger file could be rewritten without getting a new time.
+SETTLED_SECONDS = 60
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_SETTLED = {"path": "string", "file_size": "bigint", "modified_ms": "bigint"}
 _LISTED = {"file_id": "bigint", "path": "string", "file_name": "string", "tab": "string"}
 RECEIVED = {
     **TABLES["csv_files"],
@@ -30,7 +37,11 @@ def received_files(warehouse: Warehouse) -> Table:
 
 
 def receive_files(
-    warehouse: Warehouse, pattern: str, tab: str | None = None, layout: str | None = None
+    warehouse: Warehouse,
+    pattern: str,
+    tab: str | None = None,
+    layout: str | None = None,
+    trust_times: bool = False,
 ) -> DataFrame:
     """Add the deliveries among the matching files to the warehouse's `csv_files`, and return them.
 
@@ -38,21 +49,47 @@ def receive_files(
     Its `file_id` is above all earlier ones, and within a run rises with the modification time.
     Without `tab`, a file's name says which table it holds, as in `overs.csv`.
     Files may have any size: they are read in splits and stored in rows of `PART_LINES` lines.
+
+    With `trust_times`, a file is not opened if its size and modification time are those with which
+    such a run last read it. A run then reads only what has changed, but misses a rewrite that keeps
+    the size and puts the old time back.
     """
-    spark, received = warehouse.spark, received_files(warehouse)
-    runs, earlier = warehouse.table("csv_runs", {"run_no": "int"}), received.read()
+    spark, runs = warehouse.spark, warehouse.table("csv_runs", {"run_no": "int"})
     run_no = (runs.read().agg(F.max("run_no")).first()[0] or 0) + 1
     runs.replace(small_frame(spark, [{"run_no": run_no}], runs.columns))
 
+    settled_before = 1000 * (time.time() - SETTLED_SECONDS)
+    files = matching_files(spark, pattern)
+    if not trust_times:
+        return _store_deliveries(warehouse, files, tab, layout, run_no)
+
+    settled = warehouse.table("csv_settled", _SETTLED)
+    listed = small_frame(spark, (file._asdict() for file in files), _SETTLED)
+    touched = {row.path for row in listed.join(settled.read(), list(_SETTLED), "anti").collect()}
+    files = [file for file in files if file.path in touched]
+    deliveries = _store_deliveries(warehouse, files, tab, layout, run_no)
+    if files:
+        others = settled.read().join(listed, "path", "anti")
+        settled.replace(others.unionByName(listed.where(F.col("modified_ms") < settled_before)))
+    return deliveries
+
+
+def _store_deliveries(
+    warehouse: Warehouse, files: list[ListedFile], tab: str | None, layout: str | None, run_no: int
+) -> DataFrame:
+    """Read the files, and store those that differ from their path's last delivery."""
+    spark, received = warehouse.spark, received_files(warehouse)
+    earlier = received.read()
+    if not files:
+        return earlier.limit(0)
+
     next_id = (earlier.agg(F.max("file_id")).first()[0] or 0) + 1
     listed = []
-    for file_id, path in enumerate(matching_paths(spark, pattern, oldest_first=True), next_id):
-        file = PurePosixPath(path)
-        listed.append(dict(zip(_LISTED, (file_id, path, file.name, tab or file.stem))))
-    if not listed:
-        return earlier.limit(0)
+    for file_id, file in enumerate(files, next_id):
+        place = PurePosixPath(file.path)
+        listed.append(dict(zip(_LISTED, (file_id, file.path, place.name, tab or place.stem))))
 
-    lines = read_lines(spark, pattern)
+    lines = read_lines(spark, [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files])
     last = earlier.groupBy("path").agg(F.max_by("digest", "file_id").alias("last_digest"))
     headers = lines.where("line_no = 1").select("path", F.col("line").alias("header"))
     # Empty files have no lines, but count as deliveries too.

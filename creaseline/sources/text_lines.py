@@ -7,8 +7,8 @@ from creaseline.functions.basic import named
 from creaseline.runtime import stage
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file, folder or glob, with its file's `path` and its `line_no` from 1.
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every `line` of files, folders or globs, with its file's `path` and its `line_no` from 1.
 
     Only LF ends a line, so a CR stays in it. `split` is the byte at which the line's split starts,
     and `file_size` is in bytes too. The files are read once: a later pass could find them rewritten

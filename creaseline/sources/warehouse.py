@@ -8,6 +8,7 @@ writer at a time.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,12 +33,31 @@ _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def matching_paths(spark: SparkSession, pattern: str, oldest_first: bool = False) -> list[str]:
+class ListedFile(NamedTuple):
+    """What a file system tells of a file without opening it."""
+
+    path: str
+    file_size: int
+    modified_ms: int
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system the pattern names."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[ListedFile]:
+    """The files that match a glob, the least recently modified first."""
+    files = (
+        ListedFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in _glob(spark, pattern)
+    )
+    return sorted(files, key=lambda file: file.modified_ms)
+
+
+def _glob(spark: SparkSession, pattern: str) -> Iterable:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
-    found = sorted(found, key=lambda it: it.getModificationTime()) if oldest_first else found
-    return [status.getPath().toString() for status in found]
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
 
 
 class Write(NamedTuple):

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 
 import pytest
@@ -11,10 +12,11 @@ from creaseline.operators.results import winner_by_best_innings
 from creaseline.plans import csv_loads, upkeep
 from creaseline.schemas import MissingColumnsError, csv_columns
 from creaseline.sources import csv_folders, csv_tables
-from creaseline.sources.csv_files import validate_files
+from creaseline.sources.csv_files import load_deliveries, validate_files
 from creaseline.sources.tables import read_table
 from creaseline.sources.warehouse import Warehouse
 from tests.support.rows import assert_same_rows, column, read_rows, rows_of
+from tests.support.scans import rows_read
 
 HEADER = "round,grade,matchup,opposition,batting_team,total_runs,total_wickets"
 
@@ -130,3 +132,53 @@ def test_an_export_of_many_splits_is_ingested_once_and_in_parts(spark, tmp_path,
 
     lines[500], lines[900] = lines[900], lines[500]
     assert ingest("5k") == [(1, 998), (3, 998)]
+
+
+def write_scores(path, runs, modified=None, n_lines=1):
+    path.write_text(f"{HEADER}\n" + f"1,1st,m,B,A,{runs},9\n" * n_lines)
+    if modified:
+        os.utime(path, (modified, modified))
+
+
+def received_names(warehouse, folder, trust_times=True):
+    files = csv_folders.receive_files(warehouse, f"{folder}/*.csv", trust_times=trust_times)
+    return sorted(column(files, "file_name"))
+
+
+def test_trusted_times_spare_reading_the_untouched_files(spark, warehouse, tmp_path):
+    large, small = tmp_path / "large.csv", tmp_path / "small [1]{a,b}*.csv"
+    write_scores(large, 1, modified=1000, n_lines=5000)
+    write_scores(small, 1, modified=1000)
+    assert received_names(warehouse, tmp_path) == [large.name, small.name]
+
+    write_scores(small, 2, modified=500)
+    names = []
+    assert rows_read(spark, lambda: names.extend(received_names(warehouse, tmp_path))) < 100
+    assert names == [small.name]
+
+    write_scores(small, 3, modified=500)
+    assert received_names(warehouse, tmp_path) == []
+    assert received_names(warehouse, tmp_path, trust_times=False) == [small.name]
+
+
+def test_the_time_of_a_file_that_was_just_written_is_not_trusted(warehouse, tmp_path):
+    file = tmp_path / "scores.csv"
+    write_scores(file, 1)
+    assert received_names(warehouse, tmp_path) == [file.name]
+    write_scores(file, 2, modified=file.stat().st_mtime)
+    assert received_names(warehouse, tmp_path) == [file.name]
+
+
+def test_a_long_ball_file_is_numbered_by_many_tasks(spark):
+    header = ",".join(csv_columns("balls"))
+    line = ",".join("1" for _ in csv_columns("balls"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = session.createDataFrame(
+        [(1, "balls", None, f"{header}\n" + f"{line}\n\n" * 5000)],
+        "file_id bigint, tab string, layout string, content string",
+    )
+    balls = load_deliveries(files).selectExpr("line_no", "ball_seq", "spark_partition_id()")
+    line_numbers, sequence, tasks = zip(*sorted(balls.collect()))
+    assert line_numbers == tuple(range(2, 10_002, 2)) and sequence == tuple(range(5000, 0, -1))
+    assert len(set(tasks)) > 4
