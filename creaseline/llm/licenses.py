@@ -22,7 +22,9 @@ LICENSE_FILE = (
 
 _PARAGRAPH_END = r"\n[ \t\r]*+\n"
 _COMMENT_PARAGRAPH_END = r"\n[ \t\r#*/;%-]*+\n"
-_SENTENCE_END = r"\n|(?<=[.;!?])(?<!\bv\.)\s"
+# These two look behind only after a first character has matched, not at every place in a text.
+_SENTENCE_END = r"\s(?:(?<=\n)|(?<=[.;!?]\s)(?<!\bv\.\s))"
+_ZERO_FRACTION = r"\.(?<=\d\.)0\b"
 _TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
 _VERSION_IN_NAME = r"-(\d+(?:\.[1-9]\d*)?)(?:\.0)?\z"
 _DENIAL = (
@@ -108,17 +110,32 @@ def _gate(index: DataFrame, min_cosine: float) -> Callable[[Column], Column]:
     A cosine is at most the length of either unit vector over the terms that both have. So a match
     needs one of the template's key terms, and enough of its own length in terms of the templates.
     Each distinct term that no template has adds at least 1 to the passage's squared length.
+
+    Words are counted first, which spares most prose its pairs. A known pair starts with a known
+    word, and every foreign word starts a foreign pair unless it ends the passage.
     """
     entries, least_share = index.collect(), max(0.0, min_cosine - _SLACK) ** 2
     vocabulary, keys = [entry.term for entry in entries], _key_terms(entries, least_share)
+    known_words = [term for term in vocabulary if " " not in term]
+
+    def known_enough(n_known: Column, n_foreign: Column) -> Column:
+        return (1 - least_share) * _MAX_SQUARE_PER_USE * n_known >= least_share * n_foreign
 
-    def within_reach(terms: Column) -> Column:
-        foreign = F.array_distinct(F.filter(terms, lambda term: ~term.isin(vocabulary)))
-        known = _MAX_SQUARE_PER_USE * F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
+    def tally(terms: Column, known: list[str], test: Callable[[Column, Column], Column]) -> Column:
+        return let(
+            F.filter(terms, lambda term: ~term.isin(known)),
+            lambda rest: test(F.size(terms) - F.size(rest), F.size(F.array_distinct(rest))),
+        )
+
+    def by_terms(terms: Column) -> Column:
         has_key = F.exists(terms, lambda term: term.isin(keys))
-        return has_key & ((1 - least_share) * known >= least_share * F.size(foreign))
+        return has_key & tally(terms, vocabulary, known_enough)
+
+    def by_words(words: Column) -> Column:
+        at_best = tally(words, known_words, lambda own, rest: known_enough(2 * own, 2 * rest - 1))
+        return at_best & let(_with_pairs(words), by_terms)
 
-    return lambda passage: let(_terms(passage), within_reach)
+    return lambda passage: let(_words(passage), by_words)
 
 
 def _key_terms(entries: Sequence[Row], least_share: float) -> list[str]:
@@ -132,22 +149,21 @@ def _key_terms(entries: Sequence[Row], least_share: float) -> list[str]:
     return sorted(keys)
 
 
-def _terms(text: Column) -> Column:
-    """The text's words and pairs of neighbouring words, with repeats."""
+def _words(text: Column) -> Column:
+    """The text's words and numbers, in one spelling."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(F.regexp_replace(spelled, r"(?<=\d)\.0\b", ""), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.regexp_replace(spelled, _ZERO_FRACTION, ""), F.lit(_TOKEN), 0)
 
-    def with_pairs(tokens: Column) -> Column:
-        space = F.lit(" ")
-        pairs = F.transform(tokens, lambda word, at: F.concat(word, space, F.get(tokens, at + 1)))
-        return F.concat(tokens, F.array_compact(pairs))
 
-    return let(words, with_pairs)
+def _with_pairs(words: Column) -> Column:
+    """The words and the pairs of neighbouring words, with repeats."""
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency `tf` of each `term`, a word or a pair of words, in each `text`."""
-    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
+    terms = texts.select(*keys, F.explode(let(_words(F.col("text")), _with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
