@@ -103,6 +103,19 @@ def test_the_votes_of_chunks_add_up_to_the_whole_forest(data):
     assert votes == pytest.approx(np.average(chances, axis=0, weights=sizes))
 
 
+def test_deep_trees_of_many_rows_grow_in_smaller_chunks(data):
+    many, sizes = replace(data, n_rows=100_000), []
+
+    def ask(model):
+        sizes.append(model.stages[-1].getNumTrees)
+        return predict(model, data.rows).select("example", "probability")
+
+    Trees(9).vote(many, UNLIMITED_DEPTH, ask)
+    assert sorted(sizes) == [2, 7]
+    firsts = (Trees(500).first_chunk(many, depth) for depth in (UNLIMITED_DEPTH, 2))
+    assert [chunk.stages[-1].getNumTrees for chunk in firsts] == [7, 50]
+
+
 def test_a_shuffle_permutes_one_feature_and_leaves_the_others(data):
     stump = Trees(1).fit(data, 1)
     asked = 1 + int(stump.stages[-1].featureImportances.toArray().argmax())
