@@ -2,16 +2,18 @@
 
 Seen ids and running totals live in Spark's state store. No row is ever too late, so there is no
 watermark and nothing is forgotten; `get_session` therefore chooses RocksDB, which spills to disk.
+Each group that Spark hands to Python costs milliseconds, so many keys share one bucket's state.
 """
 
+import zlib
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creaseline.operators.relational import first_per_group
 from creaseline.schemas import Columns, ddl
@@ -22,6 +24,25 @@ NO_TIMEOUT = GroupStateTimeout.NoTimeout
 # Every so many micro-batches, a table of changes is replaced by its current rows.
 SNAPSHOT_EVERY = 64
 
+# A checkpoint holds for one number of buckets only.
+STATE_BUCKETS = 4096
+BUCKET, PACKED_STATE = "bucket", "packed binary"
+
+
+def bucket_of(*key: Column | str) -> Column:
+    """The `bucket` whose state holds this key."""
+    return F.pmod(F.xxhash64(*key), F.lit(STATE_BUCKETS)).cast("int").alias(BUCKET)
+
+
+def read_state(state: GroupState) -> bytes:
+    """What `write_state` last stored for the bucket; empty at first."""
+    return zlib.decompress(state.get[0]) if state.exists else b""
+
+
+def write_state(state: GroupState, content: bytes) -> None:
+    """Store the bucket's state, whose schema is `PACKED_STATE`."""
+    state.update((zlib.compress(content, 1),))
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -100,9 +121,13 @@ class Changes:
         else:
             self.table.replace(self._last(self.table.read().unionByName(rows)))
 
+    def writer(self, updates: DataFrame) -> DataStreamWriter:
+        """The query that takes a stream of updates into this table."""
+        return resumable(updates, self.home).outputMode("update").foreachBatch(self.add)
+
     def follow(self, feed: Feed, updates: DataFrame) -> None:
         """Run a stream of updates into this table."""
-        feed.run(lambda: resumable(updates, self.home).outputMode("update").foreachBatch(self.add))
+        feed.run(lambda: self.writer(updates))
 
     def _last(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, F.desc("batch_id"))

@@ -2,9 +2,12 @@
 
 A late wicket can cut the open partnership anywhere, but nothing reopens an earlier one. So the
 balls up to an innings' last wicket are merged into one, and its state is that and the balls since.
-Each task merges its own balls first, which spares a huge innings a task of its own.
+One streaming query drops the balls that it has seen and merges the rest, which spares a huge
+innings a task of its own. A second one adds what is left to the innings' state.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,11 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from creaseline.functions.basic import flag
+from creaseline.functions.basic import flag, named
 from creaseline.operators.deliveries import conform_balls, ends_partnership
 from creaseline.schemas import MATCH_COLUMNS, TABLES, ddl
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import NO_TIMEOUT, Changes, Feed, stream_home
+from creaseline.streaming.feed import (
+    BUCKET,
+    NO_TIMEOUT,
+    PACKED_STATE,
+    Changes,
+    Feed,
+    bucket_of,
+    read_state,
+    resumable,
+    stream_home,
+    write_state,
+)
 
 _KEY = {**MATCH_COLUMNS, "batting_team": "string"}
 _SCORE = {
@@ -31,6 +45,14 @@ _SCORE = {
 
 # The figures of a ball. Merged balls have the first three of their last one, and add up the rest.
 _SEQ, _OVER, _ENDS_STAND, _DELIVERIES, _RUNS, _WICKETS = _FIGURES = range(6)
+_FIGURE_NAMES = ["ball_seq", "over_num", "ends_stand", "deliveries", "ball_total", "wicket_flag"]
+
+# Balls travel in packs of one innings, as the bytes of their figures.
+_PACK = {**_KEY, "balls": "binary"}
+_BALLS_PER_PACK = 128
+
+# Numbers that differ only in so many last bits share a bucket, so a live feed touches few buckets.
+_RANGE_BITS = 16
 
 
 def _innings(warehouse: Warehouse) -> Changes:
@@ -44,21 +66,35 @@ def live_innings(warehouse: Warehouse) -> DataFrame:
 
 def stream_innings(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Take the feed's new deliveries, each `ball_seq` once, and return `live_innings`."""
-    ends_stand = flag(ends_partnership())
-    figures = F.array("ball_seq", "over_num", ends_stand, F.lit(1), "ball_total", "wicket_flag")
-    balls = (
-        conform_balls(feed.read(warehouse.spark, TABLES["balls"]))
-        .dropDuplicates(["ball_seq"])
-        .select(*_KEY, figures.alias("figures"))
-    )
-    by_innings = balls.mapInPandas(_merge_in_task, balls.schema).groupBy(*_KEY)
-    scores = by_innings.applyInPandasWithState(
-        _advance, ddl(_SCORE), "figures array<bigint>", "update", NO_TIMEOUT
+    spark, innings = warehouse.spark, _innings(warehouse)
+    seen = innings.home.within("seen")
+    unseen = resumable(_unseen_balls(feed.read(spark, TABLES["balls"])), seen).format("parquet")
+    packs = Feed(f"{seen.root}/packs")
+    feed.run(
+        lambda: unseen.option("path", packs.path),
+        lambda: innings.writer(_scores(packs.read(spark, _PACK))),
     )
-    _innings(warehouse).follow(feed, scores)
     return live_innings(warehouse)
 
 
+def _unseen_balls(balls: DataFrame) -> DataFrame:
+    """Packs that hold each `ball_seq` of the stream once, with closed stands merged."""
+    counted = named(ends_stand=flag(ends_partnership()), deliveries=F.lit(1))
+    return (
+        conform_balls(balls)
+        .select("*", *counted, bucket_of(F.shiftright("ball_seq", _RANGE_BITS)))
+        .mapInPandas(_pack_in_task, ddl({BUCKET: "int", **_PACK}))
+        .groupBy(BUCKET)
+        .applyInPandasWithState(_drop_seen, ddl(_PACK), PACKED_STATE, "append", NO_TIMEOUT)
+    )
+
+
+def _scores(packs: DataFrame) -> DataFrame:
+    """The new score of each innings for which packs arrive."""
+    buckets = packs.select("*", bucket_of(*_KEY)).groupBy(BUCKET)
+    return buckets.applyInPandasWithState(_advance, ddl(_SCORE), PACKED_STATE, "update", NO_TIMEOUT)
+
+
 def _merged(balls: np.ndarray, innings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The balls with each innings' closed stands merged, in order, and where each came from."""
     order = np.lexsort((balls[:, _SEQ], innings))
@@ -69,25 +105,59 @@ def _merged(balls: np.ndarray, innings: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.hstack([balls[stays, :_DELIVERIES], sums]), order[stays]
 
 
-def _as_matrix(*figures: np.ndarray) -> np.ndarray:
-    return np.concatenate(figures).reshape(-1, len(_FIGURES))
+def _as_matrix(*packs: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(packs), np.int64).reshape(-1, len(_FIGURES))
+
 
+def _pack_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in filter(len, batches):
+        rows = batch.drop_duplicates("ball_seq")
+        balls = rows[_FIGURE_NAMES].to_numpy(np.int64)
+        packs = [
+            (*key, balls[places[start : start + _BALLS_PER_PACK]].tobytes())
+            for key, places in rows.groupby([BUCKET, *_KEY]).indices.items()
+            for start in range(0, len(places), _BALLS_PER_PACK)
+        ]
+        yield pd.DataFrame(packs, columns=[BUCKET, *_PACK])
 
-def _merge_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in filter(len, batches):
-        innings = rows.groupby(list(_KEY)).ngroup().to_numpy()
-        balls, places = _merged(_as_matrix(*rows["figures"]), innings)
-        yield rows.iloc[places].assign(figures=list(balls))
+
+def _drop_seen(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A bucket's new balls. Its state is the gaps between the numbers that it has seen."""
+    seen = np.frombuffer(read_state(state), np.int64).cumsum()
+    for packs in arrivals:
+        balls = _as_matrix(*packs["balls"])
+        numbers, firsts = np.unique(balls[:, _SEQ], return_index=True)
+        new = firsts[~np.isin(numbers, seen, assume_unique=True)]
+        if not len(new):
+            continue
+        seen = np.sort(np.append(seen, balls[new, _SEQ]))
+        sizes = [len(pack) // balls[0].nbytes for pack in packs["balls"]]
+        origin = np.repeat(np.arange(len(packs)), sizes)[new]
+        innings = packs.groupby(list(_KEY)).ngroup().to_numpy()[origin]
+        merged, places = _merged(balls[new], innings)
+        _, starts = np.unique(innings[places], return_index=True)
+        repacked = [part.tobytes() for part in np.split(merged, starts[1:])]
+        yield packs[list(_KEY)].iloc[origin[places[starts]]].assign(balls=repacked)
+    write_state(state, np.diff(seen, prepend=0).tobytes())
 
 
 def _advance(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    balls = np.array(state.get[0] if state.exists else [], np.int64)
-    for rows in arrivals:
-        balls = _as_matrix(balls.ravel(), *rows["figures"])
-        balls, _ = _merged(balls, np.zeros(len(balls)))
-    state.update((balls.ravel().tolist(),))
-    open_stand = balls[balls[:, _ENDS_STAND] == 0, _RUNS].sum()
-    score = *key, *balls[:, _DELIVERIES:].sum(axis=0), balls[-1, _OVER], open_stand
-    yield pd.DataFrame([score], columns=list(_SCORE))
+    """The scores of a bucket's changed innings. Its state is each innings' merged balls."""
+    held = {tuple(innings): balls for innings, balls in json.loads(read_state(state) or "[]")}
+    scores = {}
+    for packs in arrivals:
+        arrived = defaultdict(list)
+        for *innings, pack in zip(*(packs[name].tolist() for name in _PACK)):
+            arrived[tuple(innings)].append(pack)
+        for innings, own in arrived.items():
+            balls = _as_matrix(np.array(held.get(innings, []), np.int64).tobytes(), *own)
+            balls, _ = _merged(balls, np.zeros(len(balls)))
+            held[innings] = balls.ravel().tolist()
+            open_stand = balls[balls[:, _ENDS_STAND] == 0, _RUNS].sum()
+            scores[innings] = *balls[:, _DELIVERIES:].sum(axis=0), balls[-1, _OVER], open_stand
+    write_state(state, json.dumps(list(held.items())).encode())
+    yield pd.DataFrame([innings + score for innings, score in scores.items()], columns=list(_SCORE))

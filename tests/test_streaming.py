@@ -208,3 +208,27 @@ def test_a_polling_stream_that_fails_leaves_no_query_running(spark, feed, delive
         MatchPageStream(OVERS_JOB, warehouse).run(feeds.Feed(feed.path, interval="1 second"))
     assert not spark.streams.active
     assert column(MatchPageStream(OVERS_JOB, warehouse).run(feed), "over_runs") == [5]
+
+
+def state_rows(home):
+    return home.spark.read.format("statestore").load(f"{home.root}/checkpoint").count()
+
+
+def test_balls_and_innings_share_few_state_rows(feed, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "STATE_BUCKETS", 5, raising=False)
+    chance = random.Random(2)
+
+    def ball(number):
+        key = {"round": 1, "grade": "1st", "matchup": f"m{number % 50}", "current_batting": "Ä"}
+        figures = {"runs": chance.choice([None, 1, 4]), "wicket_flag": chance.choice([0, 0, 1, 2])}
+        return {"ball_seq": number, "over_num": chance.randrange(40), **key, **figures}
+
+    far_apart = [-(2**63), 2**63 - 1, *(chance.getrandbits(64) - 2**63 for _ in range(500))]
+    balls = [ball(number) for number in (*far_apart, *range(0, 100_000, 25))]
+    files = [chance.choices(balls, k=3000), balls, balls[:9]]
+    for file in files:
+        deliver("balls", file)
+        live = stream_innings(feed, warehouse)
+    assert_same_rows(live, run_sql(streams_sql.STREAM_INNINGS_STATE, balls=balls))
+    home = feeds.stream_home(warehouse, "innings")
+    assert state_rows(home) == state_rows(home.within("seen")) == 5
