@@ -1,12 +1,22 @@
-"""Watching how much of a stored table the jobs read."""
+"""Watching how much the jobs read and move, by Spark's own task metrics."""
 
 
-def rows_read(spark, job):
-    """How many rows the job's tasks take from files, by Spark's own task metrics."""
+def stages_of(spark, job):
+    """The metrics of each stage that the job runs."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
     planned = range(first, context.dagScheduler().nextStageId())
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark, job):
+    """How many rows the job's tasks take from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
+def bytes_collected(spark, job):
+    """How many bytes the job's tasks send to Spark's driver."""
+    return sum(stage.resultSize() for stage in stages_of(spark, job))
