@@ -8,6 +8,7 @@ of the job, which writes new partitions and never reads the match tables.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,14 +28,24 @@ from creaseline.runtime import concurrently, each_concurrently, small_frame, sta
 from creaseline.schemas import TABLES, ddl
 from creaseline.sources.runs import WITHDRAWN, read_ledger
 from creaseline.sources.warehouse import Warehouse
-from creaseline.streaming.feed import NO_TIMEOUT, Changes, Feed, resumable, stream_home
+from creaseline.streaming.feed import (
+    BUCKET,
+    NO_TIMEOUT,
+    PACKED_STATE,
+    Changes,
+    Feed,
+    bucket_of,
+    read_state,
+    resumable,
+    stream_home,
+    write_state,
+)
 from creaseline.streaming.listings import CARD_CHANGE, card_changes
 
 # The ledger's outcome for a match that only this stream has stored, and may store more of.
 STREAMED = "streamed"
 
 _INNINGS_KEY = ["match_url", "innings_seq"]
-_MATCH = "cards map<string, array<bigint>>, captures map<int, string>"
 _DUE = {"capture": "string", "round": "int", "replaces": "boolean", "is_recorded": "boolean"}
 
 
@@ -127,8 +138,9 @@ class MatchPageStream:
             .mapInPandas(_firsts_in_task, "match_url string, failure string, event string")
             .unionByName(cards.select("match_url", event), allowMissingColumns=True)
             .join(flags, "match_url", "left")
-            .groupBy("match_url", "failure")
-            .applyInPandasWithState(_update, ddl(_DUE), _MATCH, "append", NO_TIMEOUT)
+            .select("*", bucket_of("match_url", "failure"))
+            .groupBy(BUCKET)
+            .applyInPandasWithState(_update, ddl(_DUE), PACKED_STATE, "append", NO_TIMEOUT)
         )
         writer = resumable(due, self.home)
         return writer.foreachBatch(lambda batch, number: self._store(batch, number, batch_offset))
@@ -176,18 +188,35 @@ def _listed_round(cards: dict[str, list]) -> int | None:
 def _update(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Apply a match's new cards and captures, and emit the innings to store, move or withdraw.
+    """The due innings and failed captures of a bucket, which holds its matches' state."""
+    events = defaultdict(list)
+    for rows in arrivals:
+        columns = (rows[name] for name in ("match_url", "failure", "is_recorded", "event"))
+        for url, failure, is_recorded, event in zip(*columns):
+            events[url, failure, bool(is_recorded)].append(event)
+    stored = json.loads(read_state(state) or "[]")
+    held, due = {url: (cards, dict(captures)) for url, cards, captures in stored}, []
+    for (url, failure, is_recorded), own in events.items():
+        if failure:
+            due.append((own[0], None, False, False))
+        else:
+            held[url], innings = _update_match(*held.get(url, ({}, {})), own, is_recorded)
+            due += innings
+    stored = [(url, cards, list(captures.items())) for url, (cards, captures) in held.items()]
+    write_state(state, json.dumps(stored).encode())
+    if due:
+        yield pd.DataFrame(due, columns=list(_DUE))
+
+
+def _update_match(
+    cards: dict[str, list], known: dict[int, str], events: list[str], is_recorded: bool
+) -> tuple[tuple[dict, dict], list[tuple]]:
+    """A match's cards and captures after the events, and the innings to store, move or withdraw.
 
     A match that a batch run has recorded is left alone, unless this stream had begun it before.
     """
-    events = [pair for rows in arrivals for pair in zip(rows["event"], rows["is_recorded"])]
-    (first, is_recorded), (_, failure) = events[0], key
-    if failure:
-        yield pd.DataFrame([(first, None, False, False)], columns=list(_DUE))
-        return
-    cards, known = state.get if state.exists else ({}, {})
     before, arrived = _listed_round(cards), []
-    for text, _ in events:
+    for text in events:
         event = json.loads(text)
         if "revision" not in event:
             arrived.append((event["snapshot_id"], event["innings_seq"], text))
@@ -195,13 +224,11 @@ def _update(
             cards[event["grade_url"]] = [event["revision"], event.get("round")]
     firsts = {innings: text for _, innings, text in sorted(arrived, reverse=True)}
     captures, now = firsts | known if known or not is_recorded else {}, _listed_round(cards)
-    state.update((cards, captures))
 
     stored = known if before is not None else {}
     due = [
-        (text, now, bool(is_recorded) or innings in stored, bool(is_recorded))
+        (text, now, is_recorded or innings in stored, is_recorded)
         for innings, text in captures.items()
         if now != (before if innings in stored else None)
     ]
-    if due:
-        yield pd.DataFrame(due, columns=list(_DUE))
+    return (cards, captures), due

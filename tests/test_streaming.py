@@ -232,3 +232,19 @@ def test_balls_and_innings_share_few_state_rows(feed, deliver, warehouse, monkey
     assert_same_rows(live, run_sql(streams_sql.STREAM_INNINGS_STATE, balls=balls))
     home = feeds.stream_home(warehouse, "innings")
     assert state_rows(home) == state_rows(home.within("seen")) == 5
+
+
+def assert_matches_share_few_state_rows(job, feed, deliver, warehouse):
+    urls, stream = [f"m{at}" for at in range(60)], MatchPageStream(job, warehouse)
+    pages = [innings(at, url, 1, at, job.name) for at, url in enumerate(urls[:20], 2)]
+    failed = [site.capture(at, "m0", job.name, None, 1) for at in (30, 30, 31)]
+    deliver("page_snapshots", [listing(1, "Round 2", urls), *pages, *failed])
+    report = stream.run(feed).select("snapshot_id", "match_url")
+    assert sorted(report.collect()) == list(enumerate(urls[:20], 2))
+    assert sorted(column(stream.home.table("failed_pages").read(), "snapshot_id")) == [30, 31]
+    assert state_rows(stream.home) == feeds.STATE_BUCKETS
+
+
+def test_scorecards_share_few_state_rows(feed, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "STATE_BUCKETS", 3, raising=False)
+    assert_matches_share_few_state_rows(SCORECARD_JOB, feed, deliver, warehouse)
