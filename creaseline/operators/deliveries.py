@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.basic import all_present, named, whole
 from creaseline.functions.cricket import UNKNOWN_OVER
 from creaseline.operators import ordered
-from creaseline.runtime import stage
+from creaseline.runtime import deal, stage
 from creaseline.schemas import (
     BALL_ALIASES,
     BALL_REQUIRED,
@@ -65,8 +65,9 @@ def delivery_metrics(balls: DataFrame, match_key: Sequence[str] = MATCH_KEY) ->
     """
     conformed = conform_balls(balls, match_key)
     key = [name for name in conformed.columns if name not in ("ball_seq", *_FIGURES)]
-    blocked, is_cut = ordered.with_blocks(conformed, key, _IN_TIME), F.col(ordered.CUT)
-    state = _whole_innings(blocked.where(~is_cut), key).unionByName(
+    n_balls = conformed.count()
+    blocked, is_cut = ordered.with_blocks(conformed, key, _IN_TIME, n_balls), F.col(ordered.CUT)
+    state = _whole_innings(deal(blocked.where(~is_cut), n_balls, ordered.GROUP), key).unionByName(
         _cut_innings(blocked.where(is_cut), key)
     )
     stand = F.col("total_score") - F.coalesce("last_fall", F.lit(0))
@@ -110,13 +111,14 @@ def _whole_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
 def _cut_innings(balls: DataFrame, key: Sequence[str]) -> DataFrame:
     """The state of innings that span several blocks. Their balls are stored for three uses."""
     distinct = stage(balls.distinct())
-    local = _state_in_block(distinct, key)
+    local = _state_in_block(deal(distinct, distinct.count(), *ordered.block_key(key)), key)
     over_totals = distinct.groupBy(*key, "over_num").agg(
         *named(ball_seq=F.max("ball_seq"), runs_per_over=F.sum("ball_total"))
     )
     runs_before = F.col("runs_before")
+    # `ordered.MAX_BLOCKS` bounds the opening states. Unhinted, Spark may broadcast the balls.
     return (
-        local.join(_opening_state(local, key), ordered.block_key(key))
+        local.join(F.broadcast(_opening_state(local, key)), ordered.block_key(key))
         .withColumns(
             {
                 "total_score": runs_before + F.col("total_score"),
