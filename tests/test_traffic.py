@@ -33,3 +33,19 @@ def test_small_files_are_listed_and_read_many_to_a_task(spark, warehouse, tmp_pa
     stages = stages_of(spark, lambda: receive_files(warehouse, f"{tmp_path}/*.csv"))
     assert max(it.numTasks() for it in stages) < len(contents) / 2
     assert column(received_files(warehouse).read(), "content", "file_name") == contents
+
+
+def test_an_ingest_broadcasts_neither_the_ledger_nor_the_fixtures(spark, table, warehouse):
+    urls = spark.range(20_000).selectExpr("sha2(string(id), 256) match_url")
+    prior = stage(urls.selectExpr("'ball_by_ball' job", "match_url", "1L batch_id"))
+    done, html = urls.first().match_url, site.match_page(site.over("Over 1", 5))
+    listing = site.section("Round 2", site.card(done), site.card("new"))
+    pages = table(
+        "page_snapshots",
+        site.capture(1, "g", "fixtures", listing),
+        site.capture(2, done, "ball_by_ball", html, 1),
+        site.capture(3, "new", "ball_by_ball", html, 1),
+    )
+    stages = stages_of(spark, lambda: ingest(OVERS_JOB, pages, warehouse, prior))
+    assert max(it.resultSize() for it in stages) < 20_000 * 64 / 2
+    assert column(warehouse.table("overs").read(), "match_url") == ["new"]
