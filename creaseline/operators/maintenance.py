@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, named, whole
-from creaseline.operators.relational import attach, union_labelled
-from creaseline.runtime import stage
+from creaseline.operators.ordered import CUT, GROUP, with_blocks
+from creaseline.operators.relational import attach, union_all, union_labelled
+from creaseline.runtime import deal, stage
 from creaseline.schemas import BATTING_LABELS, MATCH_KEY
 
 SCORE_KEY = (*MATCH_KEY, "batting_team")
@@ -23,9 +24,16 @@ _RUN_SUMS = {
 
 
 def copy_sets(table: DataFrame) -> DataFrame:
-    """Of the rows that differ only in `row_id`, the first, with `last_row_id` and `n_copies`."""
+    """Of the rows that differ only in `row_id`, the first, with `last_row_id` and `n_copies`.
+
+    The rows of a match are shuffled together, which keeps them compressible, and grouped in tasks
+    that need not spill. Those of an oversized match are spread by all their values instead.
+    """
     ids = named(row_id=F.min("row_id"), last_row_id=F.max("row_id"), n_copies=F.count("*"))
-    return table.groupBy(table.drop("row_id").columns).agg(*ids)
+    values, n_rows = table.drop("row_id").columns, table.count()
+    marked = with_blocks(table, [name for name in MATCH_KEY if name in values], [], n_rows)
+    sides = deal(marked.where(~F.col(CUT)), n_rows, GROUP), marked.where(CUT)
+    return union_all(side.groupBy(GROUP, *values).agg(*ids).drop(GROUP) for side in sides)
 
 
 def later_copies(table: DataFrame, sets: DataFrame) -> DataFrame:

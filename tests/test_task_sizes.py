@@ -43,3 +43,7 @@ def assert_small_tasks(spark, monkeypatch):
 
 def test_delivery_metrics_sort_in_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: delivery_metrics(play.drop("wickets")))
+
+
+def test_copies_are_grouped_in_small_tasks(play, assert_small_tasks):
+    assert_small_tasks(lambda: copy_sets(play.drop("ball_seq")))
