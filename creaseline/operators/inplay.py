@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.basic import all_present, flag, named, quotient, smoothed_rate, whole
 from creaseline.functions.cricket import PHASES, WICKETS_PER_INNINGS, phase_of
-from creaseline.operators.ordered import block_key, earlier_blocks, group_key, so_far, with_blocks
+from creaseline.operators.ordered import (
+    block_key,
+    earlier_blocks,
+    group_key,
+    join_blocks,
+    so_far,
+    with_blocks,
+)
 from creaseline.runtime import materialize
 from creaseline.schemas import MATCH_KEY
 
@@ -41,7 +48,8 @@ def inplay_features(
     """
     key = [*match_key, _LABEL]
     played = overs.where(all_present(key)).fillna(0, ["over_num", "runs", "wickets"])
-    blocked = with_blocks(played, key, _PLAY_ORDER)
+    n_overs = played.count()
+    blocked = with_blocks(played, key, _PLAY_ORDER, n_overs)
     through_this = so_far(key, _PLAY_ORDER)
     runs, wickets = F.col("cumulative_runs"), F.col("cumulative_wickets")
     last_over = F.col("last_over") if scheduled_overs is None else F.lit(scheduled_overs)
@@ -49,7 +57,7 @@ def inplay_features(
     run_rate = quotient(runs, "over_num")
     required = smoothed_rate(F.col("target_runs") - runs + 1, last_over - whole("over_num"))
     return (
-        blocked.join(_block_context(blocked, match_key, by_play), block_key(key))
+        join_blocks(blocked, _block_context(blocked, match_key, by_play), key, n_overs)
         .withColumns(
             {
                 "cumulative_runs": F.col("runs_before") + F.sum("runs").over(through_this),

@@ -47,3 +47,7 @@ def test_delivery_metrics_sort_in_small_tasks(play, assert_small_tasks):
 
 def test_copies_are_grouped_in_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: copy_sets(play.drop("ball_seq")))
+
+
+def test_inplay_features_sort_in_small_tasks(play, assert_small_tasks):
+    assert_small_tasks(lambda: inplay_features(play.where("matchup != 'default'")))
