@@ -51,3 +51,7 @@ def test_copies_are_grouped_in_small_tasks(play, assert_small_tasks):
 
 def test_inplay_features_sort_in_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: inplay_features(play.where("matchup != 'default'")))
+
+
+def test_inplay_features_in_order_of_play_sort_in_small_tasks(play, assert_small_tasks):
+    assert_small_tasks(lambda: inplay_features(play, by_play=True))
