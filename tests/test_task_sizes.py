@@ -55,3 +55,7 @@ def test_inplay_features_sort_in_small_tasks(play, assert_small_tasks):
 
 def test_inplay_features_in_order_of_play_sort_in_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: inplay_features(play, by_play=True))
+
+
+def test_inplay_importance_needs_only_small_tasks(play, assert_small_tasks):
+    assert_small_tasks(lambda: feature_importance(inplay_features(play), ONE_STUMP))
