@@ -59,3 +59,7 @@ def test_inplay_features_in_order_of_play_sort_in_small_tasks(play, assert_small
 
 def test_inplay_importance_needs_only_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: feature_importance(inplay_features(play), ONE_STUMP))
+
+
+def test_chases_are_numbered_in_small_tasks(play, assert_small_tasks):
+    assert_small_tasks(lambda: chase_curves(inplay_features(play), ONE_STUMP))
