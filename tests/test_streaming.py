@@ -248,3 +248,8 @@ def assert_matches_share_few_state_rows(job, feed, deliver, warehouse):
 def test_scorecards_share_few_state_rows(feed, deliver, warehouse, monkeypatch):
     monkeypatch.setattr(feeds, "STATE_BUCKETS", 3, raising=False)
     assert_matches_share_few_state_rows(SCORECARD_JOB, feed, deliver, warehouse)
+
+
+def test_ball_by_ball_pages_share_few_state_rows(feed, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "STATE_BUCKETS", 1, raising=False)
+    assert_matches_share_few_state_rows(OVERS_JOB, feed, deliver, warehouse)
