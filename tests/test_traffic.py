@@ -49,3 +49,16 @@ def test_an_ingest_broadcasts_neither_the_ledger_nor_the_fixtures(spark, table,
     stages = stages_of(spark, lambda: ingest(OVERS_JOB, pages, warehouse, prior))
     assert max(it.resultSize() for it in stages) < 20_000 * 64 / 2
     assert column(warehouse.table("overs").read(), "match_url") == ["new"]
+
+
+def test_only_half_of_each_hessian_is_collected(spark):
+    measures = "randn(1) x", "randn(2) y", "randn(3) z", "id % 2 label", "1d weight", "1 fold"
+    rows = spark.range(400, numPartitions=1).selectExpr(*measures, "id example")
+    data = TrainingSet(rows, ("x", "y", "z"), 400, 200, 1, 0)
+    embed, found = Embedding.of(data, gamma=5.0), []
+    points = embed(np.array(rows.select(*data.features).collect()))
+    machines = np.zeros((4, points.shape[1]))
+    sent = bytes_collected(spark, lambda: found.extend(_losses(data, embed, machines, np.zeros(4))))
+    _, _, hessians = found
+    assert sent < 0.6 * hessians.nbytes
+    assert hessians[3] == pytest.approx(2 * points.T @ points)
