@@ -83,7 +83,7 @@ def reconcile_innings(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def runs_in(name: str) -> DataFrame:
         key = [*MATCH_KEY, BATTING_LABELS[name]]
-        distinct = tables[name].where(all_present(key)).drop("row_id").distinct()
+        distinct = copy_sets(tables[name]).where(all_present(key))
         return distinct.select(*key, whole(_RUN_SUMS[name][0])).toDF(*SCORE_KEY, "runs")
 
     sums = {

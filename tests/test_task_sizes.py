@@ -63,3 +63,8 @@ def test_inplay_importance_needs_only_small_tasks(play, assert_small_tasks):
 
 def test_chases_are_numbered_in_small_tasks(play, assert_small_tasks):
     assert_small_tasks(lambda: chase_curves(inplay_features(play), ONE_STUMP))
+
+
+def test_innings_are_reconciled_in_small_tasks(play, table, assert_small_tasks):
+    tables = {name: table(name) for name in MATCH_TABLES} | {"overs": play.drop("ball_seq")}
+    assert_small_tasks(lambda: reconcile_innings(tables))
