@@ -6,14 +6,13 @@ token takes the failure arc, which charges the backoff weight and forgets the hi
 2003). Only the part of the automaton that one batch of texts can reach is ever built.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from creaseline.llm.words import GOLDEN, scramble
+from creaseline.llm.words import GOLDEN, distinct_hashes, scramble
 
 # The token that ends a text, and so is the history of the next one's first. No word equals it.
 _BOUNDARY = b" "
@@ -72,7 +71,7 @@ class Automaton:
 
     `counts` has for each length the training counts of the batch's distinct n-grams, by rising
     hash. `n_outcomes` is the add-one divisor: training tokens, plus distinct ones, plus one.
-    `labels` numbers the batch's tokens as the arcs do.
+    Arcs are numbered as their n-grams are, so `labels` gives each token's arc without history.
     """
 
     def __init__(
@@ -82,16 +81,18 @@ class Automaton:
         # The n-grams that are one token shorter. At first that is the empty one alone.
         shorter = np.zeros(len(tokens.hashes), np.int32)
         states, chances, n_states = np.full(1, _NO_HISTORY, np.int32), None, 1
+        # Per token: the arc of the longest n-gram that ends there and has one.
+        self._taken, self._starts, n_arcs = np.zeros_like(shorter), tokens.starts, 0
         for length, (places, keys) in enumerate(tokens.ngrams(smoothing.order), 1):
             seen, own = counts[length - 1], np.zeros_like(shorter)
-            own[places] = np.unique(keys, return_inverse=True)[1]
+            own[places] = numbers = distinct_hashes(keys)[1]
             example = np.empty(len(seen), np.int32)
-            example[own[places]] = places
+            example[numbers] = places
             history, suffix = shorter[example - 1], shorter[example]
             if length == 1:
                 self.labels, chances, has_arc = own, (seen + 1) / n_outcomes, slice(None)
             else:
-                followed, has_arc = counts[length - 2][history], seen > 0
+                followed, has_arc = counts[length - 2][history], (seen > 0)[numbers]
                 backoff = smoothing.backoff(followed)
                 chances = (1 - backoff) * seen / np.maximum(followed, 1) + backoff * chances[suffix]
             sources, states, shorter = states[history], states[suffix], own
@@ -99,35 +100,30 @@ class Automaton:
                 new = np.flatnonzero(seen)
                 failures.append((states[new], np.log10(smoothing.backoff(seen[new]))))
                 states[new], n_states = n_states + np.arange(len(new)), n_states + len(new)
-            columns = sources, self.labels[example], states, np.log10(chances)
-            arcs.append(_by_source_and_label(*(column[has_arc] for column in columns)))
-
-        sources, *arcs = map(np.concatenate, zip(*arcs))
-        self._first_arcs = memoryview(sources.searchsorted(np.arange(n_states + 1, dtype=np.int32)))
-        self._arcs = list(map(memoryview, arcs))
-        self._failures = [memoryview(np.concatenate(column)) for column in zip(*failures)]
-
-    def read(self, labels: np.ndarray) -> float:
-        """The log-probability of one text, which ends with the boundary that also precedes it."""
-        first_arcs, (arc_labels, targets, weights) = self._first_arcs, self._arcs
-        fallbacks, backoffs = self._failures
-        state, total = targets[labels[-1]], 0.0
-        for label in labels.tolist():
-            while True:
-                end = first_arcs[state + 1]
-                arc = bisect_left(arc_labels, label, first_arcs[state], end)
-                if arc < end and arc_labels[arc] == label:
-                    break
-                state, total = fallbacks[state], total + backoffs[state]
-            state, total = targets[arc], total + weights[arc]
-        return total
+            arcs.append((sources, states, np.log10(chances)))
+            self._taken[places[has_arc]], n_arcs = n_arcs + numbers[has_arc], n_arcs + len(seen)
+
+        self._arcs = list(map(np.concatenate, zip(*arcs)))
+        self._failures = list(map(np.concatenate, zip(*failures)))
+        self._longest_history = smoothing.order - 1
+
+    def read(self) -> np.ndarray:
+        """Each token's log-probability: the weights of the failure arcs and the arc that it takes.
+
+        A token starts in the state to which the arc before it leads, or a text's first in that of
+        the boundary, and fails until it is at its own arc. So all tokens can step at once.
+        """
+        sources, targets, weights = (column[self._taken] for column in self._arcs)
+        (_, all_targets, _), (fallbacks, backoffs) = self._arcs, self._failures
+        states = np.roll(targets, 1)
+        states[self._starts] = all_targets[self.labels[-1]]
+        for _ in range(self._longest_history):
+            failing = np.flatnonzero(states != sources)
+            left = states[failing]
+            states[failing], weights[failing] = fallbacks[left], weights[failing] + backoffs[left]
+        return weights
 
     def weights_without_history(self) -> np.ndarray:
         """Each token's weight from the empty history, whose arcs come first, one for each label."""
         _, _, weights = self._arcs
-        return np.asarray(weights)[self.labels]
-
-
-def _by_source_and_label(sources: np.ndarray, labels: np.ndarray, *others: np.ndarray) -> list:
-    in_order = np.argsort((sources.astype(np.int64) << 32) + labels)
-    return [column[in_order] for column in (sources, labels, *others)]
+        return weights[self.labels]

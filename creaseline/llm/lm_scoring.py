@@ -19,6 +19,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from creaseline.llm.backoff import Automaton, Smoothing, Tokens
 from creaseline.llm.frames import Rows, doc_id, map_rows, utf8
+from creaseline.llm.words import distinct_hashes
 
 # The text in one batch. A task needs some thirty times as much memory.
 BATCH_BYTES = 12 << 20
@@ -84,7 +85,7 @@ def _ask(batch: pa.Table, order: int, n_shards: int) -> pa.Table:
     tokens, requests = _tokens(batch), []
     is_learnt = np.repeat(~batch["held_out"].to_numpy(), tokens.lengths)
     for length, (places, keys) in enumerate(tokens.ngrams(order), 1):
-        keys, numbers = np.unique(keys, return_inverse=True)
+        keys, numbers = distinct_hashes(keys)
         counts = np.bincount(numbers[is_learnt[places]], minlength=len(keys))
         shards, starts = np.unique((keys >> 32) * n_shards >> 32, return_index=True)
         gaps = np.diff(keys, prepend=np.uint64(0))
@@ -100,7 +101,7 @@ def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's count per distinct n-gram, which one each entry means, and where requests start."""
     keys = [gaps.cumsum() for gaps in _unpack(requests["gaps"])]
     starts = np.cumsum([0, *map(len, keys[:-1])])
-    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, numbers = distinct_hashes(np.concatenate(keys))
     totals = np.zeros(len(distinct), np.uint64)
     np.add.at(totals, numbers, np.concatenate(list(_unpack(requests["counts"]))))
     return totals, numbers, starts
@@ -125,7 +126,6 @@ def _score(batch: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Table
         counts.append(np.concatenate([np.zeros(0, np.uint64), *_unpack(own["counts"])]))
     tokens = _tokens(batch)
     automaton = Automaton(tokens, counts, n_tokens + n_distinct + 1, smoothing)
-    texts = np.split(automaton.labels, tokens.starts[1:])
     scores = {
         "doc_id": batch["doc_id"],
         "held_out": batch["held_out"],
@@ -133,7 +133,7 @@ def _score(batch: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Table
         "n_known": tokens.per_text(counts[0][automaton.labels] > 0),
         "train_tokens": np.full(len(batch), n_tokens),
         "base_score": tokens.per_text(automaton.weights_without_history()),
-        "score": list(map(automaton.read, texts)),
+        "score": tokens.per_text(automaton.read()),
     }
     return pa.table(scores)
 

@@ -27,6 +27,28 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in rising order, and which of them each given one is.
+
+    Sorting numbers is several times faster than sorting their places, so each hash carries its
+    place in its lowest bits. The few that differ only in those bits are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    marked = hashes & ~low_bits
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    marked &= low_bits
+    places = marked.view(np.int64)
+    rising = hashes[places]
+    if (rising[1:] < rising[:-1]).any():
+        mended = rising.argsort(kind="stable")
+        places, rising = places[mended], rising[mended]
+    is_new, numbers = np.ones(len(hashes), bool), np.empty(len(hashes), np.int32)
+    is_new[1:] = rising[1:] != rising[:-1]
+    numbers[places] = is_new.cumsum(dtype=np.int32) - 1
+    return rising[is_new], numbers
+
+
 def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     """A 64-bit hash of every run of `width` words, in order. Fewer words give none."""
     singles = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
