@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from creaseline.operators.ordered import close_gaps
 from creaseline.operators.results import winner_by_best_innings
 from creaseline.plans import csv_loads, upkeep
 from creaseline.schemas import MissingColumnsError, csv_columns
@@ -16,7 +17,7 @@ from creaseline.sources.csv_files import load_deliveries, validate_files
 from creaseline.sources.tables import read_table
 from creaseline.sources.warehouse import Warehouse
 from tests.support.rows import assert_same_rows, column, read_rows, rows_of
-from tests.support.scans import rows_read
+from tests.support.scans import rows_read, stages_of
 
 HEADER = "round,grade,matchup,opposition,batting_team,total_runs,total_wickets"
 
@@ -110,6 +111,24 @@ def test_an_export_is_restored_value_for_value_and_in_order(spark, table, wareho
     assert_same_rows(stored, rows_of(tables["batting_data"]))
 
 
+def test_records_on_consecutive_lines_are_restored_without_a_shuffle(spark, tmp_path, warehouse):
+    n_rows, path, found = 50_000, tmp_path / "scores.csv", []
+    lines = [HEADER, *(f"1,1st,m,B,A,{runs},9" for runs in range(1, n_rows + 1))]
+    path.write_text("\n".join([*lines[:-5], "", HEADER, *lines[-5:]]))
+    stages = stages_of(
+        spark, lambda: found.append(upkeep.restore_tables({"scores": str(path)}, warehouse))
+    )
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < n_rows / 10
+    restored = sorted(found[0].select("position", "total_runs").collect())
+    assert restored == [(at, at) for at in range(1, n_rows + 1)]
+
+
+def test_gaps_are_closed_within_and_between_stretches(spark):
+    numbers = [-(2**40), -3, -1, *range(5, 9), 2**14 + 1, 2**14 + 3, 2**15, 2**15 + 1, 2**50]
+    rows = spark.createDataFrame([(it, it) for it in reversed(numbers)], "rank long, number long")
+    assert sorted(close_gaps(rows, "rank").collect()) == list(enumerate(numbers, 1))
+
+
 def test_an_export_of_many_splits_is_ingested_once_and_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folders, "PART_LINES", 100)
     lines = [HEADER, *(f"1,1st,m,B,A,{runs},9" for runs in range(2, 1001))]
