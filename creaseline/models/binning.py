@@ -1,5 +1,6 @@
 """Quantile bins for tree models, from all rows and the same however those are partitioned."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Values are counted to this many binary digits, which bounds the counts whatever the rows.
 _DIGITS = 8
 
+STATE = "state"
+
 
 def quantile_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> Bucketizer:
     """A stage that numbers each finite feature's bin as `<feature>_bin`. Bins hold like shares."""
@@ -26,6 +29,25 @@ def quantile_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> Buck
     return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=binned)
 
 
+def with_state(rows: DataFrame, binning: Bucketizer) -> DataFrame:
+    """Add the `state`, one number whose digits are the row's bins. It is cheaper to move around."""
+    digits = (F.col(name).cast("bigint") * unit for name, unit, _ in _places(binning))
+    return binning.transform(rows).select(*rows.columns, sum(digits).alias(STATE))
+
+
+def with_bins(states: DataFrame, binning: Bucketizer) -> DataFrame:
+    """Add the bins that each `state` stands for, as plain numbers, which MLlib takes as ordered."""
+    bins = {name: f"double({STATE} div {unit} % {size})" for name, unit, size in _places(binning)}
+    return states.withColumns({name: F.expr(digit) for name, digit in bins.items()})
+
+
+def _places(binning: Bucketizer) -> list[tuple[str, int, int]]:
+    """Each bin column with the value of its place in the state, and its number of bins."""
+    sizes = [len(edges) - 1 for edges in binning.getSplitsArray()]
+    units = (math.prod(sizes[:at]) for at in range(len(sizes)))
+    return list(zip(binning.getOutputCols(), units, sizes))
+
+
 def _edges(counted: np.ndarray, n_bins: int) -> list[float]:
     """From rising values and their counts: where the bins start and end."""
     starts, counts = counted.T

@@ -50,6 +50,8 @@ def inplay_features(
     played = overs.where(all_present(key)).fillna(0, ["over_num", "runs", "wickets"])
     n_overs = played.count()
     blocked = with_blocks(played, key, _PLAY_ORDER, n_overs)
+    # A task has no more blocks than overs, so it looks them up and sorts its overs only once.
+    context = _block_context(blocked, match_key, by_play).hint("shuffle_hash")
     through_this = so_far(key, _PLAY_ORDER)
     runs, wickets = F.col("cumulative_runs"), F.col("cumulative_wickets")
     last_over = F.col("last_over") if scheduled_overs is None else F.lit(scheduled_overs)
@@ -57,7 +59,7 @@ def inplay_features(
     run_rate = quotient(runs, "over_num")
     required = smoothed_rate(F.col("target_runs") - runs + 1, last_over - whole("over_num"))
     return (
-        join_blocks(blocked, _block_context(blocked, match_key, by_play), key, n_overs)
+        join_blocks(blocked, context, key, n_overs)
         .withColumns(
             {
                 "cumulative_runs": F.col("runs_before") + F.sum("runs").over(through_this),

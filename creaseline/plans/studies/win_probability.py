@@ -14,8 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.basic import named
-from creaseline.models.binning import quantile_bins
+from creaseline.functions.basic import all_present, named
+from creaseline.models.binning import STATE, quantile_bins, with_bins, with_state
 from creaseline.models.importance import gain_importance
 from creaseline.models.metrics import CHANCE, roc_auc
 from creaseline.models.splits import FOLDS, group_fold, stratify
@@ -32,6 +32,11 @@ SCHEMES = ("stratified", "by_match")
 SAMPLE_MATCHUPS = 3
 
 _BINS = [f"{name}_bin" for name in INPLAY_FEATURES]
+_FOLD_SIZES = {
+    "scheme": "string",
+    "fold": "int",
+    **dict.fromkeys(("n_rows", "n_wins", "n_matches"), "bigint"),
+}
 
 
 @dataclass(frozen=True)
@@ -71,10 +76,11 @@ def _for_overs(binning: Bucketizer, model: PipelineModel | None) -> PipelineMode
     return model and PipelineModel([binning, *model.stages])
 
 
-def _assign_folds(inplay: DataFrame) -> DataFrame:
-    """The overs with one column per scheme that holds their fold."""
-    dealt = stratify(inplay, "win", ["row_id"]).withColumnRenamed("fold", "stratified")
-    return dealt.withColumn("by_match", group_fold(MATCH_KEY))
+def _deal_states(overs: DataFrame, binning: Bucketizer, *carried: str) -> DataFrame:
+    """Each over's state, outcome and `stratified` fold. Its measures stay out of the sort."""
+    narrow = with_state(overs, binning).select("row_id", *carried, STATE, "win")
+    dealt = stratify(narrow, "win", ["row_id"])
+    return dealt.select(*carried, STATE, "win", F.col("fold").alias("stratified"))
 
 
 def _folds(schemes: Sequence[str]) -> list[tuple[str, int]]:
@@ -84,11 +90,27 @@ def _folds(schemes: Sequence[str]) -> list[tuple[str, int]]:
 def match_states(folded: DataFrame, binning: Bucketizer, schemes: Sequence[str] = ()) -> DataFrame:
     """Each distinct state and outcome, with its overs in all (`n`) and in each fold."""
     in_folds = (F.count_if(F.col(s) == fold).alias(f"{s}_{fold}") for s, fold in _folds(schemes))
-    # Without their metadata, MLlib takes the bins as ordered instead of as categories.
-    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in _BINS)
-    by_state = binning.transform(folded).groupBy(*ordered, "win")
-    states = stage(by_state.agg(F.count("*").alias("n"), *in_folds))
-    return fix_layout(states.select("*", binary_label("win")), [*_BINS, "win"], states.count())
+    counted = stage(folded.groupBy(STATE, "win").agg(F.count("*").alias("n"), *in_folds))
+    states = with_bins(counted, binning).select("*", binary_label("win"))
+    return fix_layout(states, [*_BINS, "win"], counted.count())
+
+
+def _fold_sizes(dealt: DataFrame, states: DataFrame) -> DataFrame:
+    """Each fold's rows and wins, from the states, and its matches, from one bit per fold."""
+    folds = _folds(SCHEMES)
+    counts = [F.col(f"{scheme}_{fold}") for scheme, fold in folds]
+    n_rows = states.agg(*map(F.sum, counts)).first()
+    n_wins = states.where("win = 1").agg(*map(F.sum, counts)).first()
+    matches = (
+        dealt.where(all_present(MATCH_KEY))
+        .groupBy(*MATCH_KEY)
+        .agg(F.expr("bit_or(shiftleft(1, stratified))").alias("stratified"))
+        .withColumn("by_match", F.call_function("shiftleft", F.lit(1), group_fold(MATCH_KEY)))
+    )
+    n_matches = matches.agg(*(F.sum(F.getbit(s, F.lit(fold))) for s, fold in folds)).first()
+    sizes = zip(folds, n_rows, n_wins, n_matches)
+    rows = (dict(zip(_FOLD_SIZES, (*fold, *(n or 0 for n in size)))) for fold, *size in sizes)
+    return small_frame(dealt.sparkSession, rows, _FOLD_SIZES)
 
 
 def _fold_areas(states: DataFrame, schemes: Sequence[str], boosting: Boosting) -> DataFrame:
@@ -107,27 +129,22 @@ def _fold_areas(states: DataFrame, schemes: Sequence[str], boosting: Boosting) -
 
 def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
     """Size and ROC area of each fold, with shuffled overs and with matches kept together."""
-    needed = inplay.select("row_id", *MATCH_KEY, *INPLAY_FEATURES, "win")
-    folded = stage(_assign_folds(stage(needed)))
-    size = named(n_rows=F.count("*"), n_wins=F.sum("win"), n_matches=F.count_distinct(*MATCH_KEY))
-    members = folded.unpivot([*MATCH_KEY, "win"], list(SCHEMES), "scheme", "fold")
-    sizes = members.groupBy("scheme", "fold").agg(*size)
     boosting = boosting or Boosting()
-    areas = _fold_areas(match_states(folded, boosting.binning(folded), SCHEMES), SCHEMES, boosting)
-    every_fold = ({"scheme": scheme, "fold": fold} for scheme, fold in _folds(SCHEMES))
-    return (
-        small_frame(inplay.sparkSession, every_fold, {"scheme": "string", "fold": "int"})
-        .join(sizes, ["scheme", "fold"], "left")
-        .join(areas, ["scheme", "fold"], "left")
-        .fillna({"auc": CHANCE})
-        .fillna(0)
+    overs = stage(inplay.select("row_id", *MATCH_KEY, *INPLAY_FEATURES, "win"))
+    binning = boosting.binning(overs)
+    dealt = stage(_deal_states(overs, binning, *MATCH_KEY))
+    states = match_states(dealt.withColumn("by_match", group_fold(MATCH_KEY)), binning, SCHEMES)
+    sizes, areas = concurrently(
+        lambda: _fold_sizes(dealt, states), lambda: _fold_areas(states, SCHEMES, boosting)
     )
+    return sizes.join(areas, ["scheme", "fold"], "left").fillna({"auc": CHANCE})
 
 
 def _fit_to_all(inplay: DataFrame, boosting: Boosting | None) -> PipelineModel | None:
     boosting = boosting or Boosting()
     binning = boosting.binning(inplay)
-    return _for_overs(binning, boosting.fit(match_states(inplay, binning), F.col("n")))
+    states = match_states(with_state(inplay, binning), binning)
+    return _for_overs(binning, boosting.fit(states, F.col("n")))
 
 
 def feature_importance(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
@@ -155,7 +172,7 @@ def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = Non
     """The `win_probability` after each over of every chase, from a model of all overs."""
     boosting, overs, schemes = boosting or Boosting(), stage(inplay), ["stratified"]
     binning = boosting.binning(overs)
-    states = match_states(_assign_folds(overs), binning, schemes)
+    states = match_states(_deal_states(overs, binning), binning, schemes)
     model, areas = concurrently(
         lambda: _for_overs(binning, boosting.fit(states, F.col("n"))),
         lambda: _fold_areas(states, schemes, boosting),
