@@ -32,6 +32,8 @@ SCHEMES = ("stratified", "by_match")
 SAMPLE_MATCHUPS = 3
 
 _BINS = [f"{name}_bin" for name in INPLAY_FEATURES]
+_CURVE = ("row_id", *MATCH_KEY, "current_batting", "over_num", "win")
+_MAX_BROADCAST_STATES = 4_000_000
 _FOLD_SIZES = {
     "scheme": "string",
     "fold": "int",
@@ -72,6 +74,17 @@ def _score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return predict(model, rows) if model else rows.withColumn("probability", F.lit(CHANCE))
 
 
+def _score_by_state(model: PipelineModel | None, states: DataFrame, overs: DataFrame) -> DataFrame:
+    """Add the `probability` of each over's `state`. The trees are walked once per state."""
+    chances = stage(_score(model, states.select(STATE, *_BINS).distinct()).drop(*_BINS))
+    is_small = chances.count() <= _MAX_BROADCAST_STATES
+    return overs.join(F.broadcast(chances) if is_small else chances, STATE).drop("predicted")
+
+
+def _stage_for_curves(inplay: DataFrame) -> DataFrame:
+    return stage(inplay.select(*dict.fromkeys([*_CURVE, "innings", *INPLAY_FEATURES])))
+
+
 def _for_overs(binning: Bucketizer, model: PipelineModel | None) -> PipelineModel | None:
     return model and PipelineModel([binning, *model.stages])
 
@@ -140,28 +153,33 @@ def cross_validate(inplay: DataFrame, boosting: Boosting | None = None) -> DataF
     return sizes.join(areas, ["scheme", "fold"], "left").fillna({"auc": CHANCE})
 
 
-def _fit_to_all(inplay: DataFrame, boosting: Boosting | None) -> PipelineModel | None:
+def _fit_to_all(
+    inplay: DataFrame, boosting: Boosting | None
+) -> tuple[Bucketizer, DataFrame, PipelineModel | None]:
+    """The overs' binning, their states and the model of those."""
     boosting = boosting or Boosting()
     binning = boosting.binning(inplay)
     states = match_states(with_state(inplay, binning), binning)
-    return _for_overs(binning, boosting.fit(states, F.col("n")))
+    return binning, states, boosting.fit(states, F.col("n"))
 
 
 def feature_importance(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
     """The measures of match state, ranked by their splits' mean gain in a model of all overs."""
     overs = stage(inplay.select(*INPLAY_FEATURES, "win"))
-    ranked = gain_importance(inplay.sparkSession, _fit_to_all(overs, boosting))
+    binning, _, model = _fit_to_all(overs, boosting)
+    ranked = gain_importance(inplay.sparkSession, _for_overs(binning, model))
     n_rows = F.lit(overs.count()).cast("bigint").alias("n_rows")
     return ranked.select("feature", n_rows, "n_splits", "importance", "rank")
 
 
 def chase_curves(inplay: DataFrame, boosting: Boosting | None = None) -> DataFrame:
     """Every chase's `win_probability` by `point`, with the first three matchups as `is_sample`."""
-    overs = stage(inplay)
-    chases = overs.where(F.col("innings") == CHASING_INNINGS)
+    overs = _stage_for_curves(inplay)
+    binning, states, model = _fit_to_all(overs, boosting)
+    chases = with_state(overs.where(F.col("innings") == CHASING_INNINGS), binning)
     samples = chases.select("matchup").distinct().orderBy("matchup").take(SAMPLE_MATCHUPS)
     points = running_sums(chases, MATCH_KEY, ["over_num", "row_id"], point=F.lit(1))
-    return _score(_fit_to_all(overs, boosting), points).select(
+    return _score_by_state(model, states, points).select(
         *("row_id", *MATCH_KEY, "current_batting", F.col("point").cast("int"), "over_num", "win"),
         F.col("matchup").isin([row.matchup for row in samples]).alias("is_sample"),
         F.col("probability").alias("win_probability"),
@@ -170,22 +188,17 @@ def chase_curves(inplay: DataFrame, boosting: Boosting | None = None) -> DataFra
 
 def run(inplay: DataFrame, warehouse: Warehouse, boosting: Boosting | None = None) -> DataFrame:
     """The `win_probability` after each over of every chase, from a model of all overs."""
-    boosting, overs, schemes = boosting or Boosting(), stage(inplay), ["stratified"]
+    boosting, overs, schemes = boosting or Boosting(), _stage_for_curves(inplay), ["stratified"]
     binning = boosting.binning(overs)
     states = match_states(_deal_states(overs, binning), binning, schemes)
     model, areas = concurrently(
-        lambda: _for_overs(binning, boosting.fit(states, F.col("n"))),
-        lambda: _fold_areas(states, schemes, boosting),
+        lambda: boosting.fit(states, F.col("n")), lambda: _fold_areas(states, schemes, boosting)
     )
-
-    def curves(chases: DataFrame) -> DataFrame:
-        chance = F.col("probability").alias("win_probability")
-        carried = ("row_id", *MATCH_KEY, "current_batting", "over_num", "win")
-        return _score(model, chases).select(*carried, chance)
-
+    of_overs, chance = _for_overs(binning, model), F.col("probability").alias("win_probability")
     warehouse.publish(
         cross_validation=areas.agg(*named(auc_mean=F.avg("auc"), auc_std=F.stddev_pop("auc"))),
-        feature_importance=gain_importance(warehouse.spark, model),
-        sample_chases=curves(sample_chases(overs)),
+        feature_importance=gain_importance(warehouse.spark, of_overs),
+        sample_chases=_score(of_overs, sample_chases(overs)).select(*_CURVE, chance),
     )
-    return curves(overs.where(F.col("innings") == CHASING_INNINGS))
+    chases = with_state(overs.where(F.col("innings") == CHASING_INNINGS), binning)
+    return _score_by_state(model, states, chases).select(*_CURVE, chance)

@@ -1,15 +1,17 @@
 """The in-play model moves each over as one number, and its results are those of the overs."""
 
 import pytest
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import named
 from creaseline.models.splits import group_fold, stratify
+from creaseline.models.training import predict
 from creaseline.operators.inplay import inplay_features
 from creaseline.plans.studies import win_probability
 from creaseline.runtime import stage
 from creaseline.schemas import MATCH_KEY
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, column, rows_of
 from tests.support.scans import stages_of
 
 N_OVERS = 12_000
@@ -54,3 +56,26 @@ def test_overs_find_their_innings_without_a_sort_of_their_own(table, capsys):
     overs = table("overs", {"current_batting": "AAA", "over_num": 1, "runs": 4, "wickets": 0})
     inplay_features(overs).explain()
     assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_states", [0, 1000])
+def test_the_trees_score_each_state_once_and_every_chase_gets_its_own_chance(
+    inplay, warehouse, monkeypatch, broadcast_states
+):
+    scored = []
+
+    def counting(model, rows):
+        scored.append((model, rows.count()))
+        return predict(model, rows)
+
+    monkeypatch.setattr(win_probability, "predict", counting)
+    monkeypatch.setattr(win_probability, "_MAX_BROADCAST_STATES", broadcast_states, raising=False)
+    study = win_probability.run(inplay, warehouse, COARSE)
+    curves = win_probability.chase_curves(inplay, COARSE)
+    assert max(n_rows for _, n_rows in scored) < N_OVERS / 10
+
+    of_overs = next(model for model, _ in scored if isinstance(model.stages[0], Bucketizer))
+    expected = column(predict(of_overs, inplay.where("innings = 2")), "probability", "row_id")
+    assert len(expected) == N_OVERS / 2 and len(set(expected)) > 1
+    for found in (study, curves):
+        assert column(found, "win_probability", "row_id") == pytest.approx(expected)
