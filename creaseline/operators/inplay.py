@@ -32,6 +32,9 @@ PHASE_RATES = {phase: f"{phase}_econ" for phase in PHASES}
 _LABEL = "current_batting"
 _PLAY_ORDER = ("over_num", "row_id")
 
+# Fewer overs are left to Spark, which can broadcast their blocks.
+_MANY_OVERS = 1_000_000
+
 
 def inplay_features(
     overs: DataFrame,
@@ -50,8 +53,10 @@ def inplay_features(
     played = overs.where(all_present(key)).fillna(0, ["over_num", "runs", "wickets"])
     n_overs = played.count()
     blocked = with_blocks(played, key, _PLAY_ORDER, n_overs)
-    # A task has no more blocks than overs, so it looks them up and sorts its overs only once.
-    context = _block_context(blocked, match_key, by_play).hint("shuffle_hash")
+    context = _block_context(blocked, match_key, by_play)
+    if n_overs > _MANY_OVERS:
+        # A task has no more blocks than overs, so it looks them up and sorts its overs only once.
+        context = context.hint("shuffle_hash")
     through_this = so_far(key, _PLAY_ORDER)
     runs, wickets = F.col("cumulative_runs"), F.col("cumulative_wickets")
     last_over = F.col("last_over") if scheduled_overs is None else F.lit(scheduled_overs)

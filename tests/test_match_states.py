@@ -52,10 +52,15 @@ def test_folds_without_overs_are_empty_and_score_one_half(inplay):
     assert len(folds) == 10 and {row[2:] for row in folds} == {(0, 0, 0, 0.5)}
 
 
-def test_overs_find_their_innings_without_a_sort_of_their_own(table, capsys):
-    overs = table("overs", {"current_batting": "AAA", "over_num": 1, "runs": 4, "wickets": 0})
-    inplay_features(overs).explain()
+def test_many_overs_find_their_innings_without_a_sort_of_their_own(table, capsys, monkeypatch):
+    played = ({"current_batting": "AB"[at % 2], "over_num": at, "runs": at} for at in range(9))
+    overs = table("overs", *played)
+    expected = rows_of(inplay_features(overs))
+    monkeypatch.setattr("creaseline.operators.inplay._MANY_OVERS", 0, raising=False)
+    found = inplay_features(overs)
+    found.explain()
     assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("broadcast_states", [0, 1000])
