Parse listings and read ledgers once in ingest_season_side_by_side

Symptom: Each of the six ingests of a season parsed the same fixture pages again, read its whole ledger three times and shuffled the whole fixture index four times.
Evidence: On 55,560 pages, six equal listing stages took 84 of the 262 task CPU seconds in the event log.
Fix: Each listing capture is parsed once for both jobs and all cutoffs. A run takes what it needs from the ledger and the fixtures in one pass each, and its writes join only the matches that have a new page.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2868 -> 1866 s, shuffle 2.55 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.37 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 13546 -> 7115 s, shuffle 16.07 -> 9.49 GB, spill 0.16 -> 0.16 GB, read 35.05 -> 26.04 GB, longest task 83 -> 63 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 2746 -> 1727 s, shuffle 2.29 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.33 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -1,5 +1,8 @@
 """What all kinds of page share: choosing among captures, and lists that become rows."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ def page_markup() -> Column:
     return visible_markup(F.col("html"))
 
 
-def newest(captures: DataFrame, *keys: str) -> DataFrame:
+def newest(captures: DataFrame, *keys: Column | str) -> DataFrame:
     """The newest capture for each key."""
     return first_per_group(captures, keys, *map(F.desc, RECENCY))
 
@@ -41,9 +44,12 @@ def parse_each(captures: DataFrame, entries: Column) -> DataFrame:
     return parsed.select("url", "kind", "grade", *RECENCY, "entries")
 
 
-def parse_newest(pages: DataFrame, kinds: list[str], entries: Column) -> DataFrame:
-    """`parse_each` for each page's newest capture that has HTML."""
-    return parse_each(newest(with_html(pages, *kinds), "url", "kind"), entries)
+def parse_newest(
+    pages: DataFrame, kinds: list[str], entries: Column, cutoffs: Sequence[datetime] = ()
+) -> DataFrame:
+    """`parse_each` for each page's newest capture that has HTML, of all and before each cutoff."""
+    period = (F.col("captured_at") < cutoff for cutoff in cutoffs)
+    return parse_each(newest(with_html(pages, *kinds), "url", "kind", *period), entries)
 
 
 def numbered_rows(pages: DataFrame, entries: str, number: str) -> DataFrame:

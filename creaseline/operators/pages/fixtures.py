@@ -1,5 +1,8 @@
 """The index of matches and their rounds, from the fixture listings."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from creaseline.functions.basic import let, record
 from creaseline.functions.markup import attribute_of_all, find_all, find_text
 from creaseline.functions.text import blank_to_null, number_after
 from creaseline.operators.pages import selectors as site
-from creaseline.operators.pages.captures import page_markup, parse_newest
+from creaseline.operators.pages.captures import newest, page_markup, parse_newest
 from creaseline.operators.relational import first_per_group
 
 
@@ -33,9 +36,12 @@ def listing_entries() -> Column:
     return F.flatten(F.transform(find_all(page_markup(), site.SECTION), _section_cards))
 
 
-def parse_listings(pages: DataFrame) -> DataFrame:
-    """The newest capture of each fixtures page, with its match cards as `entries`."""
-    return parse_newest(pages, ["fixtures"], listing_entries())
+def parse_listings(pages: DataFrame, cutoffs: Sequence[datetime] = ()) -> DataFrame:
+    """The newest capture of each fixtures page, with its match cards as `entries`.
+
+    With `cutoffs`, also its newest before each of them. A capture that serves several comes once.
+    """
+    return parse_newest(pages, ["fixtures"], listing_entries(), cutoffs)
 
 
 def listed_cards(listings: DataFrame) -> DataFrame:
@@ -51,8 +57,12 @@ def fixtures_in(listings: DataFrame) -> DataFrame:
 
 
 def extract_fixtures(pages: DataFrame) -> DataFrame:
-    """`match_url`, `round`, `match_name` and `grade_url` of every currently listed match."""
-    return fixtures_in(parse_listings(pages))
+    """`match_url`, `round`, `match_name` and `grade_url` of every currently listed match.
+
+    The pages may be captures that `parse_listings` gave, which are not parsed again.
+    """
+    is_parsed = "entries" in pages.columns
+    return fixtures_in(newest(pages, "url") if is_parsed else parse_listings(pages))
 
 
 def attach_round(rows: DataFrame, fixtures: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from creaseline.operators.pages import fixtures
 from creaseline.plans import ingest
 from creaseline.plans.page_jobs import OVERS, OVERS_JOB
+from creaseline.runtime import stage
 from creaseline.sources.runs import Ledger, read_ledger
 from creaseline.sources.tables import read_table
 from tests.support import made_up_pages as site
@@ -112,6 +114,60 @@ def test_both_jobs_record_at_once_and_a_stop_of_one_spares_the_other(table, ware
     ]
 
 
+def listing(snapshot_id, url, heading, match_urls):
+    html = site.section(heading, *map(site.card, match_urls))
+    return site.capture(snapshot_id, url, "fixtures", html)
+
+
+def cutoffs_at(*snapshot_ids):
+    return [played(at, "a", 0)["captured_at"] for at in snapshot_ids]
+
+
+def test_a_season_parses_each_listing_once(spark, table, warehouse, monkeypatch):
+    parses = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda html: parses.add(1) or html, "string")
+    monkeypatch.setattr(fixtures, "page_markup", lambda: counted("html"))
+    captures = (listing(at, "g", f"Round {at}", "a") for at in (1, 2, 12))
+    pages = table("page_snapshots", *captures, listing(3, "h", "Round 1", "b"))
+    ingest.ingest_side_by_side(pages, warehouse, cutoffs=cutoffs_at(10))
+    assert parses.value == 3
+
+
+def test_each_run_of_a_season_sees_the_listings_of_its_time(table, warehouse):
+    pages = table(
+        "page_snapshots",
+        *[listing(1, "g", "Round 1", "ac"), played(2, "a", 5)] * 2,
+        played(3, "b", 7),
+        played(4, "d", 9),
+        site.capture(5, "g", "fixtures", None),
+        listing(10, "g", "Round 2", "ab"),
+        played(11, "c", 1),
+        played(12, None, 1),
+        {**listing(13, "g", "Round 9", "abc"), "captured_at": None},
+        {**listing(14, "h", "Round 3", "d"), "captured_at": None},
+        listing(15, None, "Round 1", "c"),
+    )
+    prior = table("match_ledger", {"job": "ball_by_ball", "match_url": None, "batch_id": 3})
+    report = ingest.ingest_side_by_side(pages, warehouse, prior, cutoffs_at(10))
+    assert report.drop("job").orderBy("match_url").collect() == [
+        (None, 0, None, "skipped", 0, 0),
+        ("a", 1, 1, "extracted", 3, 5),
+        ("b", 2, 2, "extracted", 3, 7),
+        ("d", 2, 3, "extracted", 3, 9),
+    ]
+    assert column(read_ledger(warehouse), "batch_id", "match_url") == [3, 4, 5, 5]
+    rejected = warehouse.table("rejected_pages/ball_by_ball").read()
+    assert column(rejected, "url", "snapshot_id") == ["c", None]
+
+
+def test_a_run_reads_the_ledger_once(spark, table, warehouse):
+    entries = "'ball_by_ball' job", "string(id) match_url", "id batch_id"
+    prior = stage(spark.range(20_000).selectExpr(*entries))
+    pages = table("page_snapshots", LISTING, played(2, "a", 5), played(3, "7", 1))
+    assert rows_read(spark, lambda: ingest.ingest(OVERS_JOB, pages, warehouse, prior)) < 21_000
+    assert column(read_ledger(warehouse), "batch_id") == [20_000]
+
+
 def test_a_stopped_forced_run_is_undone_by_the_next_run(table, warehouse):
     first, second = (table("page_snapshots", LISTING, played(at, "a", at)) for at in (2, 3))
     ingest.ingest(OVERS_JOB, first, warehouse)
