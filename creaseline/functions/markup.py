Scan each page's text fewer times in extract_commentary

Symptom: extract_commentary took 3,786 CPU seconds per GB of stored pages, nearly all in its two parsing stages.
Evidence: To respell a few legacy references, a page was cut into every tag and text, which took about half the time of preparing it. Each over's entries were searched twice, and the line-break pattern was compiled for every text with a reference.
Fix: Pages are split at "&" only, and tags are told from text only where that changes a reference. Entries are found in one search, and only texts with a line break are split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 1114 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 190 -> 190 MB; at 6 GB of input CPU 7472 -> 5628 s, shuffle 1.98 -> 1.98 GB, spill 0.73 -> 0.83 GB, read 3.49 -> 3.49 GB, longest task 138 -> 107 s, peak JVM execution memory of a task 1044 -> 1044 MB; with hot keys, at 1 GB of input CPU 1144 -> 964 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 150 -> 150 MB.

@@ -16,7 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creaseline.functions.basic import let, record
-from creaseline.functions.references import decode_plain, has_unusual_reference, spelled_plainly
+from creaseline.functions.references import (
+    decode_plain,
+    has_ambiguous_reference,
+    has_unusual_reference,
+    spelled_plainly,
+)
 from creaseline.functions.text import SPACE
 
 # A pattern balances tags down to this depth. Deeper pages, however deep, first get each tag's
@@ -31,7 +36,10 @@ _ANY_TAG = rf"<[/!]?[a-zA-Z]{_REST_OF_TAG}"
 _LINE_BREAK = rf"<br{_DEPTH_LABEL}(?=[\s/>]){_REST_OF_TAG}"
 _UNSEEN = r"(?s)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
 _READS_AS_WRITTEN = r"\A(?:[!-%'-;=-~\xA1-\x{167F}]+(?: (?!\z))?)*+\z"
-_TAG_OR_TEXT = rf"{_ANY_TAG}|[^<]++|<"
+
+# A stretch of text runs on through all tags that hold no character reference.
+_TAG_WITHOUT_REFERENCE = r'<[/!]?[a-zA-Z](?:[^<>"&]+|"[^"&]*")*+>'
+_TAG_OR_TEXT = rf"{_ANY_TAG}|<|(?:[^<]+|{_TAG_WITHOUT_REFERENCE})++"
 
 # Visible markup has no comments, so comments can mark places in it.
 _FENCE, _MARK = "<!---->", r"<!--(\S++) (\d++)-->"
@@ -120,9 +128,15 @@ def visible_markup(html: Column) -> Column:
 
 
 def _with_plain_references(page: Column) -> Column:
-    pieces = F.regexp_extract_all(page, F.lit(_TAG_OR_TEXT), 0)
-    plain = F.transform(pieces, lambda piece: spelled_plainly(piece, piece.startswith("<")))
-    return F.when(has_unusual_reference(page), F.array_join(plain, "")).otherwise(page)
+    """Tags are told from text only on pages where that changes what a reference means."""
+
+    def respelled(tags_matter: Column) -> Column:
+        apart = F.regexp_extract_all(page, F.lit(_TAG_OR_TEXT), 0)
+        pieces = F.when(tags_matter, apart).otherwise(F.array(page))
+        return F.transform(pieces, lambda it: spelled_plainly(it, tags_matter & it.startswith("<")))
+
+    plain = F.array_join(let(has_ambiguous_reference(page), respelled), "")
+    return F.when(has_unusual_reference(page), plain).otherwise(page)
 
 
 def _with_depths(page: Column) -> Column:
@@ -175,17 +189,15 @@ def find_any(markup: Column, *paths: Sequence[Element]) -> Column:
     An entry has the element's `inner` markup, and the place of the first `path` that leads to it.
     """
 
-    def entry(inner: Column, path: Column) -> Column:
-        return record(inner=F.regexp_replace(inner, _MARK, ""), path=path.cast("int"))
-
-    def entries(marked: Column) -> Column:
-        last_mark = f"{_MARK}(?!<!--)"
-        inner = F.regexp_extract_all(marked, F.lit(f"{last_mark}(?=({_CONTENT}))"), 3)
-        return F.zip_with(inner, F.regexp_extract_all(marked, F.lit(last_mark), 2), entry)
+    def entry(found: Column) -> Column:
+        inner = F.regexp_replace(F.substr(found, F.instr(found, ">") + 1), _MARK, "")
+        return record(inner=inner, path=F.substring_index(found, "-", 1).cast("int"))
 
     for number, path in enumerate(paths):
         markup = _marked(markup, path, number)
-    return let(markup, entries)
+    # From the number in an element's last mark to the element's end, as in "2-->text".
+    numbered = rf"<!--(\S++) (?=(\d++-->(?!<!--){_CONTENT}))"
+    return F.transform(F.regexp_extract_all(markup, F.lit(numbered), 2), entry)
 
 
 def _marked(markup: Column, path: Sequence[Element], number: int) -> Column:
@@ -238,5 +250,7 @@ def _text(markup: Column) -> Column:
         decoded = let(F.regexp_replace(piece, _ANY_TAG, ""), decode_plain)
         return F.trim(F.regexp_replace(decoded, f"{SPACE}+", " "))
 
-    lines = F.array_join(F.transform(F.split(markup, _LINE_BREAK), line), "\n")
-    return F.when(markup.rlike(_READS_AS_WRITTEN), markup).otherwise(F.btrim(lines, F.lit("\n")))
+    # Spark compiles the pattern of a split anew for every text.
+    pieces = F.when(markup.contains("<br"), F.split(markup, _LINE_BREAK)).otherwise(F.array(markup))
+    lines = F.array_join(F.transform(pieces, line), "\n")
+    return F.when(~markup.rlike(_READS_AS_WRITTEN), F.btrim(lines, F.lit("\n"))).otherwise(markup)

@@ -21,14 +21,17 @@ _UNUSUAL = (
     r"|#(?:3[2-9]|[4-9]\d|1[01]\d|12[0-7]|1[6-9]\d|[2-9]\d\d|[1-9]\d{3}));)"
 )
 
-# Spark searches a map from the front, so the short and common names come first.
+# Spark searches a map from the front, so the legacy names come first and then the short ones.
 _NAMED = {
     f"&{name}": "".join(f"&#{ord(char)};" for char in html5[name])
-    for name in sorted(html5, key=len)
+    for name in sorted(html5, key=lambda name: (name.rstrip(";") not in html5, len(name)))
 }
-_LEGACY = "|".join(name for name in reversed(_NAMED) if not name.endswith(";"))
+_LEGACY = "|".join(name[1:] for name in reversed(_NAMED) if not name.endswith(";"))
 _NUMBER = r"\A&#(?:[xX]0*([0-9a-fA-F]++)|0*([0-9]++));?"
 
+# All that follows an "&" and can have a say in what it means.
+_REFERENCE = r"\A#?[a-zA-Z0-9]*+[;=]?"
+
 # The numbers 128 to 159 mean the characters of Windows-1252, where that has any.
 _FIRST_CONTROL = 128
 _WINDOWS_1252 = [ord(bytes([n]).decode("cp1252", "ignore") or chr(n)) for n in range(128, 160)]
@@ -40,8 +43,13 @@ def has_unusual_reference(markup: Column) -> Column:
     return _follows_ampersand(markup, _UNUSUAL)
 
 
+def has_ambiguous_reference(markup: Column) -> Column:
+    """False where every reference means the same in a tag as in text."""
+    return _follows_ampersand(markup, f"(?!#)(?:{_LEGACY})[=a-zA-Z0-9]")
+
+
 def spelled_plainly(markup: Column, is_tag: Column) -> Column:
-    """One tag, or the text between two, with each "&" starting a reference for `decode_plain`.
+    """A tag or a stretch of text, with each "&" starting a reference for `decode_plain`.
 
     In a tag, a legacy name stays as written before "=", a letter or a digit, as in `?a=1&copy=2`.
     """
@@ -54,13 +62,17 @@ def spelled_plainly(markup: Column, is_tag: Column) -> Column:
             decoded = F.concat(F.try_element_at(table, name), rest)
             return F.when((name != "") & ~is_parameter, decoded)
 
-        names = (F.regexp_extract(piece, rf"\A(?:{it})", 0) for it in ("&[a-zA-Z0-9]++;", _LEGACY))
+        names = (F.regexp_extract(piece, rf"\A&(?:{it})", 0) for it in ("[a-zA-Z0-9]++;", _LEGACY))
         known = F.filter(F.transform(F.array(*names), by_name), lambda it: it.isNotNull())
         as_text = F.coalesce(F.get(known, 0), F.replace(piece, F.lit("&"), F.lit("&amp;")))
         return F.when(piece.rlike(_NUMBER), _by_number(piece)).otherwise(as_text)
 
-    plain = F.array_join(F.transform(F.split(markup, "(?=&)"), respelled), "")
-    return F.when(markup.contains("&"), plain).otherwise(markup)
+    def with_start_respelled(piece: Column, place: Column) -> Column:
+        reference = F.concat(F.lit("&"), F.regexp_extract(piece, _REFERENCE, 0))
+        plain = F.regexp_replace(piece, F.lit(_REFERENCE), let(reference, respelled))
+        return F.when(place > 0, plain).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(markup, "&"), with_start_respelled), "")
 
 
 def decode_plain(text: Column) -> Column:
